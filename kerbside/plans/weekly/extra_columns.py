@@ -1,0 +1,75 @@
+"""Carry the columns that people added to their sheets over into the joined CSV."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.functions.numbers import format_decimal_comma, parse_decimal_comma
+from kerbside.functions.text import trim_white_space
+from kerbside.model import ENVIRONMENT
+
+# All runs share one header. The most used extras get a column each; should there be more, the
+# rest are kept as name=cell pairs in one last column, so that the header stays bounded.
+OWN_COLUMNS = 100
+OVERFLOW_COLUMN = "other_cells"
+
+# Cells that mean "no value" and so do not make a column of numbers a column of text.
+_BLANKS = ("", "n/a", "na", "nan", "null")
+
+
+def with_extra_columns(
+    joined: DataFrame,
+    rows: DataFrame,
+    run: Sequence[str],
+    only_numeric: bool,
+    own_columns: int = OWN_COLUMNS,
+) -> DataFrame:
+    """Append the `extra_cells` of the input rows to the joined hours, environment extras first.
+
+    With `only_numeric`, just those columns of environment sheets are kept that hold nothing but
+    numbers in that run. A name that is already taken gets a number.
+    """
+    hour = [*run, "datetime"]
+    cells = rows.select(*hour, "kind", F.posexplode("extra_cells").alias("place", "extra"))
+    cells = cells.select(*hour, "kind", "place", "extra.*")
+    if only_numeric:
+        cells = _numeric_columns(cells.where(F.col("kind") == ENVIRONMENT), run)
+
+    usage = cells.groupBy("kind", "name").agg(F.count("*").alias("uses"), F.min("place").alias("at"))
+    most_used = usage.orderBy(F.desc("uses"), "kind", "name").take(own_columns + 1)
+    if not most_used:
+        return joined
+    chosen = sorted(most_used[:own_columns], key=lambda extra: (extra.kind, extra.at, extra.name))
+
+    labels = [f"{extra.kind}/{extra.name}" for extra in chosen]
+    label = F.concat_ws("/", "kind", "name")
+    values = [F.min_by("cell", F.when(label == own, F.col("place"))) for own in labels]
+    names = [extra.name or "unnamed" for extra in chosen]
+    if len(most_used) > own_columns:
+        pairs = F.when(~label.isin(labels), F.concat_ws("=", "name", "cell"))
+        values.append(F.array_join(F.sort_array(F.collect_list(pairs)), "|"))
+        names.append(OVERFLOW_COLUMN)
+    extras = cells.groupBy(*hour).agg(*[value.alias(f"_{n}") for n, value in enumerate(values)])
+    return joined.join(extras, hour, "left").toDF(*_made_distinct([*joined.columns, *names]))
+
+
+def _numeric_columns(cells: DataFrame, run: Sequence[str]) -> DataFrame:
+    number = parse_decimal_comma(F.col("cell"))
+    blank = F.lower(trim_white_space(F.col("cell"))).isin(*_BLANKS)
+    # Blank cells have no vote, so a column without any number is not numeric either.
+    numeric = F.bool_and(F.when(~blank, number.isNotNull())).over(Window.partitionBy(*run, "place"))
+    kept = cells.withColumn("numeric", numeric).where("numeric")
+    return kept.withColumn("cell", format_decimal_comma(number))
+
+
+def _made_distinct(names: Sequence[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        variants = (name if n == 1 else f"{name}_{n}" for n in count(1))
+        free = next(variant for variant in variants if variant.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
