@@ -21,12 +21,15 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Recording a call site for every column expression would double the time it takes to build a plan.
+_STARTUP = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("kerbside").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("kerbside").config(map=_STARTUP)
     if master:
         builder = builder.master(master)
     return tune(builder.config(map=dict(settings or {})).getOrCreate())
