@@ -17,17 +17,23 @@ from kerbside.functions.text import WHITE_SPACE
 COUNT_LIMIT = 1e15
 
 _PADDING = f"[{WHITE_SPACE}]*+"
-_INTEGER = r"[+-]?\d++"
-
-
-def _decimal(point: str) -> str:
-    return rf"[+-]?(?:\d++(?:[{point}]\d*+)?|[{point}]\d++)(?:[eE]{_INTEGER})?"
+_INTEGER = r"[+-]?+\d++"
+_DECIMAL = rf"[+-]?+(?=[.]?\d)\d*+[.]?+\d*+(?:[eE]{_INTEGER})?+"
 
 
 def _is(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A{_PADDING}(?:{shape}){_PADDING}\z")
 
 
+def _is_plain(text: Column) -> Column:
+    """Whether the cast alone judges this text rightly, which spares most rows the regex.
+
+    It does if the text begins with a digit, a minus or a point, ends with a digit, and is not hex.
+    """
+    begins, ends = text.between("-", ":"), F.substring(text, -1, 1).between("0", "9")
+    return begins & ends & ~text.contains("x") & ~text.contains("X")
+
+
 def _to_double(text: Column) -> Column:
     number = text.try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
@@ -39,12 +45,13 @@ def parse_measure(text: Column) -> Column:
     NaN is kept apart from junk because it voids the mean that it falls into, while junk is
     merely skipped.
     """
-    return _to_double(F.when(_is(text, _decimal(".") + "|(?i:nan)"), text))
+    return _to_double(F.when(_is_plain(text) | _is(text, f"{_DECIMAL}|(?i:nan)"), text))
 
 
 def parse_decimal_comma(text: Column) -> Column:
     """A finite decimal written with a comma as its value; anything else, even `1.5`, as null."""
-    return _to_double(F.when(_is(text, _decimal(",")), F.replace(text, F.lit(","), F.lit("."))))
+    valid = _is(text, _DECIMAL.replace("[.]", ","))
+    return _to_double(F.when(valid, F.replace(text, F.lit(","), F.lit("."))))
 
 
 def format_decimal_comma(number: Column) -> Column:
@@ -54,8 +61,8 @@ def format_decimal_comma(number: Column) -> Column:
 
 def parse_counter(literal: Column) -> Column:
     """The count in a JSON literal: a bare number cut toward zero, or a quoted integer."""
-    valid = _is(literal, f'{_decimal(".")}|"{_PADDING}{_INTEGER}{_PADDING}"')
-    number = F.replace(literal, F.lit('"')).try_cast("double")
+    valid = _is_plain(literal) | _is(literal, f'{_DECIMAL}|"{_PADDING}{_INTEGER}{_PADDING}"')
+    number = F.btrim(literal, F.lit(f'"{WHITE_SPACE}')).try_cast("double")
     return F.when(valid & (F.abs(number) < COUNT_LIMIT), number.try_cast("bigint"))
 
 
@@ -74,6 +81,11 @@ def present(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """Limit a number that is not null to a range."""
+    return F.greatest(F.least(number, F.lit(high)), F.lit(low))
+
+
 def round_half_even(mean: Column, places: int) -> Column:
     """Round a computed mean, ties to even.
 

@@ -22,6 +22,8 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_TIME = (
     rf"\A({_YEAR}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?))(?:[+-]\d\d:\d\d)?\z"
 )
+# Nearly all times have this one of the readable forms, which is much quicker to recognise.
+_USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d\d\d)?+Z?+\z"
 _DAY = r"(?<day>\d\d?)"
 _MONTH = r"(?<month>0?[1-9]|1[0-2])"
 
@@ -40,7 +42,9 @@ def time_literal(moment: datetime) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read ISO 8601 text as wall-clock time, ignoring `Z` and offsets; null if unreadable."""
-    local = F.regexp_extract(F.replace(text, F.lit("Z")), _ISO_TIME, 1)
+    local = F.when(text.rlike(_USUAL_TIME), F.rtrim(text, F.lit("Z"))).otherwise(
+        F.regexp_extract(F.replace(text, F.lit("Z")), _ISO_TIME, 1)
+    )
     return F.nullif(local, F.lit("")).try_cast("timestamp_ntz")
 
 

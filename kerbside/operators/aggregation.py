@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import present
-from kerbside.functions.times import floor_time
+from kerbside.functions.times import slot_number, slot_start
 from kerbside.model import HOUR, MEASURES
 from kerbside.operators.counters import flow_sums, merge_flows
-from kerbside.operators.sites import SiteCrossings
+from kerbside.operators.sites import assign_crossings
 
 
-def slot_of_event(step: timedelta = HOUR) -> Column:
-    """The `datetime` at which the slot of a row's `event_time` begins."""
-    return floor_time(F.col("event_time"), step).alias("datetime")
+def per_slot(
+    rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column], step: timedelta = HOUR
+) -> DataFrame:
+    """Aggregate by columns and by `datetime`, the start of the slot of each row's `event_time`."""
+    slots = rows.groupBy(*by, slot_number(F.col("event_time"), step).alias("datetime"))
+    return slots.agg(*aggregates).withColumn("datetime", slot_start(F.col("datetime"), step))
 
 
 def bucket_mean(readings: DataFrame, by: Sequence[str], step: timedelta = HOUR) -> DataFrame:
@@ -27,12 +30,13 @@ def bucket_mean(readings: DataFrame, by: Sequence[str], step: timedelta = HOUR)
     numeric readings as `readings` and `reading_sum`.
     """
     reading = F.col("reading")
-    sums = readings.groupBy(*by, "source_file", slot_of_event(step), "measure").agg(
+    sums = [
         F.count(present(reading)).alias("readings"),
         F.sum(present(reading)).alias("reading_sum"),
         F.bool_or(F.isnan(reading)).alias("voided"),
-    )
-    return sums.withColumn("file_mean", file_mean())
+    ]
+    files = per_slot(readings, [*by, "source_file", "measure"], sums, step)
+    return files.withColumn("file_mean", file_mean())
 
 
 def file_mean() -> Column:
@@ -55,18 +59,15 @@ def pivot_wide(
 
 def bucket_flows(increments: DataFrame, by: Sequence[str], step: timedelta = HOUR) -> DataFrame:
     """Vehicle totals and speed sums per slot. An increment belongs to the slot of its sample."""
-    return increments.groupBy(*by, slot_of_event(step)).agg(*flow_sums())
+    return per_slot(increments, by, flow_sums(), step)
 
 
 def site_flows(
-    increments: DataFrame,
-    crossings: SiteCrossings,
-    by: Sequence[str] = (),
-    step: timedelta = HOUR,
+    increments: DataFrame, site_crossings: DataFrame, by: Sequence[str] = (), step: timedelta = HOUR
 ) -> DataFrame:
     """Flow sums per site and slot. Samples are reduced before their crossing meets its sites."""
     per_crossing = bucket_flows(increments, ["location_name", *by], step)
-    return merge_flows(crossings.assign(per_crossing), ["site_id", "datetime", *by])
+    return merge_flows(assign_crossings(per_crossing, site_crossings), ["site_id", "datetime", *by])
 
 
 def collapse_by_rules(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -71,27 +72,42 @@ def fit_per_group(
     )
 
 
+@dataclass(frozen=True)
+class Moments:
+    """A whole table's row count, column means and sums of products of deviations from them."""
+
+    count: int
+    means: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[Column]) -> Moments:
+        """Reduce a few columns without nulls to their moments, one matrix row per column."""
+        size, own, values = len(columns), F.col("own"), F.col("values")
+        vectors = with_parsed(rows, values=F.array(*[column.cast("double") for column in columns]))
+        products = F.array(*[F.regr_sxy(own, values[j]) for j in range(size)])
+        per_column = vectors.select(values, F.posexplode(values).alias("i", "own")).groupBy("i")
+        found = sorted(per_column.agg(F.count("*"), F.avg(own), varies(own), products).collect())
+        if not found:
+            return cls(0, np.zeros(size), np.zeros((size, size)))
+        _, counts, means, varying, scatter = zip(*found)
+        return cls(counts[0], np.array(means), np.array(scatter) * np.outer(varying, varying))
+
+    def correlations(self) -> np.ndarray:
+        """Pearson's correlation matrix, with NaN where a column is constant."""
+        spread = np.sqrt(np.diag(self.scatter))
+        spread = np.where(spread > 0, spread, np.nan)
+        return self.scatter / np.outer(spread, spread)
+
+
 def fit_pooled(rows: DataFrame, target: Column, predictors: Sequence[Column]) -> Column:
     """Fit one lightly penalised model to all rows, and give its prediction as an expression.
 
     Predictors should be deviations from what is usual, since a null one counts as 0. Without rows
     to learn from, the prediction is 0.
     """
-    filled = {f"x{n}": F.coalesce(value, F.lit(0.0)) for n, value in enumerate(predictors)}
-    model = fit_per_group(rows, [], target, filled, ridge=1.0).first()
-    if model is None:
-        return F.lit(0.0)
-    return model["intercept"] + sum(model[name] * value for name, value in filled.items())
-
-
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray]:
-    """The number of rows and the correlations of columns without nulls; NaN where one is constant."""
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    scatters = F.array(*[F.regr_sxy(columns[i], columns[j]) for i, j in pairs])
-    count, found, varying = rows.agg(F.count("*"), scatters, F.array(*map(varies, columns))).first()
-    matrix = np.full((len(columns), len(columns)), np.nan)
-    for (i, j), scatter in zip(pairs, found):
-        if varying[i] and varying[j]:
-            matrix[i, j] = matrix[j, i] = scatter
-    spread = np.sqrt(np.diag(matrix))
-    return count, matrix / np.outer(spread, spread)
+    filled = [F.zeroifnull(value) for value in predictors]
+    moments = Moments.of(rows.where(target.isNotNull()), [*filled, target])
+    slopes = np.linalg.solve(moments.scatter[:-1, :-1] + np.eye(len(filled)), moments.scatter[:-1, -1])
+    intercept = moments.means[-1] - slopes @ moments.means[:-1]
+    return float(intercept) + sum(float(slope) * value for slope, value in zip(slopes, filled))

@@ -50,13 +50,11 @@ class SiteBoxes:
         return matched.drop(*cells, "_site_lat", "_site_lon")
 
 
-class SiteCrossings:
-    """The crossings whose traffic counts for each site. The list may repeat its rows."""
+def assign_crossings(totals: DataFrame, site_crossings: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+    """Give each row once per site that lists its exact `location_name`, with that `site_id`.
 
-    def __init__(self, site_crossings: DataFrame, same: Sequence[str] = ()) -> None:
-        self.pairs = site_crossings.select("site_id", *same, "location_name").distinct()
-        self._by_name = Lookup(self.pairs, [*same, "location_name"])
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Give each row once per site that lists its `location_name`, with that `site_id`."""
-        return self._by_name.join(rows)
+    The list may repeat its rows. Reduce samples to totals per slot first: then a busy crossing
+    has no more rows than a quiet one, and the join needs no salt.
+    """
+    keys = [*same, "location_name"]
+    return totals.join(site_crossings.select("site_id", *keys).distinct(), keys)

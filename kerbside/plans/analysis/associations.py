@@ -11,7 +11,7 @@ from kerbside.functions.statistics import correlation
 from kerbside.functions.times import slot_number
 from kerbside.model import CARS, POLLUTANTS
 from kerbside.operators.columns import drop_incomplete, for_each_value
-from kerbside.operators.regression import correlation_matrix, fit_per_group
+from kerbside.operators.regression import Moments, fit_per_group
 from kerbside.operators.series import Series
 
 # Correlations that agree to this many places tie for the best lag.
@@ -78,7 +78,8 @@ def principal_components(hours: DataFrame, components: int = 3) -> DataFrame:
     """
     variables = [*POLLUTANTS, "cars"]
     complete = drop_incomplete(hours.withColumnRenamed(CARS, "cars"), *variables)
-    count, matrix = correlation_matrix(complete, variables)
+    moments = Moments.of(complete, [F.col(name) for name in variables])
+    count, matrix = moments.count, moments.correlations()
     rows = []
     if count > len(variables) and np.isfinite(matrix).all():
         eigenvalues, eigenvectors = np.linalg.eigh(matrix)

@@ -23,7 +23,8 @@ from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import counted_vehicles, delivered_increments
 from kerbside.operators.grid import Grid, join_on_time
 from kerbside.operators.series import FILE_ORDER, Series
-from kerbside.operators.sites import SiteBoxes, SiteCrossings
+from kerbside.operators.sites import SiteBoxes
+from kerbside.operators.skew import Lookup
 from kerbside.plans.weekly.runs import week_folder
 from kerbside.plans.weekly.traffic import traffic_hourly_dense
 from kerbside.session import concurrently
@@ -112,7 +113,8 @@ class Archive:
             F.struct(sampled.alias("event_time"), cars.alias("change")),
             F.struct((sampled + F.lit(lookback)).alias("event_time"), (-cars).alias("change")),
         )
-        traffic = self._crossings().assign(instants).select("site_id", sampled, F.inline(changes))
+        crossings = Lookup(self._crossings().distinct(), ["location_name"])
+        traffic = crossings.join(instants).select("site_id", sampled, F.inline(changes))
         readings = self._boxes().assign(usable_readings(self.readings, [measure]))
         readings = readings.select("site_id", *FILE_ORDER, time, F.col("reading").alias(measure))
 
@@ -135,8 +137,8 @@ class Archive:
     def _boxes(self) -> SiteBoxes:
         return SiteBoxes(self.sites, self.half_width)
 
-    def _crossings(self) -> SiteCrossings:
-        return SiteCrossings(self.site_crossings.join(self.sites, "site_id", "left_semi"))
+    def _crossings(self) -> DataFrame:
+        return self.site_crossings.join(self.sites, "site_id", "left_semi")
 
     def _file_means(self, readings: DataFrame, step: timedelta) -> DataFrame:
         return bucket_mean(self._boxes().assign(readings), ["site_id"], step)

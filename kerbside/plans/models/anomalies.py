@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import clamp
 from kerbside.functions.text import first_that_applies
 from kerbside.model import CARS, MEASURES, POLLUTANTS, SPEED, TRAFFIC_COLUMNS, WEATHER
-from kerbside.operators.regression import correlation_matrix
+from kerbside.operators.regression import Moments
 from kerbside.operators.series import Series
 from kerbside.operators.skew import Lookup
 from kerbside.plans.archive.published import KEY
@@ -40,8 +41,8 @@ def rank_unusual_hours(hours: DataFrame) -> DataFrame:
     null where nothing is striking.
     """
     rows = materialize(_standardised(hours))
-    bounded = [F.greatest(F.least(_z(name, 0.0), F.lit(STRIKING)), F.lit(-STRIKING)) for name in VARIABLES]
-    _, correlations = correlation_matrix(rows.select(*bounded).toDF(*VARIABLES), VARIABLES)
+    bounded = [clamp(_z(name), -STRIKING, STRIKING) for name in VARIABLES]
+    correlations = Moments.of(rows, bounded).correlations()
 
     candidates = [
         F.struct(
@@ -91,8 +92,8 @@ def _standardised(hours: DataFrame) -> DataFrame:
     )
 
 
-def _z(name: str, if_missing: float) -> Column:
-    return F.coalesce(f"z_{name}", F.lit(if_missing))
+def _z(name: str) -> Column:
+    return F.zeroifnull(f"z_{name}")
 
 
 def _mahalanobis(correlations: np.ndarray) -> Column:
@@ -112,10 +113,10 @@ def _mahalanobis(correlations: np.ndarray) -> Column:
 
 def _suspected_cause() -> Column:
     main = F.col("main.main_variable")
-    dusty = sum((_z(name, 0.0) > ORDINARY).cast("int") for name in DUST)
-    stirred = sum((F.abs(_z(name, 0.0)) > ORDINARY).cast("int") for name in POLLUTANTS)
+    dusty = sum((_z(name) > ORDINARY).cast("int") for name in DUST)
+    stirred = sum((F.abs(_z(name)) > ORDINARY).cast("int") for name in POLLUTANTS)
     causes = {
-        "road_closure": _z(CARS, 0.0) < -STRIKING,
+        "road_closure": _z(CARS) < -STRIKING,
         "unusual_traffic": main.isin(*TRAFFIC_COLUMNS),
         "unusual_weather": main.isin(*WEATHER),
         "smoke": main.isin(*DUST) & (dusty > 1),

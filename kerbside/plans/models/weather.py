@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import clamp
 from kerbside.model import CARS, POLLUTANTS, WEATHER
 from kerbside.operators.columns import drop_incomplete
 from kerbside.operators.regression import fit_per_group
@@ -52,7 +53,7 @@ def normalise_for_weather(hours: DataFrame, min_hours: int = 72) -> DataFrame:
     models = fit_per_group(long, series, F.col("excess"), slopes, ridge=1.0)
     models = materialize(models.where(F.col("observations") >= min_hours))
     effect = F.zeroifnull(sum(F.col(f"per_{name}") * F.col(f"anomaly_{name}") for name in WEATHER))
-    factor = F.least(F.greatest(F.exp(effect), F.lit(1 / MAX_WEATHER_FACTOR)), F.lit(MAX_WEATHER_FACTOR))
+    factor = clamp(F.exp(effect), 1 / MAX_WEATHER_FACTOR, MAX_WEATHER_FACTOR)
     return (
         Lookup(models, series)
         .join(long, "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import present
 from kerbside.functions.times import parse_time
 from kerbside.model import DAY, MEASURES, Period
-from kerbside.operators.aggregation import bucket_mean, slot_of_event
+from kerbside.operators.aggregation import bucket_mean, per_slot
 from kerbside.operators.cleaning import is_listed, readings_with_nan, type_readings, usable_readings
 from kerbside.operators.columns import for_each_value
 from kerbside.operators.grid import Grid
@@ -27,25 +27,24 @@ _BITS_PER_WORD = 64
 def file_extents(records: DataFrame) -> DataFrame:
     """Per file: its records, the hours of its usable readings, and how many miss its slice."""
     usable = is_listed() & present(F.col("reading")).isNotNull()
-    hour, count = F.col("hour"), F.col("count")
-    hours = type_readings(records).groupBy("source_file", F.when(usable, slot_of_event()).alias("hour"))
-    start, end = _slice_bounds(F.col("source_file"))
+    timed = type_readings(records).withColumn("event_time", F.when(usable, F.col("event_time")))
+    hours = per_slot(timed, ["source_file"], [F.count("*").alias("count")])
+    hour, start, end = F.col("datetime"), F.col("start"), F.col("end")
 
     def readings_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        hours.count()
-        .withColumns({"start": start, "end": end})
-        .groupBy("source_file", "start")
+        hours.withColumns(_slice_bounds(F.col("source_file")))
+        .groupBy("source_file", start)
         .agg(
-            F.sum(count).alias("records"),
+            F.sum("count").alias("records"),
             readings_where(hour.isNotNull()).alias("usable"),
             F.count(hour).alias("hours"),
             F.min(hour).alias("first_hour"),
             F.max(hour).alias("last_hour"),
-            F.when(F.isnotnull("start"), readings_where(hour < F.col("start"))).alias("before_slice"),
-            F.when(F.isnotnull("start"), readings_where(hour >= F.col("end"))).alias("after_slice"),
+            F.when(start.isNotNull(), readings_where(hour < start)).alias("before_slice"),
+            F.when(start.isNotNull(), readings_where(hour >= end)).alias("after_slice"),
         )
         .drop("start")
     )
@@ -120,8 +119,8 @@ def slot_coverage(
     return totals.withColumn("coverage", F.col("slots") / possible)
 
 
-def _slice_bounds(file_name: Column) -> tuple[Column, Column]:
-    """When the slice in a file's name starts and ends; null if the name holds none."""
+def _slice_bounds(file_name: Column) -> dict[str, Column]:
+    """The `start` and `end` of the slice in a file's name; null if the name holds none."""
     day, first, last = (F.regexp_extract(file_name, _SLICE_IN_NAME, n) for n in (1, 2, 3))
     start, end = (parse_time(F.format_string("%sT%s:00", day, hour)) for hour in (first, last))
-    return start, F.when(last == "00", end + F.lit(DAY)).otherwise(end)
+    return {"start": start, "end": end + F.lit(DAY) * (last == "00").cast("int")}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import seconds_between, slot_number
 from kerbside.model import HOUR, Period
-from kerbside.operators.aggregation import slot_of_event
+from kerbside.operators.aggregation import per_slot
 from kerbside.operators.cleaning import filter_parameters, sensor_readings, usable_readings
 from kerbside.operators.columns import drop_incomplete
 from kerbside.operators.grid import Grid
@@ -77,7 +77,7 @@ def sensor_agreement(records: DataFrame, boxes: SiteBoxes, min_hours: int = 12)
     """
     readings = boxes.assign(usable_readings(drop_incomplete(records, "sensor_id")))
     place = ["site_id", "measure"]
-    means = readings.groupBy(*place, "sensor_id", slot_of_event()).agg(F.avg("reading").alias("mean"))
+    means = per_slot(readings, [*place, "sensor_id"], [F.avg("reading").alias("mean")])
     own_hours = F.count("*").over(Window.partitionBy(*place, "sensor_id"))
     means = materialize(means.withColumn("hours", own_hours).where(F.col("hours") >= min_hours))
 

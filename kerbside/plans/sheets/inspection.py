@@ -26,8 +26,12 @@ SHEET = ["sheet_id"]
 
 
 def dated_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The rows of all sheets with their hour, `datetime`, read in each sheet's best order."""
-    return resolve_date_order(sheet_rows(sheets, columns), SHEET, Grid.own_week())
+    """The rows of all sheets with their hour, `datetime`, read in each sheet's best order.
+
+    The sheets are shuffled while they are still compact text, so that their rows need not be.
+    """
+    rows = sheet_rows(sheets.repartition(*SHEET), columns)
+    return resolve_date_order(rows, SHEET, Grid.own_week())
 
 
 def column_report(sheets: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbside.operators.columns import drop_incomplete, is_complete
 from kerbside.operators.counters import counted_vehicles, delivered_increments
 from kerbside.operators.grid import Grid, time_grid
 from kerbside.operators.series import FILE_ORDER
-from kerbside.operators.sites import SiteCrossings
+from kerbside.operators.sites import assign_crossings
 from kerbside.operators.skew import Lookup
 
 
@@ -58,16 +58,17 @@ def reset_audit(records: DataFrame) -> DataFrame:
 
 
 def zero_hour_causes(
-    records: DataFrame, sites: DataFrame, crossings: SiteCrossings, period: Period
+    records: DataFrame, sites: DataFrame, site_crossings: DataFrame, period: Period
 ) -> DataFrame:
     """For each site and slot without cars, whether the street was quiet or its crossings silent."""
     flows = bucket_flows(delivered_increments(records), ["location_name"], period.step)
     heard = (
-        crossings.assign(flows)
+        assign_crossings(flows, site_crossings)
         .groupBy("site_id", "datetime")
         .agg(F.count("*").alias("reporting_crossings"), F.sum("vehicles").alias("vehicles"))
     )
-    counts = crossings.pairs.groupBy("site_id").agg(F.count("*").alias("listed_crossings"))
+    pairs = site_crossings.select("site_id", "location_name").distinct()
+    counts = pairs.groupBy("site_id").agg(F.count("*").alias("listed_crossings"))
     slots = time_grid(sites.select("site_id").join(counts, "site_id", "left"), Grid.of(period))
     slots = slots.join(heard, ["site_id", "datetime"], "left").fillna(0)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.times import floor_time
 from kerbside.model import CAR
-from kerbside.operators.aggregation import slot_of_event
 from kerbside.operators.cleaning import COUNTER, usable_samples
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import counted_vehicles, counter_delta
@@ -74,7 +74,7 @@ class TrafficLoader:
             *FILE_ORDER,
             "location_name",
             "zone_id",
-            slot_of_event(),
+            floor_time(F.col("event_time")).alias("datetime"),
             F.lit(1).alias("samples"),
             counted_vehicles().alias("cars"),
             F.col("counter_value").alias("last_counter_value"),

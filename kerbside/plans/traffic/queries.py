@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.model import ARCHIVE_WEEK
 from kerbside.operators.counters import delivered_increments
 from kerbside.operators.instalments import instalments
-from kerbside.operators.sites import SiteCrossings
 from kerbside.plans.traffic.audits import (
     name_variants,
     rejected_samples,
@@ -43,7 +42,7 @@ def counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_hourly_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vehicle types per site and hour, with each type's speed and share."""
-    return hourly_by_class(_records(spark, data_dir), SiteCrossings(_listed(spark, data_dir)))
+    return hourly_by_class(_records(spark, data_dir), _listed(spark, data_dir))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def counter_reset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_traffic_hour_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a site has no cars in an hour of the archive week."""
-    sites, crossings = read_table(spark, data_dir, "sites"), SiteCrossings(_listed(spark, data_dir))
+    sites, crossings = read_table(spark, data_dir, "sites"), _listed(spark, data_dir)
     return zero_hour_causes(_records(spark, data_dir), sites, crossings, ARCHIVE_WEEK)
 
 

@@ -11,7 +11,7 @@ from kerbside.functions.numbers import present
 from kerbside.functions.text import first_that_applies
 from kerbside.functions.times import seconds_between
 from kerbside.model import CAR, Period
-from kerbside.operators.aggregation import site_flows, slot_of_event
+from kerbside.operators.aggregation import per_slot, site_flows
 from kerbside.operators.cleaning import COUNTER, usable_samples
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import (
@@ -26,15 +26,14 @@ from kerbside.operators.counters import (
 from kerbside.operators.grid import Grid
 from kerbside.operators.quantiles import weighted_quantiles
 from kerbside.operators.series import FILE_ORDER, Series
-from kerbside.operators.sites import SiteCrossings
 from kerbside.workspace import materialize
 
 
-def hourly_by_class(records: DataFrame, crossings: SiteCrossings) -> DataFrame:
+def hourly_by_class(records: DataFrame, site_crossings: DataFrame) -> DataFrame:
     """Per site, hour and vehicle type: the vehicles, their speed and their share of the hour."""
     increments = keep_positive_deltas(delivered_increments(records, vehicle_type=None))
     all_types = F.sum("vehicles").over(Window.partitionBy("site_id", "datetime"))
-    return site_flows(increments, crossings, ["vehicle_type"]).select(
+    return site_flows(increments, site_crossings, ["vehicle_type"]).select(
         "site_id",
         "datetime",
         "vehicle_type",
@@ -88,8 +87,7 @@ def compare_orders(records: DataFrame) -> DataFrame:
         counter_delta(series).select("location_name", "event_time", counted_vehicles().alias(name))
         for name, series in orders.items()
     )
-    hours = counted.groupBy("location_name", slot_of_event())
-    totals = hours.agg(*[F.sum(name).alias(name) for name in orders])
+    totals = per_slot(counted, ["location_name"], [F.sum(name).alias(name) for name in orders])
     return totals.withColumn("excess_cars", F.col("cars_file_order") - F.col("cars_time_order"))
 
 

@@ -28,7 +28,6 @@ from kerbside.operators.columns import union_parts
 from kerbside.operators.grid import Grid
 from kerbside.sources.envelopes import Field, read_envelopes
 from kerbside.sources.locale_csv import write_locale_csv
-from kerbside.sources.manifest import missing_deliveries
 from kerbside.sources.tables import save_table
 from kerbside.workspace import materialize
 
@@ -66,13 +65,17 @@ def with_delivery_faults(
     sites: DataFrame, files: DataFrame, names: Sequence[str], digest: DataFrame
 ) -> DataFrame:
     """Add to each site its feed's first `missing_file` and first `broken_file`, if any."""
-    missing = missing_deliveries(files, sites, names).withColumnRenamed("file_name", "source_file")
-    faults = union_parts([missing, digest.where("broken").select("feed_id", "source_file", "broken")])
-    per_feed = faults.groupBy("feed_id").agg(
-        least_file_where(F.isnull("broken")).alias("missing_file"),
-        least_file_where(F.col("broken")).alias("broken_file"),
+    arrived = files.where(F.col("file_name").isin(list(names))).select("feed_id", "file_name")
+    broken = digest.where("broken").select("feed_id", "source_file")
+    per_feed = (
+        union_parts([arrived, broken])
+        .groupBy("feed_id")
+        .agg(F.collect_set("file_name").alias("arrived"), F.min("source_file").alias("broken_file"))
+    )
+    missing = F.array_except(F.lit(list(names)), F.coalesce("arrived", F.array()))
+    return sites.join(per_feed, "feed_id", "left").select(
+        "site_id", F.array_min(missing).alias("missing_file"), "broken_file"
     )
-    return sites.select("site_id", "feed_id").join(per_feed, "feed_id", "left")
 
 
 def judge_runs(findings: DataFrame, faults: Sequence[str], **last_checks: Column) -> DataFrame:

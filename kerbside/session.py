@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = "spark.kerbside.maxBroadcastBytes"
 # megabytes of Parquet hold enough parsing work to be worth several tasks.
 TUNING = {
     "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -72,14 +72,15 @@ def read_delivery_folder(spark: SparkSession, folder: str, feed_id: int = 0) ->
     """One row per UTF-8 file below a folder.
 
     Files in a folder named `feed_<number>` belong to that feed, and all others to `feed_id`.
-    Content is read only if a job uses `body`. Spark does not list files of zero bytes, so those
-    count as not delivered.
+    A file is opened only if a job wants its name and uses its `body`. Spark does not list files of
+    zero bytes, so those count as not delivered.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     feed = F.regexp_extract("path", r"/feed_(\d+)/[^/]+\z", 1).try_cast("bigint")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.coalesce(feed, F.lit(feed_id)).alias("feed_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("body"),
     )

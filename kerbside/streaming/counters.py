@@ -14,7 +14,7 @@ from kerbside.operators.cleaning import readings_with_nan, usable_samples
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import FLOW_SUMS, keep_positive_deltas, mean_speed
 from kerbside.operators.grid import join_on_time
-from kerbside.operators.sites import SiteBoxes, SiteCrossings
+from kerbside.operators.sites import SiteBoxes
 from kerbside.plans.traffic.incremental import CounterMemory
 from kerbside.session import concurrently
 from kerbside.sources.stored import BatchTable, KeyedTable
@@ -62,11 +62,11 @@ class JoinedHours(StreamJob):
         spark: SparkSession,
         folder: str,
         boxes: SiteBoxes,
-        crossings: SiteCrossings,
+        site_crossings: DataFrame,
         measures: Sequence[str] = ("NO2", "PM10"),
     ) -> None:
         super().__init__(spark, folder)
-        self._boxes, self._crossings, self._measures = boxes, crossings, measures
+        self._boxes, self._crossings, self._measures = boxes, site_crossings, measures
         self._counters = CounterMemory(spark, f"{folder}/counters")
 
         def hourly_table(name: str, columns: str, *more_keys: str) -> KeyedTable:

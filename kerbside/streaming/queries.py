@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.sites import SiteBoxes, SiteCrossings
+from kerbside.operators.sites import SiteBoxes
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.streaming.counters import CounterIncrements, JoinedHours
 from kerbside.streaming.deliveries import DeliveryCompleteness, EnvironmentHours
@@ -56,6 +56,6 @@ def stream_counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_joined_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live hourly table of NO2, PM10, cars and speed from the reading and counter streams."""
     sites, listed = read_tables(spark, data_dir, "sites", "site_crossings")
-    job = JoinedHours(spark, output_folder(spark), SiteBoxes(sites), SiteCrossings(listed))
+    job = JoinedHours(spark, output_folder(spark), SiteBoxes(sites), listed)
     streams = read_tables(spark, data_dir, "env_readings", "traffic_samples")
     return replay(job, *streams, file_column="source_file")

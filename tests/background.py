@@ -1,0 +1,30 @@
+"""Run many small queries side by side, since each alone leaves most cores idle."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
+
+from kerbside.catalog import QUERIES
+
+
+def start_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """For a fixture: the result of each query that a selected test using the fixture names."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)

@@ -1,0 +1,34 @@
+"""Every query that SQL can state returns what its SQL returns."""
+
+import pytest
+
+from kerbside.catalog import QUERIES
+from kerbside.crosscheck import has_sql, sql_for
+from tests.background import start_queries
+from tests.comparison import assert_same_rows, run_sql
+
+WITH_SQL = [name for name in QUERIES if has_sql(name)]
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, data_dir):
+    yield from start_queries(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, cramped, awkward_dir):
+    yield from start_queries(request, cramped, awkward_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_realistic_data(name, realistic_results, data_dir):
+    expected = run_sql(sql_for(name), data_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(realistic_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_data_with_split_groups_and_no_broadcast(name, awkward_results, awkward_dir):
+    expected = run_sql(sql_for(name), awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(awkward_results[name].result(), expected)
