@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,9 +22,11 @@ from kerbside.workspace import materialize
 VARIABLES = MEASURES + TRAFFIC_COLUMNS
 DUST = ("PM10", "PM100", "PM25")
 
-# Departures in standard deviations: from the first a variable calls for an explanation, and below
-# the second it is taken to be at its usual level.
-STRIKING, ORDINARY = 4.0, 2.0
+# From this departure on, in standard deviations, an hour calls for an explanation.
+STRIKING = 4.0
+
+# A variable takes part in an event if it departs by this share of the main variable's departure.
+_INVOLVED = 1 / 3
 
 # Four fifths of a normal distribution lie within 1.2816 standard deviations of its centre.
 _SCALE_QUANTILE, _SCALE_DEVIATIONS = 0.8, 1.2816
@@ -112,14 +116,16 @@ def _mahalanobis(correlations: np.ndarray) -> Column:
 
 
 def _suspected_cause() -> Column:
-    main = F.col("main.main_variable")
-    dusty = sum((_z(name) > ORDINARY).cast("int") for name in DUST)
-    stirred = sum((F.abs(_z(name)) > ORDINARY).cast("int") for name in POLLUTANTS)
+    main, size = F.col("main.main_variable"), F.col("main.size")
+
+    def involved(names: Sequence[str]) -> Column:
+        return sum((F.abs(_z(name)) > size * _INVOLVED).cast("int") for name in names)
+
     causes = {
         "road_closure": _z(CARS) < -STRIKING,
         "unusual_traffic": main.isin(*TRAFFIC_COLUMNS),
         "unusual_weather": main.isin(*WEATHER),
-        "smoke": main.isin(*DUST) & (dusty > 1),
-        "sensor_fault": stirred == 1,
+        "smoke": main.isin(*DUST) & (involved(DUST) > 1) & (F.col("main.observed") > F.col("main.usual")),
+        "sensor_fault": involved(POLLUTANTS) == 1,
     }
-    return F.when(F.col("main.size") > STRIKING, first_that_applies(causes, "unusual_air"))
+    return F.when(size > STRIKING, first_that_applies(causes, "unusual_air"))

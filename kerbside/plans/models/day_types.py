@@ -45,8 +45,9 @@ def cluster_days(hours: DataFrame, clusters: int = 4, seed: int = 1) -> DayTypes
     if days.isEmpty():
         return _measured(days.withColumn("cluster", F.lit(0)))
     features = days.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster").fit(features)
-    assigned = model.transform(features).drop("features")
+    # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row")
+    assigned = k_means.fit(features).transform(features).withColumnRenamed("prediction", "cluster")
 
     # K-means can leave a cluster empty. Each such cluster gets the profile that fits its own worst.
     while True:
