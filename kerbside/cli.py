@@ -28,7 +28,7 @@ from kerbside.operators.checks import DataQualityError, require_none
 from kerbside.plans.archive.joined import Archive
 from kerbside.plans.deliveries.landing import READINGS, SAMPLES, LandingZone
 from kerbside.plans.deliveries.reconciliation import reconcile
-from kerbside.plans.sheets.combining import join_sheets
+from kerbside.plans.sheets.combining import sheet_join
 from kerbside.plans.weekly.chain import join_job_outputs, run_chain
 from kerbside.plans.weekly.environment import EnvironmentJob
 from kerbside.plans.weekly.join import JoinOutput
@@ -73,7 +73,7 @@ def join(spark: SparkSession, args: Namespace) -> None:
             read_sheet_files(spark, path, kind, campaign.period.first_day)
             for kind, path in {ENVIRONMENT: args.environment, TRAFFIC: args.traffic}.items()
         ]
-        output = join_sheets(*sheets, campaign.join_rules, args.output, campaign.period)
+        output = sheet_join(*sheets, campaign.join_rules, campaign.period).run(args.output)
     output.runs.drop("failures").show(truncate=False)
     _conclude(output, args)
 

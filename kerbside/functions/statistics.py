@@ -11,6 +11,11 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def sketched_median(value: Column | str) -> Column:
+    """An aggregate: the lower middle value, from a sketch of bounded size; exact for small groups."""
+    return F.percentile_approx(value, 0.5).cast("double")
+
+
 def correlation(x: Column | str, y: Column | str) -> Column:
     """An aggregate: Pearson's correlation of complete pairs, null if either side is constant."""
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))

@@ -13,7 +13,7 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.model import HOUR
+from kerbside.model import DAY, HOUR
 
 # A Monday midnight before every readable time, from which slots are numbered.
 _ORIGIN = datetime(1, 1, 1)
@@ -26,6 +26,7 @@ _ISO_TIME = (
 _USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d\d\d)?+Z?+\z"
 _DAY = r"(?<day>\d\d?)"
 _MONTH = r"(?<month>0?[1-9]|1[0-2])"
+_SLICE_IN_NAME = r"_(\d{4}-\d\d-\d\d)_([01]\d|2[0-3])-([01]\d|2[0-3])\.json\z"
 
 
 class DateOrder(Enum):
@@ -56,6 +57,13 @@ def parse_dotted_time(text: Column, order: DateOrder) -> Column:
     return F.when(text.rlike(shape), year_first).try_cast("timestamp_ntz")
 
 
+def slice_bounds(file_name: Column) -> dict[str, Column]:
+    """The `start` and `end` of the slice in a name like `..._2025-12-06_16-00.json`, else null."""
+    day, first, last = (F.regexp_extract(file_name, _SLICE_IN_NAME, n) for n in (1, 2, 3))
+    start, end = (parse_time(F.format_string("%sT%s:00", day, hour)) for hour in (first, last))
+    return {"start": start, "end": end + F.lit(DAY) * (last == "00").cast("int")}
+
+
 def steps_between(start: Column, end: Column, step: timedelta = HOUR) -> Column:
     """The signed number of whole steps from `start` to `end`."""
     seconds = (end - start).cast("bigint")

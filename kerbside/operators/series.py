@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import split_crowded
+from kerbside.operators.skew import GroupSplit, split_crowded
 from kerbside.session import max_group_rows
 from kerbside.workspace import materialize
 
@@ -51,14 +51,20 @@ class Series:
     ) -> Series:
         """Order rows by any columns. Keys must not be null.
 
-        This counts the rows per key, in `census` if given (see `split_crowded`). Only crowded
-        keys are cut, into ranges of about equal size however their values are distributed. Rows
-        that tie in `order` stay in one block.
+        This counts the rows per key, in `census` if given (see `split_crowded`).
+        """
+        return cls.of_split(split_crowded(rows, keys, census), keys, order)
+
+    @classmethod
+    def of_split(cls, split: GroupSplit, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Order rows whose crowded keys are known.
+
+        Only those keys are cut, into ranges of about equal size however their values are
+        distributed. Rows that tie in `order` stay in one block.
         """
-        split = split_crowded(rows, keys, census)
         if split.crowded is None:
-            return cls(rows, keys, order)
-        pieces = math.ceil(split.crowded_rows / max_group_rows(rows.sparkSession))
+            return cls(split.ordinary, keys, order)
+        pieces = math.ceil(split.crowded_rows / max_group_rows(split.crowded.sparkSession))
         ranged = split.crowded.repartitionByRange(pieces, *keys, *order)
         # Range bounds come from a sample, so the cut is stored before anything reads it twice.
         cut = materialize(ranged.withColumn(_PIECE, F.spark_partition_id()))

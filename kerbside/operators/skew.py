@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -82,6 +82,11 @@ class GroupSplit:
     crowded: DataFrame | None = None
     crowded_rows: int = 0
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> GroupSplit:
+        """Apply a row-wise step to both parts. Parsing after the split reads each row once."""
+        crowded = None if self.crowded is None else step(self.crowded)
+        return GroupSplit(step(self.ordinary), crowded, self.crowded_rows)
+
 
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None
@@ -89,7 +94,7 @@ def split_crowded(
     """Set apart the groups that are too large for one task. Keys must not be null.
 
     Group sizes are counted in `census` if it is given. That may be any table that is cheaper to
-    scan and has at least as many rows per key, such as the records before they are parsed.
+    scan and has at least as many rows per key, such as the input of a costly step.
     """
     sizes = materialize(_crowded_keys(rows if census is None else census, keys))
     total = sizes.agg(F.sum("count")).first()[0]

@@ -11,7 +11,7 @@ from kerbside.plans.analysis.associations import (
     principal_components,
 )
 from kerbside.plans.analysis.stretches import episodes, interpolate_gaps
-from kerbside.plans.analysis.summaries import busiest_hours, daily_summary, typical_days
+from kerbside.plans.analysis.summaries import busiest_hours, daily_summary, exceedances, typical_days
 from kerbside.plans.archive.published import read_published
 
 
@@ -25,6 +25,11 @@ def daily_pollutant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(read_published(spark, data_dir))
 
 
+def guideline_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many days each site was above the WHO levels, taking the values as µg/m³."""
+    return exceedances(read_published(spark, data_dir))
+
+
 def peak_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's ten busiest hours with their speed and air quality."""
     return busiest_hours(read_published(spark, data_dir))

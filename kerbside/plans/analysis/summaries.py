@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ from kerbside.operators.columns import drop_incomplete, for_each_value
 MIN_HOURS_OF_DAY = 18
 RUNNING_HOURS, MIN_RUNNING_HOURS = 8, 6
 
+# A mean that equals a level to this many places is not above it, whatever its last bits are.
+_TIE_PLACES = 9
+
+# The short-term levels of the 2021 WHO air quality guidelines, in µg/m³, and what they apply to.
+GUIDELINE_LEVELS = {
+    "NO2": ("daily_mean", 25.0),
+    "O3": ("max_8h_mean", 100.0),
+    "PM10": ("daily_mean", 45.0),
+    "PM25": ("daily_mean", 15.0),
+}
+
 
 def typical_days(hours: DataFrame) -> DataFrame:
     """Each site's mean course of traffic and pollution over a weekday and over a weekend day."""
@@ -61,6 +74,25 @@ def daily_summary(hours: DataFrame) -> DataFrame:
     return days.where(F.col("hours") > 0)
 
 
+def exceedances(
+    hours: DataFrame, levels: Mapping[str, tuple[str, float]] = GUIDELINE_LEVELS
+) -> DataFrame:
+    """Per site and pollutant, the days that can be judged and those above the given level.
+
+    `levels` names a column of `daily_summary` and its level, in the units of the table.
+    """
+    rules = [
+        F.when(F.col("measure") == name, F.struct(F.col(figure).alias("value"), F.lit(level).alias("level")))
+        for name, (figure, level) in levels.items()
+    ]
+    days = daily_summary(hours).withColumn("rule", F.coalesce(*rules)).select("site_id", "measure", "rule.*")
+    return drop_incomplete(days, "value").groupBy("site_id", "measure", "level").agg(
+        F.count("*").alias("judged_days"),
+        F.count_if(F.round("value", _TIE_PLACES) > F.col("level")).alias("days_above"),
+        F.max("value").alias("worst_value"),
+    )
+
+
 def busiest_hours(hours: DataFrame, places: int = 10) -> DataFrame:
     """Each site's hours with the most cars, beside the site's mean NO2.
 

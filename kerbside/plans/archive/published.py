@@ -1,4 +1,4 @@
-"""The published hourly table: merging new values into it, and exporting it for spreadsheets."""
+"""The published hourly table: checking it, merging new values into it, and exporting it."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import present
-from kerbside.model import CARS, SPEED, TRAFFIC_COLUMNS
+from kerbside.functions.times import floor_time
+from kerbside.model import CARS, MEASURES, SPEED, TRAFFIC_COLUMNS, WEEK
 from kerbside.operators.aggregation import bucket_mean, pivot_wide
-from kerbside.operators.checks import require_key
+from kerbside.operators.checks import extent_summary, failures, null_counts, require_key, time_frame_checks
 from kerbside.operators.cleaning import readings_with_nan
+from kerbside.operators.grid import Grid
 from kerbside.operators.sites import SiteBoxes
 from kerbside.sources.locale_csv import read_locale_csv, write_locale_csv
-from kerbside.sources.stored import BatchTable
+from kerbside.sources.stored import KeyedTable
 from kerbside.sources.tables import PUBLISHED_COLUMNS, SCHEMAS, read_table
 from kerbside.workspace import materialize
 
@@ -37,49 +39,55 @@ def export_csv(site_hours: DataFrame, output_dir: str) -> DataFrame:
     return read_locale_csv(site_hours.sparkSession, path, table.schema.simpleString())
 
 
-def merge_environment(site_hours: DataFrame, records: DataFrame, boxes: SiteBoxes) -> DataFrame:
-    """The published table with the hourly means of the records merged in, and each row's `action`.
+def week_report(hours: DataFrame) -> DataFrame:
+    """Per site and week from Monday: its extent, whether it is `complete`, and each column's nulls.
 
-    A new value replaces the published one; everything else in the row stays.
+    `hours` is the table as `by_measure_name` gives it.
     """
-    file_means = bucket_mean(boxes.assign(readings_with_nan(records)), ["site_id"])
-    new = pivot_wide(file_means.where(F.isnotnull("file_mean")), ["site_id"])
-    new = new.withColumnRenamed("datetime", "hour_start").withColumn("is_new", F.lit(True))
-    action = F.when(F.isnull("is_new"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
-    measures = [
-        F.coalesce(present(F.col(name)), present(F.col(column))).alias(column)
-        for name, column in PUBLISHED_COLUMNS.items()
-    ]
-    return (
-        site_hours.withColumn("existed", F.lit(True))
-        .join(new, KEY, "full")
-        .withColumn(SPEED, present(F.col(SPEED)))
-        .select(*KEY, *measures, *TRAFFIC_COLUMNS, action.alias("action"))
-    )
+    weeks = hours.withColumn("week_start", floor_time(F.col("hour_start"), WEEK).cast("date"))
+    nulls = null_counts(MEASURES + TRAFFIC_COLUMNS)
+    summary = extent_summary(weeks, ["site_id", "week_start"], also=nulls, time="hour_start")
+    complete = F.size(failures(time_frame_checks(Grid.own_week()))) == 0
+    return summary.withColumn("complete", complete).drop("timed_rows", "hours")
 
 
 class PublishedHours:
-    """Successive editions of the hourly table, stored apart from the table that they start from.
+    """The hourly table in storage of its own, which starts as a copy of the one given.
 
-    Every merge writes a whole new edition, which readers see only once it is checked and complete.
-    A stop midway leaves the previous edition as it was.
+    A merge stores only the rows that it changes, and readers see all of them or none. So a stop
+    midway loses no published row.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, first_edition: DataFrame) -> None:
-        schema = f"{SCHEMAS['site_hours']}, action string"
-        self._editions = BatchTable(spark, f"{output_dir}/site_hours", schema)
-        self._first_edition = first_edition
+    def __init__(self, spark: SparkSession, output_dir: str, site_hours: DataFrame) -> None:
+        schema = f"{SCHEMAS['site_hours']}, action string, merge_no bigint"
+        self._table = KeyedTable(spark, f"{output_dir}/site_hours", schema, KEY, time="hour_start")
+        if self._table.next_batch() == 0:
+            values = {name: present(F.col(name)) for name in (*PUBLISHED_COLUMNS.values(), SPEED)}
+            self._store(site_hours.withColumns(values).withColumn("action", F.lit("kept")))
 
     def merge(self, records: DataFrame, boxes: SiteBoxes) -> None:
-        """Publish an edition with these records' hourly means. A repeat changes no value."""
-        edition = self._editions.next_batch()
-        merged = materialize(merge_environment(self.current(), records, boxes))
-        require_key(merged, KEY, "the merged hourly table")
-        self._editions.write(merged, edition)
+        """Merge in the hourly means of environment records. A repeat changes no value.
+
+        A new value replaces the published one; everything else in the row stays.
+        """
+        file_means = bucket_mean(boxes.assign(readings_with_nan(records)), ["site_id"])
+        new = pivot_wide(file_means.where(F.isnotnull("file_mean")), ["site_id"])
+        new = materialize(new.withColumnRenamed("datetime", "hour_start"))
+        values = {
+            column: F.coalesce(present(F.col(name)), column)
+            for name, column in PUBLISHED_COLUMNS.items()
+        }
+        action = F.when(F.isnull("action"), "inserted").otherwise("updated")
+        paired = new.join(self._table.read(only=new.select(*KEY)), KEY, "left")
+        self._store(materialize(paired.withColumns(values | {"action": action}).drop(*MEASURES)))
 
     def current(self) -> DataFrame:
-        """The latest edition; `action` tells what the merge that made it did to each row."""
-        editions = self._editions.next_batch()
-        if editions == 0:
-            return self._first_edition.withColumn("action", F.lit("kept"))
-        return self._editions.read(editions - 1, editions)
+        """The whole table; `action` tells what the latest merge did to each row."""
+        latest = F.col("merge_no") == self._table.next_batch() - 1
+        action = F.when(latest, F.col("action")).otherwise("kept")
+        return self._table.read().withColumn("action", action).drop("merge_no")
+
+    def _store(self, rows: DataFrame) -> None:
+        require_key(rows, KEY, "the hourly table")
+        merge_no = self._table.next_batch()
+        self._table.upsert(rows.withColumn("merge_no", F.lit(merge_no)), merge_no)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.model import ARCHIVE_WEEK
 from kerbside.operators.sites import SiteBoxes
 from kerbside.plans.archive.joined import Archive
-from kerbside.plans.archive.published import PublishedHours, export_csv
+from kerbside.plans.archive.published import PublishedHours, export_csv, read_published, week_report
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import output_folder
 
@@ -41,6 +41,11 @@ def upsert_environment_hours(
     return published.current()
 
 
+def published_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published week of a site has all 168 hours, and its nulls per column."""
+    return week_report(read_published(spark, data_dir))
+
+
 def export_hourly_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

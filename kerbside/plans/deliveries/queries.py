@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.model import CAMPAIGNS
 from kerbside.plans.deliveries.landing import READINGS, SAMPLES, LandingZone
-from kerbside.plans.deliveries.reconciliation import reconcile
+from kerbside.plans.deliveries.reconciliation import arrival_delays, reconcile
+from kerbside.sources.manifest import missing_deliveries
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import output_folder
 
@@ -15,6 +17,16 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str, enforce: bool =
     return reconcile(*read_tables(spark, data_dir, "delivery_files", "sites"), enforce=enforce)
 
 
+def missing_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files to ask each feed for, found from the listing alone."""
+    return missing_deliveries(*read_tables(spark, data_dir, "delivery_files", "sites"), CAMPAIGNS)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's files arrive, which says how long its weekly jobs must wait."""
+    return arrival_delays(read_table(spark, data_dir, "delivery_files"))
+
+
 def land_environment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import first_that_applies
-from kerbside.model import CAMPAIGNS, Campaign
+from kerbside.functions.times import seconds_between, slice_bounds
+from kerbside.model import CAMPAIGNS, DAY, HOUR, Campaign
 from kerbside.operators.checks import require_none
+from kerbside.operators.columns import drop_incomplete, with_parsed
 from kerbside.sources.envelopes import count_records
 from kerbside.sources.manifest import FILE, delivery_manifest, missing_deliveries
 
@@ -25,10 +28,9 @@ def reconcile(
     Files are expected from every feed that serves a site. With `enforce`, missing files raise a
     `DataQualityError` that names them, before any content is read.
     """
-    names = [name for campaign in campaigns for name in campaign.files]
     if enforce:
-        require_none(missing_deliveries(files, sites, names), "missing files")
-    expected = delivery_manifest(sites, names).withColumn("expected", F.lit(True))
+        require_none(missing_deliveries(files, sites, campaigns), "missing files")
+    expected = delivery_manifest(sites, campaigns).withColumn("expected", F.lit(True))
     findings = {
         "missing": F.isnull("received_at"),
         "unexpected": F.isnull("expected"),
@@ -38,3 +40,19 @@ def reconcile(
     status = first_that_applies(findings, "ok").alias("status")
     compared = expected.join(count_records(files), FILE, "full")
     return compared.select(*FILE, status, "received_at", "records")
+
+
+def arrival_delays(files: DataFrame, late_after: timedelta = DAY) -> DataFrame:
+    """Per feed, how long after the end of their slice its files arrive. No content is read.
+
+    Files whose name holds no slice are left out. `late_files` took longer than `late_after`.
+    """
+    due = slice_bounds(F.col("file_name"))["end"]
+    delay = F.col("delay")
+    timed = with_parsed(files, delay=seconds_between(due, F.col("received_at")) / HOUR.total_seconds())
+    return drop_incomplete(timed, "delay").groupBy("feed_id").agg(
+        F.count("*").alias("files"),
+        F.count_if(delay > late_after / HOUR).alias("late_files"),
+        F.avg(delay).alias("mean_delay_hours"),
+        F.max(delay).alias("max_delay_hours"),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import clamp
+from kerbside.functions.statistics import sketched_median
 from kerbside.functions.text import first_that_applies
 from kerbside.model import CARS, MEASURES, POLLUTANTS, SPEED, TRAFFIC_COLUMNS, WEATHER
 from kerbside.operators.regression import Moments
@@ -76,7 +77,7 @@ def rank_unusual_hours(hours: DataFrame) -> DataFrame:
 
 def _standardised(hours: DataFrame) -> DataFrame:
     """Each variable with its `usual_` value and its departure `z_` in standard deviations."""
-    rows = SitePatterns(hours, VARIABLES, centre=F.median).attach(hours)
+    rows = SitePatterns(hours, VARIABLES, centre=sketched_median).attach(hours)
     # Each departure comes with the least spread that it is granted, about what a sensor resolves.
     departures = {name: (log_departure(name), 0.02) for name in (*POLLUTANTS, CARS)}
     departures |= {name: (departure(name), 0.5) for name in (*WEATHER, SPEED)}

@@ -67,6 +67,7 @@ def _measured(assigned: DataFrame) -> DayTypes:
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    # The broadcast is one row per cluster.
     days = assigned.join(F.broadcast(clusters), "cluster").select(
         "site_id", "day", "day_cars", "profile", "cluster", distance.alias("squared_distance")
     )

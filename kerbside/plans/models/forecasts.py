@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import present
+from kerbside.functions.statistics import sketched_median
 from kerbside.model import CARS, HOUR, WEATHER, Period
 from kerbside.operators.columns import drop_incomplete
 from kerbside.operators.grid import Grid, densify
@@ -95,7 +96,7 @@ def next_hour_no2(hours: DataFrame, cutoff: date) -> Estimates:
 
 def week_ahead_cars(hours: DataFrame, cutoff: date, min_hours: int = 168) -> Estimates:
     """Forecast the cars of the week from the cut-off by medians, which past closures do not sway."""
-    patterns = SitePatterns(hours.where(_before(cutoff)), [CARS], centre=F.median)
+    patterns = SitePatterns(hours.where(_before(cutoff)), [CARS], centre=sketched_median)
     sites = patterns.table.where(F.col(f"count_{CARS}") >= min_hours).select("site_id").distinct()
     actual = hours.where(~_before(cutoff)).select(*KEY, F.col(CARS).alias("actual_cars"))
     week = densify(actual, sites, Grid.of(Period.week(cutoff)), time="hour_start")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import present
-from kerbside.functions.times import parse_time
+from kerbside.functions.times import slice_bounds
 from kerbside.model import DAY, MEASURES, Period
 from kerbside.operators.aggregation import bucket_mean, per_slot
 from kerbside.operators.cleaning import is_listed, readings_with_nan, type_readings, usable_readings
@@ -20,7 +20,6 @@ from kerbside.operators.sites import SiteBoxes
 # The pace at which sensors are meant to report.
 NOMINAL_PACE = timedelta(seconds=10)
 
-_SLICE_IN_NAME = r"_(\d{4}-\d\d-\d\d)_([01]\d|2[0-3])-([01]\d|2[0-3])\.json\z"
 _BITS_PER_WORD = 64
 
 
@@ -35,7 +34,7 @@ def file_extents(records: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        hours.withColumns(_slice_bounds(F.col("source_file")))
+        hours.withColumns(slice_bounds(F.col("source_file")))
         .groupBy("source_file", start)
         .agg(
             F.sum("count").alias("records"),
@@ -117,10 +116,3 @@ def slot_coverage(
     )
     possible = F.when(F.col("period") == "week", grid.slots).otherwise(DAY // pace)
     return totals.withColumn("coverage", F.col("slots") / possible)
-
-
-def _slice_bounds(file_name: Column) -> dict[str, Column]:
-    """The `start` and `end` of the slice in a file's name; null if the name holds none."""
-    day, first, last = (F.regexp_extract(file_name, _SLICE_IN_NAME, n) for n in (1, 2, 3))
-    start, end = (parse_time(F.format_string("%sT%s:00", day, hour)) for hour in (first, last))
-    return {"start": start, "end": end + F.lit(DAY) * (last == "00").cast("int")}

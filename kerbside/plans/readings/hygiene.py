@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import first_that_applies
 from kerbside.operators.cleaning import filter_parameters, is_listed, sensor_readings, type_readings
-from kerbside.operators.columns import is_complete
+from kerbside.operators.columns import drop_incomplete, is_complete
 from kerbside.operators.quantiles import with_median_and_mad
 from kerbside.operators.series import FILE_ORDER
 from kerbside.operators.sites import SiteBoxes
-from kerbside.operators.skew import Lookup, split_crowded
+from kerbside.operators.skew import GroupSplit, Lookup, split_crowded
 from kerbside.workspace import materialize
 
 CHANNEL = ["sensor_id", "measure"]
 
 
+def split_channels(records: DataFrame) -> GroupSplit:
+    """The usable readings, with those of sensors that flood one measure set apart."""
+    listed = filter_parameters(drop_incomplete(records, "sensor_id"))
+    return split_crowded(listed, CHANNEL).transform(sensor_readings)
+
+
 def rejected_readings(records: DataFrame, boxes: SiteBoxes) -> DataFrame:
     """The records that add nothing to an hourly mean, with the first check that each fails.
 
@@ -69,8 +75,8 @@ def spikes(records: DataFrame, mads: float = 10.0, min_readings: int = 12) -> Da
 
     Days with fewer than `min_readings` or without any spread give no verdict.
     """
-    readings = sensor_readings(records).withColumn("day", F.col("event_time").cast("date"))
-    split = split_crowded(readings, CHANNEL, census=filter_parameters(records))
+    day = F.col("event_time").cast("date")
+    split = split_channels(records).transform(lambda readings: readings.withColumn("day", day))
     judged = with_median_and_mad(split, [*CHANNEL, "day"], "reading")
     median, mad = F.col("median"), F.col("mad")
     far_out = F.abs(F.col("reading") - median) > mads * mad

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ARCHIVE_WEEK
-from kerbside.operators.cleaning import sensor_readings, usable_readings
+from kerbside.operators.aggregation import bucket_mean
+from kerbside.operators.cleaning import readings_with_nan, sensor_readings, usable_readings
 from kerbside.operators.clipping import clipped_means
 from kerbside.operators.quantiles import sketched_quantiles
 from kerbside.operators.sites import SiteBoxes
@@ -45,6 +46,13 @@ def file_extent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_extents(_records(spark, data_dir))
 
 
+def hourly_file_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file contributes to each hourly mean of a site; null where a NaN voids it."""
+    readings = _boxes(spark, data_dir).assign(readings_with_nan(_records(spark, data_dir)))
+    means = bucket_mean(readings, ["site_id"])
+    return means.select("site_id", "datetime", "measure", "source_file", "file_mean")
+
+
 def pooled_vs_file_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours split over files, where the mean of file means can differ from the pooled mean."""
     return split_hours(_records(spark, data_dir), _boxes(spark, data_dir))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import seconds_between, slot_number
 from kerbside.model import HOUR, Period
 from kerbside.operators.aggregation import per_slot
-from kerbside.operators.cleaning import filter_parameters, sensor_readings, usable_readings
+from kerbside.operators.cleaning import sensor_readings, usable_readings
 from kerbside.operators.columns import drop_incomplete
 from kerbside.operators.grid import Grid
 from kerbside.operators.series import FILE_ORDER, Series
 from kerbside.operators.sites import SiteBoxes
 from kerbside.operators.skew import Lookup
-from kerbside.plans.readings.hygiene import CHANNEL
+from kerbside.plans.readings.hygiene import CHANNEL, split_channels
 from kerbside.workspace import materialize
 
 
@@ -51,9 +51,7 @@ def outages(records: DataFrame, period: Period, longer_than: timedelta = 2 * HOU
 def stuck_runs(records: DataFrame, min_times: int = 6, min_span: timedelta = 3 * HOUR) -> DataFrame:
     """Stretches in which a sensor repeats one value at `min_times` times over `min_span` or more."""
     time, value = F.col("event_time"), F.col("reading")
-    series = Series.ordered_by(
-        sensor_readings(records), CHANNEL, ["event_time", *FILE_ORDER], filter_parameters(records)
-    )
+    series = Series.of_split(split_channels(records), CHANNEL, ["event_time", *FILE_ORDER])
     changed = ~value.eqNullSafe(F.col("previous_value"))
     numbered = series.with_previous(previous_value="reading", previous_time="event_time")
     numbered = numbered.with_running(run=(F.sum, changed.cast("int"))).to_table()

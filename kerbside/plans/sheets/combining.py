@@ -12,7 +12,7 @@ from kerbside.functions.text import first_that_applies
 from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS, JoinRules, Period
 from kerbside.operators.grid import Grid, densify
 from kerbside.plans.sheets.inspection import dated_rows
-from kerbside.plans.weekly.join import HourlyInput, JoinJob, JoinOutput, merge_hours, replace_weeks
+from kerbside.plans.weekly.join import HourlyInput, JoinJob, merge_hours, replace_weeks
 from kerbside.sources.sheets import VALUE_COLUMNS, sheet_rows
 from kerbside.sources.tables import save_partitions
 from kerbside.workspace import materialize
@@ -27,22 +27,17 @@ def stack_sheets(sheets: DataFrame) -> DataFrame:
     return rows.withColumn("extra_cells", pairs)
 
 
-def join_sheets(
-    environment: DataFrame,
-    traffic: DataFrame,
-    rules: JoinRules,
-    output_dir: str,
-    period: Period | None = None,
-) -> JoinOutput:
-    """Run the join job on sheets. A study whose sheets do not cover the period gives no rows."""
-    job = JoinJob(
+def sheet_join(
+    environment: DataFrame, traffic: DataFrame, rules: JoinRules, period: Period | None = None
+) -> JoinJob:
+    """The join job for sheets. A study whose sheets do not cover the period gives no rows."""
+    return JoinJob(
         HourlyInput.from_sheets(environment, ENVIRONMENT),
         HourlyInput.from_sheets(traffic, TRAFFIC),
         owner="study_id",
         rules=rules,
         period=period,
     )
-    return job.run(output_dir)
 
 
 def repair_and_join(sheets: DataFrame, output_dir: str) -> DataFrame:

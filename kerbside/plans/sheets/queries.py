@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.model import DECEMBER, SEPTEMBER, JoinRules
 from kerbside.operators.date_order import invalid_examples, score_date_orders
 from kerbside.operators.grid import Grid
-from kerbside.plans.sheets.combining import (
-    compare_weeks,
-    join_sheets,
-    repair_and_join,
-    stack_sheets,
-)
+from kerbside.plans.sheets.combining import compare_weeks, repair_and_join, sheet_join, stack_sheets
 from kerbside.plans.sheets.inspection import (
     SHEET,
     column_report,
@@ -65,12 +60,19 @@ def sheet_hour_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return hour_defects(_sheets(spark, data_dir))
 
 
+def sheet_join_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the strict join accepts each study and week, and every reason why not."""
+    sheets = _sheets(spark, data_dir)
+    runs = sheet_join(sheets, sheets, JoinRules.STRICT).run_status()
+    return runs.select("study_id", "week_start", "status", "failures", "environment_rows", "traffic_rows")
+
+
 def combine_sheets_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Joined hours of the studies whose two sheets hold each hour of the week exactly once."""
     sheets = _sheets(spark, data_dir)
-    return join_sheets(sheets, sheets, JoinRules.STRICT, output_folder(spark, output_dir)).hourly
+    return sheet_join(sheets, sheets, JoinRules.STRICT).run(output_folder(spark, output_dir)).hourly
 
 
 def combine_sheets_collapsing(
@@ -78,7 +80,7 @@ def combine_sheets_collapsing(
 ) -> DataFrame:
     """Joined hours of the studies whose month-first sheets still fill the week once merged."""
     sheets, folder = _sheets(spark, data_dir), output_folder(spark, output_dir)
-    return join_sheets(sheets, sheets, JoinRules.COLLAPSING, folder).hourly
+    return sheet_join(sheets, sheets, JoinRules.COLLAPSING).run(folder).hourly
 
 
 def combine_sheets_repaired(

@@ -61,7 +61,7 @@ class TrafficLoader:
     def __init__(self, spark: SparkSession, output_dir: str, vehicle_type: str = CAR) -> None:
         self._vehicle_type = vehicle_type
         self._counters = CounterMemory(spark, f"{output_dir}/counters")
-        self._hours = KeyedTable(spark, f"{output_dir}/hours", _HOUR_SCHEMA, _HOUR)
+        self._hours = KeyedTable(spark, f"{output_dir}/hours", _HOUR_SCHEMA, _HOUR, time="datetime")
         self._loaded = BatchTable(spark, f"{output_dir}/loaded_files", "source_file string")
 
     def load(self, records: DataFrame) -> None:

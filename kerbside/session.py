@@ -22,8 +22,20 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Recording a call site for every column expression would double the time it takes to build a plan.
-_STARTUP = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Settings that can be made only before a session starts, or that bind a stream's checkpoint.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and micro-batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streaming state is never expired here, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -46,7 +58,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.model import Campaign
 from kerbside.operators.columns import for_each_value
 
 FILE = ["feed_id", "file_name"]
 
 
-def delivery_manifest(sites: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """One row per expected file of every feed that serves a site."""
-    return for_each_value(sites.select("feed_id").distinct(), "file_name", sorted(set(file_names)))
+def delivery_manifest(sites: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
+    """One row per file that the campaigns expect from every feed that serves a site."""
+    names = sorted({name for campaign in campaigns for name in campaign.files})
+    return for_each_value(sites.select("feed_id").distinct(), "file_name", names)
 
 
-def missing_deliveries(files: DataFrame, sites: DataFrame, file_names: Sequence[str]) -> DataFrame:
+def missing_deliveries(files: DataFrame, sites: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
     """The expected files that did not arrive. No content is read to find them."""
-    arrived = files.where(F.col("file_name").isin(list(file_names))).select(*FILE)
-    return delivery_manifest(sites, file_names).join(arrived, FILE, "left_anti")
+    return delivery_manifest(sites, campaigns).join(files.select(*FILE), FILE, "left_anti")

@@ -19,6 +19,9 @@ from kerbside.operators.columns import conform_columns, union_parts
 
 _ATTEMPT = re.compile(r"/batch=(\d+)/attempt=(\d+)(?:/_SUCCESS)?$")
 
+# A lookup that touches more days than this reads all days instead of listing them in a filter.
+_LISTED_DAYS = 200
+
 
 class BatchTable:
     """A table that grows by numbered batches."""
@@ -77,7 +80,8 @@ class KeyedTable:
 
     A batch stores only what it changes, and a reader takes each key's newest row. The first batch
     of every `snapshot_every` stores the whole table instead, so a reader never has to look further
-    back than that.
+    back than that. If one of the keys is named as `time`, rows are stored with their day, so that
+    looking up some keys skips the files of all other days.
     """
 
     def __init__(
@@ -86,25 +90,32 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        time: str | None = None,
         snapshot_every: int = 32,
     ) -> None:
         self.keys = list(keys)
+        self._time = time
         self._snapshot_every = snapshot_every
-        self._changes = BatchTable(spark, folder, f"{schema}, is_deleted boolean")
+        self._changes = BatchTable(spark, folder, f"{schema}, key_day date, is_deleted boolean")
+
+    def next_batch(self) -> int:
+        """The number after that of the last finished batch."""
+        return self._changes.next_batch()
 
     def upsert(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> None:
         """Insert or replace one row per key, or delete the key where `delete_if` holds."""
-        changes = rows.withColumn("is_deleted", F.lit(False) if delete_if is None else delete_if)
-        changes = changes.select(*self._changes.columns)
+        marks = {"key_day": self._day(), "is_deleted": F.lit(False) if delete_if is None else delete_if}
+        changes = rows.withColumns(marks).select(*self._changes.columns)
         snapshot = self._snapshot(before=batch)
         if snapshot is not None and batch >= snapshot + self._snapshot_every:
             earlier = self._changes.read_numbered(snapshot, batch)
             changes = self._newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch))))
+            changes = changes.orderBy("key_day", *self.keys)
         self._changes.write(changes, batch)
 
     def merge(self, added: DataFrame, batch: int, **aggregates: Column) -> None:
         """Upsert the aggregates over the added rows of each key and its stored row, if any."""
-        stored = self.read(batch, only=added.select(*self.keys).distinct())
+        stored = self.read(batch, only=added.select(*self.keys))
         groups = union_parts([added, stored]).groupBy(*self.keys)
         self.upsert(groups.agg(*[value.alias(name) for name, value in aggregates.items()]), batch)
 
@@ -113,10 +124,20 @@ class KeyedTable:
 
         `only` is a table of some key columns, to read just the rows that match it.
         """
-        changes = self._changes.read_numbered(self._snapshot(before) or 0, before)
-        if only is not None:
-            changes = changes.join(only, only.columns, "left_semi")
-        return self._newest(changes).drop("is_deleted")
+        snapshot = self._snapshot(before)
+        changes = self._changes.read_numbered(snapshot or 0, before)
+        if only is not None and snapshot is not None:
+            changes = self._on_days_of(only, changes).join(only.distinct(), only.columns, "left_semi")
+        return self._newest(changes).drop("key_day", "is_deleted")
+
+    def _day(self) -> Column:
+        return (F.col(self._time) if self._time else F.lit(None)).cast("date")
+
+    def _on_days_of(self, wanted: DataFrame, changes: DataFrame) -> DataFrame:
+        if self._time not in wanted.columns:
+            return changes
+        days = [day for (day,) in wanted.select(self._day()).distinct().take(_LISTED_DAYS + 1)]
+        return changes if len(days) > _LISTED_DAYS else changes.where(F.col("key_day").isin(days))
 
     def _snapshot(self, before: int | None) -> int | None:
         """The number from which on the finished batches describe the whole table."""

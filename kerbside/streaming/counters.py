@@ -70,7 +70,8 @@ class JoinedHours(StreamJob):
         self._counters = CounterMemory(spark, f"{folder}/counters")
 
         def hourly_table(name: str, columns: str, *more_keys: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", f"{_HOUR_SCHEMA}, {columns}", [*_HOUR, *more_keys])
+            schema, keys = f"{_HOUR_SCHEMA}, {columns}", [*_HOUR, *more_keys]
+            return KeyedTable(spark, f"{folder}/{name}", schema, keys, time="datetime")
 
         self._file_sums = hourly_table(
             "file_sums",
@@ -94,7 +95,7 @@ class JoinedHours(StreamJob):
             lambda: self._add_readings(rows.where(is_reading), batch),
             lambda: self._add_samples(rows.where(~is_reading), batch),
         )
-        touched = union_parts(side.select(*_HOUR) for side in sides).distinct()
+        touched = union_parts(side.select(*_HOUR) for side in sides)
         means = self._file_sums.read(batch + 1, touched).withColumn("file_mean", file_mean())
         environment = pivot_wide(means.where(F.isnotnull("file_mean")), ["site_id"], self._measures)
         traffic = self._flows.read(batch + 1, touched).select(

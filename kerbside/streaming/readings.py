@@ -118,7 +118,7 @@ class SensorSessions(StreamJob):
             )
             .drop("slot")
         )
-        stored = self._sessions.read(batch, only=spans.select("sensor_id").distinct())
+        stored = self._sessions.read(batch, only=spans.select("sensor_id"))
         pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )

@@ -21,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "Europe/Berlin",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",

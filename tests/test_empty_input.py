@@ -1,0 +1,17 @@
+"""Every query copes with a data folder that holds no rows."""
+
+import pytest
+
+from kerbside.catalog import QUERIES
+from tests.background import start_queries
+from tests.builders import write_tables
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    yield from start_queries(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_input_gives_no_rows(name, empty_results):
+    assert empty_results[name].result().num_rows == 0
