@@ -50,7 +50,7 @@ def parse_measure(text: Column) -> Column:
 
 def parse_decimal_comma(text: Column) -> Column:
     """A finite decimal written with a comma as its value; anything else, even `1.5`, as null."""
-    valid = _is(text, _DECIMAL.replace("[.]", ","))
+    valid = (_is_plain(text) & ~text.contains(".")) | _is(text, _DECIMAL.replace("[.]", ","))
     return _to_double(F.when(valid, F.replace(text, F.lit(","), F.lit("."))))
 
 

@@ -43,7 +43,7 @@ def time_literal(moment: datetime) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read ISO 8601 text as wall-clock time, ignoring `Z` and offsets; null if unreadable."""
-    local = F.when(text.rlike(_USUAL_TIME), F.rtrim(text, F.lit("Z"))).otherwise(
+    local = F.when(text.rlike(_USUAL_TIME), F.substring_index(text, "Z", 1)).otherwise(
         F.regexp_extract(F.replace(text, F.lit("Z")), _ISO_TIME, 1)
     )
     return F.nullif(local, F.lit("")).try_cast("timestamp_ntz")

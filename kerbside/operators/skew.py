@@ -93,13 +93,15 @@ def split_crowded(
 ) -> GroupSplit:
     """Set apart the groups that are too large for one task. Keys must not be null.
 
-    Group sizes are counted in `census` if it is given. That may be any table that is cheaper to
-    scan and has at least as many rows per key, such as the input of a costly step.
+    If the rows are costly to compute, give a `census` to count the groups in: any cheaper table
+    with at least as many rows per key. The rows are then computed only once.
     """
     sizes = materialize(_crowded_keys(rows if census is None else census, keys))
     total = sizes.agg(F.sum("count")).first()[0]
     if total is None:
         return GroupSplit(rows)
+    if census is not None:
+        rows = materialize(rows)
     crowded = Lookup(sizes.drop("count"), keys)
     return GroupSplit(crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi"), total)
 

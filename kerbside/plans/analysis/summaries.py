@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import is_weekend, slot_number, slot_start
 from kerbside.model import CARS, POLLUTANTS, SPEED
-from kerbside.operators.columns import drop_incomplete, for_each_value
+from kerbside.operators.columns import drop_incomplete, for_each_value, with_parsed
 
 # A mean is withheld unless three quarters of its hours have a value.
 MIN_HOURS_OF_DAY = 18
@@ -46,32 +46,38 @@ def daily_summary(hours: DataFrame) -> DataFrame:
     An eight-hour mean exists for every clock hour, with a row or without. So each row is handed to
     the eight hours whose mean it enters, instead of sliding a window over the rows that exist.
     """
-    own = F.col("age") == 0
-    ends_at = (slot_number(F.col("hour_start")) + F.col("age")).alias("slot")
-    figures = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.max(F.when(own, F.col(name))).alias("value"),
-            F.when(F.count(name) >= MIN_RUNNING_HOURS, F.avg(name)).alias("running_mean"),
-        )
-        for name in POLLUTANTS
-    ]
+    slot, age = F.col("slot"), F.col("age")
+    numbered = with_parsed(hours, slot=slot_number(F.col("hour_start")))
     clock_hours = (
-        for_each_value(hours, "age", range(RUNNING_HOURS))
-        .groupBy("site_id", ends_at)
-        .agg(F.array(*figures).alias("figures"))
-        .withColumn("hour", slot_start(F.col("slot")))
-        .select("site_id", "hour", F.inline("figures"))
+        for_each_value(numbered, "age", range(RUNNING_HOURS))
+        .groupBy("site_id", (slot + age).alias("slot"))
+        .agg(
+            *[F.max(F.when(age == 0, F.col(name))).alias(name) for name in POLLUTANTS],
+            *[
+                F.when(F.count(name) >= MIN_RUNNING_HOURS, F.avg(name)).alias(f"running_{name}")
+                for name in POLLUTANTS
+            ],
+        )
     )
-    value, hour = F.col("value"), F.col("hour")
-    days = clock_hours.groupBy("site_id", hour.cast("date").alias("day"), "measure").agg(
-        F.count(value).alias("hours"),
-        F.when(F.count(value) >= MIN_HOURS_OF_DAY, F.avg(value)).alias("daily_mean"),
-        F.max(value).alias("peak_value"),
-        F.min(F.when(value.isNotNull(), F.struct(0.0 - value, hour)))["hour"].alias("peak_hour"),
-        F.max("running_mean").alias("max_8h_mean"),
+
+    def figures(name: str) -> Column:
+        value = F.col(name)
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count(value).alias("hours"),
+            F.when(F.count(value) >= MIN_HOURS_OF_DAY, F.avg(value)).alias("daily_mean"),
+            F.max(value).alias("peak_value"),
+            F.min_by(slot, F.when(value.isNotNull(), F.struct(-value, slot))).alias("peak_hour"),
+            F.max(f"running_{name}").alias("max_8h_mean"),
+        )
+
+    return (
+        clock_hours.groupBy("site_id", slot_start(slot).cast("date").alias("day"))
+        .agg(F.array(*map(figures, POLLUTANTS)).alias("figures"))
+        .select("site_id", "day", F.inline("figures"))
+        .where(F.col("hours") > 0)
+        .withColumn("peak_hour", slot_start(F.col("peak_hour")))
     )
-    return days.where(F.col("hours") > 0)
 
 
 def exceedances(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.model import CARS
+from kerbside.session import concurrently
 from kerbside.workspace import materialize
 
 _HOURS_OF_DAY = range(24)
@@ -39,15 +41,20 @@ def day_profiles(hours: DataFrame) -> DataFrame:
     return days.select("site_id", "day", total, F.transform("cars", lambda n: n / total).alias("profile"))
 
 
-def cluster_days(hours: DataFrame, clusters: int = 4, seed: int = 1) -> DayTypes:
-    """Sort days into clusters by k-means. There are fewer only if distinct profiles are fewer."""
+def cluster_days(hours: DataFrame, clusters: int = 4, restarts: int = 4) -> DayTypes:
+    """Sort days into clusters, by the best of several k-means runs from different starts.
+
+    There are fewer clusters only if there are fewer distinct profiles.
+    """
     days = materialize(day_profiles(hours))
     if days.isEmpty():
         return _measured(days.withColumn("cluster", F.lit(0)))
     features = days.withColumn("features", array_to_vector(F.col("profile")))
     # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row")
-    assigned = k_means.fit(features).transform(features).withColumnRenamed("prediction", "cluster")
+    runs = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, solver="row") for seed in range(restarts)]
+    models = concurrently(hours.sparkSession, *[partial(run.fit, features) for run in runs])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(features).withColumnRenamed("prediction", "cluster")
 
     # K-means can leave a cluster empty. Each such cluster gets the profile that fits its own worst.
     while True:

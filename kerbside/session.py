@@ -14,15 +14,18 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.kerbside.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.kerbside.maxBroadcastBytes"
 
-# None of these changes a result. Sensor text compresses about twentyfold, so even a few
-# megabytes of Parquet hold enough parsing work to be worth several tasks.
+# None of these changes a result.
 TUNING = {
+    # Sensor text compresses about twentyfold, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
+    # Split skewed joins even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which parsing a dozen columns at once would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Settings that can be made only before a session starts, or that bind a stream's checkpoint.
+# Further settings for the sessions that the library starts itself.
 _STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,6 +33,8 @@ _STARTUP = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default cache holds, and micro-batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A row of delivery_files is a whole file, and the default 4096 of them may not fit one vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streaming state is never expired here, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from kerbside.functions.numbers import format_decimal_comma, parse_decimal_comma
@@ -25,12 +26,14 @@ def write_locale_csv(
 ) -> str:
     """Write an hourly table as the CSV folder `name`, replacing earlier output; give its path.
 
-    The rows of each series, such as a site, stand together in one file in `datetime` order. A
-    series has one row per slot, so the calendar bounds what a task sorts. With `partition_by`,
-    only the subfolders that the table has rows for are replaced. Missing values are empty cells.
+    Read in the order of their names, the files hold the rows of each series, such as a site,
+    together and in `datetime` order. A series continues in the next file only at a new year, which
+    bounds what one task writes. With `partition_by`, only the subfolders that the table has rows
+    for are replaced. Missing values are empty cells.
     """
     path = f"{output_dir}/{name}"
-    ordered = table.repartition(*series).sortWithinPartitions(*partition_by, *series, "datetime")
+    ranges = table.repartitionByRange(*series, F.year("datetime"))
+    ordered = ranges.sortWithinPartitions(*partition_by, *series, "datetime")
     writer = ordered.select(*map(_to_cell, table.schema)).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

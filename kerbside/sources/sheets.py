@@ -21,7 +21,7 @@ from kerbside.sources.locale_csv import SEPARATOR
 # The columns of each kind of sheet behind `datetime`, in standard order.
 VALUE_COLUMNS = {ENVIRONMENT: MEASURES, TRAFFIC: TRAFFIC_COLUMNS}
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 def read_sheet_files(spark: SparkSession, path: str, kind: str, week_start: date) -> DataFrame:
@@ -36,7 +36,7 @@ def read_sheet_files(spark: SparkSession, path: str, kind: str, week_start: date
         F.coalesce(study, F.lit(0)).alias("study_id"),
         F.lit(week_start).alias("week_start"),
         F.lit(kind).alias("kind"),
-        F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK)).alias("body"),
+        F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "").alias("body"),
     )
 
 
@@ -55,11 +55,10 @@ def sheet_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     carried = [name for name in sheets.columns if name != "body"]
     known = ["datetime", *columns]
     places = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
-    layouts = _with_lines(sheets).withColumns(
-        {
-            "_at": F.array(*[F.array_position("header", name).cast("int") - 1 for name in known]),
-            "_extras": F.filter(places, lambda place: ~place["name"].isin(known)),
-        }
+    layouts = with_parsed(
+        _with_lines(sheets),
+        _at=F.transform(F.lit(known), lambda name: F.array_position("header", name).cast("int") - 1),
+        _extras=F.filter(places, lambda place: ~place["name"].isin(known)),
     )
     lines = layouts.select(*carried, "_at", "_extras", F.posexplode("_lines").alias("row", "line"))
     rows = with_parsed(lines.where(F.col("row") > 0), _cells=F.split("line", SEPARATOR))
@@ -70,14 +69,13 @@ def sheet_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     def extra(place: Column) -> Column:
         return F.struct(place["name"].alias("name"), cell(place["at"]).alias("cell"))
 
-    cells = {name: cell(F.col("_at")[index]) for index, name in enumerate(known)}
-    typed = rows.select(
+    texts = rows.select(
         *carried,
         F.col("row").cast("bigint").alias("row_no"),
-        cells["datetime"].alias("datetime_text"),
-        *[parse_decimal_comma(cells[name]).alias(name) for name in columns],
+        *[cell(F.col("_at")[n]).alias(name) for n, name in enumerate(["datetime_text", *columns])],
         F.transform("_extras", extra).alias("extra_cells"),
     )
+    typed = texts.withColumns({name: parse_decimal_comma(F.col(name)) for name in columns})
     return typed.withColumn(CARS, whole_count(F.col(CARS))) if CARS in columns else typed
 
 

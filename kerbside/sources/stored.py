@@ -23,6 +23,15 @@ _ATTEMPT = re.compile(r"/batch=(\d+)/attempt=(\d+)(?:/_SUCCESS)?$")
 _LISTED_DAYS = 200
 
 
+def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """Let the scan of a stored table skip files without any of the days in a one-column table.
+
+    This only narrows the scan: rows of other days may remain.
+    """
+    listed = [day for (day,) in days.distinct().take(_LISTED_DAYS + 1)]
+    return stored if len(listed) > _LISTED_DAYS else stored.where(F.col(*days.columns).isin(listed))
+
+
 class BatchTable:
     """A table that grows by numbered batches."""
 
@@ -127,18 +136,14 @@ class KeyedTable:
         snapshot = self._snapshot(before)
         changes = self._changes.read_numbered(snapshot or 0, before)
         if only is not None and snapshot is not None:
-            changes = self._on_days_of(only, changes).join(only.distinct(), only.columns, "left_semi")
+            if self._time in only.columns:
+                changes = on_days(changes, only.select(self._day().alias("key_day")))
+            changes = changes.join(only.distinct(), only.columns, "left_semi")
         return self._newest(changes).drop("key_day", "is_deleted")
 
     def _day(self) -> Column:
         return (F.col(self._time) if self._time else F.lit(None)).cast("date")
 
-    def _on_days_of(self, wanted: DataFrame, changes: DataFrame) -> DataFrame:
-        if self._time not in wanted.columns:
-            return changes
-        days = [day for (day,) in wanted.select(self._day()).distinct().take(_LISTED_DAYS + 1)]
-        return changes if len(days) > _LISTED_DAYS else changes.where(F.col("key_day").isin(days))
-
     def _snapshot(self, before: int | None) -> int | None:
         """The number from which on the finished batches describe the whole table."""
         earlier = [batch for batch in self._changes.batches() if before is None or batch < before]

@@ -11,38 +11,42 @@ from kerbside.functions.times import slot_number
 from kerbside.model import HIGH_NO2, HOUR
 from kerbside.operators.cleaning import sensor_readings, usable_readings
 from kerbside.operators.sites import SiteBoxes
-from kerbside.sources.stored import BatchTable, KeyedTable
+from kerbside.operators.skew import Lookup
+from kerbside.sources.stored import BatchTable, KeyedTable, on_days
 from kerbside.streaming.job import StreamJob
 from kerbside.workspace import materialize
 
 
 class DistinctReadings(StreamJob):
-    """Appends each distinct reading once, however much later a gateway sends it again."""
+    """Appends each distinct reading once, however much later a gateway sends it again.
 
-    output_mode = "update"
+    `dropDuplicates` would keep every reading ever seen in executor state, and send a flood of
+    copies to one task. Here the stored table is the memory: a batch reads the days that it touches,
+    and is compared with the stored readings of just its own sensors and hours.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "sensor_id bigint, event_time timestamp_ntz, measure string, reading double"
+        schema = "sensor_id bigint, event_time timestamp_ntz, measure string, reading double, day date"
         self._readings = BatchTable(spark, f"{folder}/readings", schema)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        # `dropDuplicates` would shuffle every copy, and a flood of one reading to one task. An
-        # aggregate merges copies first. A reading is new if it was only ever seen in this batch.
-        batch_time = F.current_timestamp()
-        seen = (
-            sensor_readings(records)
-            .withColumn("seen_at", batch_time)
-            .groupBy(*self._readings.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        )
-        return seen.where("is_new")
+        dated = sensor_readings(records).withColumn("day", F.col("event_time").cast("date"))
+        return dated.select(*self._readings.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._readings.write(rows, batch)
+        sightings = rows.withColumn("is_new", F.lit(True))
+        if batch > 0:
+            hour = slot_number(F.col("event_time")).alias("hour")
+            touched = materialize(rows.select("sensor_id", "day", hour).distinct())
+            known = on_days(self._readings.read(before=batch), touched.select("day"))
+            known = Lookup(touched, touched.columns).join(known.select("*", hour), "left_semi")
+            sightings = sightings.unionByName(known.drop("hour").withColumn("is_new", F.lit(False)))
+        distinct = sightings.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        self._readings.write(distinct.where("is_new"), batch)
 
     def result(self) -> DataFrame:
-        return self._readings.read()
+        return self._readings.read().drop("day")
 
 
 class No2Alerts(StreamJob):
