@@ -28,6 +28,7 @@ from kerbside.operators.checks import DataQualityError, require_none
 from kerbside.plans.archive.joined import Archive
 from kerbside.plans.deliveries.landing import READINGS, SAMPLES, LandingZone
 from kerbside.plans.deliveries.reconciliation import reconcile
+from kerbside.plans.deliveries.unpacking import unpack_deliveries
 from kerbside.plans.sheets.combining import sheet_join
 from kerbside.plans.weekly.chain import join_job_outputs, run_chain
 from kerbside.plans.weekly.environment import EnvironmentJob
@@ -38,6 +39,7 @@ from kerbside.session import build_session
 from kerbside.sources.envelopes import read_delivery_folder
 from kerbside.sources.sheets import read_sheet_files
 from kerbside.sources.tables import SCHEMAS, read_table, save_table
+from kerbside.streaming.deliveries import EnvironmentHours
 
 _LAYOUTS = {"september": SEPTEMBER, "december": DECEMBER}
 
@@ -111,6 +113,20 @@ def land(spark: SparkSession, args: Namespace) -> None:
         print(f"{zone.records().count()} {kind.name}, {zone.quarantine().count()} broken files")
 
 
+def unpack(spark: SparkSession, args: Namespace) -> None:
+    """Make a data folder's file and record tables, which the queries read, from a delivery folder."""
+    unpack_deliveries(read_delivery_folder(spark, args.input), args.output)
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly means current from the environment files that arrive in a delivery folder."""
+    folder, sites = f"{args.output}/live_environment", _sites(spark, args)
+    job = EnvironmentHours(spark, folder, sites, [_campaign(args)])
+    files = read_delivery_folder(spark, args.input, as_stream=True)
+    job.start(files, every=args.every).awaitTermination()
+    job.result().orderBy("datetime", "site_id", "measure", ascending=[False, True, True]).show()
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Build the joined table of a period from the unpacked records of a data folder."""
     records = Archive.read(spark, args.data)
@@ -207,6 +223,9 @@ def _campaign_options(parser: ArgumentParser) -> None:
     )
     _period_options(parser, required=False)
     parser.add_argument("--slices", nargs="+", help="the parts of a day, such as 00-12 12-00")
+
+
+def _enforce_options(parser: ArgumentParser) -> None:
     parser.add_argument("--enforce", action="store_true", help="fail if any run or check fails")
 
 
@@ -230,11 +249,15 @@ def _parser() -> ArgumentParser:
 
     selection = (_folder_options, _site_options, _campaign_options)
     for job in (environment, traffic, week):
-        add(job, *selection, _output_options, _record_options)
-    add(deliveries, *selection)
+        add(job, *selection, _output_options, _record_options, _enforce_options)
+    add(deliveries, *selection, _enforce_options)
     add(land, _folder_options, _output_options)
+    add(unpack, _folder_options, _output_options)
+
+    watching = add(watch, *selection, _output_options)
+    watching.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
 
-    joining = add(join, _campaign_options, _output_options)
+    joining = add(join, _campaign_options, _output_options, _enforce_options)
     joining.add_argument("--environment", required=True, help="hourly environment CSV")
     joining.add_argument("--traffic", required=True, help="hourly traffic CSV")
     joining.add_argument("--by-site", action="store_true", help="the CSVs are outputs of our jobs")
@@ -242,9 +265,8 @@ def _parser() -> ArgumentParser:
     archiving = add(archive, _period_options, _output_options, _record_options)
     archiving.add_argument("--data", required=True, help="folder of Parquet tables")
 
-    querying = add(query)
+    querying = add(query, _enforce_options)
     querying.add_argument("name", choices=list(QUERIES), metavar="name")
     querying.add_argument("--data", required=True, help="folder of Parquet tables")
     querying.add_argument("--output", help="folder below which results are written")
-    querying.add_argument("--enforce", action="store_true", help="fail if a reported check fails")
     return parser

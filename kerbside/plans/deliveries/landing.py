@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from kerbside.sources.envelopes import (
     ENVIRONMENT_FIELDS,
     SENSOR_FIELD,
     TRAFFIC_FIELDS,
+    Field,
     read_envelopes,
 )
 from kerbside.sources.manifest import FILE
@@ -34,33 +37,44 @@ class RecordKind:
 
     name: str
     prefixes: Sequence[str]
+    fields: Sequence[Field]
+    add_types: Callable[[DataFrame], DataFrame]
     schema: str
-    unpack: Callable[[DataFrame], DataFrame]
 
+    def own_files(self, files: DataFrame) -> DataFrame:
+        """The delivered files whose name starts with one of the prefixes, expected or not."""
+        return files.where(reduce(or_, map(F.col("file_name").startswith, self.prefixes)))
 
-def _unpack_readings(files: DataFrame) -> DataFrame:
-    typed = type_readings(read_envelopes(files, [SENSOR_FIELD, *ENVIRONMENT_FIELDS]))
-    return typed.withColumns({"reading": present(F.col("reading")), "is_nan": F.isnan("reading")})
 
+def _type_readings(records: DataFrame) -> DataFrame:
+    split = {"reading": present(F.col("reading")), "is_nan": F.isnan("reading")}
+    return type_readings(records).withColumns(split)
 
-def _unpack_samples(files: DataFrame) -> DataFrame:
-    typed = type_samples(read_envelopes(files, TRAFFIC_FIELDS))
-    return typed.withColumns({"speed": present(F.col("speed")), "speed_is_nan": F.isnan("speed")})
+
+def _type_samples(records: DataFrame) -> DataFrame:
+    split = {"speed": present(F.col("speed")), "speed_is_nan": F.isnan("speed")}
+    return type_samples(records).withColumns(split)
 
 
 READINGS = RecordKind(
-    "readings",
-    [ENVIRONMENT_PREFIX],
-    "sensor_id bigint, event_time timestamp_ntz, param string, reading double, is_nan boolean, "
-    "lat double, lon double",
-    _unpack_readings,
+    name="readings",
+    prefixes=[ENVIRONMENT_PREFIX],
+    fields=[SENSOR_FIELD, *ENVIRONMENT_FIELDS],
+    add_types=_type_readings,
+    schema=(
+        "sensor_id bigint, event_time timestamp_ntz, param string, reading double, is_nan boolean, "
+        "lat double, lon double"
+    ),
 )
 SAMPLES = RecordKind(
-    "samples",
-    [TRAFFIC_PREFIX, MISSPELT_TRAFFIC_PREFIX],
-    "event_time timestamp_ntz, location_name string, zone_id string, vehicle_type string, "
-    "counter_value bigint, speed double, speed_is_nan boolean",
-    _unpack_samples,
+    name="samples",
+    prefixes=[TRAFFIC_PREFIX, MISSPELT_TRAFFIC_PREFIX],
+    fields=TRAFFIC_FIELDS,
+    add_types=_type_samples,
+    schema=(
+        "event_time timestamp_ntz, location_name string, zone_id string, vehicle_type string, "
+        "counter_value bigint, speed double, speed_is_nan boolean"
+    ),
 )
 
 
@@ -82,17 +96,15 @@ class LandingZone:
     def land(self, files: DataFrame) -> None:
         """Land those of the delivered files that are of this kind and new."""
         run = self._ledger.next_batch()
-        of_kind = F.lit(False)
-        for prefix in self._kind.prefixes:
-            of_kind |= F.col("file_name").startswith(prefix)
-        files = files.where(of_kind).select(*FILE, "body")
+        files = self._kind.own_files(files).select(*FILE, "body")
         if run > 0:
             # The new names are found first, so that file contents stay out of that shuffle.
             new_names = files.select(*FILE).join(self._ledger.read(), FILE, "left_anti")
             files = Lookup(materialize(new_names), FILE).join(files, "left_semi")
 
         outcome = first_that_applies({QUARANTINED: F.col("broken"), EMPTY: F.isnull("pos")}, LANDED)
-        self._unpacked.write(self._kind.unpack(files).withColumn("outcome", outcome), run, ["outcome"])
+        records = self._kind.add_types(read_envelopes(files, self._kind.fields))
+        self._unpacked.write(records.withColumn("outcome", outcome), run, ["outcome"])
         once_per_file = F.isnull("pos") | (F.col("pos") == 0)
         self._ledger.write(self._unpacked.read(run, run + 1).where(once_per_file), run)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from kerbside.functions.text import first_that_applies
 from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS, JoinRules, Period
 from kerbside.operators.grid import Grid, densify
 from kerbside.plans.sheets.inspection import dated_rows
-from kerbside.plans.weekly.join import HourlyInput, JoinJob, merge_hours, replace_weeks
+from kerbside.plans.weekly.join import HourlyInput, JoinJob, merge_hours
+from kerbside.plans.weekly.runs import replace_weeks
+from kerbside.session import concurrently
+from kerbside.sources.locale_csv import write_locale_csv
 from kerbside.sources.sheets import VALUE_COLUMNS, sheet_rows
-from kerbside.sources.tables import save_partitions
+from kerbside.sources.tables import save_table
 from kerbside.workspace import materialize
 
 RUN = ["study_id", "week_start"]
@@ -62,12 +66,16 @@ def repair_and_join(sheets: DataFrame, output_dir: str) -> DataFrame:
     rows = materialize(rows.withColumn("reason", reason))
     dropped = rows.where(F.isnotnull("reason"))
     quarantine = dropped.select("week_start", "sheet_id", "row_no", "reason", "datetime_text")
-    save_partitions(quarantine, job_dir, "quarantine", "week_start")
 
     merged = merge_hours(rows.where(F.isnull("reason")), RUN, how="full")
     fill = {CARS: 0, "environment_rows": 0, "traffic_rows": 0}
     hourly = materialize(densify(merged, runs, week, fill))
-    replace_weeks(hourly, sheets, job_dir, "study_id")
+    write_csv = partial(write_locale_csv, series=["study_id"])
+    concurrently(
+        sheets.sparkSession,
+        partial(replace_weeks, write_csv, hourly, sheets, job_dir, "hourly"),
+        partial(replace_weeks, save_table, quarantine, sheets, job_dir, "quarantine"),
+    )
     return hourly
 
 

@@ -53,9 +53,9 @@ class CounterMemory:
 class TrafficLoader:
     """Hourly totals per crossing and lane that successive batch runs add files to.
 
-    Files must be loaded in the order of their names. A run stores counters and hours first and
-    records its files last. Until then it does not count, so a run that is repeated after a stop
-    counts no file twice.
+    The files of a counter must be loaded in the order of their names. A run stores counters and
+    hours first and records its files last. Until then it does not count, so a run that is repeated
+    after a stop counts no file twice.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, vehicle_type: str = CAR) -> None:

@@ -6,9 +6,10 @@ changes the rows of another site.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from kerbside.sources.locale_csv import write_locale_csv
 from kerbside.sources.tables import save_table
 from kerbside.workspace import materialize
 
+T = TypeVar("T")
+
 OK = "ok"
 
 
@@ -49,6 +52,20 @@ def week_folder(name: str, first_day: date) -> str:
     return f"{name}/week_start={first_day}"
 
 
+def replace_weeks(
+    write: Callable[..., T], table: DataFrame, weeks: DataFrame, job_dir: str, name: str
+) -> T:
+    """Write a table with one folder per `week_start`, replacing those of `weeks` and no other.
+
+    `write` is `save_table` or `write_locale_csv`, and its result is passed on.
+    """
+    # A week without rows would keep its earlier output, so it is written out as empty.
+    barren = weeks.select("week_start").subtract(table.select("week_start").distinct())
+    for (first_day,) in barren.collect():
+        write(table.drop("week_start").limit(0), job_dir, week_folder(name, first_day))
+    return write(table, job_dir, name, partition_by=["week_start"])
+
+
 def expected_records(files: DataFrame, names: Sequence[str], fields: Sequence[Field]) -> DataFrame:
     """The records of the named files of all feeds, and one marker row for each broken file."""
     wanted = files.where(F.col("file_name").isin(list(names)))

@@ -17,6 +17,8 @@ from kerbside.operators.columns import with_parsed
 
 RECORDS_KEY = "sensordata"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -68,14 +70,17 @@ TRAFFIC_FIELDS = (
 )
 
 
-def read_delivery_folder(spark: SparkSession, folder: str, feed_id: int = 0) -> DataFrame:
-    """One row per UTF-8 file below a folder.
+def read_delivery_folder(
+    spark: SparkSession, folder: str, feed_id: int = 0, as_stream: bool = False
+) -> DataFrame:
+    """One row per UTF-8 file below a folder, as a table or as a stream of arriving files.
 
     Files in a folder named `feed_<number>` belong to that feed, and all others to `feed_id`.
     A file is opened only if a job wants its name and uses its `body`. Spark does not list files of
     zero bytes, so those count as not delivered.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    reader = spark.readStream.schema(_BINARY_FILE) if as_stream else spark.read
+    files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     feed = F.regexp_extract("path", r"/feed_(\d+)/[^/]+\z", 1).try_cast("bigint")
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from kerbside.functions.numbers import format_decimal_comma, parse_decimal_comma
 from kerbside.functions.text import named
 from kerbside.functions.times import parse_time
+from kerbside.sources.tables import replacing
 
 SEPARATOR = ";"
 
@@ -34,10 +35,8 @@ def write_locale_csv(
     path = f"{output_dir}/{name}"
     ranges = table.repartitionByRange(*series, F.year("datetime"))
     ordered = ranges.sortWithinPartitions(*partition_by, *series, "datetime")
-    writer = ordered.select(*map(_to_cell, table.schema)).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.options(**_DIALECT).csv(
+    cells = ordered.select(*map(_to_cell, table.schema))
+    replacing(cells, partition_by).options(**_DIALECT).csv(
         path,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,

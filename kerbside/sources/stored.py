@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.times import slot_number
+from kerbside.model import DAY
 from kerbside.operators.columns import conform_columns, union_parts
 
 _ATTEMPT = re.compile(r"/batch=(\d+)/attempt=(\d+)(?:/_SUCCESS)?$")
@@ -24,7 +26,7 @@ _LISTED_DAYS = 200
 
 
 def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """Let the scan of a stored table skip files without any of the days in a one-column table.
+    """Let the scan of a stored table skip files without any of the day numbers in a one-column table.
 
     This only narrows the scan: rows of other days may remain.
     """
@@ -105,7 +107,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._time = time
         self._snapshot_every = snapshot_every
-        self._changes = BatchTable(spark, folder, f"{schema}, key_day date, is_deleted boolean")
+        self._changes = BatchTable(spark, folder, f"{schema}, key_day bigint, is_deleted boolean")
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
@@ -142,7 +144,7 @@ class KeyedTable:
         return self._newest(changes).drop("key_day", "is_deleted")
 
     def _day(self) -> Column:
-        return (F.col(self._time) if self._time else F.lit(None)).cast("date")
+        return slot_number(F.col(self._time), DAY) if self._time else F.lit(None)
 
     def _snapshot(self, before: int | None) -> int | None:
         """The number from which on the finished batches describe the whole table."""

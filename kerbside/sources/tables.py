@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbside.model import CARS, MEASURES, SPEED
 from kerbside.session import tune
@@ -41,14 +43,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def save_table(table: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write a result as the Parquet table `name`, replacing an earlier one, and read it back."""
-    path = f"{output_dir}/{name}"
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def replacing(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces earlier output, or only the partitions that the table has rows in."""
+    writer = table.write.mode("overwrite")
+    if not partition_by:
+        return writer
+    return writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
 
 
-def save_partitions(table: DataFrame, output_dir: str, name: str, partition_by: str) -> None:
-    """Write into the Parquet table `name`, replacing only the partitions that the rows are in."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(f"{output_dir}/{name}")
+def save_table(
+    table: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a result as the Parquet table `name`, `replacing` an earlier one, and read it back."""
+    path = f"{output_dir}/{name}"
+    replacing(table, partition_by).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import slot_number
-from kerbside.model import HIGH_NO2, HOUR
+from kerbside.model import DAY, HIGH_NO2, HOUR
 from kerbside.operators.cleaning import sensor_readings, usable_readings
 from kerbside.operators.sites import SiteBoxes
 from kerbside.operators.skew import Lookup
@@ -27,11 +27,11 @@ class DistinctReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "sensor_id bigint, event_time timestamp_ntz, measure string, reading double, day date"
+        schema = "sensor_id bigint, event_time timestamp_ntz, measure string, reading double, day bigint"
         self._readings = BatchTable(spark, f"{folder}/readings", schema)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        dated = sensor_readings(records).withColumn("day", F.col("event_time").cast("date"))
+        dated = sensor_readings(records).withColumn("day", slot_number(F.col("event_time"), DAY))
         return dated.select(*self._readings.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:

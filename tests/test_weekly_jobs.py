@@ -1,7 +1,9 @@
 """The weekly jobs from files on disk to files on disk, through the command line."""
 
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbside.catalog import QUERIES
@@ -9,11 +11,13 @@ from kerbside.cli import main
 from kerbside.model import MEASURES
 from kerbside.operators.checks import DataQualityError
 from kerbside.plans.weekly.extra_columns import with_extra_columns
-from tests.builders import LAT, LON, csv_lines, envelope, hours_from, reading, rows_of, sample
+from kerbside.sources.locale_csv import read_locale_csv
+from tests.builders import LAT, LON, arrow_table, csv_lines, envelope, hours_from, reading, rows_of, sample
 
 DAY = "2025-12-06"
 ONE_DAY = ["--first-day", DAY, "--last-day", DAY, "--slices", "00-12", "12-00"]
 SITE = ["--centre", str(LAT), str(LON), "--crossing", "A", "--crossing", "B"]
+COUNTER_FILE = f"sensordata_traffic_{DAY}_{DAY}.json"
 WEEK = f"week_start={DAY}"
 STANDARD = ";".join(["datetime", *MEASURES, "traffic_pkw_total", "traffic_pkw_avg_speed"])
 
@@ -53,8 +57,7 @@ def folders(tmp_path):
     raw.mkdir()
     (raw / f"sensordata_environment_{DAY}_00-12.json").write_text(morning)
     (raw / f"sensordata_environment_{DAY}_12-00.json").write_text(afternoon)
-    for spelling in ("traffic", "traffix"):
-        (raw / f"sensordata_{spelling}_{DAY}_{DAY}.json").write_text(counters)
+    (raw / COUNTER_FILE).write_text(counters)
     return ["--input", str(raw), "--output", str(tmp_path)]
 
 
@@ -86,6 +89,7 @@ def test_the_chain_turns_deliveries_into_one_joined_csv(spark, folders, tmp_path
 
 
 def test_one_quiet_hour_rejects_a_site_under_the_september_rules(spark, folders, tmp_path):
+    shutil.copy(tmp_path / "raw" / COUNTER_FILE, tmp_path / "raw" / COUNTER_FILE.replace("ffic", "ffix"))
     assert main(["week", *folders, *SITE, *ONE_DAY, "--like", "september"]) == 0
     assert csv_lines(tmp_path / "traffic/hourly" / WEEK)[1:] == [
         "0;2025-12-06 00:00:00;19;33,333333333333336",
@@ -107,6 +111,35 @@ def test_a_missing_file_fails_the_run_and_displaces_its_earlier_output(folders,
     assert csv_lines(tmp_path / "environment/hourly" / WEEK) == ["site_id;datetime;CO"]
 
 
+def test_jobs_run_one_by_one_give_the_table_of_the_archive_job(spark, folders, tmp_path):
+    for job in ("environment", "traffic"):
+        assert main([job, *folders, *SITE, *ONE_DAY]) == 0
+    inputs = [f"--{job}={tmp_path}/{job}/hourly/{WEEK}" for job in ("environment", "traffic")]
+    assert main(["join", "--by-site", *inputs, f"--output={tmp_path}", *ONE_DAY]) == 0
+
+    pq.write_table(arrow_table([(0, 0, LAT, LON)], "sites"), tmp_path / "sites.parquet")
+    pq.write_table(arrow_table([(0, "A")], "site_crossings"), tmp_path / "site_crossings.parquet")
+    assert main(["unpack", *folders]) == 0
+    assert main(["archive", f"--data={tmp_path}", f"--output={tmp_path}", *ONE_DAY[:4]]) == 0
+
+    archived = spark.read.parquet(f"{tmp_path}/archive/joined/{WEEK}")
+    joined = read_locale_csv(spark, f"{tmp_path}/joined/hourly/{WEEK}", archived.schema.simpleString())
+    assert rows_of(archived) == rows_of(joined) and archived.count() == 24
+    quarantine = spark.read.parquet(f"{tmp_path}/archive/quarantine")
+    assert rows_of(quarantine, "kind", "pos", "ts_text") == [("environment", 4, "junk")]
+
+
+def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, capsys):
+    (tmp_path / "raw" / f"sensordata_environment_{DAY}_00-12 (1).json").write_text("{")
+    assert main(["deliveries", *folders[:2], *SITE, *ONE_DAY, "--enforce"]) == 0
+    assert capsys.readouterr().out.count("unexpected") == 2
+    for _ in range(2):
+        assert main(["land", *folders]) == 0
+        assert capsys.readouterr().out == "10 readings, 1 broken files\n9 samples, 0 broken files\n"
+        assert main(["watch", *folders, *SITE, *ONE_DAY]) == 0
+        assert "|0|2025-12-0600:00:00|CO|2|5.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_strict_join_keeps_all_extra_columns(tmp_path):
     code, lines = join_files(tmp_path, "september")
     assert code == 0 and lines[0] == f"study_id;{STANDARD};note;wind m.s;Note_2"
