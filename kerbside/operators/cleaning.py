@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import parse_counter, parse_measure
 from kerbside.functions.times import parse_time
 from kerbside.model import MEASURES, PARAMETER_SUFFIX
-from kerbside.operators.columns import drop_incomplete, with_parsed
+from kerbside.operators.columns import compute_once, drop_incomplete
 
 COUNTER = ("location_name", "zone_id", "vehicle_type")
 
@@ -36,7 +36,7 @@ def filter_parameters(records: DataFrame, measures: Sequence[str] = MEASURES) ->
 
 def type_readings(records: DataFrame) -> DataFrame:
     """Add `event_time` and `reading` to environment records. A reading may be NaN."""
-    return with_parsed(
+    return compute_once(
         records,
         event_time=parse_time(F.col("ts_text")),
         reading=parse_measure(F.col("value_text")),
@@ -67,7 +67,7 @@ def type_samples(records: DataFrame, with_speed: bool = True) -> DataFrame:
     }
     if with_speed:
         typed["speed"] = parse_measure(F.col("speed_text"))
-    return with_parsed(records, **typed)
+    return compute_once(records, **typed)
 
 
 def usable_samples(

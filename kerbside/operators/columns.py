@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from kerbside.functions.text import named
 
 
-def with_parsed(table: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(table: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed only once per row.
 
     Catalyst copies a projected expression into every later filter on it. It does not look

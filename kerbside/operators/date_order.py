@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import trim_white_space
 from kerbside.functions.times import DateOrder, floor_time, parse_dotted_time, parse_time
-from kerbside.operators.columns import with_parsed
+from kerbside.operators.columns import compute_once
 from kerbside.operators.grid import Grid
 
 # What an order earns: for a row that it reads, for a time on the grid, and for reading nothing.
@@ -95,7 +95,7 @@ def _read_both_ways(rows: DataFrame) -> DataFrame:
         for order in DateOrder
     }
     rows = rows.withColumn("_year_first", parse_time(text))
-    return with_parsed(rows, **times).drop("_year_first")
+    return compute_once(rows, **times).drop("_year_first")
 
 
 def _points(order: str, grid: Grid) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.statistics import varies
-from kerbside.operators.columns import drop_incomplete, with_parsed
+from kerbside.operators.columns import compute_once, drop_incomplete
 
 # A predictor depends on the others if they leave less than this share of its variance unexplained.
 _DEPENDENT = 1e-10
@@ -58,7 +58,7 @@ def fit_per_group(
             for (i, j), entry in matrix.items()
             if j > k
         }
-        groups = with_parsed(groups, **{f"m{k}_{i}_{j}": entry for (i, j), entry in swept.items()})
+        groups = compute_once(groups, **{f"m{k}_{i}_{j}": entry for (i, j), entry in swept.items()})
         matrix = {(i, j): F.col(f"m{k}_{i}_{j}") for i, j in swept}
 
     slopes = [matrix[i, last] for i in range(last)]
@@ -84,7 +84,7 @@ class Moments:
     def of(cls, rows: DataFrame, columns: Sequence[Column]) -> Moments:
         """Reduce a few columns without nulls to their moments, one matrix row per column."""
         size, own, values = len(columns), F.col("own"), F.col("values")
-        vectors = with_parsed(rows, values=F.array(*[column.cast("double") for column in columns]))
+        vectors = compute_once(rows, values=F.array(*[column.cast("double") for column in columns]))
         products = F.array(*[F.regr_sxy(own, values[j]) for j in range(size)])
         per_column = vectors.select(values, F.posexplode(values).alias("i", "own")).groupBy("i")
         found = sorted(per_column.agg(F.count("*"), F.avg(own), varies(own), products).collect())

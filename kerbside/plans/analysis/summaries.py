@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import is_weekend, slot_number, slot_start
 from kerbside.model import CARS, POLLUTANTS, SPEED
-from kerbside.operators.columns import drop_incomplete, for_each_value, with_parsed
+from kerbside.operators.columns import compute_once, drop_incomplete, for_each_value
 
 # A mean is withheld unless three quarters of its hours have a value.
 MIN_HOURS_OF_DAY = 18
@@ -47,7 +47,7 @@ def daily_summary(hours: DataFrame) -> DataFrame:
     the eight hours whose mean it enters, instead of sliding a window over the rows that exist.
     """
     slot, age = F.col("slot"), F.col("age")
-    numbered = with_parsed(hours, slot=slot_number(F.col("hour_start")))
+    numbered = compute_once(hours, slot=slot_number(F.col("hour_start")))
     clock_hours = (
         for_each_value(numbered, "age", range(RUNNING_HOURS))
         .groupBy("site_id", (slot + age).alias("slot"))

@@ -12,7 +12,7 @@ from kerbside.functions.text import first_that_applies
 from kerbside.functions.times import seconds_between, slice_bounds
 from kerbside.model import CAMPAIGNS, DAY, HOUR, Campaign
 from kerbside.operators.checks import require_none
-from kerbside.operators.columns import drop_incomplete, with_parsed
+from kerbside.operators.columns import compute_once, drop_incomplete
 from kerbside.sources.envelopes import count_records
 from kerbside.sources.manifest import FILE, delivery_manifest, missing_deliveries
 
@@ -49,7 +49,7 @@ def arrival_delays(files: DataFrame, late_after: timedelta = DAY) -> DataFrame:
     """
     due = slice_bounds(F.col("file_name"))["end"]
     delay = F.col("delay")
-    timed = with_parsed(files, delay=seconds_between(due, F.col("received_at")) / HOUR.total_seconds())
+    timed = compute_once(files, delay=seconds_between(due, F.col("received_at")) / HOUR.total_seconds())
     return drop_incomplete(timed, "delay").groupBy("feed_id").agg(
         F.count("*").alias("files"),
         F.count_if(delay > late_after / HOUR).alias("late_files"),

@@ -13,7 +13,7 @@ from kerbside.functions.numbers import clamp
 from kerbside.functions.statistics import sketched_median
 from kerbside.functions.text import first_that_applies
 from kerbside.model import CARS, MEASURES, POLLUTANTS, SPEED, TRAFFIC_COLUMNS, WEATHER
-from kerbside.operators.columns import with_parsed
+from kerbside.operators.columns import compute_once
 from kerbside.operators.regression import Moments
 from kerbside.operators.series import Series
 from kerbside.operators.skew import Lookup
@@ -60,7 +60,7 @@ def rank_unusual_hours(hours: DataFrame) -> DataFrame:
         for name in VARIABLES
     ]
     scored = (
-        with_parsed(rows, main=F.greatest(*candidates))
+        compute_once(rows, main=F.greatest(*candidates))
         .where(F.isnotnull("main.size"))
         .select(
             *KEY,

@@ -9,7 +9,7 @@ from kerbside.functions.geometry import on_earth, within
 from kerbside.functions.numbers import present
 from kerbside.functions.times import parse_time
 from kerbside.model import BOX_HALF_WIDTH
-from kerbside.operators.columns import drop_incomplete, with_parsed
+from kerbside.operators.columns import compute_once, drop_incomplete
 from kerbside.operators.proximity import with_nearest_site
 from kerbside.operators.series import Series, last_in_file_order
 from kerbside.operators.sites import SiteBoxes
@@ -38,7 +38,7 @@ def position_history(records: DataFrame, tolerance: float = BOX_HALF_WIDTH) -> D
         .groupBy("sensor_id", "ts_text", "lat", "lon", "source_file")
         .agg(F.max("pos").alias("pos"))
     )
-    timed = with_parsed(reports, valid_from=parse_time(F.col("ts_text")))
+    timed = compute_once(reports, valid_from=parse_time(F.col("ts_text")))
     fixes = (
         drop_incomplete(timed, "valid_from")
         .groupBy("sensor_id", "valid_from")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.columns import with_parsed
+from kerbside.operators.columns import compute_once
 
 RECORDS_KEY = "sensordata"
 
@@ -103,7 +103,7 @@ def open_envelopes(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     # text behind the envelope, such as a second copy, breaks the file too.
     wrapped = F.concat(F.lit('{"roots":['), "body", F.lit('],"closed":true}'))
     options = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false"}
-    parsed = with_parsed(files, _json=F.from_json(wrapped, f"{schema}, error string", options))
+    parsed = compute_once(files, _json=F.from_json(wrapped, f"{schema}, error string", options))
 
     json = F.col("_json")
     root = F.get(json["roots"], 0)
@@ -115,7 +115,7 @@ def open_envelopes(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         & root.isNotNull()
         & F.forall(records, F.isnotnull)
     )
-    return with_parsed(parsed, records=F.when(intact, records)).drop("body", "_json")
+    return compute_once(parsed, records=F.when(intact, records)).drop("body", "_json")
 
 
 def count_records(files: DataFrame) -> DataFrame:
@@ -132,6 +132,6 @@ def read_envelopes(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     carried = [name for name in opened.columns if name != "records"]
     records = opened.select(*carried, F.posexplode_outer("records").alias("pos", "record"))
     projected = {field.column: field.convert(F.col("record")[field.key]) for field in fields}
-    return with_parsed(records, **projected).select(
+    return compute_once(records, **projected).select(
         *carried, F.col("pos").cast("bigint"), *projected
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import parse_decimal_comma, whole_count
 from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS
-from kerbside.operators.columns import with_parsed
+from kerbside.operators.columns import compute_once
 from kerbside.sources.locale_csv import SEPARATOR
 
 # The columns of each kind of sheet behind `datetime`, in standard order.
@@ -55,13 +55,13 @@ def sheet_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     carried = [name for name in sheets.columns if name != "body"]
     known = ["datetime", *columns]
     places = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
-    layouts = with_parsed(
+    layouts = compute_once(
         _with_lines(sheets),
         _at=F.transform(F.lit(known), lambda name: F.array_position("header", name).cast("int") - 1),
         _extras=F.filter(places, lambda place: ~place["name"].isin(known)),
     )
     lines = layouts.select(*carried, "_at", "_extras", F.posexplode("_lines").alias("row", "line"))
-    rows = with_parsed(lines.where(F.col("row") > 0), _cells=F.split("line", SEPARATOR))
+    rows = compute_once(lines.where(F.col("row") > 0), _cells=F.split("line", SEPARATOR))
 
     def cell(at: Column) -> Column:
         return F.when(at >= 0, F.coalesce(F.get("_cells", at), F.lit("")))
@@ -80,6 +80,6 @@ def sheet_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_lines(sheets: DataFrame) -> DataFrame:
-    lines = with_parsed(sheets, _lines=F.array_remove(F.split("body", r"\r?\n"), ""))
+    lines = compute_once(sheets, _lines=F.array_remove(F.split("body", r"\r?\n"), ""))
     header = F.coalesce(F.split(F.get("_lines", 0), SEPARATOR), F.array())
     return lines.drop("body").withColumn("header", header)

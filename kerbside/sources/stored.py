@@ -19,7 +19,7 @@ from kerbside.functions.times import slot_number
 from kerbside.model import DAY
 from kerbside.operators.columns import conform_columns, union_parts
 
-_ATTEMPT = re.compile(r"/batch=(\d+)/attempt=(\d+)(?:/_SUCCESS)?$")
+_ATTEMPT = re.compile(r"/batch=(\d+)/attempt=(\d+)(?:/_SUCCESS)?[,}]")
 
 # A lookup that touches more days than this reads all days instead of listing them in a filter.
 _LISTED_DAYS = 200
@@ -80,10 +80,13 @@ class BatchTable:
         return f"{self.folder}/batch={batch}/attempt={attempt}"
 
     def _list(self, batch: int | str, marker: str = "") -> list[tuple[int, int]]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(batch, "*") + marker)
-        storage = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        paths = [status.getPath().toString() for status in storage.globStatus(pattern) or []]
-        return sorted((int(found[1]), int(found[2])) for found in map(_ATTEMPT.search, paths))
+        """The batch and attempt numbers of the matching folders, fetched from the JVM as one text."""
+        jvm = self.spark._jvm
+        hadoop = jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(self._path(batch, "*") + marker)
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(hadoop.FileUtil.stat2Paths(found))
+        return sorted((int(number), int(attempt)) for number, attempt in _ATTEMPT.findall(listing))
 
 
 class KeyedTable:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from kerbside.catalog import QUERIES
 from kerbside.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from tests.awkward_data import write_awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +59,40 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Run the queries of all tests that take a `result` in the background, beside the other tests.
+
+    One small query at a time would leave most cores idle.
+    """
+    settings = {
+        "realistic": lambda: (spark, request.getfixturevalue("data_dir")),
+        "awkward": lambda: (request.getfixturevalue("cramped"), request.getfixturevalue("awkward_dir")),
+        "empty": lambda: (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def run(name: str, session: SparkSession, folder: str) -> pa.Table:
+        return QUERIES[name](session, folder).toArrow()
+
+    with ThreadPoolExecutor(3) as pool:
+        yield {
+            test.nodeid: pool.submit(run, test.callspec.params["name"], *settings[mark.args[0]]())
+            for test in request.session.items
+            for mark in test.iter_markers("query_on")
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, started_queries: dict[str, Future[pa.Table]]) -> pa.Table:
+    """The rows of the query `name` on the data that the test's `query_on` mark chooses."""
+    return started_queries.pop(request.node.nodeid).result()
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests that wait for a background query last."""
+    items.sort(key=lambda test: test.get_closest_marker("query_on") is not None)

@@ -2,15 +2,18 @@
 
 import math
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside.model import Campaign, Period
 from kerbside.operators import checks
-from kerbside.operators.aggregation import bucket_mean, pivot_wide
+from kerbside.operators.aggregation import bucket_flows, bucket_mean, pivot_wide
 from kerbside.operators.columns import conform_columns, drop_incomplete, union_parts
-from kerbside.operators.counters import delivered_increments
+from kerbside.operators.counters import delivered_increments, mean_speed
 from kerbside.operators.date_order import resolve_date_order, score_date_orders
 from kerbside.operators.grid import Grid, densify
 from kerbside.operators.instalments import instalments
@@ -47,6 +50,20 @@ def test_a_late_sample_looks_like_a_reset_in_file_order_only(spark):
     assert rows_of(compare_orders(records), "cars_file_order", "cars_time_order") == [(60, 30)]
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(1, 50), st.integers(0, 90)), min_size=20), st.integers(1, 5))
+def test_a_rising_counter_adds_up_to_last_minus_first_however_it_is_partitioned(spark, steps, partitions):
+    counts, speeds = list(accumulate(step for step, _ in steps)), [speed for _, speed in steps]
+    rows = [
+        (f"file {n // 7:03}", n % 7, "2025-12-06", "A", "1", "Car", str(count), str(speed))
+        for n, (count, speed) in enumerate(zip(counts, speeds))
+    ]
+    records = table(spark, "traffic_samples", rows).repartition(partitions, "counter_json")
+    flows = bucket_flows(delivered_increments(records), [])
+    vehicles, speed = flows.select("vehicles", mean_speed()).first()
+    assert vehicles == counts[-1] - counts[0] and min(speeds[1:]) <= speed <= max(speeds[1:])
+
+
 def test_an_increment_is_prorated_over_its_interval(spark):
     records = samples(spark, ("00:40", 0), ("01:10", 30), ("02:00", 35))
     assert rows_of(prorate(records, DAY)) == [("A", HOURS[0], 20.0), ("A", HOURS[1], 15.0)]

@@ -1,8 +1,5 @@
 """Jobs that keep state lose nothing and repeat nothing when they are stopped or run again."""
 
-from contextlib import contextmanager
-
-import pytest
 from pyspark.sql import functions as F
 
 from kerbside.crosscheck import sql_for
@@ -11,27 +8,10 @@ from kerbside.operators.sites import SiteBoxes
 from kerbside.plans.archive.published import PublishedHours
 from kerbside.plans.deliveries.landing import READINGS, LandingZone
 from kerbside.plans.traffic.incremental import TrafficLoader
-from kerbside.sources.stored import BatchTable
 from kerbside.sources.tables import read_table, read_tables
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows, run_sql
-
-
-@contextmanager
-def stop_at(table_name, after_write=False):
-    """Expect the enclosed job to be stopped just before or after it writes to a stored table."""
-    write = BatchTable.write
-
-    def write_or_stop(self, *args):
-        chosen = self.folder.endswith(f"/{table_name}")
-        if after_write or not chosen:
-            write(self, *args)
-        if chosen:
-            raise RuntimeError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(BatchTable, "write", write_or_stop)
-        yield
+from tests.stopping import stop_at
 
 
 def test_no_file_is_landed_twice(spark, awkward_dir, tmp_path):
@@ -39,7 +19,7 @@ def test_no_file_is_landed_twice(spark, awkward_dir, tmp_path):
     zone = LandingZone(spark, str(tmp_path), READINGS)
     zone.land(files.where(F.col("feed_id") < 3))
     landed = zone.records().count()
-    with stop_at("ledger"):
+    with stop_at(f"{tmp_path}/readings/ledger"):
         zone.land(files.where(F.col("feed_id") < 5))
     assert zone.records().count() == landed
 
@@ -55,7 +35,7 @@ def test_no_file_is_counted_twice(spark, awkward_dir, tmp_path):
     loader = TrafficLoader(spark, str(tmp_path))
     loader.load(first)
     before = loader.hours().toArrow()
-    with stop_at("loaded_files"):
+    with stop_at(f"{tmp_path}/loaded_files"):
         loader.load(second)
     assert_same_rows(loader.hours().toArrow(), before)
 
@@ -71,7 +51,7 @@ def test_a_stopped_or_repeated_merge_changes_no_published_value(spark, awkward_d
     published, boxes = PublishedHours(spark, str(tmp_path), site_hours), SiteBoxes(sites)
     published.merge(records, boxes)
     merged = published.current().toArrow()
-    with stop_at("site_hours"):
+    with stop_at(f"{tmp_path}/site_hours"):
         published.merge(records, boxes)
     assert_same_rows(published.current().toArrow(), merged)
 

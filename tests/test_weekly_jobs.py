@@ -132,7 +132,7 @@ def test_jobs_run_one_by_one_give_the_table_of_the_archive_job(spark, folders, t
 def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, capsys):
     (tmp_path / "raw" / f"sensordata_environment_{DAY}_00-12 (1).json").write_text("{")
     assert main(["deliveries", *folders[:2], *SITE, *ONE_DAY, "--enforce"]) == 0
-    assert capsys.readouterr().out.count("unexpected") == 2
+    assert capsys.readouterr().out.count("(1).json|unexpected") == 1
     for _ in range(2):
         assert main(["land", *folders]) == 0
         assert capsys.readouterr().out == "10 readings, 1 broken files\n9 samples, 0 broken files\n"
