@@ -37,6 +37,7 @@ from kerbside.plans.weekly.runs import OK, WeeklyOutput, require_successful
 from kerbside.plans.weekly.traffic import TrafficJob
 from kerbside.session import build_session
 from kerbside.sources.envelopes import read_delivery_folder
+from kerbside.sources.large_files import read_delivery_parts
 from kerbside.sources.sheets import read_sheet_files
 from kerbside.sources.tables import SCHEMAS, read_table, save_table
 from kerbside.streaming.deliveries import EnvironmentHours
@@ -49,18 +50,18 @@ _ONLY = 0
 
 def environment(spark: SparkSession, args: Namespace) -> None:
     """Turn delivered environment JSON files into an hourly CSV."""
-    files, sites = read_delivery_folder(spark, args.input), _sites(spark, args)
-    job = EnvironmentJob(files, sites, _campaign(args), args.half_width, args.measures)
-    output = job.run(args.output)
+    campaign, sites = _campaign(args), _sites(spark, args)
+    files = read_delivery_parts(spark, args.input, campaign.environment_files)
+    output = EnvironmentJob(files, sites, campaign, args.half_width, args.measures).run(args.output)
     output.summary.show(truncate=False)
     _conclude(output, args)
 
 
 def traffic(spark: SparkSession, args: Namespace) -> None:
     """Turn delivered counter JSON files into an hourly CSV."""
-    files, sites = read_delivery_folder(spark, args.input), _sites(spark, args)
-    job = TrafficJob(files, sites, _crossings(spark, args), _campaign(args), args.vehicle_type)
-    output = job.run(args.output)
+    campaign, sites, crossings = _campaign(args), _sites(spark, args), _crossings(spark, args)
+    files = read_delivery_parts(spark, args.input, [campaign.traffic_file])
+    output = TrafficJob(files, sites, crossings, campaign, args.vehicle_type).run(args.output)
     output.summary.show(truncate=False)
     _conclude(output, args)
 
@@ -82,11 +83,12 @@ def join(spark: SparkSession, args: Namespace) -> None:
 
 def week(spark: SparkSession, args: Namespace) -> None:
     """Run the environment job, the traffic job and the join in order."""
+    campaign = _campaign(args)
     output = run_chain(
-        read_delivery_folder(spark, args.input),
+        read_delivery_parts(spark, args.input, campaign.files),
         _sites(spark, args),
         _crossings(spark, args),
-        _campaign(args),
+        campaign,
         args.output,
         args.half_width,
         args.measures,

@@ -50,6 +50,12 @@ class SiteBoxes:
         return matched.drop(*cells, "_site_lat", "_site_lon")
 
 
+def with_listed(records: DataFrame, site_crossings: DataFrame) -> DataFrame:
+    """Add `listed`, which is true if some site lists the record's crossing and null otherwise."""
+    names = site_crossings.select("location_name", F.lit(True).alias("listed")).distinct()
+    return Lookup(names, ["location_name"]).join(records, "left")
+
+
 def assign_crossings(totals: DataFrame, site_crossings: DataFrame, same: Sequence[str] = ()) -> DataFrame:
     """Give each row once per site that lists its exact `location_name`, with that `site_id`.
 

@@ -23,7 +23,7 @@ from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import counted_vehicles, delivered_increments
 from kerbside.operators.grid import Grid, join_on_time
 from kerbside.operators.series import FILE_ORDER, Series
-from kerbside.operators.sites import SiteBoxes
+from kerbside.operators.sites import SiteBoxes, with_listed
 from kerbside.operators.skew import Lookup
 from kerbside.plans.weekly.runs import week_folder
 from kerbside.plans.weekly.traffic import traffic_hourly_dense
@@ -104,7 +104,7 @@ class Archive:
         its `recent_cars`. No reading is ever paired with a sample.
         """
         time = F.col("event_time")
-        increments = delivered_increments(self.samples, self.vehicle_type, with_speed=False)
+        increments = self._increments(with_speed=False)
         instants = increments.groupBy("location_name", time.alias("sample_time")).agg(
             F.sum(counted_vehicles()).alias("cars")
         )
@@ -143,6 +143,9 @@ class Archive:
     def _file_means(self, readings: DataFrame, step: timedelta) -> DataFrame:
         return bucket_mean(self._boxes().assign(readings), ["site_id"], step)
 
+    def _increments(self, with_speed: bool = True) -> DataFrame:
+        wanted = with_listed(self.samples, self.site_crossings).where("listed")
+        return delivered_increments(wanted, self.vehicle_type, with_speed)
+
     def _flows(self, step: timedelta) -> DataFrame:
-        increments = delivered_increments(self.samples, self.vehicle_type)
-        return site_flows(increments, self._crossings(), step=step)
+        return site_flows(self._increments(), self._crossings(), step=step)

@@ -13,8 +13,7 @@ from kerbside.operators.columns import drop_incomplete, is_complete
 from kerbside.operators.counters import counted_vehicles, delivered_increments
 from kerbside.operators.grid import Grid, time_grid
 from kerbside.operators.series import FILE_ORDER
-from kerbside.operators.sites import assign_crossings
-from kerbside.operators.skew import Lookup
+from kerbside.operators.sites import assign_crossings, with_listed
 
 
 def rejected_samples(
@@ -24,8 +23,6 @@ def rejected_samples(
 
     `stops_run` marks the one fault that fails a weekly run instead of being skipped.
     """
-    names = site_crossings.select("location_name", F.lit(True).alias("listed")).distinct()
-    marked = Lookup(names, ["location_name"]).join(records, "left")
     reason = first_that_applies(
         {
             "unlisted_crossing": F.isnull("listed"),
@@ -35,7 +32,7 @@ def rejected_samples(
             "bad_timestamp": F.isnull("event_time"),
         }
     )
-    judged = type_samples(marked, with_speed=False).withColumn("reason", reason)
+    judged = type_samples(with_listed(records, site_crossings), with_speed=False).withColumn("reason", reason)
     stops_run = (F.col("reason") == "bad_timestamp").alias("stops_run")
     return judged.where(F.isnotnull("reason")).select(
         *FILE_ORDER, "reason", stops_run, "location_name", "ts_text", "counter_json"

@@ -67,10 +67,14 @@ def replace_weeks(
 
 
 def expected_records(files: DataFrame, names: Sequence[str], fields: Sequence[Field]) -> DataFrame:
-    """The records of the named files of all feeds, and one marker row for each broken file."""
+    """The records of the named files of all feeds, and a marker row for each broken file.
+
+    A file may come in several rows, as `kerbside.sources.large_files` gives them.
+    """
+    first_pos = F.col("first_pos") if "first_pos" in files.columns else F.lit(0)
     wanted = files.where(F.col("file_name").isin(list(names)))
-    bodies = wanted.select("feed_id", F.col("file_name").alias("source_file"), "body")
-    return read_envelopes(bodies, fields)
+    records = read_envelopes(wanted.withColumnRenamed("file_name", "source_file"), fields)
+    return records.withColumn("pos", first_pos + F.col("pos"))
 
 
 def least_file_where(condition: Column) -> Column:

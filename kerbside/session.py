@@ -28,11 +28,14 @@ TUNING = {
 # Further settings for the sessions that the library starts itself.
 _STARTUP = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default cache holds, and micro-batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one tenant there is nothing to isolate, and each stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A row of delivery_files is a whole file, and the default 4096 of them may not fit one vector.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streaming state is never expired here, so it belongs on disk and not on the heap.

@@ -81,16 +81,25 @@ def read_delivery_folder(
     """
     reader = spark.readStream.schema(_BINARY_FILE) if as_stream else spark.read
     files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    feed = F.regexp_extract("path", r"/feed_(\d+)/[^/]+\z", 1).try_cast("bigint")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.coalesce(feed, F.lit(feed_id)).alias("feed_id"),
-        name.alias("file_name"),
+        feed_of(F.col("_metadata.file_path"), feed_id).alias("feed_id"),
+        file_name_of(F.col("_metadata.file_path")).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def feed_of(uri: Column, default: int) -> Column:
+    """The number in the name of a file's folder `feed_<number>`, or else the default."""
+    number = F.nullif(F.regexp_extract(uri, r"/feed_(\d+)/[^/]+\z", 1), F.lit(""))
+    return F.coalesce(number.try_cast("bigint"), F.lit(default))
+
+
+def file_name_of(uri: Column) -> Column:
+    """The name of the file at a percent-encoded URI."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def open_envelopes(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace each file's `body` by the array `records`, which is null if the file is broken.
 

@@ -1,0 +1,134 @@
+"""Deliveries that are too large for one task, read as many small envelopes.
+
+A JSON document cannot be split, but text can. Cut at every `}`, an envelope of flat records falls
+into a head, one piece per further record, and a tail. Each of these is completed to an envelope of
+its own, and the file is sound exactly if all of them are. A file that does not prove to have this
+shape is read whole, so the split never changes a result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kerbside.operators.columns import union_parts
+from kerbside.operators.skew import Lookup
+from kerbside.sources.envelopes import RECORDS_KEY, count_records, feed_of, file_name_of
+from kerbside.workspace import materialize
+
+SPLIT_ABOVE_BYTES = 32 * 2**20
+
+# A comma and an object up to its closing brace, with no object inside and no string left open.
+_RECORD = r'\A[ \t\r\n]*+,[ \t\r\n]*+\{(?:[^"{]++|"(?:[^"\\]++|\\.)*+")*+\z'
+_LEADING_COMMA = r"\A[ \t\r\n]*+,(?=[ \t\r\n]*+\{)"
+
+
+def read_delivery_parts(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    feed_id: int = 0,
+    split_above: int = SPLIT_ABOVE_BYTES,
+) -> DataFrame:
+    """The files of the given names below a folder, a large one as several rows, for the weekly jobs.
+
+    Gives `feed_id`, `file_name`, `body` and `first_pos`, the place of the body's first record in its
+    file. See `read_delivery_folder` for the layout of the folder.
+    """
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    wanted = file_name_of(path).isin(list(names))
+    text = spark.read.text(folder, lineSep="}", recursiveFileLookup=True)
+    pieces = text.where(wanted & (size > split_above)).select(
+        path.alias("path"),
+        size.alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.concat("value", F.lit("}")).alias("text"),
+        F.col("value").rlike(_RECORD).alias("is_record"),
+    )
+    # Blocks and ids depend on how the scan is planned, so it must happen only once.
+    numbered = _numbered(materialize(pieces), split_above)
+    frames = materialize(_frames(numbered))
+
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).where(wanted)
+    # Only a filter on the listing keeps the files that were split from being loaded as well.
+    unsplit = files.where(size > split_above).select(path).subtract(frames.select("path")).collect()
+    whole = files.where((size <= split_above) | path.isin([name for (name,) in unsplit])).select(
+        path.alias("path"), F.col("content").cast("string").alias("body"), F.lit(0).alias("first_pos")
+    )
+    parts = union_parts([whole, *_parts(numbered, frames)])
+    uri = F.col("path")
+    return parts.withColumns({"feed_id": feed_of(uri, feed_id), "file_name": file_name_of(uri)}).drop("path")
+
+
+def _numbered(pieces: DataFrame, max_frame_bytes: int) -> DataFrame:
+    """The pieces of the files whose records stand in one run, with `n` counted from its start."""
+    is_record, own_id, length = F.col("is_record"), F.col("id"), F.octet_length("text")
+    blocks = pieces.groupBy("path", "block", "size").agg(
+        F.count("*").alias("pieces"),
+        F.count_if(is_record).alias("records"),
+        F.min(own_id).alias("first_id"),
+        F.min(F.when(is_record, own_id)).alias("first_record"),
+        F.max(F.when(is_record, own_id)).alias("last_record"),
+        F.sum(length).alias("bytes"),
+        F.sum(F.when(~is_record, length)).alias("frame_bytes"),
+    )
+    file = Window.partitionBy("path")
+    shift = F.sum("pieces").over(file.orderBy("block")) - F.col("pieces") - F.col("first_id")
+    first = F.min(F.col("first_record") + F.col("shift")).over(file)
+    last = F.max(F.col("last_record") + F.col("shift")).over(file)
+    run = F.sum("records").over(file)
+    # Every piece got its brace back, which is one too many if the file does not end in one.
+    surplus = F.sum("bytes").over(file) - F.col("size")
+    small_frame = F.sum("frame_bytes").over(file) <= max_frame_bytes
+    layouts = blocks.withColumn("shift", shift).select(
+        "path",
+        "block",
+        (F.col("shift") - first).alias("shift"),
+        run.alias("run"),
+        surplus.alias("surplus"),
+        ((last - first + 1 == run) & surplus.between(0, 1) & small_frame).alias("fits"),
+    )
+    placed = Lookup(materialize(layouts.where("fits")), ["path", "block"]).join(pieces)
+    return placed.withColumn("n", own_id + F.col("shift"))
+
+
+def _frames(numbered: DataFrame) -> DataFrame:
+    """The `head` and `tail` around each run that is proved to lie in the array of records."""
+
+    def text_where(condition: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.when(condition, F.struct("n", "text"))))
+        return F.array_join(in_order["text"], "")
+
+    def with_records_if_closed(frames: DataFrame, closing: str, name: str) -> DataFrame:
+        closed = frames.withColumn("body", F.concat("head", F.lit(closing)))
+        return count_records(closed).withColumnRenamed("records", name)
+
+    frames = (
+        numbered.where(~F.col("is_record"))
+        .groupBy("path", "run", "surplus")
+        .agg(text_where(F.col("n") < 0).alias("head"), text_where(F.col("n") > 0).alias("tail"))
+        .withColumn("tail", F.left("tail", F.length("tail") - F.col("surplus")))
+    )
+    frames = with_records_if_closed(frames, "]}", "in_head")
+    frames = with_records_if_closed(frames, ",{}]}", "with_one_more")
+    return frames.where(F.col("with_one_more") == F.col("in_head") + 1)
+
+
+def _parts(numbered: DataFrame, frames: DataFrame) -> list[DataFrame]:
+    """The heads, the records and the tails, each completed to an envelope."""
+
+    def part(rows: DataFrame, body: Column, first_pos: Column) -> DataFrame:
+        return rows.select("path", body.alias("body"), first_pos.alias("first_pos"))
+
+    def opened(text: str) -> Column:
+        return F.concat(F.lit(f'{{"{RECORDS_KEY}":['), F.regexp_replace(text, _LEADING_COMMA, ""))
+
+    records = Lookup(frames.select("path", "in_head"), ["path"]).join(numbered.where("is_record"))
+    return [
+        part(frames, F.concat("head", F.lit("]}")), F.lit(0)),
+        part(records, F.concat(opened("text"), F.lit("]}")), F.col("in_head") + F.col("n")),
+        part(frames, opened("tail"), F.col("in_head") + F.col("run")),
+    ]

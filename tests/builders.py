@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.tables import SCHEMAS
 
+# A centre whose box, in double arithmetic, holds its southern edge but not its northern one.
 LAT, LON = 50.365545, 8.7426
 
 _ARROW_TYPES = {

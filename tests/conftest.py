@@ -26,7 +26,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             # Jobs this small end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,5 +1,6 @@
-"""Readers, writers and stored tables on real files."""
+"""Readers, writers and stored tables, on files that are made up for the tests."""
 
+import json
 import math
 from datetime import date, datetime
 from types import SimpleNamespace
@@ -7,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.plans.weekly.runs import expected_records
 from kerbside.sources.envelopes import TRAFFIC_FIELDS, read_delivery_folder, read_envelopes
+from kerbside.sources.large_files import read_delivery_parts
 from kerbside.sources.locale_csv import read_locale_csv, write_locale_csv
 from kerbside.sources.sheets import read_sheet_files, sheet_rows
 from kerbside.sources.stored import BatchTable, KeyedTable
@@ -31,6 +34,45 @@ def test_a_delivery_folder_gives_records_in_array_order(spark, tmp_path):
     ]
 
 
+def test_large_files_give_the_same_records_in_parts_as_whole(spark, tmp_path):
+    # The records, and the damage done to some of the files, are made up for the test.
+    records = [sample("t", n, locationName='Straße "A" \\') for n in range(300)]
+    plain = envelope(*records)
+    splittable = {
+        "plain": plain,
+        "framed": json.dumps({"meta": {"a": {}}, "sensordata": records, "end": {}}, indent=1) + "\n",
+        "nested at both ends": envelope({"x": {}}, {"x": {}}, *records, {"x": {}, "counter": 7}),
+        "cut off": plain[:-30],
+        "last brace lost": plain[:-1],
+        "trailing comma": plain[:-2] + ",]}",
+        "damaged inside": plain.replace('"counter": 150', '"counter": 1 50'),
+    }
+    only_whole = {
+        "braces in text": envelope(*records, sample("},{", 1), *records),
+        "nested": envelope(*[record | {"x": {}} for record in records]),
+        "other array": json.dumps({"sensordata": records[:1], "errors": records}),
+        "sent twice": plain * 2,
+        "small": envelope(*records[:3]),
+    }
+    for name, body in (splittable | only_whole).items():
+        (tmp_path / name).write_text(body.replace("\\u00df", "ß"), "utf-8")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    parts = read_delivery_parts(session, str(tmp_path), [*splittable, *only_whole], split_above=1000)
+    counts = dict(parts.groupBy("file_name").count().collect())
+    assert {name for name, count in counts.items() if count > 1} == set(splittable)
+
+    def outcome(files):
+        rows = expected_records(files, [*splittable, *only_whole], TRAFFIC_FIELDS)
+        rows = rows_of(rows, "source_file", "broken", "pos", "counter_json", "location_name")
+        broken = {row[0] for row in rows if row[1]}
+        return broken, [row for row in rows if row[0] not in broken and row[2] is not None]
+
+    broken, sound = outcome(parts)
+    assert (broken, sound) == outcome(read_delivery_folder(spark, str(tmp_path)))
+    assert broken == {"cut off", "last brace lost", "trailing comma", "damaged inside", "sent twice"}
+
+
 def test_csv_is_sorted_in_the_spreadsheet_dialect_and_reads_back(spark, tmp_path):
     first, second = datetime(2025, 3, 30, 1), datetime(2025, 3, 30, 2)
     hourly = table(spark, HOURLY, [(1, second, 0, math.nan), (1, first, 1234, 33.333333)])

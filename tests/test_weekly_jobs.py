@@ -30,7 +30,7 @@ def at(clock):
 
 @pytest.fixture
 def folders(tmp_path):
-    """One day's deliveries for one site, and the options that name input and output."""
+    """One day's made-up deliveries for one site, and the options that name input and output."""
     morning = envelope(
         reading(at("00:00"), "CO", 1.0),
         reading(at("00:59"), "CO", "3.0"),
