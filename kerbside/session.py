@@ -25,10 +25,21 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Further settings for the sessions that the library starts itself.
+# Further defaults for the sessions that the library starts itself.
+_OWN_TUNING = {
+    "spark.sql.ui.explainMode": "simple",
+    # A row of delivery_files is a whole file, and the default 4096 of them may not fit one vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Streaming state is never expired here, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These take effect only before a session starts.
 _STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,13 +47,6 @@ _STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # With one tenant there is nothing to isolate, and each stream would compile its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A row of delivery_files is a whole file, and the default 4096 of them may not fit one vector.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Streaming state is never expired here, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -50,15 +54,19 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("kerbside").config(map=_STARTUP)
+    builder = SparkSession.builder.appName("kerbside").config(map={**_STARTUP, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return tune(builder.config(map=dict(settings or {})).getOrCreate())
+    return tune(builder.getOrCreate(), TUNING | _OWN_TUNING)
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def tune(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> SparkSession:
     """Apply each recommended setting that the session does not state itself."""
-    for key, value in TUNING.items():
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # Streaming state is never coalesced, and 200 partitions of it are slow on one machine.
+        defaults = {"spark.sql.shuffle.partitions": str(2 * context.defaultParallelism), **defaults}
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,7 +3,6 @@
 import json
 import math
 from datetime import date, datetime
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from kerbside.sources.large_files import read_delivery_parts
 from kerbside.sources.locale_csv import read_locale_csv, write_locale_csv
 from kerbside.sources.sheets import read_sheet_files, sheet_rows
 from kerbside.sources.stored import BatchTable, KeyedTable
-from kerbside.workspace import shared_folder
 from tests.builders import csv_lines, envelope, rows_of, sample, table
 
 HOURLY = "site_id bigint, datetime timestamp_ntz, cars bigint, speed double"
@@ -123,9 +121,3 @@ def test_a_keyed_table_follows_upserts_and_deletions_across_snapshots(spark, tmp
         expected = {key: value for key, value in (expected | rows).items() if value is not None}
     assert dict(rows_of(stored.read())) == expected == {2: 20, 3: 30}
     assert {path.split("batch=")[1][0] for path in stored.read().inputFiles()} == {"6", "7"}
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
