@@ -55,8 +55,11 @@ def cluster_days(hours: DataFrame, clusters: int = 4, restarts: int = 4) -> DayT
     models = concurrently(hours.sparkSession, *[partial(run.fit, features) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(features).withColumnRenamed("prediction", "cluster")
+    return fill_empty_clusters(assigned, clusters)
 
-    # K-means can leave a cluster empty. Each such cluster gets the profile that fits its own worst.
+
+def fill_empty_clusters(assigned: DataFrame, clusters: int) -> DayTypes:
+    """Give each cluster that k-means has left empty the profile that fits its own cluster worst."""
     while True:
         types = _measured(assigned)
         unused = set(range(clusters)) - {row.cluster for row in types.clusters.take(clusters)}

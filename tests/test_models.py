@@ -12,7 +12,7 @@ from kerbside.catalog import QUERIES
 from kerbside.model import CARS, MEASURES, POLLUTANTS
 from kerbside.plans.archive.published import by_measure_name, read_published
 from kerbside.plans.models.anomalies import rank_unusual_hours
-from kerbside.plans.models.day_types import cluster_days, day_profiles
+from kerbside.plans.models.day_types import cluster_days, day_profiles, fill_empty_clusters
 from kerbside.plans.models.forecasts import next_hour_no2, virtual_no2_sensor, week_ahead_cars
 from kerbside.plans.models.queries import HELD_OUT_FROM
 from kerbside.plans.models.weather import normalise_for_weather
@@ -99,6 +99,15 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, shapes):
     assert len({day.cluster for day in days}) == shapes
 
 
+def test_empty_clusters_are_filled_with_the_worst_fitting_profiles(spark):
+    def two_odd_days(hour):
+        return {CARS: {1: 900, 2: 500}.get(hour.day, 10) if hour.hour == hour.day else 10}
+
+    lumped = day_profiles(one_site(spark, two_odd_days)).withColumn("cluster", F.lit(0))
+    types = fill_empty_clusters(lumped, 4)
+    assert rows_of(types.clusters, "cluster", "days") == [(0, 19), (1, 1), (2, 1)]
+
+
 def test_normalising_removes_a_weather_effect_and_keeps_a_traffic_effect(spark):
     def warm_second_week_and_quiet_thursdays(hour):
         warmth = 8.0 * (6 <= hour.day <= 12) + math.sin(hour.toordinal() + hour.hour)
