@@ -12,7 +12,8 @@ from kerbside.functions.numbers import present
 from kerbside.functions.times import slot_number, slot_start
 from kerbside.model import HOUR, MEASURES
 from kerbside.operators.counters import flow_sums, merge_flows
-from kerbside.operators.sites import assign_crossings
+from kerbside.operators.sites import SiteBoxes, assign_crossings
+from kerbside.workspace import materialize
 
 
 def per_slot(
@@ -39,6 +40,25 @@ def bucket_mean(readings: DataFrame, by: Sequence[str], step: timedelta = HOUR)
     return files.withColumn("file_mean", file_mean())
 
 
+def site_file_means(readings: DataFrame, boxes: SiteBoxes, step: timedelta = HOUR) -> DataFrame:
+    """The `bucket_mean` of the readings in each site's box.
+
+    Where there are very many sites, or many in one place, readings are summed per position first
+    and only those sums meet the boxes.
+    """
+    if boxes.cheap_per_row:
+        return bucket_mean(boxes.assign(readings), ["site_id"], step)
+    per_position = materialize(bucket_mean(readings, ["lat", "lon"], step))
+    groups = boxes.assign(per_position).groupBy("site_id", "source_file", "measure", "datetime")
+    sums = groups.agg(*[total.alias(name) for name, total in merged_file_sums().items()])
+    return sums.withColumn("file_mean", file_mean())
+
+
+def merged_file_sums() -> dict[str, Column]:
+    """The aggregates that add up several `bucket_mean` rows of one file, slot and measure."""
+    return {"readings": F.sum("readings"), "reading_sum": F.sum("reading_sum"), "voided": F.bool_or("voided")}
+
+
 def file_mean() -> Column:
     """The mean that a row of `readings`, `reading_sum` and `voided` stands for."""
     return F.when(~F.col("voided"), F.try_divide("reading_sum", "readings"))

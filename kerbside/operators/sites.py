@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from kerbside.functions.geometry import cell_of, cells_around, within
 from kerbside.model import BOX_HALF_WIDTH
 from kerbside.operators.skew import Lookup
 
+# More boxes than this in one grid cell multiply the rows there too much to assign them one by one.
+_MAX_CHEAP_OVERLAP = 16
+
 
 class SiteBoxes:
     """The coordinate boxes of any number of sites, searchable by an equi-join.
@@ -34,6 +38,12 @@ class SiteBoxes:
         cells = cells.withColumnsRenamed({"lat": "_site_lat", "lon": "_site_lon"})
         self._cells = Lookup(cells, [*same, "_cell_lat", "_cell_lon"])
 
+    @cached_property
+    def cheap_per_row(self) -> bool:
+        """Whether `assign` neither shuffles rows nor multiplies them much."""
+        stacked = self._cells.table.groupBy(*self._cells.keys).count()
+        return self._cells.fits_broadcast and stacked.where(F.col("count") > _MAX_CHEAP_OVERLAP).isEmpty()
+
     def assign(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row once per site whose box holds its `lat` and `lon`, with that `site_id`.
 

@@ -44,13 +44,18 @@ class Lookup:
                 row_size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         return self.table.agg(F.sum(row_size)).first()[0] or 0
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        return self.size_in_bytes <= max_broadcast_bytes(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join `rows`, as the left side, to the table on its keys and a further condition.
 
         `how` is `inner`, `left`, `left_semi` or `left_anti`. Apart from the keys, the two sides
         must not share column names.
         """
-        if self.size_in_bytes <= max_broadcast_bytes(rows.sparkSession):
+        if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), self.keys, how, where)
         rows, table = self._salted(rows)
         return _join(rows, table, [*self.keys, "_salt"], how, where).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import parse_time
 from kerbside.model import BOX_HALF_WIDTH, CAR, ENVIRONMENT, MEASURES, TRAFFIC, Period
-from kerbside.operators.aggregation import bucket_mean, pivot_wide, site_flows
+from kerbside.operators.aggregation import pivot_wide, site_file_means, site_flows
 from kerbside.operators.checks import (
     check_report,
     extent_summary,
@@ -79,8 +79,8 @@ class Archive:
     def dense(self, period: Period, measures: Sequence[str] = MEASURES) -> DataFrame:
         """Measures, cars and speed for every site and every slot of the period."""
         grid = Grid.of(period)
-        readings = readings_with_nan(self.readings, measures)
-        file_means = self._file_means(readings.where(grid.contains(F.col("event_time"))), period.step)
+        readings = readings_with_nan(self.readings, measures).where(grid.contains(F.col("event_time")))
+        file_means = site_file_means(readings, self._boxes(), period.step)
         environment = pivot_wide(file_means, ["site_id"], measures)
         traffic = traffic_hourly_dense(self._flows(period.step), self.sites.select("site_id"), grid)
         return join_on_time(environment, traffic, ["site_id"], "right")
@@ -90,7 +90,7 @@ class Archive:
 
         `cars` is null where the site's crossings were silent, and 0 where they saw nothing.
         """
-        file_means = self._file_means(readings_with_nan(self.readings, measures), step)
+        file_means = site_file_means(readings_with_nan(self.readings, measures), self._boxes(), step)
         environment = pivot_wide(file_means.where(F.col("readings") > 0), ["site_id"], measures)
         traffic = self._flows(step).select("site_id", "datetime", F.col("vehicles").alias("cars"))
         joined = join_on_time(environment, traffic, ["site_id"], "full")
@@ -140,9 +140,6 @@ class Archive:
     def _crossings(self) -> DataFrame:
         return self.site_crossings.join(self.sites, "site_id", "left_semi")
 
-    def _file_means(self, readings: DataFrame, step: timedelta) -> DataFrame:
-        return bucket_mean(self._boxes().assign(readings), ["site_id"], step)
-
     def _increments(self, with_speed: bool = True) -> DataFrame:
         wanted = with_listed(self.samples, self.site_crossings).where("listed")
         return delivered_increments(wanted, self.vehicle_type, with_speed)

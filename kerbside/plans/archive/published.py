@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import present
 from kerbside.functions.times import floor_time
 from kerbside.model import CARS, MEASURES, SPEED, TRAFFIC_COLUMNS, WEEK
-from kerbside.operators.aggregation import bucket_mean, pivot_wide
+from kerbside.operators.aggregation import pivot_wide, site_file_means
 from kerbside.operators.checks import extent_summary, failures, null_counts, require_key, time_frame_checks
 from kerbside.operators.cleaning import readings_with_nan
 from kerbside.operators.grid import Grid
@@ -70,7 +70,7 @@ class PublishedHours:
 
         A new value replaces the published one; everything else in the row stays.
         """
-        file_means = bucket_mean(boxes.assign(readings_with_nan(records)), ["site_id"])
+        file_means = site_file_means(readings_with_nan(records), boxes)
         new = pivot_wide(file_means.where(F.isnotnull("file_mean")), ["site_id"])
         new = materialize(new.withColumnRenamed("datetime", "hour_start"))
         values = {

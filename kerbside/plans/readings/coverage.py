@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import present
 from kerbside.functions.times import slice_bounds
 from kerbside.model import DAY, MEASURES, Period
-from kerbside.operators.aggregation import bucket_mean, per_slot
+from kerbside.operators.aggregation import per_slot, site_file_means
 from kerbside.operators.cleaning import is_listed, readings_with_nan, type_readings, usable_readings
 from kerbside.operators.columns import for_each_value
 from kerbside.operators.grid import Grid
@@ -51,7 +51,7 @@ def file_extents(records: DataFrame) -> DataFrame:
 
 def split_hours(records: DataFrame, boxes: SiteBoxes) -> DataFrame:
     """The hours whose readings come from several files, with both ways of averaging them."""
-    file_means = bucket_mean(boxes.assign(readings_with_nan(records)), ["site_id"])
+    file_means = site_file_means(readings_with_nan(records), boxes)
     hours = file_means.groupBy("site_id", "datetime", "measure").agg(
         F.count("*").alias("files"),
         F.count_if("voided").alias("voided_files"),
@@ -68,7 +68,7 @@ def null_report(
     """Per site and measure, how many slots of the period have no mean, and the longest such run."""
     grid, hour = Grid.of(period), F.col("datetime")
     readings = readings_with_nan(records, measures).where(grid.contains(F.col("event_time")))
-    file_means = bucket_mean(SiteBoxes(sites).assign(readings), ["site_id"])
+    file_means = site_file_means(readings, SiteBoxes(sites), period.step)
     covered = (
         file_means.where(F.isnotnull("file_mean"))
         .groupBy("site_id", "measure")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ARCHIVE_WEEK
-from kerbside.operators.aggregation import bucket_mean
+from kerbside.operators.aggregation import site_file_means
 from kerbside.operators.cleaning import readings_with_nan, sensor_readings, usable_readings
 from kerbside.operators.clipping import clipped_means
 from kerbside.operators.quantiles import sketched_quantiles
@@ -48,8 +48,7 @@ def file_extent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_file_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file contributes to each hourly mean of a site; null where a NaN voids it."""
-    readings = _boxes(spark, data_dir).assign(readings_with_nan(_records(spark, data_dir)))
-    means = bucket_mean(readings, ["site_id"])
+    means = site_file_means(readings_with_nan(_records(spark, data_dir)), _boxes(spark, data_dir))
     return means.select("site_id", "datetime", "measure", "source_file", "file_mean")
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import present
 from kerbside.model import CAR, CARS, SPEED
-from kerbside.operators.aggregation import bucket_mean, file_mean, pivot_wide, site_flows
+from kerbside.operators.aggregation import (
+    file_mean,
+    merged_file_sums,
+    pivot_wide,
+    site_file_means,
+    site_flows,
+)
 from kerbside.operators.cleaning import readings_with_nan, usable_samples
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import FLOW_SUMS, keep_positive_deltas, mean_speed
@@ -107,9 +113,8 @@ class JoinedHours(StreamJob):
         return self._joined.read()
 
     def _add_readings(self, readings: DataFrame, batch: int) -> DataFrame:
-        added = materialize(bucket_mean(self._boxes.assign(readings), ["site_id"]))
-        sums = {name: F.sum(name) for name in ("readings", "reading_sum")}
-        self._file_sums.merge(added, batch, voided=F.bool_or("voided"), **sums)
+        added = materialize(site_file_means(readings, self._boxes))
+        self._file_sums.merge(added, batch, **merged_file_sums())
         return added
 
     def _add_samples(self, samples: DataFrame, batch: int) -> DataFrame:

@@ -17,8 +17,9 @@ from kerbside.operators.counters import delivered_increments, mean_speed
 from kerbside.operators.date_order import resolve_date_order, score_date_orders
 from kerbside.operators.grid import Grid, densify
 from kerbside.operators.instalments import instalments
+from kerbside.plans.readings.coverage import null_report
 from kerbside.plans.traffic.volumes import compare_orders, prorate
-from tests.builders import hours_from, rows_of, table
+from tests.builders import LAT, LON, hours_from, rows_of, table
 
 DAY = Period(date(2025, 12, 6), date(2025, 12, 6))
 HOURS = hours_from(DAY.first_day, 25)
@@ -69,6 +70,14 @@ def test_an_increment_is_prorated_over_its_interval(spark):
     assert rows_of(prorate(records, DAY)) == [("A", HOURS[0], 20.0), ("A", HOURS[1], 15.0)]
 
 
+def test_the_null_report_follows_the_step_of_its_period(spark):
+    rows = [("file", n, 1, f"2025-12-06T00:{n}", "CO_PT10S", "1", LAT, LON) for n in (10, 40)]
+    halves = Period(DAY.first_day, DAY.last_day, timedelta(minutes=30))
+    sites = table(spark, "sites", [(1, 1, LAT, LON)])
+    report = null_report(table(spark, "env_readings", rows), sites, halves, ["CO"])
+    assert rows_of(report) == [(1, "CO", 46, 46, HOURS[0], HOURS[0] + halves.step)]
+
+
 def test_densify_fills_the_grid_drops_the_rest_and_is_idempotent(spark):
     schema = "site_id bigint, datetime timestamp_ntz, cars bigint, speed double"
     sparse = table(spark, schema, [(1, HOURS[1], 5, 30.0), (1, HOURS[24], 9, 9.0), (2, HOURS[1], 9)])

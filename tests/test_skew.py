@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.aggregation import site_file_means
+from kerbside.operators.cleaning import readings_with_nan
 from kerbside.operators.series import Series
+from kerbside.operators.sites import SiteBoxes
 from kerbside.operators.skew import Lookup, split_crowded
 from kerbside.session import max_group_rows
-from tests.builders import rows_of, table
+from tests.builders import LAT, LON, rows_of, table
 
 SCHEMA = "key string, source_file string, pos bigint, time bigint, value bigint"
 
@@ -86,3 +89,11 @@ def test_a_lookup_is_broadcast_only_below_the_measured_limit(spark, cramped, cap
         assert lookup.size_in_bytes > 1000
         lookup.join(skewed_rows(session)).explain()
         assert ("_salt" in capsys.readouterr().out) is salted
+
+
+def test_readings_are_summed_before_they_meet_a_stack_of_sites(spark):
+    boxes = SiteBoxes(table(spark, "sites", [(site, 1, LAT, LON) for site in range(40)]))
+    assert not boxes.cheap_per_row
+    records = [("file", n, 1, "2025-10-20", "CO_PT10S", str(n), LAT + n % 2 / 1e4, LON) for n in range(5)]
+    means = site_file_means(readings_with_nan(table(spark, "env_readings", records)), boxes)
+    assert rows_of(means, "site_id", "readings", "file_mean") == [(site, 5, 2.0) for site in range(40)]
