@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import Lookup
-from kerbside.workspace import materialize
+from kerbside.session import max_group_rows
+from kerbside.workspace import materialize_as_files
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,27 +22,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each step every node merges into its neighbour of lowest pseudo-random rank. That shrinks
     the graph by a constant factor, so even a long chain takes logarithmically many steps, and
-    each step works on what is left.
+    each step works on what is left. Once that is no more links than one task is given rows, a
+    single step finishes it.
     """
     steps: list[DataFrame] = []
     for step in count():
-        links = materialize(_simplified(links))
-        if links.isEmpty():
+        links = materialize_as_files(_simplified(links))
+        if links.count() <= max_group_rows(links.sparkSession):
             break
-        steps.append(materialize(_leaders(links, step)))
+        steps.append(materialize_as_files(_leaders(links, step)))
         leaders = Lookup(steps[-1], ["node"])
         for end in ("a", "b"):
             links = leaders.join(links.withColumnRenamed(end, "node"))
             links = links.drop("node").withColumnRenamed("component", end)
 
-    if not steps:
-        return links.toDF("node", "component")
-    labels = steps.pop()
+    labels = materialize_as_files(_last_step(links))
     while steps:
         merged_later = Lookup(labels.toDF("component", "final"), ["component"])
         followed = merged_later.join(steps.pop(), "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "component")))
-    return labels.toDF("node", "component")
+        labels = materialize_as_files(followed.select("node", F.coalesce("final", "component").alias("component")))
+    return labels
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -53,6 +55,23 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
+def _last_step(links: DataFrame) -> DataFrame:
+    # The function is local, so it is shipped by value and executors need not install us.
+    def label(rest: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.concatenate([rest["a"], rest["b"]]), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while True:
+            lower, higher = np.sort(roots[ends].reshape(2, -1), axis=0)
+            if (lower == higher).all():
+                return pa.table({"node": nodes, "component": nodes[roots]})
+            np.minimum.at(roots, higher, lower)
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+
+    kind = links.schema["a"].dataType.simpleString()
+    return links.coalesce(1).groupBy().applyInArrow(label, f"node {kind}, component {kind}")
+
+
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)

@@ -8,6 +8,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.tables import save_table
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -37,3 +39,12 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, and cut its lineage there."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def materialize_as_files(table: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops: the planner learns the table's true size from its Parquet files.
+
+    A checkpoint keeps the estimate that it had, and joins multiply estimates. After a dozen rounds
+    that number alone would fill the driver's memory.
+    """
+    return save_table(table, output_folder(table.sparkSession), "rows")

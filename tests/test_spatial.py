@@ -7,6 +7,7 @@ import pytest
 
 from kerbside.operators.components import connected_components
 from kerbside.plans.places.grouping import stations
+from kerbside.session import MAX_GROUP_ROWS
 from tests.builders import rows_of, table
 
 
@@ -18,7 +19,10 @@ def brute_force_groups(nodes, links):
     return set(group_of.values())
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, links_per_task):
+    spark = spark.newSession()
+    spark.conf.set(MAX_GROUP_ROWS, links_per_task)
     links = [(n, n + 1) for n in range(120)] + [(500, 500 + n) for n in range(200)]
     links += [(900, 901), (901, 900), (902, 903)]
     found = {}
