@@ -189,9 +189,10 @@ def _search(windows: Broadcast, texts: pa.Array, earlier: pa.Array) -> pa.Array:
     return pa.array(results, _HITS)
 
 
-def _spans(words: Words, text: int, hit_words: np.ndarray) -> list[tuple[int, int]]:
+def _spans(words: Words, text: int, hit_words: np.ndarray) -> list[dict[str, int]]:
     """The stretches of consecutive hit words of one text, in code points."""
     origin, numbers = words.text_starts[text], words.firsts[text] + hit_words
     code_points = offsets_of(words.data[origin : words.text_starts[text + 1]] >> 6 != 0b10)
     starts, ends = (code_points[edges[numbers] - origin].tolist() for edges in (words.starts, words.ends))
-    return [(starts[first], ends[end - 1]) for first, end in runs(numbers - np.arange(len(numbers)))]
+    stretches = runs(numbers - np.arange(len(numbers)))
+    return [{"start": starts[first], "end": ends[end - 1]} for first, end in stretches]
