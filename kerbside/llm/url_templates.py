@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import Lookup
-from kerbside.workspace import materialize
+from kerbside.workspace import materialize_as_files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -102,7 +102,7 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     """
     tallies = [F.count("*"), F.count("is_bad"), F.count_if("is_bad")]
     shapes = urls.groupBy("host", "shape").agg(*tallies).toDF("host", "shape", *_COUNTS)
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
+    shapes = materialize_as_files(shapes.withColumn("template", F.lit("")))
     segments = F.split("shape", "/")
     for depth in range(1, shapes.agg(F.max(F.size(segments))).first()[0] or 0):
         level = shapes.withColumn("segment", F.get(segments, depth))
@@ -110,19 +110,19 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         level = Lookup(names, [*_NODE, "segment"]).join(level, "left")
         step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
         level = level.withColumn("template", F.concat_ws("/", "template", step))
-        shapes = materialize(level.select(shapes.columns))
+        shapes = materialize_as_files(level.select(shapes.columns))
     prior = settings.prior_good + settings.prior_bad
     purity = (F.col("n_bad") + settings.prior_bad) / (F.col("n_labelled") + prior)
-    templates = materialize(_summed(shapes, _NODE).withColumn("purity", purity))
-    return materialize(Lookup(templates, _NODE).join(shapes.drop(*_COUNTS)))
+    templates = materialize_as_files(_summed(shapes, _NODE).withColumn("purity", purity))
+    return materialize_as_files(Lookup(templates, _NODE).join(shapes.drop(*_COUNTS)))
 
 
 def _branch_names(level: DataFrame, settings: TreeSettings) -> DataFrame:
     """The `name` of each branch that stays out of its parent's wildcard; merged ones share a name."""
-    branches = materialize(_summed(level, [*_NODE, "segment"]))
+    branches = materialize_as_files(_summed(level, [*_NODE, "segment"]))
     parents = _summed(branches, _NODE).toDF(*_NODE, "all_urls", "all_labelled", "all_bad")
     frequent = branches.where(F.col("n_urls") >= settings.min_urls)
-    frequent = Lookup(materialize(parents), _NODE).join(frequent)
+    frequent = Lookup(materialize_as_files(parents), _NODE).join(frequent)
 
     own, others = F.col("n_labelled"), F.col("all_labelled") - F.col("n_labelled")
     share, pooled = F.try_divide("n_bad", own), F.try_divide("all_bad", "all_labelled")
@@ -137,8 +137,9 @@ def _branch_names(level: DataFrame, settings: TreeSettings) -> DataFrame:
 
     merged = F.format_string("{%s and %d alike}", F.min("segment"), F.count("*") - 1)
     name = F.when(F.count("*") > 1, merged).otherwise(F.min("segment")).alias("name")
-    kinds = materialize(distinct.groupBy(*_NODE, "kind").agg(name))
-    return materialize(Lookup(kinds, [*_NODE, "kind"]).join(distinct).select(*_NODE, "segment", "name"))
+    kinds = materialize_as_files(distinct.groupBy(*_NODE, "kind").agg(name))
+    named = Lookup(kinds, [*_NODE, "kind"]).join(distinct)
+    return materialize_as_files(named.select(*_NODE, "segment", "name"))
 
 
 def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
