@@ -131,7 +131,7 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
