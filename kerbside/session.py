@@ -13,6 +13,7 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.kerbside.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.kerbside.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.kerbside.maxBatchBytes"
 
 # None of these changes a result.
 TUNING = {
@@ -82,6 +83,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """About the most of a stored table that one micro-batch of a backfill takes."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(16 * 2**30)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that none idles the cluster in its tail."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,9 +8,9 @@ removed. A table has one writer at a time.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,20 +18,27 @@ from pyspark.sql.types import StructType
 from kerbside.functions.times import slot_number
 from kerbside.model import DAY
 from kerbside.operators.columns import conform_columns, union_parts
+from kerbside.operators.skew import Lookup
+from kerbside.sources.folders import is_file, literal, numbers_in
 
-_ATTEMPT = re.compile(r"/batch=(\d+)/attempt=(\d+)(?:/_SUCCESS)?[,}]")
+# Batches are shelved in nested folders, so finding the latest ones lists only a few short folders.
+_SHELVES = (("from_10000", 10_000), ("from_100", 100), ("batch", 1))
 
-# A lookup that touches more days than this reads all days instead of listing them in a filter.
-_LISTED_DAYS = 200
+# A filter on days has at most so many ranges; the days in the shortest gaps between them are read too.
+_DAY_RANGES = 50
 
 
-def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """Let the scan of a stored table skip files without any of the day numbers in a one-column table.
+def on_days(days: DataFrame) -> Column:
+    """A condition that lets a scan skip the files of other days than those in a one-column table.
 
-    This only narrows the scan: rows of other days may remain.
+    This only narrows the scan: rows of other days may pass.
     """
-    listed = [day for (day,) in days.distinct().take(_LISTED_DAYS + 1)]
-    return stored if len(listed) > _LISTED_DAYS else stored.where(F.col(*days.columns).isin(listed))
+    (name,) = days.columns
+    numbers = np.sort(days.dropna().distinct().toArrow()[name].to_numpy())
+    gaps = np.diff(numbers)
+    widest = np.argsort(-gaps)[: _DAY_RANGES - 1]
+    ranges = [part for part in np.split(numbers, np.sort(widest[gaps[widest] > 1]) + 1) if len(part)]
+    return F.expr(" OR ".join(f"{name} >= {part[0]} AND {name} <= {part[-1]}" for part in ranges) or "false")
 
 
 class BatchTable:
@@ -43,50 +50,52 @@ class BatchTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def batches(self) -> dict[int, str]:
-        """The finished batches and their folders."""
-        return {batch: self._path(batch, attempt) for batch, attempt in self._list("*", "/_SUCCESS")}
+    def batches(self, since: int = 0, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The finished batches from `since` up to, but not including, `before`, newest first.
 
-    def next_batch(self) -> int:
-        """The number after that of the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+        Each comes with its folder. Storage is listed only as far as the caller iterates.
+        """
+
+        def search(folder: str, shelves: Sequence[tuple[str, int]]) -> Iterator[tuple[int, str]]:
+            (name, span), *lower = shelves
+            for first in reversed(numbers_in(self.spark, folder, f"{name}=")):
+                if since < first + span and (before is None or first < before):
+                    shelf = f"{folder}/{name}={first}"
+                    if lower:
+                        yield from search(shelf, lower)
+                    elif finished := self._finished_attempt(shelf):
+                        yield first, finished
+
+        return search(self.folder, _SHELVES)
+
+    def next_batch(self, before: int | None = None) -> int:
+        """The number after that of the last finished batch, or of the last one below `before`."""
+        return next((batch + 1 for batch, _ in self.batches(before=before)), 0)
 
     def write(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
-        attempt = max((attempt for _, attempt in self._list(batch)), default=-1) + 1
+        folder = "/".join([self.folder, *[f"{name}={batch - batch % span}" for name, span in _SHELVES]])
+        attempt = max(numbers_in(self.spark, folder, "attempt="), default=-1) + 1
         writer = conform_columns(rows.select(*self.columns), self.schema).write
         writer.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(batch, attempt))
+        writer.parquet(f"{folder}/attempt={attempt}")
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the finished batches from `since` up to, but not including, `before`."""
-        return self.read_numbered(since, before).drop("batch")
-
-    def read_numbered(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """Like `read`, with each row's `batch`."""
-        paths = [
-            path
-            for batch, path in self.batches().items()
-            if since <= batch and (before is None or batch < before)
-        ]
+        return self.read_numbered([path for _, path in self.batches(since, before)]).drop("batch")
+
+    def read_numbered(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders of `batches`, each with its `batch`."""
         schema = f"{self.schema}, batch bigint"
-        if not paths:
+        if not folders:
             return conform_columns(self.spark.range(0).limit(0).select(), schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.columns, "batch")
-
-    def _path(self, batch: int | str, attempt: int | str) -> str:
-        return f"{self.folder}/batch={batch}/attempt={attempt}"
+        return reader.parquet(*map(literal, folders)).select(*self.columns, "batch")
 
-    def _list(self, batch: int | str, marker: str = "") -> list[tuple[int, int]]:
-        """The batch and attempt numbers of the matching folders, fetched from the JVM as one text."""
-        jvm = self.spark._jvm
-        hadoop = jvm.org.apache.hadoop.fs
-        pattern = hadoop.Path(self._path(batch, "*") + marker)
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(hadoop.FileUtil.stat2Paths(found))
-        return sorted((int(number), int(attempt)) for number, attempt in _ATTEMPT.findall(listing))
+    def _finished_attempt(self, folder: str) -> str | None:
+        attempts = [f"{folder}/attempt={number}" for number in numbers_in(self.spark, folder, "attempt=")]
+        return next((path for path in reversed(attempts) if is_file(self.spark, f"{path}/_SUCCESS")), None)
 
 
 class KeyedTable:
@@ -95,7 +104,7 @@ class KeyedTable:
     A batch stores only what it changes, and a reader takes each key's newest row. The first batch
     of every `snapshot_every` stores the whole table instead, so a reader never has to look further
     back than that. If one of the keys is named as `time`, rows are stored with their day, so that
-    looking up some keys skips the files of all other days.
+    looking up some keys skips the files of all other days. Keys must not be null.
     """
 
     def __init__(
@@ -120,11 +129,11 @@ class KeyedTable:
         """Insert or replace one row per key, or delete the key where `delete_if` holds."""
         marks = {"key_day": self._day(), "is_deleted": F.lit(False) if delete_if is None else delete_if}
         changes = rows.withColumns(marks).select(*self._changes.columns)
-        snapshot = self._snapshot(before=batch)
-        if snapshot is not None and batch >= snapshot + self._snapshot_every:
-            earlier = self._changes.read_numbered(snapshot, batch)
+        previous = self._changes.next_batch(before=batch) - 1
+        if 0 <= previous < batch - batch % self._snapshot_every:
+            earlier = self._changes.read_numbered(self._folders(before=batch))
             changes = self._newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch))))
-            changes = changes.orderBy("key_day", *self.keys)
+            changes = changes.where(~F.col("is_deleted")).orderBy("key_day", *self.keys)
         self._changes.write(changes, batch)
 
     def merge(self, added: DataFrame, batch: int, **aggregates: Column) -> None:
@@ -138,23 +147,37 @@ class KeyedTable:
 
         `only` is a table of some key columns, to read just the rows that match it.
         """
-        snapshot = self._snapshot(before)
-        changes = self._changes.read_numbered(snapshot or 0, before)
-        if only is not None and snapshot is not None:
+        folders = self._folders(before)
+        if only is not None and folders:
+            rows = self._changes.read_numbered(folders)
             if self._time in only.columns:
-                changes = on_days(changes, only.select(self._day().alias("key_day")))
-            changes = changes.join(only.distinct(), only.columns, "left_semi")
-        return self._newest(changes).drop("key_day", "is_deleted")
+                rows = rows.where(on_days(only.select(self._day().alias("key_day"))))
+            rows = self._newest(Lookup(only, only.columns).join(rows, "left_semi"))
+        else:
+            rows = self._changes.read_numbered(folders[:1])
+            if folders[1:]:
+                rows = self._patched(rows, self._changes.read_numbered(folders[1:]))
+        return rows.where(~F.col("is_deleted")).drop("key_day", "is_deleted", "batch")
 
     def _day(self) -> Column:
         return slot_number(F.col(self._time), DAY) if self._time else F.lit(None)
 
-    def _snapshot(self, before: int | None) -> int | None:
-        """The number from which on the finished batches describe the whole table."""
-        earlier = [batch for batch in self._changes.batches() if before is None or batch < before]
-        return max(earlier) // self._snapshot_every * self._snapshot_every if earlier else None
+    def _folders(self, before: int | None) -> list[str]:
+        """The folder of the last snapshot, followed by those of the changes since."""
+        last = self._changes.next_batch(before) - 1
+        found = self._changes.batches(last - last % self._snapshot_every, last + 1) if last >= 0 else []
+        return [path for _, path in sorted(found)]
+
+    def _patched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """A snapshot with its changes applied. At most its rows of the changed days are shuffled."""
+        changed = Lookup(changes.select(*self.keys), self.keys)
+        parts = [self._newest(changes)]
+        if self._time and not changed.fits_broadcast:
+            touched = on_days(changes.select("key_day"))
+            parts.append(snapshot.where(~touched))
+            snapshot = snapshot.where(touched)
+        return union_parts([*parts, changed.join(snapshot, "left_anti")])
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return newest.where(~F.col("is_deleted")).drop("_age", "batch")
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbside.model import CARS, MEASURES, SPEED
-from kerbside.session import tune
+from kerbside.sources.folders import literal
 
 # Each measure and its column in the published hourly table.
 PUBLISHED_COLUMNS = {measure: f"val_{measure.lower()}" for measure in MEASURES}
@@ -33,9 +33,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder has a table, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -57,4 +62,4 @@ def save_table(
     """Write a result as the Parquet table `name`, `replacing` an earlier one, and read it back."""
     path = f"{output_dir}/{name}"
     replacing(table, partition_by).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(literal(path))

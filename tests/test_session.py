@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from kerbside.session import TUNING, concurrently, tune
+from kerbside.sources.tables import read_table
 from kerbside.workspace import CHECKPOINT_DIR, output_folder, shared_folder
 
 
@@ -44,6 +45,13 @@ def test_tuning_leaves_a_stated_setting_alone(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
+def test_reading_a_table_leaves_the_session_as_it_is(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, awkward_dir, "sites")
+    assert session.conf.getAll == before
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
