@@ -1,8 +1,9 @@
 """Window functions over ordered sequences that may be far too long for one task.
 
 A plain window sends all rows of a key to one task. A `Series` cuts long sequences into
-consecutive blocks, runs the window inside each block, and then passes only one or two rows per
-block through a second, small window to mend the seams. The result is that of the plain window.
+consecutive blocks and runs the window inside each block, led by one extra row that stands for the
+blocks before it. Those rows are aggregated where the data lies and pass through a second, small
+window. So the table is sorted once, and the result is that of the plain window.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.operators.columns import union_parts
 from kerbside.operators.skew import GroupSplit, split_crowded
 from kerbside.session import max_group_rows
 from kerbside.workspace import materialize
@@ -103,10 +105,7 @@ class Series:
         )
         blocks = Window.partitionBy(*self.keys).orderBy(*self.block)
         carried = totals.withColumns(over(blocks.rowsBetween(Window.unboundedPreceding, -1)))
-        led = rows.withColumn("_own", F.lit(True)).unionByName(
-            carried.withColumn("_own", F.lit(False)), allowMissingColumns=True
-        )
-        running = led.withColumns(over(self._in_block.orderBy("_own", *self.order)))
+        running = _with_guests(rows, carried).withColumns(over(self._in_block.orderBy("_own", *self.order)))
         return replace(self, rows=running.where("_own").drop("_own"))
 
     def with_mean_rank(self, name: str) -> Series:
@@ -120,26 +119,30 @@ class Series:
         return Window.partitionBy(*self.keys, *self.block).orderBy(*self.order)
 
     def _with_neighbour(self, lag: int, sources: Mapping[str, str]) -> Series:
-        near = {name: F.lag(source, lag).over(self._in_block) for name, source in sources.items()}
+        def near(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lag(source, lag).over(window) for name, source in sources.items()}
+
         if not self.block:
-            return replace(self, rows=self.rows.withColumns(near))
-
-        # One end of a block lacks its neighbour, and the other end is the next block's neighbour.
-        ends = {
-            "_lacks": F.lag(F.lit(False), lag, True).over(self._in_block),
-            "_lends": F.lag(F.lit(False), -lag, True).over(self._in_block),
-        }
-        rows = self.rows.withColumns(near | ends)
-        at_end = F.col("_lacks") | F.col("_lends")
-        across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        mended = {
-            name: F.when(F.col("_lacks"), F.lag(source, lag).over(across)).otherwise(F.col(name))
-            for name, source in sources.items()
-        }
-        rows = rows.where(~at_end).unionByName(rows.where(at_end).withColumns(mended))
-        return replace(self, rows=rows.drop(*ends))
+            return replace(self, rows=self.rows.withColumns(near(self._in_block)))
+
+        # Each block lends the row at one of its ends to the block on that side.
+        inner = [name for name in self.order if name not in self.block]
+        place = F.col(*inner) if len(inner) == 1 else F.struct(*inner)
+        at_end, guests = (F.max_by, F.asc("_own")) if lag > 0 else (F.min_by, F.desc("_own"))
+        ends = self.rows.groupBy(*self.keys, *self.block).agg(
+            *[at_end(source, place).alias(source) for source in dict.fromkeys(sources.values())]
+        )
+        blocks = Window.partitionBy(*self.keys).orderBy(*self.block)
+        lent = ends.withColumns({source: F.lag(source, lag).over(blocks) for source in sources.values()})
+        rows = _with_guests(self.rows, lent).withColumns(near(self._in_block.orderBy(guests, *self.order)))
+        return replace(self, rows=rows.where("_own").drop("_own"))
 
 
 def last_in_file_order(value: Column | str) -> Column:
     """An aggregate: the value of the group's record that was delivered last."""
     return F.max_by(value, F.struct(*FILE_ORDER))
+
+
+def _with_guests(rows: DataFrame, guests: DataFrame) -> DataFrame:
+    """Both tables in one, told apart by `_own`."""
+    return union_parts([rows.withColumn("_own", F.lit(True)), guests.withColumn("_own", F.lit(False))])

@@ -10,7 +10,7 @@ from kerbside.model import CAR
 from kerbside.operators.cleaning import COUNTER, usable_samples
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import counted_vehicles, counter_delta
-from kerbside.operators.series import FILE_ORDER, Series, last_in_file_order
+from kerbside.operators.series import Series, last_in_file_order
 from kerbside.operators.skew import Lookup
 from kerbside.sources.stored import BatchTable, KeyedTable
 from kerbside.workspace import materialize
@@ -39,15 +39,13 @@ class CounterMemory:
 
         Repeating a batch starts from the same values again and gives the same increments.
         """
-        # A remembered value has no file, which sorts it before every sample of its counter.
-        continued = union_parts([samples, self._last_values.read(before=batch)])
-        increments = counter_delta(Series.in_file_order(continued, COUNTER))
-        increments = materialize(increments.where(F.isnotnull("pos")))
-        last = increments.groupBy(*COUNTER).agg(
-            last_in_file_order("counter_value").alias("counter_value")
-        )
+        latest = last_in_file_order("counter_value").alias("counter_value")
+        last = materialize(samples.groupBy(*COUNTER).agg(latest))
+        remembered = self._last_values.read(before=batch, only=last.select(*COUNTER))
         self._last_values.upsert(last, batch)
-        return increments
+        # A remembered value has no file, which sorts it before every sample of its counter.
+        continued = union_parts([samples, remembered.withColumn("pos", F.lit(-1).cast("bigint"))])
+        return counter_delta(Series.in_file_order(continued, COUNTER)).where(F.col("pos") >= 0)
 
 
 class TrafficLoader:
@@ -70,21 +68,19 @@ class TrafficLoader:
         new_files = materialize(records.select("source_file").distinct().subtract(self._loaded.read()))
         records = Lookup(new_files, ["source_file"]).join(records, "left_semi")
         samples = usable_samples(records, self._vehicle_type, with_speed=False)
-        added = self._counters.advance(samples, run).select(
-            *FILE_ORDER,
-            "location_name",
-            "zone_id",
-            floor_time(F.col("event_time")).alias("datetime"),
-            F.lit(1).alias("samples"),
-            counted_vehicles().alias("cars"),
-            F.col("counter_value").alias("last_counter_value"),
+        increments = self._counters.advance(samples, run)
+        hours = increments.withColumn("datetime", floor_time(F.col("event_time"))).groupBy(*_HOUR)
+        added = hours.agg(
+            F.count("*").alias("samples"),
+            F.sum(counted_vehicles()).alias("cars"),
+            last_in_file_order("counter_value").alias("newer_value"),
         )
         self._hours.merge(
-            added,
+            materialize(added),
             run,
             samples=F.sum("samples"),
             cars=F.sum("cars"),
-            last_counter_value=last_in_file_order("last_counter_value"),
+            last_counter_value=F.coalesce(F.max("newer_value"), F.max("last_counter_value")),
         )
         self._loaded.write(new_files, run)
 
