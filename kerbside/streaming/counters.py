@@ -16,7 +16,7 @@ from kerbside.operators.aggregation import (
     site_file_means,
     site_flows,
 )
-from kerbside.operators.cleaning import readings_with_nan, usable_samples
+from kerbside.operators.cleaning import is_listed, readings_with_nan, usable_samples
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import FLOW_SUMS, keep_positive_deltas, mean_speed
 from kerbside.operators.grid import join_on_time
@@ -24,7 +24,7 @@ from kerbside.operators.sites import SiteBoxes
 from kerbside.plans.traffic.incremental import CounterMemory
 from kerbside.session import concurrently
 from kerbside.sources.stored import BatchTable, KeyedTable
-from kerbside.streaming.job import StreamJob
+from kerbside.streaming.job import Source, StreamJob
 from kerbside.workspace import materialize
 
 _HOUR = ["site_id", "datetime"]
@@ -44,6 +44,9 @@ class CounterIncrements(StreamJob):
         )
         self._increments = BatchTable(spark, f"{folder}/increments", schema)
 
+    def sources(self) -> list[Source]:
+        return [_samples_of(self._vehicle_type)]
+
     def transform(self, records: DataFrame) -> DataFrame:
         return usable_samples(records, self._vehicle_type)
 
@@ -91,6 +94,9 @@ class JoinedHours(StreamJob):
         means = "".join(f"`{name}` double, " for name in measures)
         self._joined = hourly_table("joined", f"{means}{CARS} bigint, {SPEED} double")
 
+    def sources(self) -> list[Source]:
+        return [Source("env_readings", is_listed(self._measures), ["pos", "sensor_id"]), _samples_of(CAR)]
+
     def transform(self, readings: DataFrame, samples: DataFrame) -> DataFrame:
         return union_parts([readings_with_nan(readings, self._measures), usable_samples(samples, CAR)])
 
@@ -103,11 +109,13 @@ class JoinedHours(StreamJob):
         )
         touched = union_parts(side.select(*_HOUR) for side in sides)
         means = self._file_sums.read(batch + 1, touched).withColumn("file_mean", file_mean())
-        environment = pivot_wide(means.where(F.isnotnull("file_mean")), ["site_id"], self._measures)
+        environment = pivot_wide(means, ["site_id"], self._measures)
         traffic = self._flows.read(batch + 1, touched).select(
             *_HOUR, F.col("vehicles").alias(CARS), mean_speed().alias(SPEED)
         )
-        self._joined.upsert(join_on_time(environment, traffic, ["site_id"]), batch)
+        # A late NaN can void the only mean of an hour that is already in the table.
+        voided = F.coalesce(*self._measures).isNull()
+        self._joined.upsert(join_on_time(environment, traffic, ["site_id"]), batch, delete_if=voided)
 
     def result(self) -> DataFrame:
         return self._joined.read()
@@ -121,3 +129,7 @@ class JoinedHours(StreamJob):
         added = materialize(site_flows(self._counters.advance(samples, batch), self._crossings))
         self._flows.merge(added, batch, **{name: F.sum(name) for name in FLOW_SUMS})
         return added
+
+
+def _samples_of(vehicle_type: str) -> Source:
+    return Source("traffic_samples", F.col("vehicle_type") == vehicle_type, in_file_order=True)

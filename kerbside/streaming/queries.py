@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from the tables of a data folder over several micro-batches.
 
-Each call starts a job of its own in a new folder under `spark.checkpoint.dir`.
+Called again with the same `output_dir`, a job resumes where it stopped. Without `output_dir`, each
+call starts a job of its own in a new folder under `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
@@ -16,46 +17,46 @@ from kerbside.streaming.readings import DistinctReadings, No2Alerts, SensorSessi
 from kerbside.workspace import output_folder
 
 
-def stream_delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_completeness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether, and since when, each feed's September and December files are complete."""
-    job = DeliveryCompleteness(spark, output_folder(spark))
-    return replay(job, read_table(spark, data_dir, "delivery_files"), file_column="file_name")
+    return replay(DeliveryCompleteness(spark, _folder(spark, output_dir, "deliveries")), data_dir)
 
 
-def stream_environment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_environment_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's hourly means, kept current while environment files arrive."""
-    files, sites = read_tables(spark, data_dir, "delivery_files", "sites")
-    return replay(EnvironmentHours(spark, output_folder(spark), sites), files, file_column="file_name")
+    sites = read_table(spark, data_dir, "sites")
+    return replay(EnvironmentHours(spark, _folder(spark, output_dir, "environment"), sites), data_dir)
 
 
-def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cleaned readings, each passed on once although gateways send records again."""
-    job = DistinctReadings(spark, output_folder(spark))
-    return replay(job, read_table(spark, data_dir, "env_readings"), file_column="source_file")
+    return replay(DistinctReadings(spark, _folder(spark, output_dir, "readings")), data_dir)
 
 
-def stream_no2_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_no2_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sliding hours in which more than half of a site's NO2 readings are high."""
-    records, sites = read_tables(spark, data_dir, "env_readings", "sites")
-    job = No2Alerts(spark, output_folder(spark), SiteBoxes(sites))
-    return replay(job, records, file_column="source_file")
+    boxes = SiteBoxes(read_table(spark, data_dir, "sites"))
+    return replay(No2Alerts(spark, _folder(spark, output_dir, "alerts"), boxes), data_dir)
 
 
-def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each sensor's periods of operation without a pause of more than two hours."""
-    job = SensorSessions(spark, output_folder(spark))
-    return replay(job, read_table(spark, data_dir, "env_readings"), file_column="source_file")
+    return replay(SensorSessions(spark, _folder(spark, output_dir, "sessions")), data_dir)
 
 
-def stream_counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counter_increments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Positive car increments, emitted as samples arrive from each counter's last value alone."""
-    job = CounterIncrements(spark, output_folder(spark))
-    return replay(job, read_table(spark, data_dir, "traffic_samples"), file_column="source_file")
+    return replay(CounterIncrements(spark, _folder(spark, output_dir, "increments")), data_dir)
 
 
-def stream_joined_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_joined_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A live hourly table of NO2, PM10, cars and speed from the reading and counter streams."""
     sites, listed = read_tables(spark, data_dir, "sites", "site_crossings")
-    job = JoinedHours(spark, output_folder(spark), SiteBoxes(sites), listed)
-    streams = read_tables(spark, data_dir, "env_readings", "traffic_samples")
-    return replay(job, *streams, file_column="source_file")
+    job = JoinedHours(spark, _folder(spark, output_dir, "joined"), SiteBoxes(sites), listed)
+    return replay(job, data_dir)
+
+
+def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    return f"{output_folder(spark, output_dir)}/streams/{job}"

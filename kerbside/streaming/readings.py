@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import slot_number
 from kerbside.model import DAY, HIGH_NO2, HOUR
-from kerbside.operators.cleaning import sensor_readings, usable_readings
+from kerbside.operators.cleaning import is_listed, sensor_readings, usable_readings
+from kerbside.operators.series import FILE_ORDER
 from kerbside.operators.sites import SiteBoxes
 from kerbside.operators.skew import Lookup
 from kerbside.sources.stored import BatchTable, KeyedTable, on_days
-from kerbside.streaming.job import StreamJob
+from kerbside.streaming.job import Source, StreamJob
 from kerbside.workspace import materialize
 
 
@@ -21,7 +22,7 @@ class DistinctReadings(StreamJob):
     """Appends each distinct reading once, however much later a gateway sends it again.
 
     `dropDuplicates` would keep every reading ever seen in executor state, and send a flood of
-    copies to one task. Here the stored table is the memory: a batch reads the days that it touches,
+    copies to one task. Here the stored table is the memory: a batch opens only the files of its days,
     and is compared with the stored readings of just its own sensors and hours.
     """
 
@@ -30,6 +31,9 @@ class DistinctReadings(StreamJob):
         schema = "sensor_id bigint, event_time timestamp_ntz, measure string, reading double, day bigint"
         self._readings = BatchTable(spark, f"{folder}/readings", schema)
 
+    def sources(self) -> list[Source]:
+        return [_readings_of_sensors()]
+
     def transform(self, records: DataFrame) -> DataFrame:
         dated = sensor_readings(records).withColumn("day", slot_number(F.col("event_time"), DAY))
         return dated.select(*self._readings.columns)
@@ -39,11 +43,11 @@ class DistinctReadings(StreamJob):
         if batch > 0:
             hour = slot_number(F.col("event_time")).alias("hour")
             touched = materialize(rows.select("sensor_id", "day", hour).distinct())
-            known = on_days(self._readings.read(before=batch), touched.select("day"))
+            known = self._readings.read(before=batch).where(on_days(touched.select("day")))
             known = Lookup(touched, touched.columns).join(known.select("*", hour), "left_semi")
             sightings = sightings.unionByName(known.drop("hour").withColumn("is_new", F.lit(False)))
         distinct = sightings.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
-        self._readings.write(distinct.where("is_new"), batch)
+        self._readings.write(distinct.where("is_new").hint("rebalance", "day"), batch, ["day"])
 
     def result(self) -> DataFrame:
         return self._readings.read().drop("day")
@@ -73,6 +77,9 @@ class No2Alerts(StreamJob):
         )
         self._alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["site_id", "window_start"])
 
+    def sources(self) -> list[Source]:
+        return [Source("env_readings", is_listed(["NO2"]), [*FILE_ORDER, "sensor_id"])]
+
     def transform(self, records: DataFrame) -> DataFrame:
         windows = (
             self._boxes.assign(usable_readings(records, ["NO2"]))
@@ -99,7 +106,7 @@ class SensorSessions(StreamJob):
 
     A session window would need a watermark or rewrite all sessions in every batch. Instead a batch
     is reduced to one span per sensor and slot of the gap's length, and these few spans are merged
-    with the sensor's stored sessions. A late reading can so join two sessions into one.
+    with the stored sessions within their reach. A late reading can so join two sessions into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 2 * HOUR) -> None:
@@ -108,6 +115,9 @@ class SensorSessions(StreamJob):
         schema = "sensor_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint"
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["sensor_id", "first_time"])
 
+    def sources(self) -> list[Source]:
+        return [_readings_of_sensors()]
+
     def transform(self, records: DataFrame) -> DataFrame:
         return sensor_readings(records).select("sensor_id", "event_time")
 
@@ -122,7 +132,12 @@ class SensorSessions(StreamJob):
             )
             .drop("slot")
         )
-        stored = self._sessions.read(batch, only=spans.select("sensor_id"))
+        reach = spans.groupBy("sensor_id").agg(
+            (F.min("first_time") - F.lit(self._gap)).alias("reach_from"),
+            (F.max("last_time") + F.lit(self._gap)).alias("reach_to"),
+        )
+        in_reach = (F.col("last_time") >= F.col("reach_from")) & (F.col("first_time") <= F.col("reach_to"))
+        stored = Lookup(reach, ["sensor_id"]).join(self._sessions.read(batch), "left_semi", in_reach)
         pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
@@ -149,3 +164,7 @@ class SensorSessions(StreamJob):
             .withColumns(merged)
             .where((F.col("opens") & F.col("changed")) | F.col("absorbed"))
         )
+
+
+def _readings_of_sensors() -> Source:
+    return Source("env_readings", is_listed() & F.isnotnull("sensor_id"), [*FILE_ORDER, "lat", "lon"])

@@ -11,14 +11,15 @@ from kerbside.sources.stored import BatchTable
 
 
 @contextmanager
-def stop_at(folder: str, after_write: bool = False) -> Iterator[None]:
+def stop_at(folder: str, after_write: bool = False, from_batch: int = 0) -> Iterator[None]:
     """Expect the enclosed job to be stopped just before or after it writes to a stored table."""
     write = BatchTable.write
 
-    def write_or_stop(self: BatchTable, *args: object) -> None:
-        if after_write or self.folder != folder:
-            write(self, *args)
-        if self.folder == folder:
+    def write_or_stop(self: BatchTable, rows: object, batch: int, *args: object) -> None:
+        stops = self.folder == folder and batch >= from_batch
+        if after_write or not stops:
+            write(self, rows, batch, *args)
+        if stops:
             raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):

@@ -50,9 +50,8 @@ def test_every_site_is_either_joined_or_rejected_at_its_first_failed_stage(spark
 
 
 def test_the_environment_stream_quarantines_broken_files(spark, awkward_dir, tmp_path):
-    files, sites = read_tables(spark, awkward_dir, "delivery_files", "sites")
-    job = EnvironmentHours(spark, str(tmp_path), sites)
-    replay(job, files, file_column="file_name", batches=2)
+    job = EnvironmentHours(spark, str(tmp_path), *read_tables(spark, awkward_dir, "sites"))
+    replay(job, awkward_dir)
     assert rows_of(job.quarantine()) == sorted(
         (row["feed_id"], row["file_name"])
         for row in stated("delivery_reconciliation", awkward_dir)
