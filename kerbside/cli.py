@@ -32,15 +32,16 @@ from kerbside.plans.deliveries.unpacking import unpack_deliveries
 from kerbside.plans.sheets.combining import sheet_join
 from kerbside.plans.weekly.chain import join_job_outputs, run_chain
 from kerbside.plans.weekly.environment import EnvironmentJob
-from kerbside.plans.weekly.join import JoinOutput
-from kerbside.plans.weekly.runs import OK, WeeklyOutput, require_successful
+from kerbside.plans.weekly.join import JOINED, JoinOutput
+from kerbside.plans.weekly.runs import OK, WeeklyOutput, require_successful, week_folder
 from kerbside.plans.weekly.traffic import TrafficJob
 from kerbside.session import build_session
 from kerbside.sources.envelopes import read_delivery_folder
-from kerbside.sources.large_files import read_delivery_parts
+from kerbside.sources.manifest import FILE
 from kerbside.sources.sheets import read_sheet_files
 from kerbside.sources.tables import SCHEMAS, read_table, save_table
 from kerbside.streaming.deliveries import EnvironmentHours
+from kerbside.workspace import output_folder
 
 _LAYOUTS = {"september": SEPTEMBER, "december": DECEMBER}
 
@@ -49,21 +50,21 @@ _ONLY = 0
 
 
 def environment(spark: SparkSession, args: Namespace) -> None:
-    """Turn delivered environment JSON files into an hourly CSV."""
+    """Turn delivered environment JSON files into an hourly CSV file per site."""
     campaign, sites = _campaign(args), _sites(spark, args)
-    files = read_delivery_parts(spark, args.input, campaign.environment_files)
+    files = read_delivery_folder(spark, args.input)
     output = EnvironmentJob(files, sites, campaign, args.half_width, args.measures).run(args.output)
-    output.summary.show(truncate=False)
-    _conclude(output, args)
+    _preview(output.summary, "site summaries", _week_path(args, f"{ENVIRONMENT}/summary"))
+    _conclude(output, ENVIRONMENT, args)
 
 
 def traffic(spark: SparkSession, args: Namespace) -> None:
-    """Turn delivered counter JSON files into an hourly CSV."""
+    """Turn delivered counter JSON files into an hourly CSV file per site."""
     campaign, sites, crossings = _campaign(args), _sites(spark, args), _crossings(spark, args)
-    files = read_delivery_parts(spark, args.input, [campaign.traffic_file])
+    files = read_delivery_folder(spark, args.input)
     output = TrafficJob(files, sites, crossings, campaign, args.vehicle_type).run(args.output)
-    output.summary.show(truncate=False)
-    _conclude(output, args)
+    _preview(output.summary, "site summaries", _week_path(args, f"{TRAFFIC}/summary"))
+    _conclude(output, TRAFFIC, args)
 
 
 def join(spark: SparkSession, args: Namespace) -> None:
@@ -76,16 +77,17 @@ def join(spark: SparkSession, args: Namespace) -> None:
             read_sheet_files(spark, path, kind, campaign.period.first_day)
             for kind, path in {ENVIRONMENT: args.environment, TRAFFIC: args.traffic}.items()
         ]
-        output = sheet_join(*sheets, campaign.join_rules, campaign.period).run(args.output)
-    output.runs.drop("failures").show(truncate=False)
-    _conclude(output, args)
+        job = sheet_join(*sheets, campaign.join_rules, campaign.period)
+        output = job.run(args.output, require_input=True)
+    _preview(output.runs.drop("failures"), "runs", _week_path(args, f"{JOINED}/runs"))
+    _conclude(output, JOINED, args)
 
 
 def week(spark: SparkSession, args: Namespace) -> None:
     """Run the environment job, the traffic job and the join in order."""
     campaign = _campaign(args)
     output = run_chain(
-        read_delivery_parts(spark, args.input, campaign.files),
+        read_delivery_folder(spark, args.input),
         _sites(spark, args),
         _crossings(spark, args),
         campaign,
@@ -94,17 +96,22 @@ def week(spark: SparkSession, args: Namespace) -> None:
         args.measures,
         args.vehicle_type,
     )
-    print(f"{output.hourly.count()} joined rows in {output.csv_path}; rejected sites:")
-    output.rejected.show(truncate=False)
+    print(f"{output.hourly.count()} joined rows in {output.csv_path}")
+    _preview(output.rejected, "rejected sites", _week_path(args, "rejected_sites"))
     if args.enforce:
         require_none(output.rejected, "rejected sites")
 
 
 def deliveries(spark: SparkSession, args: Namespace) -> None:
-    """List the missing, unexpected, broken and empty files of a delivery folder."""
+    """Report the missing, unexpected, broken and empty files of a delivery folder."""
     files, sites = read_delivery_folder(spark, args.input), _sites(spark, args)
-    report = reconcile(files, sites, [_campaign(args)], args.enforce)
-    report.where(report["status"] != OK).orderBy("feed_id", "file_name").show(truncate=False)
+    folder = output_folder(spark, args.output)
+    report = save_table(reconcile(files, sites, [_campaign(args)]), folder, "deliveries")
+    faulty = report.where(report["status"] != OK).orderBy(*FILE)
+    faulty.groupBy("status").count().orderBy("status").show()
+    _preview(faulty, "faulty files", f"{folder}/deliveries")
+    if args.enforce:
+        require_none(report.where(report["status"] == "missing").select(*FILE), "missing files")
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +133,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     job = EnvironmentHours(spark, folder, sites, [_campaign(args)])
     files = read_delivery_folder(spark, args.input, as_stream=True)
     job.start(files, every=args.every).awaitTermination()
-    job.result().orderBy("datetime", "site_id", "measure", ascending=[False, True, True]).show()
+    newest = job.result().orderBy("datetime", "site_id", "measure", ascending=[False, True, True])
+    _preview(newest, "hourly means", folder)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -137,14 +145,12 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on a data folder, show its first rows, and store it if asked to."""
-    function = QUERIES[args.name]
-    offered = {"output_dir": args.output, "enforce": args.enforce}
+    """Run a query on a data folder, store its result and show the first rows."""
+    function, folder = QUERIES[args.name], output_folder(spark, args.output)
+    offered = {"output_dir": folder, "enforce": args.enforce}
     accepted = inspect.signature(function).parameters
     result = function(spark, args.data, **{key: offered[key] for key in offered if key in accepted})
-    if args.output:
-        result = save_table(result, args.output, args.name)
-    result.show()
+    _preview(save_table(result, folder, args.name), "rows", f"{folder}/{args.name}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -164,9 +170,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _conclude(output: WeeklyOutput | JoinOutput, args: Namespace) -> None:
-    print(f"saved {output.csv_path}; failed runs:")
-    output.runs.where(output.runs["status"] != OK).show(truncate=False)
+def _preview(rows: DataFrame, what: str, path: str) -> None:
+    """Say how many rows there are and where all of them are stored, and show the first."""
+    count = rows.count()
+    print(f"{count} {what} in {path}")
+    if count:
+        rows.show(truncate=False)
+
+
+def _week_path(args: Namespace, name: str) -> str:
+    return f"{args.output}/{week_folder(name, _campaign(args).period.first_day)}"
+
+
+def _conclude(output: WeeklyOutput | JoinOutput, job: str, args: Namespace) -> None:
+    print(f"{output.hourly.count()} hourly rows in {output.csv_path}")
+    _preview(output.runs.where(output.runs["status"] != OK), "failed runs", _week_path(args, f"{job}/runs"))
     if args.enforce:
         require_successful(output.runs)
 
@@ -203,6 +221,10 @@ def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder below which results are written")
 
 
+def _report_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="folder for the results; default: a new one in the shared folder")
+
+
 def _site_options(parser: ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--sites", help="folder with sites.parquet and site_crossings.parquet")
@@ -252,7 +274,7 @@ def _parser() -> ArgumentParser:
     selection = (_folder_options, _site_options, _campaign_options)
     for job in (environment, traffic, week):
         add(job, *selection, _output_options, _record_options, _enforce_options)
-    add(deliveries, *selection, _enforce_options)
+    add(deliveries, *selection, _report_options, _enforce_options)
     add(land, _folder_options, _output_options)
     add(unpack, _folder_options, _output_options)
 
@@ -267,8 +289,7 @@ def _parser() -> ArgumentParser:
     archiving = add(archive, _period_options, _output_options, _record_options)
     archiving.add_argument("--data", required=True, help="folder of Parquet tables")
 
-    querying = add(query, _enforce_options)
+    querying = add(query, _report_options, _enforce_options)
     querying.add_argument("name", choices=list(QUERIES), metavar="name")
     querying.add_argument("--data", required=True, help="folder of Parquet tables")
-    querying.add_argument("--output", help="folder below which results are written")
     return parser

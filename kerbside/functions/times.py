@@ -27,6 +27,7 @@ _USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d\d\d)?+Z?+\z"
 _DAY = r"(?<day>\d\d?)"
 _MONTH = r"(?<month>0?[1-9]|1[0-2])"
 _SLICE_IN_NAME = r"_(\d{4}-\d\d-\d\d)_([01]\d|2[0-3])-([01]\d|2[0-3])\.json\z"
+_LAST_DAY_IN_NAME = r"_\d{4}-\d\d-\d\d_(\d{4}-\d\d-\d\d)\.json\z"
 
 
 class DateOrder(Enum):
@@ -64,6 +65,11 @@ def slice_bounds(file_name: Column) -> dict[str, Column]:
     return {"start": start, "end": end + F.lit(DAY) * (last == "00").cast("int")}
 
 
+def period_end(file_name: Column) -> Column:
+    """The midnight after the last day in a name like `..._2025-12-06_2025-12-12.json`, else null."""
+    return parse_time(F.regexp_extract(file_name, _LAST_DAY_IN_NAME, 1)) + F.lit(DAY)
+
+
 def steps_between(start: Column, end: Column, step: timedelta = HOUR) -> Column:
     """The signed number of whole steps from `start` to `end`."""
     seconds = (end - start).cast("bigint")

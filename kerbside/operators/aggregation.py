@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -72,9 +72,12 @@ def pivot_wide(
     Files holding {1, 3} and {8} give 5, not 4. Conditional aggregates do the pivot and the second
     mean in one shuffle.
     """
-    measure, mean = F.col("measure"), F.col("file_mean")
-    columns = [F.avg(F.when(measure == name, mean)).alias(name) for name in measures]
-    return file_means.groupBy(*by, "datetime").agg(*columns)
+    return file_means.groupBy(*by, "datetime").agg(*measure_means(measures))
+
+
+def measure_means(measures: Sequence[str] = MEASURES) -> list[Column]:
+    """For each measure, an aggregate of that name: the mean of its file means."""
+    return [F.avg(F.when(F.col("measure") == name, F.col("file_mean"))).alias(name) for name in measures]
 
 
 def bucket_flows(increments: DataFrame, by: Sequence[str], step: timedelta = HOUR) -> DataFrame:
@@ -90,16 +93,7 @@ def site_flows(
     return merge_flows(assign_crossings(per_crossing, site_crossings), ["site_id", "datetime", *by])
 
 
-def collapse_by_rules(
-    table: DataFrame, by: Sequence[str], rules: Mapping[str, Callable[[str], Column]], count: str
-) -> DataFrame:
-    """Merge the rows of one `datetime` column by column, and count them in the column `count`."""
-    merged = [rule(name).alias(name) for name, rule in rules.items()]
-    return table.groupBy(*by, "datetime").agg(*merged, F.count("*").alias(count))
-
-
-def collapse_mean(
-    table: DataFrame, by: Sequence[str], columns: Sequence[str], count: str
-) -> DataFrame:
-    """Merge the rows of one `datetime` by the plain mean of each column, skipping nulls."""
-    return collapse_by_rules(table, by, dict.fromkeys(columns, F.avg), count)
+def gather_hours(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per series of a bounded period, with its other columns as the list `hours`, in time order."""
+    values = [name for name in table.columns if name not in (*by, "datetime")]
+    return table.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("datetime", *values))).alias("hours"))

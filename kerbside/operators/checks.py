@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.columns import is_complete
 from kerbside.operators.grid import Grid
+from kerbside.sources.tables import save_table
+from kerbside.workspace import output_folder
 
-# An error message spells out this many offending rows, and gives the number of all of them.
-_QUOTED_ROWS = 50
+# An error names the stored table of all offending rows, and quotes so many as examples.
+_QUOTED_ROWS = 20
 
 
 class DataQualityError(ValueError):
-    """An enforced check failed. `offenders`, if set, is the table of all rows that show it."""
+    """An enforced check failed. If rows show it, all of them are `offenders`, stored at `path`."""
 
-    def __init__(self, message: str, offenders: DataFrame | None = None) -> None:
+    def __init__(self, message: str, offenders: DataFrame | None = None, path: str | None = None) -> None:
         super().__init__(message)
         self.offenders = offenders
+        self.path = path
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,21 +74,40 @@ def extent_summary(
     return owners.join(summary, list(by), "left").fillna(0, ["row_count", "timed_rows", "hours"])
 
 
+def list_summary(runs: DataFrame, by: Sequence[str], columns: Iterable[str] = ()) -> DataFrame:
+    """The `extent_summary` and `null_counts` of rows that each hold a whole series as the list `hours`."""
+    times = F.array_compact("hours.datetime")
+    counts = {"row_count": "hours", "timed_rows": times, "hours": F.array_distinct(times)}
+    nulls = {name: F.filter(F.col("hours")[name], lambda value: value.isNull()) for name in columns}
+    return runs.select(
+        *by,
+        *[F.size(listed).cast("bigint").alias(name) for name, listed in counts.items()],
+        F.array_min(times).alias("first_hour"),
+        F.array_max(times).alias("last_hour"),
+        *[F.size(listed).cast("bigint").alias(f"{name}_nulls") for name, listed in nulls.items()],
+    )
+
+
 def null_counts(columns: Iterable[str]) -> list[Column]:
     """Aggregates that count each column's null and NaN values as `<column>_nulls`."""
     return [F.count_if(F.isnull(name) | F.isnan(name)).alias(f"{name}_nulls") for name in columns]
 
 
-def time_frame_checks(grid: Grid) -> list[Check]:
-    """The checks on an `extent_summary` that together prove one row for each slot of the grid."""
-    rows, timed = F.col("row_count"), F.col("timed_rows")
+def time_frame_checks(grid: Grid, prefix: str = "") -> list[Check]:
+    """The checks on an `extent_summary` that together prove one row for each slot of the grid.
+
+    The summary's columns may have a `prefix`.
+    """
+    rows, timed, hours, first, last = (
+        F.col(prefix + name) for name in ("row_count", "timed_rows", "hours", "first_hour", "last_hour")
+    )
     return [
         Check("not_empty", rows > 0, 1),
         Check("row_count", rows, grid.slots),
         Check("unread_dates", rows - timed, 0),
-        Check("surplus_rows", timed - F.col("hours"), 0),
-        Check("first_hour", grid.offset_of(F.col("first_hour")), 0),
-        Check("last_hour", grid.offset_of(F.col("last_hour")), grid.slots - 1),
+        Check("surplus_rows", timed - hours, 0),
+        Check("first_hour", grid.offset_of(first), 0),
+        Check("last_hour", grid.offset_of(last), grid.slots - 1),
     ]
 
 
@@ -109,13 +131,15 @@ def failures(checks: Iterable[Check]) -> Column:
 
 
 def require_none(offenders: DataFrame, problem: str) -> None:
-    """Raise a `DataQualityError` that quotes the rows of `offenders`, if there are any."""
-    quoted = offenders.orderBy(*offenders.columns).take(_QUOTED_ROWS)
-    if not quoted:
+    """If there are any `offenders`, store them all and raise a `DataQualityError` that says where."""
+    if offenders.isEmpty():
         return
-    total = len(quoted) if len(quoted) < _QUOTED_ROWS else offenders.count()
+    folder = output_folder(offenders.sparkSession)
+    offenders, path = save_table(offenders, folder, "offenders"), f"{folder}/offenders"
+    quoted = offenders.orderBy(*offenders.columns).take(_QUOTED_ROWS)
     lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in quoted]
-    raise DataQualityError("\n  ".join([f"{problem} ({total}):", *lines]), offenders)
+    heading = f"{problem} ({offenders.count()}):"
+    raise DataQualityError("\n  ".join([heading, *lines, f"all are stored in {path}"]), offenders, path)
 
 
 def require_passed(report: DataFrame, subject: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import first_that_applies
-from kerbside.functions.times import seconds_between, slice_bounds
+from kerbside.functions.times import period_end, seconds_between, slice_bounds
 from kerbside.model import CAMPAIGNS, DAY, HOUR, Campaign
 from kerbside.operators.checks import require_none
 from kerbside.operators.columns import compute_once, drop_incomplete
@@ -32,22 +32,22 @@ def reconcile(
         require_none(missing_deliveries(files, sites, campaigns), "missing files")
     expected = delivery_manifest(sites, campaigns).withColumn("expected", F.lit(True))
     findings = {
-        "missing": F.isnull("received_at"),
+        "missing": F.isnull("arrived"),
         "unexpected": F.isnull("expected"),
         "broken": F.isnull("records"),
         "empty": F.col("records") == 0,
     }
     status = first_that_applies(findings, "ok").alias("status")
-    compared = expected.join(count_records(files), FILE, "full")
+    compared = expected.join(count_records(files).withColumn("arrived", F.lit(True)), FILE, "full")
     return compared.select(*FILE, status, "received_at", "records")
 
 
 def arrival_delays(files: DataFrame, late_after: timedelta = DAY) -> DataFrame:
-    """Per feed, how long after the end of their slice its files arrive. No content is read.
+    """Per feed, how long after the end of their slice or period its files arrive. No content is read.
 
-    Files whose name holds no slice are left out. `late_files` took longer than `late_after`.
+    Files whose name holds neither are left out. `late_files` took longer than `late_after`.
     """
-    due = slice_bounds(F.col("file_name"))["end"]
+    due = F.coalesce(slice_bounds(F.col("file_name"))["end"], period_end(F.col("file_name")))
     delay = F.col("delay")
     timed = compute_once(files, delay=seconds_between(due, F.col("received_at")) / HOUR.total_seconds())
     return drop_incomplete(timed, "delay").groupBy("feed_id").agg(

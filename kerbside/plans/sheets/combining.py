@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import first_that_applies
-from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS, JoinRules, Period
+from kerbside.model import CARS, MEASURES, TRAFFIC_COLUMNS, JoinRules, Period
+from kerbside.operators.aggregation import gather_hours
 from kerbside.operators.grid import Grid, densify
 from kerbside.plans.sheets.inspection import dated_rows
-from kerbside.plans.weekly.join import HourlyInput, JoinJob, merge_hours
+from kerbside.plans.weekly.join import JoinJob, merge_hours, rows_of_sheets
 from kerbside.plans.weekly.runs import replace_weeks
 from kerbside.session import concurrently
-from kerbside.sources.locale_csv import write_locale_csv
+from kerbside.sources.locale_csv import write_run_files
 from kerbside.sources.sheets import VALUE_COLUMNS, sheet_rows
-from kerbside.sources.tables import save_table
 from kerbside.workspace import materialize
 
 RUN = ["study_id", "week_start"]
@@ -35,20 +34,14 @@ def sheet_join(
     environment: DataFrame, traffic: DataFrame, rules: JoinRules, period: Period | None = None
 ) -> JoinJob:
     """The join job for sheets. A study whose sheets do not cover the period gives no rows."""
-    return JoinJob(
-        HourlyInput.from_sheets(environment, ENVIRONMENT),
-        HourlyInput.from_sheets(traffic, TRAFFIC),
-        owner="study_id",
-        rules=rules,
-        period=period,
-    )
+    return JoinJob(rows_of_sheets(environment, traffic), "study_id", rules, period)
 
 
 def repair_and_join(sheets: DataFrame, output_dir: str) -> DataFrame:
     """Give every study and week that has both sheets its 168 hours, whatever their state.
 
     Repeated hours are merged and absent ones filled. Rows that belong to no hour of the week go
-    to `<output_dir>/repaired/quarantine`, and the result is written as CSV beside it.
+    to `<output_dir>/repaired/quarantine`, and each study and week gets a CSV file beside it.
     """
     job_dir, week = f"{output_dir}/repaired", Grid.own_week()
     sheets = sheets.where(F.col("kind").isin(*VALUE_COLUMNS))
@@ -67,16 +60,20 @@ def repair_and_join(sheets: DataFrame, output_dir: str) -> DataFrame:
     dropped = rows.where(F.isnotnull("reason"))
     quarantine = dropped.select("week_start", "sheet_id", "row_no", "reason", "datetime_text")
 
-    merged = merge_hours(rows.where(F.isnull("reason")), RUN, how="full")
+    merged = merge_hours(rows.where(F.isnull("reason")), RUN)
     fill = {CARS: 0, "environment_rows": 0, "traffic_rows": 0}
-    hourly = materialize(densify(merged, runs, week, fill))
-    write_csv = partial(write_locale_csv, series=["study_id"])
-    concurrently(
-        sheets.sparkSession,
-        partial(replace_weeks, write_csv, hourly, sheets, job_dir, "hourly"),
-        partial(replace_weeks, save_table, quarantine, sheets, job_dir, "quarantine"),
-    )
-    return hourly
+    weeks = materialize(gather_hours(densify(merged, runs, week, fill), RUN))
+
+    def write_hours() -> None:
+        replace_weeks(sheets, f"{job_dir}/hourly")
+        write_run_files(weeks, f"{job_dir}/hourly", ["week_start", "study_id"], "append")
+
+    def write_quarantine() -> None:
+        replace_weeks(sheets, f"{job_dir}/quarantine")
+        quarantine.write.parquet(f"{job_dir}/quarantine", "append", partitionBy="week_start")
+
+    concurrently(sheets.sparkSession, write_hours, write_quarantine)
+    return weeks.select(*RUN, F.inline("hours"))
 
 
 def compare_weeks(sheets: DataFrame, weeks: Mapping[str, date]) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The records that each site's environment runs keep.
 -- uses: delivered_readings, expected_files
-SELECT site_id, week_start, file_name, event_time, date_trunc('hour', event_time) AS datetime,
+SELECT site_id, week_start, feed_id, file_name, pos, ts_text,
+    event_time, date_trunc('hour', event_time) AS datetime,
     left(param, -6) AS measure, reading, is_nan
 FROM delivered_readings r
 JOIN expected_files USING (file_name)

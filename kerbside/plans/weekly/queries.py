@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import CAMPAIGNS, DECEMBER, SEPTEMBER
 from kerbside.operators.columns import union_parts
-from kerbside.plans.weekly.chain import check_runs, run_chain
+from kerbside.plans.weekly.chain import check_runs, report_stopping_records, run_chain
 from kerbside.plans.weekly.environment import EnvironmentJob
 from kerbside.plans.weekly.traffic import TrafficJob
 from kerbside.session import concurrently
@@ -64,5 +64,10 @@ def week_run_status(spark: SparkSession, data_dir: str, enforce: bool = False) -
     return check_runs(*_inputs(spark, data_dir), enforce=enforce)
 
 
+def run_stopping_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every record that stops a site's weekly run, with its file, position and offending text."""
+    return report_stopping_records(*_inputs(spark, data_dir), output_folder(spark, output_dir))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "delivery_files", "sites", "site_crossings")

@@ -1,15 +1,15 @@
 """What the weekly jobs share: a verdict on each site's run, and the checked CSV output.
 
-A job handles all sites at once. A site whose input is faulty gets a status and no rows, and never
+A job handles all sites at once, and reduces each to one row with its verdict and its `hours`, the
+list that becomes its CSV file. A site whose input is faulty gets a status and no file, and never
 changes the rows of another site.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,7 @@ from kerbside.functions.text import first_that_applies
 from kerbside.model import Period
 from kerbside.operators.checks import (
     check_report,
-    extent_summary,
-    null_counts,
+    list_summary,
     require_columns,
     require_none,
     require_passed,
@@ -27,15 +26,16 @@ from kerbside.operators.checks import (
 )
 from kerbside.operators.columns import union_parts
 from kerbside.operators.grid import Grid
+from kerbside.session import concurrently
 from kerbside.sources.envelopes import Field, read_envelopes
-from kerbside.sources.locale_csv import write_locale_csv
-from kerbside.sources.tables import save_table
+from kerbside.sources.locale_csv import write_run_files
+from kerbside.sources.tables import replacing, save_table
 from kerbside.workspace import materialize
 
-T = TypeVar("T")
-
 OK = "ok"
 
+_DELIVERY_FAULTS = ["missing_file", "broken_file"]
+
 
 @dataclass(frozen=True)
 class WeeklyOutput:
@@ -52,67 +52,79 @@ def week_folder(name: str, first_day: date) -> str:
     return f"{name}/week_start={first_day}"
 
 
-def replace_weeks(
-    write: Callable[..., T], table: DataFrame, weeks: DataFrame, job_dir: str, name: str
-) -> T:
-    """Write a table with one folder per `week_start`, replacing those of `weeks` and no other.
+def replace_weeks(weeks: DataFrame, path: str) -> None:
+    """Start an output's folders for each `week_start` of a table afresh, to be appended to.
 
-    `write` is `save_table` or `write_locale_csv`, and its result is passed on.
+    Spark replaces only the folders that get rows. So each week is given one, in a hidden file.
     """
-    # A week without rows would keep its earlier output, so it is written out as empty.
-    barren = weeks.select("week_start").subtract(table.select("week_start").distinct())
-    for (first_day,) in barren.collect():
-        write(table.drop("week_start").limit(0), job_dir, week_folder(name, first_day))
-    return write(table, job_dir, name, partition_by=["week_start"])
+    marks = weeks.select("week_start", F.lit("").alias("mark")).distinct()
+    replacing(marks, ["week_start"]).option("mapreduce.output.basename", "_replaced").text(path)
 
 
 def expected_records(files: DataFrame, names: Sequence[str], fields: Sequence[Field]) -> DataFrame:
-    """The records of the named files of all feeds, and a marker row for each broken file.
-
-    A file may come in several rows, as `kerbside.sources.large_files` gives them.
-    """
-    first_pos = F.col("first_pos") if "first_pos" in files.columns else F.lit(0)
+    """The records of the named files of all feeds, and a marker row for each broken file."""
     wanted = files.where(F.col("file_name").isin(list(names)))
-    records = read_envelopes(wanted.withColumnRenamed("file_name", "source_file"), fields)
-    return records.withColumn("pos", first_pos + F.col("pos"))
+    return read_envelopes(wanted.withColumnRenamed("file_name", "source_file"), fields)
+
+
+def blame(file: Column, pos: Column | None = None, text: Column | None = None) -> Column:
+    """Where a fault lies: `file_name`, and for a record its `pos` and `bad_text`. Null without a file."""
+    record = [F.lit(pos).cast("bigint").alias("pos"), F.lit(text).cast("string").alias("bad_text")]
+    return F.when(file.isNotNull(), F.struct(file.alias("file_name"), *record))
 
 
-def least_file_where(condition: Column) -> Column:
-    """An aggregate: the first file, by name, that has a row to which the condition applies."""
-    return F.min(F.when(condition, F.col("source_file")))
+def blame_record(text: Column) -> Column:
+    """The `blame` of a row's `source_file` and `bad_pos`; null unless there is an offending text."""
+    return F.when(text.isNotNull(), blame(F.col("source_file"), F.col("bad_pos"), text))
 
 
 def with_delivery_faults(
     sites: DataFrame, files: DataFrame, names: Sequence[str], digest: DataFrame
 ) -> DataFrame:
-    """Add to each site its feed's first `missing_file` and first `broken_file`, if any."""
+    """Add to each site the `blame` of its feed's first `missing_file` and first `broken_file`."""
     arrived = files.where(F.col("file_name").isin(list(names))).select("feed_id", "file_name")
     broken = digest.where("broken").select("feed_id", "source_file")
     per_feed = (
         union_parts([arrived, broken])
         .groupBy("feed_id")
-        .agg(F.collect_set("file_name").alias("arrived"), F.min("source_file").alias("broken_file"))
+        .agg(F.collect_set("file_name").alias("arrived"), blame(F.min("source_file")).alias("broken_file"))
     )
     missing = F.array_except(F.lit(list(names)), F.coalesce("arrived", F.array()))
     return sites.join(per_feed, "feed_id", "left").select(
-        "site_id", F.array_min(missing).alias("missing_file"), "broken_file"
+        "site_id", blame(F.array_min(missing)).alias("missing_file"), "broken_file"
     )
 
 
-def judge_runs(findings: DataFrame, faults: Sequence[str], **last_checks: Column) -> DataFrame:
-    """Each site's `status`, the first thing wrong with its run, and the `file_name` to blame.
+def gather_runs(
+    rows: DataFrame, aggregates: Sequence[Column], hour: Column, findings: Sequence[str]
+) -> DataFrame:
+    """Reduce rows to one per site, with its `hours` and the least value of each of its findings.
+
+    `aggregates` merge the rows of one `datetime`, and `hour` makes the list's entry from them, or
+    null to leave the slot out.
+    """
+    least = [F.min(name).alias(name) for name in [*_DELIVERY_FAULTS, *findings]]
+    slots = rows.groupBy("site_id", "datetime").agg(*aggregates, *least)
+    return slots.groupBy("site_id").agg(F.sort_array(F.collect_list(hour)).alias("hours"), *least)
 
-    Each of `faults` names both a status and the column that holds the first file with that fault.
-    `last_checks` are statuses that no single file causes.
+
+def judge_runs(runs: DataFrame, faults: Sequence[str], **last_checks: Column) -> DataFrame:
+    """Each site's `status`, which is the first thing wrong with its run, the `blame`, and its `hours`.
+
+    Each of `faults` names both a status and the column that holds its first `blame`. `last_checks`
+    are statuses that no single file causes. A failed run has no hours.
     """
-    faults = ["missing_file", "broken_file", *faults]
+    faults = [*_DELIVERY_FAULTS, *faults]
     status = first_that_applies({fault: F.isnotnull(fault) for fault in faults} | last_checks, OK)
-    return findings.select("site_id", status.alias("status"), F.coalesce(*faults).alias("file_name"))
+    judged = runs.withColumns({"status": status, "blame": F.coalesce(*faults)})
+    hours = F.when(F.col("status") == OK, F.col("hours")).alias("hours")
+    return judged.select("site_id", "status", "blame.*", hours)
 
 
-def successful_sites(runs: DataFrame) -> DataFrame:
-    """The `site_id` of every run without a fault."""
-    return runs.where(F.col("status") == OK).select("site_id")
+def list_faults(rows: DataFrame, faults: Sequence[str]) -> DataFrame:
+    """One row per site, record and `reason`, from rows that have a `blame` column for each fault."""
+    found = rows.unpivot(["site_id", "feed_id"], list(faults), "reason", "blame").where(F.isnotnull("blame"))
+    return found.select("site_id", "feed_id", "blame.file_name", "blame.pos", "reason", "blame.bad_text")
 
 
 def require_successful(runs: DataFrame) -> None:
@@ -121,24 +133,25 @@ def require_successful(runs: DataFrame) -> None:
 
 
 def publish(
-    hourly: DataFrame,
-    runs: DataFrame,
-    value_columns: Sequence[str],
-    period: Period,
-    job_dir: str,
-    complete: bool = True,
+    runs: DataFrame, value_columns: Sequence[str], period: Period, job_dir: str, complete: bool = True
 ) -> WeeklyOutput:
-    """Summarise an hourly table, check it and write it as CSV.
+    """Check the hours of `judge_runs`, and write each site's as a CSV file beside the two reports.
 
-    If the table should be `complete`, nothing is published unless every site has each slot of the
-    period exactly once.
+    If they should be `complete`, nothing is published unless every successful site has each slot
+    of the period exactly once.
     """
-    require_columns(hourly, ["site_id", "datetime", *value_columns], "the hourly table")
-    hourly = materialize(hourly)
-    summary = extent_summary(hourly, ["site_id"], successful_sites(runs), null_counts(value_columns))
-    summary = save_table(summary, job_dir, week_folder("summary", period.first_day))
+    runs = materialize(runs)
+    hourly = runs.select("site_id", F.inline("hours"))
+    require_columns(hourly, ["datetime", *value_columns], "the hourly table")
+    summary = list_summary(runs.where(F.col("status") == OK), ["site_id"], value_columns)
     if complete:
         checks = time_frame_checks(Grid.of(period))
         require_passed(check_report(summary, ["site_id"], checks), "the hourly table")
-    path = write_locale_csv(hourly, job_dir, week_folder("hourly", period.first_day), ["site_id"])
-    return WeeklyOutput(hourly, path, runs, summary)
+    path = f"{job_dir}/{week_folder('hourly', period.first_day)}"
+    _, report, summary = concurrently(
+        runs.sparkSession,
+        lambda: write_run_files(runs, path, ["site_id"]),
+        lambda: save_table(runs.drop("hours"), job_dir, week_folder("runs", period.first_day)),
+        lambda: save_table(summary, job_dir, week_folder("summary", period.first_day)),
+    )
+    return WeeklyOutput(hourly, path, report, summary)

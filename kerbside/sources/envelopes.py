@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.columns import compute_once
+from kerbside.sources.folders import read_files
 
 RECORDS_KEY = "sensordata"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class Field:
@@ -76,16 +75,14 @@ def read_delivery_folder(
     """One row per UTF-8 file below a folder, as a table or as a stream of arriving files.
 
     Files in a folder named `feed_<number>` belong to that feed, and all others to `feed_id`.
-    A file is opened only if a job wants its name and uses its `body`. Spark does not list files of
-    zero bytes, so those count as not delivered.
+    A file is opened only if a job wants its name and uses its `body`; it is read whole, so it must
+    be under 2 GB. A file of zero bytes is broken and has no `received_at`, and a stream omits it.
     """
-    reader = spark.readStream.schema(_BINARY_FILE) if as_stream else spark.read
-    files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(
-        feed_of(F.col("_metadata.file_path"), feed_id).alias("feed_id"),
-        file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("body"),
+    return read_files(spark, folder, as_stream).select(
+        feed_of(F.col("file_path"), feed_id).alias("feed_id"),
+        file_name_of(F.col("file_path")).alias("file_name"),
+        F.col("modified_at").alias("received_at"),
+        "body",
     )
 
 
@@ -107,24 +104,27 @@ def open_envelopes(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     null or an array of objects.
     """
     record = ", ".join(f"`{field.key}`: {field.json_type}" for field in fields)
-    schema = f"roots array<struct<{RECORDS_KEY}: array<struct<{record}>>>>, closed boolean"
-    # The parser stops after the first value. Inside a wrapper it must read to the very end, so
-    # text behind the envelope, such as a second copy, breaks the file too.
-    wrapped = F.concat(F.lit('{"roots":['), "body", F.lit('],"closed":true}'))
+    schema = f"roots array<struct<{RECORDS_KEY}: array<struct<{record}>>, seal: string>>"
+    # The parser stops after the first value. Inside a wrapper it must read to the very end, so text
+    # behind the envelope breaks the file too. The body's own hash stands on both sides of it, which
+    # no text that closes the wrapper early can supply.
+    seal = F.xxhash64("body").cast("string")
+    opening = F.format_string('{"roots":[{"seal":"%s"},', seal)
+    wrapped = F.concat(opening, "body", F.format_string(',{"seal":"%s"}]}', seal))
     options = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false"}
-    parsed = compute_once(files, _json=F.from_json(wrapped, f"{schema}, error string", options))
+    parsed = compute_once(files, _seal=seal, _json=F.from_json(wrapped, f"{schema}, error string", options))
 
     json = F.col("_json")
-    root = F.get(json["roots"], 0)
+    before, root, behind = (F.get(json["roots"], place) for place in range(3))
     records = F.coalesce(root[RECORDS_KEY], F.array())
     intact = (
         json["error"].isNull()
-        & json["closed"]
-        & (F.size(json["roots"]) == 1)
+        & (before["seal"] == F.col("_seal"))
+        & (behind["seal"] == F.col("_seal"))
         & root.isNotNull()
         & F.forall(records, F.isnotnull)
     )
-    return compute_once(parsed, records=F.when(intact, records)).drop("body", "_json")
+    return compute_once(parsed, records=F.when(intact, records)).drop("body", "_seal", "_json")
 
 
 def count_records(files: DataFrame) -> DataFrame:

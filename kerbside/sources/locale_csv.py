@@ -2,20 +2,58 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from kerbside.functions.numbers import format_decimal_comma, parse_decimal_comma
+from kerbside.functions.numbers import format_decimal_comma, parse_decimal_comma, parse_measure, present
 from kerbside.functions.text import named
 from kerbside.functions.times import parse_time
+from kerbside.sources.folders import literal
 from kerbside.sources.tables import replacing
 
 SEPARATOR = ";"
 
-_DIALECT = {"sep": SEPARATOR, "header": "true", "encoding": "UTF-8", "escape": '"'}
+_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """What ends a cell, and whether numbers have a comma or a point."""
+
+    separator: str = SEPARATOR
+    decimal: str = ","
+
+    def __post_init__(self) -> None:
+        if self.decimal not in (",", ".") or self.decimal == self.separator:
+            raise ValueError("the decimal mark must be a comma or a point, and differ from the separator")
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The options of Spark's CSV reader and writer."""
+        return {"sep": self.separator, "encoding": "UTF-8", "escape": '"'}
+
+    def to_cell(self, value: Column, kind: DataType) -> Column:
+        """A value as text that reads back unchanged; null if it is missing."""
+        if isinstance(kind, DoubleType):
+            return format_decimal_comma(value) if self.decimal == "," else present(value).cast("string")
+        return value.cast("string")
+
+    def from_cell(self, cell: Column, kind: DataType) -> Column:
+        """A cell's value; null if it has none of that type."""
+        if isinstance(kind, DoubleType):
+            return parse_decimal_comma(cell) if self.decimal == "," else present(parse_measure(cell))
+        return parse_time(cell) if isinstance(kind, TimestampNTZType) else cell.try_cast(kind)
+
+    def quoted(self, text: Column) -> Column:
+        """A text as a cell, in quotes if it holds a separator, a quote or a line break."""
+        enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(f'["\r\n]|{re.escape(self.separator)}'), enclosed).otherwise(text)
 
 
 def write_locale_csv(
@@ -23,53 +61,64 @@ def write_locale_csv(
     output_dir: str,
     name: str,
     series: Sequence[str],
-    partition_by: Sequence[str] = (),
+    dialect: Dialect = Dialect(),
+    single_file: bool = False,
 ) -> str:
     """Write an hourly table as the CSV folder `name`, replacing earlier output; give its path.
 
     Read in the order of their names, the files hold the rows of each series, such as a site,
     together and in `datetime` order. A series continues in the next file only at a new year, which
-    bounds what one task writes. With `partition_by`, only the subfolders that the table has rows
-    for are replaced. Missing values are empty cells.
+    bounds what one task writes. `single_file` is for tables that a spreadsheet can open, as it
+    leaves all writing to one task. Missing values are empty cells.
     """
     path = f"{output_dir}/{name}"
-    ranges = table.repartitionByRange(*series, F.year("datetime"))
-    ordered = ranges.sortWithinPartitions(*partition_by, *series, "datetime")
-    cells = ordered.select(*map(_to_cell, table.schema))
-    replacing(cells, partition_by).options(**_DIALECT).csv(
-        path,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    ranges = table.repartition(1) if single_file else table.repartitionByRange(*series, F.year("datetime"))
+    cells = ranges.sortWithinPartitions(*series, "datetime").select(
+        *[dialect.to_cell(named(field.name), field.dataType).alias(field.name) for field in table.schema]
     )
+    replacing(cells).options(**dialect.options, **_VERBATIM).csv(path, header=True)
     return path
 
 
-def read_locale_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def write_run_files(
+    runs: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", dialect: Dialect = Dialect()
+) -> None:
+    """Write one CSV file for each row whose list `hours` is not null, in folders named after `by`.
+
+    The fields of the hours are the columns, numbers and times. A last field `extra_cells`, a list
+    of `name` and `cell`, adds text columns, so each file has a header of its own. Within such a cell,
+    line breaks are written as LF, and an empty line as a space.
+    """
+    fields = {field.name: field.dataType for field in runs.schema["hours"].dataType.elementType}
+    extras = fields.pop("extra_cells", None)
+    names = [dialect.quoted(F.lit(name)) for name in fields]
+    cells = [F.ifnull(dialect.to_cell(F.col("hour")[name], kind), F.lit("")) for name, kind in fields.items()]
+    if extras:
+        names.append(F.transform(F.get("hours", 0)["extra_cells"]["name"], dialect.quoted))
+        cells.append(F.transform("hour.extra_cells.cell", dialect.quoted))
+    files = runs.where(F.isnotnull("hours")).withColumn("header", F.concat_ws(dialect.separator, *names))
+    rows = files.select(*by, "header", F.posexplode(F.array_prepend("hours", None)).alias("row_no", "hour"))
+    text = F.when(F.col("row_no") == 0, F.col("header")).otherwise(F.concat_ws(dialect.separator, *cells))
+    lines = rows.select(*by, "row_no", F.posexplode(F.split(text, r"\r\n?|\n")).alias("line_no", "line"))
+
+    # Spark's writer has one header for all files. So it is given finished lines, and nothing to quote.
+    writer = lines.sortWithinPartitions(*by, "row_no", "line_no").select(*by, "line").write.partitionBy(*by)
+    writer.options(**_VERBATIM, partitionOverwriteMode="static")
+    writer.csv(path, mode, sep=f"\x1f{uuid.uuid4().hex}", quote="", escapeQuotes=False, emptyValue=" ")
+
+
+def read_locale_csv(
+    spark: SparkSession, path: str, schema: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Read CSV files whose header must name the declared columns; a bad cell becomes null.
 
-    Cells are read as text first, because Spark's reader takes `1,5` for null or for 15. For files
-    with any columns in any order, see `kerbside.sources.sheets`.
+    A column may also come from folder names such as `site_id=7`. Cells are read as text first,
+    because Spark's reader takes `1,5` for null or for 15. For files with any columns in any order,
+    see `kerbside.sources.sheets`.
     """
     declared = StructType.fromDDL(schema)
     as_text = StructType([StructField(field.name, StringType()) for field in declared])
-    cells = spark.read.options(**_DIALECT).csv(path, as_text, enforceSchema=False, mode="FAILFAST")
-    return cells.select(*map(_from_cell, declared))
-
-
-def _to_cell(field: StructField) -> Column:
-    value = named(field.name)
-    if isinstance(field.dataType, DoubleType):
-        return format_decimal_comma(value).alias(field.name)
-    if isinstance(field.dataType, TimestampNTZType):
-        return value.cast("string").alias(field.name)
-    return value
-
-
-def _from_cell(field: StructField) -> Column:
-    cell = named(field.name)
-    if isinstance(field.dataType, DoubleType):
-        return parse_decimal_comma(cell).alias(field.name)
-    if isinstance(field.dataType, TimestampNTZType):
-        return parse_time(cell).alias(field.name)
-    return cell.try_cast(field.dataType).alias(field.name)
+    reader = spark.read.options(**dialect.options, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(literal(path), as_text).select(
+        *[dialect.from_cell(named(field.name), field.dataType).alias(field.name) for field in declared]
+    )

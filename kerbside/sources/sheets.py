@@ -1,8 +1,9 @@
 """Hourly CSV files that have been through a spreadsheet, each with a header of its own.
 
 Spark's CSV reader applies one header to all files and forgets the row numbers. Sheets are
-therefore held as a table with one row per file and its text in `body`, and split on Spark.
-Lines end in LF or CRLF, empty lines do not count, and there is no quoting.
+therefore held as a table with one row per file. The hourly_sheets table has each file's text in
+`body`: its lines end in LF or CRLF, and every semicolon ends a cell. Files from storage may quote
+their cells, and come as `lines`, a list of lists of cells. In both, empty lines do not count.
 """
 
 from __future__ import annotations
@@ -15,53 +16,83 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import parse_decimal_comma, whole_count
 from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS
-from kerbside.operators.columns import compute_once
-from kerbside.sources.locale_csv import SEPARATOR
+from kerbside.operators.columns import compute_once, union_parts
+from kerbside.sources.folders import owner_in_path, read_files
+from kerbside.sources.locale_csv import SEPARATOR, Dialect
 
 # The columns of each kind of sheet behind `datetime`, in standard order.
 VALUE_COLUMNS = {ENVIRONMENT: MEASURES, TRAFFIC: TRAFFIC_COLUMNS}
 
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_FIRST_LINE = r'\A[\s﻿]*+(?:"[^"]*+"|[^\n])*+'
+_BEHIND_BYTE_ORDER_MARK = r'\A﻿(?:"(.*)"\z)?'
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` and `lines` of each UTF-8 CSV file at or below a path or pattern.
+
+    A cell in double quotes may hold semicolons, doubled quotes and line breaks.
+    """
+    files = read_files(spark, path)
+    separators = F.regexp_count(F.regexp_extract("body", _FIRST_LINE, 0), F.lit(SEPARATOR))
+    width = (files.agg(F.max(separators)).first()[0] or 0) + 1
+    reader = spark.read.options(**Dialect().options, multiLine=True, recursiveFileLookup=True)
+    records = reader.csv(path, ", ".join(f"cell_{place} string" for place in range(width)))
+    line = F.struct(F.monotonically_increasing_id().alias("order"), F.array("*").alias("cells"))
+    records = records.select("_metadata.file_path", line.alias("line"))
+    lines = union_parts([records, files.select("file_path")])
+    sheets = lines.groupBy("file_path").agg(F.sort_array(F.collect_list("line"))["cells"].alias("lines"))
+    return sheets.withColumn("lines", F.transform("lines", _tidied))
 
 
 def read_sheet_files(spark: SparkSession, path: str, kind: str, week_start: date) -> DataFrame:
-    """One row per CSV file at a path or glob, with the columns of the hourly_sheets table.
+    """One sheet per CSV file at or below a path or pattern.
 
     Files in a folder named `study_<number>` belong to that study, and all others to study 0.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    study = F.regexp_extract("path", r"/study_(\d+)/[^/]+\z", 1).try_cast("bigint")
-    return files.select(
-        F.xxhash64("path").alias("sheet_id"),
-        F.coalesce(study, F.lit(0)).alias("study_id"),
+    return read_csv_files(spark, path).select(
+        F.xxhash64("file_path").alias("sheet_id"),
+        F.coalesce(owner_in_path(F.col("file_path"), "study"), F.lit(0)).alias("study_id"),
         F.lit(week_start).alias("week_start"),
         F.lit(kind).alias("kind"),
-        F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "").alias("body"),
+        "lines",
     )
 
 
 def sheet_headers(sheets: DataFrame) -> DataFrame:
-    """Replace each sheet's `body` by `header`, the list of its column names."""
-    return _with_lines(sheets).drop("_lines")
+    """Replace each sheet's content by `header`, the list of its column names."""
+    return _with_header(sheets).drop("lines")
 
 
-def sheet_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per row of each sheet, with the sheet's own columns other than `body`.
+def sheet_rows(
+    sheets: DataFrame, columns: Sequence[str] = (), own: Column | None = None, with_header: bool = False
+) -> DataFrame:
+    """One row per row of each sheet, with the sheet's own columns other than its content.
 
     Adds `row_no` from 1, the untouched `datetime_text`, the numbers in the named columns, and
     `extra_cells`, the name and cell of every other header position. A column is the first of its
     name; if the header lacks it, it is null. Cells that a short row lacks are empty.
+
+    `own` lists, sheet by sheet, which of the columns count; the others are extras there.
+    `with_header` gives every sheet, even an empty one, a row 0, in which alone `header` is not null.
     """
-    carried = [name for name in sheets.columns if name != "body"]
-    known = ["datetime", *columns]
+    carried = [name for name in sheets.columns if name not in ("body", "lines")]
+    wanted = F.lit(["datetime", *columns])
+    known = wanted if own is None else F.array_prepend(own, "datetime")
+
+    def position(name: Column) -> Column:
+        return F.when(F.array_contains(known, name), F.array_position("header", name).cast("int") - 1)
+
     places = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     layouts = compute_once(
-        _with_lines(sheets),
-        _at=F.transform(F.lit(known), lambda name: F.array_position("header", name).cast("int") - 1),
-        _extras=F.filter(places, lambda place: ~place["name"].isin(known)),
+        _with_header(sheets),
+        _at=F.transform(wanted, position),
+        _extras=F.filter(places, lambda place: ~F.array_contains(known, place["name"])),
     )
-    lines = layouts.select(*carried, "_at", "_extras", F.posexplode("_lines").alias("row", "line"))
-    rows = compute_once(lines.where(F.col("row") > 0), _cells=F.split("line", SEPARATOR))
+    numbered = F.posexplode_outer("lines").alias("row", "line")
+    lines = layouts.select(*carried, "header", "_at", "_extras", numbered).fillna({"row": 0})
+    if not with_header:
+        lines = lines.where(F.col("row") > 0)
+    rows = compute_once(lines, _cells=_cells_of(sheets, F.col("line")))
 
     def cell(at: Column) -> Column:
         return F.when(at >= 0, F.coalesce(F.get("_cells", at), F.lit("")))
@@ -74,12 +105,27 @@ def sheet_rows(sheets: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         F.col("row").cast("bigint").alias("row_no"),
         *[cell(F.col("_at")[n]).alias(name) for n, name in enumerate(["datetime_text", *columns])],
         F.transform("_extras", extra).alias("extra_cells"),
+        F.when(F.col("row") == 0, F.col("header")).alias("header"),
     )
     typed = texts.withColumns({name: parse_decimal_comma(F.col(name)) for name in columns})
-    return typed.withColumn(CARS, whole_count(F.col(CARS))) if CARS in columns else typed
+    typed = typed.withColumn(CARS, whole_count(F.col(CARS))) if CARS in columns else typed
+    return typed if with_header else typed.drop("header")
+
+
+def _with_header(sheets: DataFrame) -> DataFrame:
+    lines = sheets
+    if "body" in sheets.columns:
+        lines = compute_once(sheets, lines=F.array_remove(F.split("body", r"\r?\n"), "")).drop("body")
+    return lines.withColumn("header", F.coalesce(_cells_of(sheets, F.get("lines", 0)), F.array()))
+
+
+def _cells_of(sheets: DataFrame, line: Column) -> Column:
+    return F.split(line, SEPARATOR) if "body" in sheets.columns else line
 
 
-def _with_lines(sheets: DataFrame) -> DataFrame:
-    lines = compute_once(sheets, _lines=F.array_remove(F.split("body", r"\r?\n"), ""))
-    header = F.coalesce(F.split(F.get("_lines", 0), SEPARATOR), F.array())
-    return lines.drop("body").withColumn("header", header)
+def _tidied(cells: Column, line_no: Column) -> Column:
+    """A line with empty cells for nulls. The header also loses its padding and a byte order mark."""
+    last_named = F.array_max(F.transform(cells, lambda cell, at: (at + 1) * cell.isNotNull().cast("int")))
+    texts = F.transform(cells, lambda cell: F.coalesce(cell, F.lit("")))
+    names = F.transform(texts, lambda name: F.regexp_replace(name, _BEHIND_BYTE_ORDER_MARK, "$1"))
+    return F.when(line_no == 0, F.slice(names, 1, last_named)).otherwise(texts)

@@ -111,7 +111,8 @@ def test_enforced_checks_quote_the_offenders_and_count_them_all(spark):
         checks.require_key(keys, ["id"], "the table")
     with pytest.raises(checks.DataQualityError, match=r"too many \(70\)") as raised:
         checks.require_none(spark.range(70), "too many")
-    assert raised.value.offenders.count() == 70
+    assert raised.value.offenders.count() == spark.read.parquet(raised.value.path).count() == 70
+    assert str(raised.value).endswith(raised.value.path)
     with pytest.raises(checks.DataQualityError, match="lacks the columns datetime"):
         checks.require_columns(keys, ["id", "datetime"], "the table")
 
