@@ -28,7 +28,7 @@ from kerbside.workspace import materialize
 
 LANDED, EMPTY, QUARANTINED = "landed", "empty", "quarantined"
 
-_FILE_SCHEMA = "feed_id bigint, file_name string"
+_FILE_SCHEMA = "feed_id bigint, file_name string, received_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ class LandingZone:
 
     A run parses the files that are not in the ledger and writes their records and the broken
     files side by side, in partitions by `outcome`. It counts only once it has added its files to
-    the ledger, so neither a rerun nor a restart lands a file twice.
+    the ledger, so neither a rerun nor a restart lands a file twice. A broken file is tried again
+    when it has been delivered anew.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, kind: RecordKind) -> None:
@@ -96,11 +97,10 @@ class LandingZone:
     def land(self, files: DataFrame) -> None:
         """Land those of the delivered files that are of this kind and new."""
         run = self._ledger.next_batch()
-        files = self._kind.own_files(files).select(*FILE, "body")
+        files = self._kind.own_files(files).select(*FILE, "received_at", "body")
         if run > 0:
             # The new names are found first, so that file contents stay out of that shuffle.
-            new_names = files.select(*FILE).join(self._ledger.read(), FILE, "left_anti")
-            files = Lookup(materialize(new_names), FILE).join(files, "left_semi")
+            files = Lookup(materialize(self._unsettled(files)), FILE).join(files, "left_semi")
 
         outcome = first_that_applies({QUARANTINED: F.col("broken"), EMPTY: F.isnull("pos")}, LANDED)
         records = self._kind.add_types(read_envelopes(files, self._kind.fields))
@@ -110,11 +110,22 @@ class LandingZone:
 
     def records(self) -> DataFrame:
         """Every record of the landed files, with its place `pos` in its file."""
-        return self._with_outcome(LANDED).drop("outcome")
+        return self._with_outcome(LANDED).drop("received_at", "outcome")
 
     def quarantine(self) -> DataFrame:
-        """The feed and name of every broken file."""
-        return self._with_outcome(QUARANTINED).select(*FILE)
+        """The feed and name of every broken file that has not been repaired since."""
+        return self._attempts().where("only_broken").select(*FILE)
+
+    def _attempts(self) -> DataFrame:
+        only_broken = F.bool_and(F.col("outcome") == QUARANTINED).alias("only_broken")
+        return self._ledger.read().groupBy(*FILE).agg(only_broken, F.max("received_at").alias("tried"))
+
+    def _unsettled(self, files: DataFrame) -> DataFrame:
+        """The names that the ledger lacks, or has only as broken deliveries older than this one."""
+        received, tried = F.col("received_at"), F.col("tried")
+        is_newer = F.coalesce(received > tried, received.isNotNull())
+        known = files.drop("body").join(self._attempts(), FILE, "left")
+        return known.where(F.isnull("only_broken") | (F.col("only_broken") & is_newer)).select(*FILE)
 
     def _with_outcome(self, outcome: str) -> DataFrame:
         finished = self._unpacked.read(before=self._ledger.next_batch())

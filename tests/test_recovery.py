@@ -1,5 +1,7 @@
 """Jobs that keep state lose nothing and repeat nothing when they are stopped or run again."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from kerbside.crosscheck import sql_for
@@ -9,7 +11,7 @@ from kerbside.plans.archive.published import PublishedHours
 from kerbside.plans.deliveries.landing import READINGS, LandingZone
 from kerbside.plans.traffic.incremental import TrafficLoader
 from kerbside.sources.tables import read_table, read_tables
-from tests.builders import rows_of
+from tests.builders import envelope, reading, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 from tests.stopping import stop_at
 
@@ -29,6 +31,15 @@ def test_no_file_is_landed_twice(spark, awkward_dir, tmp_path):
     assert rows_of(zone.quarantine().groupBy("feed_id").count()) == [(2, 4), (7, 14)]
 
 
+def test_a_repaired_file_lands_exactly_once_in_a_folder_of_any_name(spark, tmp_path):
+    zone, name = LandingZone(spark, f"{tmp_path}/out[1]", READINGS), "sensordata_environment_x.json"
+    body = envelope(reading("2025-10-20", "CO", 1))
+    # A made-up file: cut off, whole but not received anew, repaired, and sent once more.
+    for day, text, landed in [(1, body[:-5], 0), (1, body, 0), (2, body, 1), (3, body, 1)]:
+        zone.land(table(spark, "delivery_files", [(1, name, datetime(2025, 11, day), text)]))
+        assert (zone.records().count(), zone.quarantine().count()) == (landed, 1 - landed)
+
+
 def test_no_file_is_counted_twice(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "traffic_samples")
     first, second, _ = instalments(records, "source_file", 3)
