@@ -62,8 +62,14 @@ def format_decimal_comma(number: Column) -> Column:
 def parse_counter(literal: Column) -> Column:
     """The count in a JSON literal: a bare number cut toward zero, or a quoted integer."""
     valid = _is_plain(literal) | _is(literal, f'{_DECIMAL}|"{_PADDING}{_INTEGER}{_PADDING}"')
-    number = F.btrim(literal, F.lit(f'"{WHITE_SPACE}')).try_cast("double")
-    return F.when(valid & (F.abs(number) < COUNT_LIMIT), number.try_cast("bigint"))
+    text = F.btrim(literal, F.lit(f'"{WHITE_SPACE}'))
+    number = text.try_cast("double")
+    # A double rounds 12.99999999999999999 up. So a long literal is cut as a decimal, of a type that
+    # overflows at the limit.
+    is_long = (F.octet_length(literal) > 15) & F.abs(number).between(1, COUNT_LIMIT)
+    decimal = F.regexp_replace(text, r"(\.\d)\d+\z", "$1").try_cast("decimal(38, 23)")
+    count = F.when(is_long, decimal.try_cast("bigint"))
+    return F.when(valid, count.when(F.abs(number) < COUNT_LIMIT, number.try_cast("bigint")))
 
 
 def is_bare_integer(literal: Column) -> Column:

@@ -80,7 +80,9 @@ def test_nan_is_kept_apart_from_junk(spark):
 
 def test_counters_keep_their_json_type(spark):
     cases = {"12.7": 12, "-12.7": -12, '"12"': 12, ' " +12 " ': 12, "1e3": 1000, "5000000000": 5e9}
-    invalid = ['"12.7"', '"1e3"', '""', '"12', "1e15", "true", "NaN", None]
+    cases |= {"12.99999999999999999": 12, "-0." + "9" * 60: 0, "1299999999999999999e-17": 12}
+    cases |= {"999999999999999.99": 10**15 - 1, "0.00000000000001e-999999": 0}
+    invalid = ['"12.7"', '"1e3"', '""', '"12', "1e15", str(10**15), "true", "NaN", None]
     assert_cases(spark, numbers.parse_counter, cases | dict.fromkeys(invalid))
 
 
