@@ -62,8 +62,9 @@ def departure(name: str) -> Column:
 
 
 def log_departure(name: str) -> Column:
-    """Like `departure` on a logarithmic scale, for amounts that vary by factors."""
-    return F.log1p(F.abs(name)) - F.log1p(F.abs(f"usual_{name}"))
+    """Like `departure` on a logarithmic scale, for amounts that vary by factors. Signs are kept."""
+    observed, usual = (F.signum(column) * F.log1p(F.abs(column)) for column in (name, f"usual_{name}"))
+    return observed - usual
 
 
 def _phase(time: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import clamp
+from kerbside.functions.numbers import present
 from kerbside.model import CARS, POLLUTANTS, WEATHER
 from kerbside.operators.columns import drop_incomplete
 from kerbside.operators.regression import fit_per_group
@@ -14,10 +14,6 @@ from kerbside.plans.archive.published import KEY
 from kerbside.plans.models.patterns import SitePatterns, departure, log_departure
 from kerbside.workspace import materialize
 
-# Weather is not credited with more than this factor either way, so one faulty weather reading
-# cannot produce an absurd value.
-MAX_WEATHER_FACTOR = 4.0
-
 
 def normalise_for_weather(hours: DataFrame, min_hours: int = 72) -> DataFrame:
     """Each hourly pollutant value as it would be in the site's average weather for that hour.
@@ -28,7 +24,8 @@ def normalise_for_weather(hours: DataFrame, min_hours: int = 72) -> DataFrame:
     judged by.
 
     Gives `observed`, the `weather_factor` by which the weather raised it, and `normalised`, their
-    quotient. The factor is 1 where weather is unknown or there are fewer than `min_hours`.
+    quotient. The factor is 1 where weather is unknown or there are fewer than `min_hours`. It is not
+    limited, so a faulty weather reading shows as an extreme factor; beyond a double's range, as null.
     """
     rows = SitePatterns(hours, [*POLLUTANTS, *WEATHER, CARS]).attach(hours)
     predictors = {name: departure(name) for name in WEATHER} | {"cars": log_departure(CARS)}
@@ -53,10 +50,9 @@ def normalise_for_weather(hours: DataFrame, min_hours: int = 72) -> DataFrame:
     models = fit_per_group(long, series, F.col("excess"), slopes, ridge=1.0)
     models = materialize(models.where(F.col("observations") >= min_hours))
     effect = F.zeroifnull(sum(F.col(f"per_{name}") * F.col(f"anomaly_{name}") for name in WEATHER))
-    factor = clamp(F.exp(effect), 1 / MAX_WEATHER_FACTOR, MAX_WEATHER_FACTOR)
     return (
         Lookup(models, series)
         .join(long, "left")
-        .select(*KEY, "measure", "observed", factor.alias("weather_factor"))
-        .withColumn("normalised", F.col("observed") / F.col("weather_factor"))
+        .select(*KEY, "measure", "observed", present(F.exp(effect)).alias("weather_factor"))
+        .withColumn("normalised", present(F.try_divide("observed", "weather_factor")))
     )

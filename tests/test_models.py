@@ -126,8 +126,9 @@ def test_planted_events_are_the_most_unusual_hours(spark):
         THREE_WEEKS[50]: ("smoke", {"PM10": 200.0, "PM100": 220.0, "PM25": 180.0}),
         THREE_WEEKS[210]: ("road_closure", {CARS: 0, "PA": None}),
         THREE_WEEKS[400]: ("sensor_fault", {"O3": 900.0}),
+        THREE_WEEKS[300]: ("sensor_fault", {"NO2": -30.0}),
     }
     ranked = rank_unusual_hours(one_site(spark, lambda hour: events.get(hour, ("", {}))[1])).collect()
     assert sorted(row.place for row in ranked) == list(range(1, 505))
-    leaders = {row.hour_start: row.suspected_cause for row in ranked if row.place <= 3}
+    leaders = {row.hour_start: row.suspected_cause for row in ranked if row.place <= len(events)}
     assert leaders == {hour: cause for hour, (cause, _) in events.items()}
