@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.columns import union_parts
@@ -30,14 +30,13 @@ def clipped_means(
 
     Sensors quantise, so even a huge group is usually a short list of distinct values with their
     counts, and one task finishes all its passes. Groups whose list is too long stay distributed
-    and take one Spark aggregation per pass.
+    and take one weighted aggregation of that list per pass.
     """
     values = rows.select(*keys, F.col(value).alias("value"))
     split = split_crowded(materialize(values.groupBy(*keys, "value").count()), keys)
     results = [_clip_histograms(split.ordinary, keys, deviations)]
     if split.crowded is not None:
-        crowded = Lookup(split.crowded.select(*keys).distinct(), keys).join(values, "left_semi")
-        results.append(_clip_distributed(materialize(crowded), keys, deviations))
+        results.append(_clip_distributed(materialize(split.crowded), keys, deviations))
     return union_parts(results)
 
 
@@ -63,21 +62,14 @@ def _clip_histograms(histogram: DataFrame, keys: Sequence[str], deviations: floa
     return lists.select(*keys, figures).select(*keys, "figures.*")
 
 
-def _clip_distributed(values: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+def _clip_distributed(histogram: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     # What is left of a group is always one interval of values, so its two ends are all the state.
-    value, mean = F.col("value"), F.col("clipped_mean")
-    moments = [
-        F.count("*").alias("kept"),
-        F.avg(value).alias("clipped_mean"),
-        (deviations * F.coalesce(F.stddev_samp(value), F.lit(0.0)) + _TOLERANCE).alias("limit"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-    ]
-    low, high = mean - F.col("limit"), mean + F.col("limit")
+    value, mean, limit = F.col("value"), F.col("clipped_mean"), deviations * F.col("spread") + _TOLERANCE
+    low, high = mean - limit, mean + limit
     has_outliers = ~F.isnan(low) & ((F.col("least") < low) | (F.col("greatest") > high))
     constant = [*keys, "readings", "raw_mean"]
 
-    state = values.groupBy(*keys).agg(*moments)
+    state = _moments(histogram, keys)
     state = state.withColumns({"readings": F.col("kept"), "raw_mean": mean})
     finished = []
     for passes in count():
@@ -88,5 +80,31 @@ def _clip_distributed(values: DataFrame, keys: Sequence[str], deviations: float)
         intervals = Lookup(state.where(has_outliers).select(*constant, *ends), keys)
         if intervals.size_in_bytes == 0:
             return union_parts(finished)
-        left = intervals.join(values, where=value.between(F.col("low"), F.col("high")))
-        state = left.groupBy(*constant).agg(*moments)
+        left = intervals.join(histogram, where=value.between(F.col("low"), F.col("high")))
+        state = _moments(left, constant)
+
+
+def _moments(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's `kept`, `clipped_mean`, `spread`, `least` and `greatest` value.
+
+    Spark's variance is numerically stable but unweighted. So it is taken over the values of each
+    weight, which are few kinds, and these are then pooled.
+    """
+    weight, centre = F.col("weight"), F.col("centre")
+    parts = histogram.groupBy(*by, "count").agg(
+        F.sum("count").alias("weight"),
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    )
+    group = Window.partitionBy(*by)
+    parts = parts.withColumn("mean", F.sum(weight * centre).over(group) / F.sum(weight).over(group))
+    squares = F.sum(weight * (F.col("variance") + (centre - F.col("mean")) ** 2))
+    return parts.groupBy(*by).agg(
+        F.sum(weight).alias("kept"),
+        F.max("mean").alias("clipped_mean"),
+        F.sqrt(squares / F.greatest(F.sum(weight) - 1, F.lit(1))).alias("spread"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from kerbside.workspace import materialize
 CHANNEL = ["sensor_id", "measure"]
 
 
-def split_channels(records: DataFrame) -> GroupSplit:
+def split_channels(records: DataFrame, by: Sequence[str] = CHANNEL) -> GroupSplit:
     """The usable readings, with those of sensors that flood one measure set apart."""
-    listed = filter_parameters(drop_incomplete(records, "sensor_id"))
-    return split_crowded(listed, CHANNEL).transform(sensor_readings)
+    listed = filter_parameters(drop_incomplete(records, "sensor_id", "ts_text"))
+    return split_crowded(listed, by).transform(sensor_readings)
 
 
 def rejected_readings(records: DataFrame, boxes: SiteBoxes) -> DataFrame:
@@ -75,9 +77,9 @@ def spikes(records: DataFrame, mads: float = 10.0, min_readings: int = 12) -> Da
 
     Days with fewer than `min_readings` or without any spread give no verdict.
     """
-    day = F.col("event_time").cast("date")
-    split = split_channels(records).transform(lambda readings: readings.withColumn("day", day))
-    judged = with_median_and_mad(split, [*CHANNEL, "day"], "reading")
+    # A readable time starts with its day, so the groups can be counted without parsing.
+    dated = records.withColumn("day", F.left(F.replace("ts_text", F.lit("Z")), F.lit(10)))
+    judged = with_median_and_mad(split_channels(dated, [*CHANNEL, "day"]), [*CHANNEL, "day"], "reading")
     median, mad = F.col("median"), F.col("mad")
     far_out = F.abs(F.col("reading") - median) > mads * mad
     return judged.where((F.col("group_size") >= min_readings) & (mad > 0) & far_out).select(

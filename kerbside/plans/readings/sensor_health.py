@@ -15,8 +15,8 @@ from kerbside.operators.columns import drop_incomplete
 from kerbside.operators.grid import Grid
 from kerbside.operators.series import FILE_ORDER, Series
 from kerbside.operators.sites import SiteBoxes
-from kerbside.operators.skew import Lookup
 from kerbside.plans.readings.hygiene import CHANNEL, split_channels
+from kerbside.session import max_group_rows
 from kerbside.workspace import materialize
 
 
@@ -71,20 +71,30 @@ def sensor_agreement(records: DataFrame, boxes: SiteBoxes, min_hours: int = 12)
 
     Pairs are the result here, but they are formed late: readings are first reduced to hourly
     means, sensors with too few hours are set aside, and two sensors meet only in hours that both
-    have.
+    have. Where an hour would give one task too many pairs, its sensors are dealt into blocks, and
+    each two blocks meet in a task of their own.
     """
     readings = boxes.assign(usable_readings(drop_incomplete(records, "sensor_id")))
     place = ["site_id", "measure"]
     means = per_slot(readings, [*place, "sensor_id"], [F.avg("reading").alias("mean")])
     own_hours = F.count("*").over(Window.partitionBy(*place, "sensor_id"))
-    means = materialize(means.withColumn("hours", own_hours).where(F.col("hours") >= min_hours))
+    means = means.withColumn("hours", own_hours).where(F.col("hours") >= min_hours)
+    sensors = F.count("*").over(Window.partitionBy(*place, "datetime"))
+    blocks = F.ceil(sensors / max_group_rows(records.sparkSession) ** 0.5)
+    means = materialize(means.withColumn("blocks", blocks))
 
-    def side(name: str) -> DataFrame:
-        renamed = {"sensor_id": f"sensor_{name}", "mean": f"mean_{name}"}
-        return means.drop("hours").withColumnsRenamed(renamed)
+    def side(own: str, other: str) -> DataFrame:
+        return means.select(
+            *place,
+            "datetime",
+            F.col("sensor_id").alias(f"sensor_{own}"),
+            F.col("mean").alias(f"mean_{own}"),
+            F.pmod(F.xxhash64("sensor_id"), "blocks").alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
+        )
 
-    partners = Lookup(side("b"), [*place, "datetime"])
-    pairs = partners.join(side("a"), where=F.col("sensor_a") < F.col("sensor_b"))
+    tiles = side("a", "b").join(side("b", "a"), [*place, "datetime", "block_a", "block_b"])
+    pairs = tiles.where(F.col("sensor_a") < F.col("sensor_b"))
     compared = pairs.groupBy(*place, "sensor_a", "sensor_b").agg(
         F.count("*").alias("shared_hours"),
         F.avg("mean_a").alias("mean_a"),
