@@ -12,7 +12,9 @@ from kerbside.plans.analysis.associations import (
 )
 from kerbside.plans.analysis.stretches import episodes, interpolate_gaps
 from kerbside.plans.analysis.summaries import busiest_hours, daily_summary, exceedances, typical_days
+from kerbside.plans.analysis.towns import excess_over_town
 from kerbside.plans.archive.published import read_published
+from kerbside.sources.tables import read_table
 
 
 def diurnal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,8 @@ def no2_traffic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollutant_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main common patterns among pollutants and cars, such as exhaust and dust."""
     return principal_components(read_published(spark, data_dir))
+
+
+def street_excess_over_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's hourly pollutants against the median of the other sites of its town."""
+    return excess_over_town(read_published(spark, data_dir), read_table(spark, data_dir, "sites"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.model import DECEMBER, SEPTEMBER, JoinRules
 from kerbside.operators.date_order import invalid_examples, score_date_orders
 from kerbside.operators.grid import Grid
+from kerbside.plans.archive.published import read_published
 from kerbside.plans.sheets.combining import compare_weeks, repair_and_join, sheet_join, stack_sheets
 from kerbside.plans.sheets.inspection import (
     SHEET,
@@ -16,6 +17,7 @@ from kerbside.plans.sheets.inspection import (
     hour_defects,
     resolve_dates,
 )
+from kerbside.plans.sheets.site_weeks import publish_site_weeks
 from kerbside.sources.sheets import sheet_rows
 from kerbside.sources.tables import read_table
 from kerbside.workspace import output_folder
@@ -96,5 +98,10 @@ def season_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_weeks(_sheets(spark, data_dir), weeks)
 
 
+def publish_site_week_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each site's environment, traffic and joined file for each week, and give their lines."""
+    return publish_site_weeks(read_published(spark, data_dir), output_folder(spark, output_dir))
+
+
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hourly_sheets")

@@ -1,18 +1,18 @@
 """Readers, writers and stored tables, on files that are made up for the tests."""
 
-import json
 import math
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.plans.weekly.runs import expected_records
+from kerbside.plans.sheets.site_weeks import load_site_weeks
+from kerbside.sources import stored as stored_module
 from kerbside.sources.envelopes import TRAFFIC_FIELDS, read_delivery_folder, read_envelopes
-from kerbside.sources.large_files import read_delivery_parts
-from kerbside.sources.locale_csv import read_locale_csv, write_locale_csv
+from kerbside.sources.folders import numbers_in
+from kerbside.sources.locale_csv import Dialect, read_locale_csv, write_locale_csv
 from kerbside.sources.sheets import read_sheet_files, sheet_rows
-from kerbside.sources.stored import BatchTable, KeyedTable
+from kerbside.sources.stored import BatchTable, KeyedTable, on_days
 from tests.builders import csv_lines, envelope, rows_of, sample, table
 
 HOURLY = "site_id bigint, datetime timestamp_ntz, cars bigint, speed double"
@@ -23,52 +23,22 @@ def test_a_delivery_folder_gives_records_in_array_order(spark, tmp_path):
     body = envelope(sample("t", 12.0), sample("t", "12"), sample("t", 12))
     (tmp_path / "feed_007" / "a+b (1).json").write_text(body.replace('"A"', '"Straße"'), "utf-8")
     (tmp_path / "cut.json").write_text(body[:-5])
+    (tmp_path / "zero bytes.json").touch()
     records = read_envelopes(read_delivery_folder(spark, str(tmp_path)), TRAFFIC_FIELDS)
     assert rows_of(records, "feed_id", "file_name", "broken", "pos", "location_name", "counter_json") == [
         (0, "cut.json", True, None, None, None),
+        (0, "zero bytes.json", True, None, None, None),
         (7, "a+b (1).json", False, 0, "Straße", "12.0"),
         (7, "a+b (1).json", False, 1, "Straße", '"12"'),
         (7, "a+b (1).json", False, 2, "Straße", "12"),
     ]
 
 
-def test_large_files_give_the_same_records_in_parts_as_whole(spark, tmp_path):
-    # The records, and the damage done to some of the files, are made up for the test.
-    records = [sample("t", n, locationName='Straße "A" \\') for n in range(300)]
-    plain = envelope(*records)
-    splittable = {
-        "plain": plain,
-        "framed": json.dumps({"meta": {"a": {}}, "sensordata": records, "end": {}}, indent=1) + "\n",
-        "nested at both ends": envelope({"x": {}}, {"x": {}}, *records, {"x": {}, "counter": 7}),
-        "cut off": plain[:-30],
-        "last brace lost": plain[:-1],
-        "trailing comma": plain[:-2] + ",]}",
-        "damaged inside": plain.replace('"counter": 150', '"counter": 1 50'),
-    }
-    only_whole = {
-        "braces in text": envelope(*records, sample("},{", 1), *records),
-        "nested": envelope(*[record | {"x": {}} for record in records]),
-        "other array": json.dumps({"sensordata": records[:1], "errors": records}),
-        "sent twice": plain * 2,
-        "small": envelope(*records[:3]),
-    }
-    for name, body in (splittable | only_whole).items():
-        (tmp_path / name).write_text(body.replace("\\u00df", "ß"), "utf-8")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    parts = read_delivery_parts(session, str(tmp_path), [*splittable, *only_whole], split_above=1000)
-    counts = dict(parts.groupBy("file_name").count().collect())
-    assert {name for name, count in counts.items() if count > 1} == set(splittable)
-
-    def outcome(files):
-        rows = expected_records(files, [*splittable, *only_whole], TRAFFIC_FIELDS)
-        rows = rows_of(rows, "source_file", "broken", "pos", "counter_json", "location_name")
-        broken = {row[0] for row in rows if row[1]}
-        return broken, [row for row in rows if row[0] not in broken and row[2] is not None]
-
-    broken, sound = outcome(parts)
-    assert (broken, sound) == outcome(read_delivery_folder(spark, str(tmp_path)))
-    assert broken == {"cut off", "last brace lost", "trailing comma", "damaged inside", "sent twice"}
+def test_any_text_behind_the_envelope_breaks_a_file(spark):
+    body = envelope(sample("t", 1))
+    tails = ["", '],"x":[1', '],"roots":[' + body, "]}", ',{"seal":"0"}]}', "," + body, body]
+    files = table(spark, "feed_id bigint, body string", enumerate(body + tail for tail in tails))
+    assert rows_of(read_envelopes(files, TRAFFIC_FIELDS).where("NOT broken"), "feed_id") == [(0,)]
 
 
 def test_csv_is_sorted_in_the_spreadsheet_dialect_and_reads_back(spark, tmp_path):
@@ -85,6 +55,27 @@ def test_csv_is_sorted_in_the_spreadsheet_dialect_and_reads_back(spark, tmp_path
     assert rows_of(read_locale_csv(spark, path, HOURLY)) == expected
 
 
+def test_csv_may_be_one_file_in_another_dialect(spark, tmp_path):
+    rows, english = [(site, datetime(2025, 3, 30), 2, 0.5) for site in range(9)], Dialect(",", ".")
+    path = write_locale_csv(table(spark, HOURLY, rows), str(tmp_path), "out", ["site_id"], english, True)
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert file.read_text().splitlines()[:2] == ["site_id,datetime,cars,speed", "0,2025-03-30 00:00:00,2,0.5"]
+    assert rows_of(read_locale_csv(spark, path, HOURLY, english)) == rows
+
+
+def test_quoting_shifts_no_column_and_splits_no_row_of_a_returned_week(spark, tmp_path):
+    quoted = '"datetime";"remark";"CO"\r\n"2025-10-01";" a;""b""\n\nc";"1,5"\r\n"2025-10-02";"";""\r\n'
+    (tmp_path / "site_7.csv").write_bytes(quoted.encode("utf-8-sig"))
+    (tmp_path / "site_8.csv").write_text('traffic_pkw_total;datetime;pipe 5"\n12;2025-10-01;\\\n')
+    loaded = load_site_weeks(spark, str(tmp_path))
+    assert loaded.columns[-3:] == ["traffic_pkw_avg_speed", 'pipe 5"', "remark"]
+    assert rows_of(loaded, "site_id", "datetime", "CO", "traffic_pkw_total", "remark", 'pipe 5"') == [
+        (7, datetime(2025, 10, 1), 1.5, None, ' a;"b"\n\nc', None),
+        (7, datetime(2025, 10, 2), None, None, None, None),
+        (8, datetime(2025, 10, 1), None, 12, None, "\\"),
+    ]
+
+
 def test_csv_with_other_columns_than_declared_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("speed;cars\n1,5;2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -110,6 +101,36 @@ def test_a_batch_counts_only_once_finished_and_its_last_attempt_wins(spark, tmp_
     assert rows_of(stored.read()) == [(10,), (11,)] and stored.next_batch() == 1
 
 
+def test_the_latest_batch_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    stored = BatchTable(spark, f"{tmp_path}/out[1]", "id bigint")
+    for batch in (5, 250, 12_345):
+        stored.write(spark.range(batch, batch + 1), batch)
+    assert rows_of(stored.read(since=6)) == [(250,), (12_345,)] and stored.next_batch(before=250) == 6
+
+    def counting(session, folder, prefix):
+        listed.extend([folder] * folder.startswith(stored.folder))
+        return numbers_in(session, folder, prefix)
+
+    listed = []
+    monkeypatch.setattr(stored_module, "numbers_in", counting)
+    assert stored.next_batch() == 12_346 and len(listed) == 4
+
+
+def test_a_filter_on_many_scattered_days_keeps_them_all_and_still_skips_the_long_gaps(spark):
+    days = [*range(0, 600, 2), 5000]
+    passing = spark.range(6000).where(on_days(table(spark, "id bigint", zip(days))))
+    assert set(days) <= {day for (day,) in passing.collect()} <= {*range(600), 5000}
+
+
+def test_a_full_read_shuffles_only_the_changes(spark, tmp_path, capsys):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    stored.upsert(spark.range(100), 0)
+    stored.upsert(spark.range(99, 101), 1)
+    assert stored.read().count() == 101
+    stored.read().explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_a_keyed_table_follows_upserts_and_deletions_across_snapshots(spark, tmp_path):
     schema = "key bigint, value bigint"
     stored = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)

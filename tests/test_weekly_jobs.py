@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,6 @@ from kerbside.catalog import QUERIES
 from kerbside.cli import main
 from kerbside.model import MEASURES
 from kerbside.operators.checks import DataQualityError
-from kerbside.plans.weekly.extra_columns import with_extra_columns
 from kerbside.sources.locale_csv import read_locale_csv
 from tests.builders import LAT, LON, arrow_table, csv_lines, envelope, hours_from, reading, rows_of, sample
 
@@ -19,6 +19,8 @@ ONE_DAY = ["--first-day", DAY, "--last-day", DAY, "--slices", "00-12", "12-00"]
 SITE = ["--centre", str(LAT), str(LON), "--crossing", "A", "--crossing", "B"]
 COUNTER_FILE = f"sensordata_traffic_{DAY}_{DAY}.json"
 WEEK = f"week_start={DAY}"
+SITE_WEEK = f"{WEEK}/site_id=0"
+HOURS = hours_from(date(2025, 12, 6))
 STANDARD = ";".join(["datetime", *MEASURES, "traffic_pkw_total", "traffic_pkw_avg_speed"])
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -64,24 +66,25 @@ def folders(tmp_path):
 def join_files(tmp_path, like, environment_times=None):
     """Join two sheets that have extra columns; give the exit code and the written lines."""
     times = [f"{hour:%F %T}" for hour in hours_from(date(2025, 12, 6), 24)]
-    rows = [f"calm;{time};1,5;2,0" for time in environment_times or times[::-1]]
+    rows = [f'"calm; ""dry""";{time};1,5;2,0' for time in environment_times or times[::-1]]
     (tmp_path / "e.csv").write_text("\n".join(["note;datetime;CO;wind m.s", *rows]))
     rows = [f"{time};;30,5;7" for time in times]
-    header = "datetime;traffic_pkw_total;traffic_pkw_avg_speed;Note"
+    header = "datetime;traffic_pkw_total;traffic_pkw_avg_speed;note"
     (tmp_path / "t.csv").write_text("\n".join([header, *rows]))
     inputs = ["--environment", f"{tmp_path}/e.csv", "--traffic", f"{tmp_path}/t.csv"]
     code = main(["join", *inputs, "--output", str(tmp_path), "--like", like, "--enforce", *ONE_DAY])
-    return code, csv_lines(tmp_path / "joined/hourly" / WEEK)
+    study = tmp_path / "joined/hourly" / WEEK / "study_id=0"
+    return code, csv_lines(study) if study.exists() else None
 
 
 def test_the_chain_turns_deliveries_into_one_joined_csv(spark, folders, tmp_path):
     assert main(["week", *folders, *SITE, *ONE_DAY, "--enforce"]) == 0
-    lines = csv_lines(tmp_path / "joined/hourly" / WEEK)
+    lines = csv_lines(tmp_path / "joined/hourly" / SITE_WEEK)
     assert lines[:4] == [
-        f"site_id;{STANDARD}",
-        "0;2025-12-06 00:00:00;5,0;;;;;;;;;;19;33,333333",
-        "0;2025-12-06 01:00:00;;;;;;;;;;;0;",
-        "0;2025-12-06 02:00:00;;;;;;;;-1,5;60,0;;3;20,0",
+        STANDARD,
+        "2025-12-06 00:00:00;5,0;;;;;;;;;;19;33,333333",
+        "2025-12-06 01:00:00;;;;;;;;;;;0;",
+        "2025-12-06 02:00:00;;;;;;;;-1,5;60,0;;3;20,0",
     ]
     assert len(lines) == 25
     summary = spark.read.parquet(f"{tmp_path}/environment/summary")
@@ -91,9 +94,9 @@ def test_the_chain_turns_deliveries_into_one_joined_csv(spark, folders, tmp_path
 def test_one_quiet_hour_rejects_a_site_under_the_september_rules(spark, folders, tmp_path):
     shutil.copy(tmp_path / "raw" / COUNTER_FILE, tmp_path / "raw" / COUNTER_FILE.replace("ffic", "ffix"))
     assert main(["week", *folders, *SITE, *ONE_DAY, "--like", "september"]) == 0
-    assert csv_lines(tmp_path / "traffic/hourly" / WEEK)[1:] == [
-        "0;2025-12-06 00:00:00;19;33,333333333333336",
-        "0;2025-12-06 02:00:00;3;20,0",
+    assert csv_lines(tmp_path / "traffic/hourly" / SITE_WEEK)[1:] == [
+        "2025-12-06 00:00:00;19;33,333333333333336",
+        "2025-12-06 02:00:00;3;20,0",
     ]
     rejected = spark.read.parquet(f"{tmp_path}/rejected_sites").first()
     assert rejected.stage == "join" and "traffic: row_count is 2, expected 24" in rejected.reason
@@ -102,13 +105,53 @@ def test_one_quiet_hour_rejects_a_site_under_the_september_rules(spark, folders,
 def test_a_missing_file_fails_the_run_and_displaces_its_earlier_output(folders, tmp_path, capsys):
     command = ["environment", *folders, *SITE, "--measures", "CO", "--step-minutes", "30", "--enforce"]
     assert main([*command, *ONE_DAY]) == 0
-    assert csv_lines(tmp_path / "environment/hourly" / WEEK)[1:3] == [
-        "0;2025-12-06 00:00:00;1,0",
-        "0;2025-12-06 00:30:00;5,5",
+    assert csv_lines(tmp_path / "environment/hourly" / SITE_WEEK)[1:3] == [
+        "2025-12-06 00:00:00;1,0",
+        "2025-12-06 00:30:00;5,5",
     ]
     assert main([*command, *ONE_DAY, "08-16"]) == 1
     assert f"missing_file, file_name=sensordata_environment_{DAY}_08-16" in capsys.readouterr().err
-    assert csv_lines(tmp_path / "environment/hourly" / WEEK) == ["site_id;datetime;CO"]
+    assert not list((tmp_path / "environment").rglob("*.csv"))
+
+
+@pytest.mark.parametrize("like", ["september", "december"])
+def test_a_wholly_broken_rerun_leaves_no_old_row_and_no_old_status(spark, folders, tmp_path, like):
+    counters = envelope(sample(at("00:00"), 0), *[sample(str(hour), 1 + hour.hour) for hour in HOURS[:24]])
+    for name in (COUNTER_FILE, COUNTER_FILE.replace("ffic", "ffix")):
+        (tmp_path / "raw" / name).write_text(counters)
+    command = ["week", *folders, *SITE, *ONE_DAY, "--like", like, "--enforce"]
+    assert main(command) == 0 and len(list(tmp_path.rglob("*.csv"))) == 3
+    for file in (tmp_path / "raw").iterdir():
+        file.write_text("")
+    assert main(command) == 1 and not list(tmp_path.rglob("*.csv"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/joined/runs"), "status") == [("failed",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/traffic/runs"), "status") == [("broken_file",)]
+
+
+def test_a_failed_run_names_the_offending_record(spark, folders, tmp_path):
+    records = [sample(at("00:00"), 1), sample("yesterday", 2), sample("today", 3)]
+    (tmp_path / "raw" / COUNTER_FILE).write_text(envelope(*records))
+    assert main(["traffic", *folders, *SITE, *ONE_DAY]) == 0
+    report = spark.read.parquet(f"{tmp_path}/traffic/runs/{WEEK}")
+    assert rows_of(report) == [(0, "bad_timestamp", COUNTER_FILE, 1, "yesterday")]
+
+
+@pytest.mark.parametrize("enforce", [[], ["--enforce"]])
+def test_every_missing_file_is_in_the_stored_report(spark, folders, tmp_path, capsys, enforce):
+    month = ["--first-day", "2025-12-01", "--last-day", "2025-12-31", "--slices", "00-12", "12-00"]
+    (tmp_path / "raw" / "sensordata_traffic_2025-12-01_2025-12-31.json").touch()
+    assert main(["deliveries", *folders, *SITE, *month, *enforce]) == len(enforce)
+    assert f"62 faulty files in {tmp_path}/deliveries" in capsys.readouterr().out
+    statuses = spark.read.parquet(f"{tmp_path}/deliveries").groupBy("status").count()
+    assert rows_of(statuses) == [("broken", 1), ("missing", 60), ("ok", 2), ("unexpected", 1)]
+
+
+@pytest.mark.parametrize("make", [Path.touch, Path.mkdir], ids=["zero bytes", "no files"])
+def test_joining_nothing_fails(tmp_path, make):
+    make(tmp_path / "e")
+    make(tmp_path / "t")
+    inputs = [f"--environment={tmp_path}/e", f"--traffic={tmp_path}/t"]
+    assert main(["join", *inputs, f"--output={tmp_path}", "--enforce"]) == 1
 
 
 def test_jobs_run_one_by_one_give_the_table_of_the_archive_job(spark, folders, tmp_path):
@@ -142,8 +185,8 @@ def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, c
 
 def test_the_strict_join_keeps_all_extra_columns(tmp_path):
     code, lines = join_files(tmp_path, "september")
-    assert code == 0 and lines[0] == f"study_id;{STANDARD};note;wind m.s;Note_2"
-    assert lines[1] == "0;2025-12-06 00:00:00;1,5;;;;;;;;;;;30,5;calm;2,0;7"
+    assert code == 0 and lines[0] == f"{STANDARD};note;wind m.s;note"
+    assert lines[1] == '2025-12-06 00:00:00;1,5;;;;;;;;;;;30,5;"calm; ""dry""";2,0;7'
 
 
 def test_the_collapsing_join_keeps_numeric_extras_and_replaces_only_its_week(spark, tmp_path):
@@ -151,21 +194,43 @@ def test_the_collapsing_join_keeps_numeric_extras_and_replaces_only_its_week(spa
     other_week.parent.mkdir(parents=True)
     other_week.write_text("kept")
     code, lines = join_files(tmp_path, "december")
-    assert code == 0 and lines[0] == f"study_id;{STANDARD};wind m.s"
-    assert lines[1] == "0;2025-12-06 00:00:00;1,5;;;;;;;;;;0;30,5;2,0"
+    assert code == 0 and lines[0] == f"{STANDARD};wind m.s"
+    assert lines[1] == "2025-12-06 00:00:00;1,5;;;;;;;;;;0;30,5;2,0"
 
     code, lines = join_files(tmp_path, "december", [f"{13 + n}.12.2025 0:00" for n in range(7)])
-    assert code == 1 and lines == [f"study_id;{STANDARD}"] and other_week.exists()
+    assert code == 1 and lines is None and other_week.exists()
     report = spark.read.parquet(f"{tmp_path}/joined/runs").first()
     assert (report.environment_unread_dates, report.traffic_rows, report.output_rows) == (7, 24, 0)
     assert report.environment_unread_examples == [f"{13 + n}.12.2025 0:00" for n in range(5)]
 
 
-def test_extras_beyond_the_header_limit_share_one_column(spark):
-    schema = "datetime int, kind string, extra_cells array<struct<name: string, cell: string>>"
-    rows = spark.createDataFrame([(0, "traffic", [("a", "1"), ("b", "2"), ("c", "3")])], schema)
-    widened = with_extra_columns(rows.select("datetime"), rows, [], False, own_columns=1)
-    assert widened.first().asDict() == {"datetime": 0, "a": "1", "other_cells": "b=2|c=3"}
+def test_each_of_many_studies_gets_a_file_with_exactly_its_own_extras(spark, tmp_path):
+    def join_studies(count):
+        sheets = []
+        for study in range(count):
+            for kind, extra in {"environment": f"x{study}", "traffic": "CO"}.items():
+                body = "\n".join([f"{extra};datetime", *[f"{study},5;{hour}" for hour in HOURS]])
+                sheets.append((len(sheets), study, HOURS[0].date(), kind, body))
+        pq.write_table(arrow_table(sheets, "hourly_sheets"), tmp_path / "hourly_sheets.parquet")
+        QUERIES["combine_sheets_strict"](spark, str(tmp_path), str(tmp_path))
+        return {file.parent.name: file.read_text().splitlines() for file in tmp_path.rglob("*.csv")}
+
+    assert join_studies(300) == {
+        f"study_id={n}": [f"{STANDARD};x{n};CO", *[f"{hour}{';' * 13}{n},5;{n},5" for hour in HOURS]]
+        for n in range(300)
+    }
+    assert list(join_studies(1)) == ["study_id=0"]
+
+
+def test_publishing_a_week_again_replaces_its_files_and_no_others(spark, tmp_path):
+    for rows in ([(1, HOURS[0]), (2, HOURS[0]), (1, HOURS[99])], [(2, HOURS[0])]):
+        pq.write_table(arrow_table(rows, "site_hours"), tmp_path / "site_hours.parquet")
+        lines = QUERIES["publish_site_week_files"](spark, str(tmp_path), str(tmp_path))
+    folders = sorted(file.parts[-3:-1] for file in tmp_path.glob("site_weeks/kind=joined/*/*/*.csv"))
+    assert folders == [("week_start=2025-12-01", "site_id=2"), ("week_start=2025-12-08", "site_id=1")]
+    files = rows_of(lines.select("header", "file_path").distinct())
+    assert [header.count(";") for header, _ in files] == [10, 12, 2]
+    assert all((tmp_path / path).read_text().startswith(f"{header}\n2025-12-01 00") for header, path in files)
 
 
 @pytest.mark.parametrize(
