@@ -15,6 +15,8 @@ from kerbside.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from tests.awkward_data import write_awkward_tables
 from tests.builders import write_tables
 
+_NO_DATA = "TEST_DATA_DIR does not name a folder of test tables"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -48,7 +50,9 @@ def cramped(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """A data folder of realistic tables."""
+    """A data folder of realistic tables; tests that need it are skipped if there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(_NO_DATA)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -69,9 +73,10 @@ def started_queries(
     One small query at a time would leave most cores idle.
     """
     settings = {
-        "realistic": lambda: (spark, request.getfixturevalue("data_dir")),
-        "awkward": lambda: (request.getfixturevalue("cramped"), request.getfixturevalue("awkward_dir")),
-        "empty": lambda: (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+        "realistic": lambda _: (spark, request.getfixturevalue("data_dir")),
+        "awkward": lambda _: (request.getfixturevalue("cramped"), request.getfixturevalue("awkward_dir")),
+        "empty": lambda _: (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+        "example": lambda given: (spark, write_tables(tmp_path_factory.mktemp("example"), **given["tables"])),
     }
 
     def run(name: str, session: SparkSession, folder: str) -> pa.Table:
@@ -79,9 +84,11 @@ def started_queries(
 
     with ThreadPoolExecutor(3) as pool:
         yield {
-            test.nodeid: pool.submit(run, test.callspec.params["name"], *settings[mark.args[0]]())
+            test.nodeid: pool.submit(run, test.callspec.params["name"], *settings[data](test.callspec.params))
             for test in request.session.items
             for mark in test.iter_markers("query_on")
+            for data in mark.args
+            if not test.get_closest_marker("skip")
         }
         pool.shutdown(cancel_futures=True)
 
@@ -93,5 +100,9 @@ def result(request: pytest.FixtureRequest, started_queries: dict[str, Future[pa.
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """Put the tests that wait for a background query last."""
+    """Put the tests that wait for a background query last, and skip those without their data."""
+    for test in items:
+        on_real_tables = any(mark.args == ("realistic",) for mark in test.iter_markers("query_on"))
+        if on_real_tables and "TEST_DATA_DIR" not in os.environ:
+            test.add_marker(pytest.mark.skip(_NO_DATA))
     items.sort(key=lambda test: test.get_closest_marker("query_on") is not None)

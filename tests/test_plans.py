@@ -5,6 +5,8 @@ import re
 import pytest
 
 from kerbside.catalog import QUERIES
+from tests.builders import write_tables
+from tests.examples import at, in_order, measured
 
 
 def final_plan(spark, data_dir, name):
@@ -24,12 +26,23 @@ def test_readings_reach_their_sites_without_a_shuffle_and_are_parsed_once(spark,
     assert plan.count("regexp_extract") == 1
 
 
-def test_counter_samples_are_scanned_and_shuffled_once(spark, data_dir):
+def test_counter_samples_are_shuffled_and_sorted_once(spark, data_dir):
     plan = final_plan(spark, data_dir, "counter_increments")
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    full_sorts = [line for line in plan.splitlines() if " Sort [" in line and "pos#" in line]
+    assert len(full_sorts) == 1 and "SortAggregate" not in plan and "partial_max_by" in plan
     assert "speed_text" not in plan
 
 
+def test_sheets_are_dated_merged_and_checked_after_one_shuffle(spark, data_dir):
+    assert shuffles(final_plan(spark, data_dir, "sheet_join_verdicts")) == 1
+
+
+def test_a_steady_sensor_stays_on_the_ordinary_path_however_many_days_it_sends(cramped, tmp_path):
+    month = in_order(*[measured(at(quarter / 4), quarter % 7) for quarter in range(30 * 96)])
+    plan = final_plan(cramped, write_tables(tmp_path, env_readings=month), "reading_spikes")
+    assert shuffles(plan) == 1 and "ExistingRDD" not in plan
+
+
 def test_sheet_rows_are_dated_where_their_sheet_lies(spark, data_dir):
     assert shuffles(final_plan(spark, data_dir, "invalid_date_examples")) == 1
 
