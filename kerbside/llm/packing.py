@@ -3,6 +3,9 @@
 Let N(g) be the number of open sequences with room for exactly g more tokens. Each piece goes where
 the sum of N(g) squared becomes smallest. That keeps a varied stock of gaps, so that later pieces
 tend to find one that they fill exactly.
+
+A sequence is started only for a piece that fits no open one. Pieces come longest first, so a gap
+that is opened just for the stock would find nothing large enough to fill it.
 """
 
 from __future__ import annotations
@@ -113,11 +116,11 @@ class SumOfSquares:
         return sequence, self._capacity - gap
 
     def _best_gap(self, length: int) -> int:
-        """The gap whose use raises the sum least, the tightest on a tie; `capacity` is a new sequence."""
+        """The gap whose use raises the sum least, the tightest on a tie; `capacity` if none fits."""
         used, left = self._counts[length:], self._counts[:-length]
-        # Taking a sequence from n changes n squared by 1 - 2n, and adding one by 1 + 2n.
-        taken = np.where(used > 0, 1 - 2 * used, 2**62)
-        added = 1 + 2 * left
-        # Empty and full sequences are not counted.
-        taken[-1] = added[0] = 0
+        if not used.any():
+            return self._capacity
+        # Taking a sequence from n changes n squared by 1 - 2n, and adding one by 1 + 2n, unless it is full.
+        taken, added = np.where(used > 0, 1 - 2 * used, 2**62), 1 + 2 * left
+        added[0] = 0
         return length + int(np.argmin(taken + added))

@@ -29,18 +29,21 @@ def sequence_lengths(placed):
 
 
 @given(st.lists(st.integers(1, 12), max_size=80))
-def test_no_other_place_gives_a_smaller_sum_of_squares(lengths):
+def test_no_other_open_sequence_gives_a_smaller_sum_of_squares(lengths):
     def sum_after(filled, sequence, length):
         levels = Counter(level + length * (number == sequence) for number, level in enumerate(filled))
         return sum(count**2 for level, count in levels.items() if 0 < level < 12)
 
-    packer, filled = SumOfSquares(12), [0]
+    packer, filled = SumOfSquares(12), []
     for length in lengths:
         sums = {n: sum_after(filled, n, length) for n, level in enumerate(filled) if level + length <= 12}
         sequence, offset = packer.place(length)
-        assert sums[sequence] == min(sums.values()) and offset == filled[sequence]
-        filled[sequence] += length
-        filled += [0] * (filled[-1] > 0)
+        if sums:
+            assert sums[sequence] == min(sums.values()) and offset == filled[sequence]
+            filled[sequence] += length
+        else:
+            assert (sequence, offset) == (len(filled), 0)
+            filled.append(length)
 
 
 @pytest.mark.parametrize("length", [0, 13])
@@ -76,4 +79,4 @@ def test_a_corpus_fills_its_sequences_almost_wholly(spark, data_dir, word_tokeni
     expected = Counter((*piece, zlib.crc32(ids)) for *piece, ids in pieces)
     assert bag(placed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     lengths = sequence_lengths(placed)
-    assert max(lengths) == 4096 and sum(lengths) > 0.98 * 4096 * len(lengths)
+    assert max(lengths) == 4096 and len(lengths) <= sum(lengths) // 4096 + 2
