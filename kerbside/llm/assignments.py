@@ -21,7 +21,7 @@ _TARGET = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _QUOTED = re.compile(r"""[bfru]{0,2}(?:("{3}|'{3})((?s:.*?))\1|(["'`])((?:\\.|(?!\3)[^\\\n])*)\3)""")
-_REFERENCE = re.compile(r"""(?:\$\{|\$)?([A-Za-z_][\w.]*)\}?(?![^\s+,;)$"'<])""", re.ASCII)
+_VARIABLE = re.compile(r"""(?:\$\{|\$)?([A-Za-z_][\w.]*)\}?(?![^\s+,;)$"'<])""", re.ASCII)
 _INTERPOLATION = re.compile(r"\$?\{{1,2} ?([\w.]+) ?\}{1,2}|\$([A-Z_]+\b)", re.ASCII)
 _BARE = re.compile(r"""[^\s"'`,;:=&$()<>\[\]{}]+=*""")
 _CONCATENATION = re.compile(r"""[ \t]*\+\s*|[ \t]+\.\.?[ \t]+|[ \t]+(?=["'])|(?=\$)""")
@@ -95,7 +95,7 @@ def _read_value(text: str, position: int, known: dict[str, Constant]) -> Constan
             for inserted in _INTERPOLATION.finditer(content):
                 value.add_source(known.get(inserted[inserted.lastindex], Constant()))
             value.add_literal(_INTERPOLATION.sub("", content), term.span(term.lastindex))
-        elif (term := _REFERENCE.match(text, position)) and term[1] in known:
+        elif (term := _VARIABLE.match(text, position)) and term[1] in known:
             value.add_source(known[term[1]])
         else:
             term = _BARE.match(text, position)
