@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while steps:
         merged_later = Lookup(labels.toDF("component", "final"), ["component"])
         followed = merged_later.join(steps.pop(), "left")
-        labels = materialize_as_files(followed.select("node", F.coalesce("final", "component").alias("component")))
+        final = F.coalesce("final", "component").alias("component")
+        labels = materialize_as_files(followed.select("node", final))
     return labels
 
 

@@ -44,7 +44,7 @@ def materialize(table: DataFrame) -> DataFrame:
 def materialize_as_files(table: DataFrame) -> DataFrame:
     """Like `materialize`, for loops: the planner learns the table's true size from its Parquet files.
 
-    A checkpoint keeps the estimate that it had, and joins multiply estimates. After a dozen rounds
-    that number alone would fill the driver's memory.
+    A checkpoint keeps the estimate that it had, and joins multiply estimates. After a dozen steps
+    that number alone would fill the heap.
     """
     return save_table(table, output_folder(table.sparkSession), "rows")
