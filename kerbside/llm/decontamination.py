@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from kerbside.llm.batches import expand, offsets_of, runs, text_column
 from kerbside.llm.spans import replace_spans
-from kerbside.llm.tables import rewrite_texts
+from kerbside.llm.tables import rewrite_texts, wrap_rows
 from kerbside.llm.words import ALPHANUMERIC, Words
 from kerbside.workspace import materialize
 
@@ -72,10 +72,8 @@ def cut_contaminated_spans(
         pairs = zip(texts.to_pylist(), found)
         return pa.array([replace_spans(text, row, "") if row else None for text, row in pairs], pa.string())
 
-    rest = F.coalesce(text_column(cut, "string", F.col("row.text"), F.col("hits.spans")), "row.text")
-    rows = _scan(documents, benchmark, width, part_bytes)
-    rows = rows.withColumn("row", F.col("row").withField("text", rest))
-    return rewrite_texts(rows.select("row.*"), F.col("text"))
+    rest = text_column(cut, "string", F.col("row.text"), F.col("hits.spans"))
+    return rewrite_texts(_scan(documents, benchmark, width, part_bytes), rest)
 
 
 class WindowSet:
@@ -139,7 +137,7 @@ class WindowSet:
 def _scan(documents: DataFrame, benchmark: DataFrame, width: int, part_bytes: int) -> DataFrame:
     """Each document as a struct `row`, beside its `hits`."""
     hits_type = from_arrow_type(_HITS).simpleString()
-    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(hits_type).alias("hits"))
+    rows = wrap_rows(documents).withColumn("hits", F.lit(None).cast(hits_type))
     for number, items in enumerate(_parts(benchmark, part_bytes)):
         if number:
             # Finishing the scan before lets executors hold one part at a time.

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import Lookup
+from kerbside.sources.folders import literal
+from kerbside.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,7 +19,7 @@ SCHEMAS = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with all its columns, of which `SCHEMAS` has the usual ones."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(literal(table_path(data_dir, name)))
 
 
 def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -30,10 +32,16 @@ def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return documents.join(side, documents["doc_id"] == side["listed_id"], how)
 
 
-def rewrite_texts(documents: DataFrame, rewritten: Column) -> DataFrame:
-    """Replace each text for which `rewritten` is not null, and recount `n_chars` if there is one."""
-    documents = documents.withColumn("text", F.coalesce(rewritten, "text"))
-    if "n_chars" not in documents.columns:
-        return documents
-    recounted = F.length("text").cast(documents.schema["n_chars"].dataType)
-    return documents.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
+def wrap_rows(documents: DataFrame) -> DataFrame:
+    """Each document as one struct, `row`, beside which no added column can clash with its own."""
+    return documents.select(F.struct("*").alias("row"))
+
+
+def rewrite_texts(wrapped: DataFrame, rewritten: Column) -> DataFrame:
+    """Undo `wrap_rows`. Where `rewritten` is not null it becomes the text, and any `n_chars` is recounted."""
+    fields = wrapped.schema["row"].dataType
+    row = F.col("row").withField("text", F.coalesce("rewritten", "row.text"))
+    if "n_chars" in fields.names:
+        recounted = F.length("rewritten").cast(fields["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(recounted, "row.n_chars"))
+    return wrapped.withColumn("rewritten", rewritten).select(row.alias("row")).select("row.*")
