@@ -32,7 +32,7 @@ class IdRanges:
         count, lowest = keys.agg(F.count("*"), F.min("key")).first()
         spacing = max(mean_rows, count // MAX_RANGES)
         opens = (F.pmod(F.xxhash64("key"), F.lit(spacing)) == 0) | (F.col("key") == lowest)
-        return cls(sorted(keys.where(opens).distinct().toArrow()["key"].to_pylist()))
+        return cls(sorted(key for (key,) in keys.where(opens).distinct().collect()))
 
     def number(self) -> Column:
         """The range of each document, from 0, found by binary search."""
