@@ -65,8 +65,13 @@ def tune(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> SparkSess
     """Apply each recommended setting that the session does not state itself."""
     context = spark.sparkContext
     if context.master.startswith("local"):
-        # Streaming state is never coalesced, and 200 partitions of it are slow on one machine.
-        defaults = {"spark.sql.shuffle.partitions": str(2 * context.defaultParallelism), **defaults}
+        defaults = {
+            # Streaming state is never coalesced, and 200 partitions of it are slow on one machine.
+            "spark.sql.shuffle.partitions": str(2 * context.defaultParallelism),
+            # Nor does one machine list the folders of many sites faster with a task for each.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(context.defaultParallelism),
+            **defaults,
+        }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
