@@ -6,6 +6,8 @@ also holds the tables `labels` and `benchmark`. All but the last return the colu
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from kerbside.llm.quality import classify_quality, drop_rejected, is_held_out
 from kerbside.llm.secret_scan import redact_secrets
 from kerbside.llm.tables import read_corpus_table
 from kerbside.llm.tokens import tokenizer_file
+from kerbside.session import build_session
+from kerbside.sources.folders import literal
 from kerbside.workspace import output_folder
 
 
@@ -61,5 +65,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(literal(f"{folder}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder below which each stage's result is written")
+    arguments = parser.parse_args()
+    print(f"{run(build_session(), arguments.data, arguments.output).count()} packed pieces")
