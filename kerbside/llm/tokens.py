@@ -10,6 +10,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from kerbside.llm.batches import binaries, flat_bytes, text_column
+from kerbside.llm.batches import binaries, flat_bytes, offsets_of, text_column
+from kerbside.llm.memo import Memo
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets the words that it has encoded when they take more memory than this.
-_MEMO_BYTES = 160 * 2**20
-_MEMO_ENTRY_BYTES = 120
+# A worker remembers the ids of so many words, in 64 MB.
+_MEMO_WORDS = 2**20
+
+# The library takes half the time for words that it is given as one text, so many at once.
+_WORDS_PER_TEXT = 256
 
 # The tokenizer steps under which no token spans one of the places that `_word_starts` finds.
 _CHARACTER_NORMALIZERS = [
@@ -101,9 +105,16 @@ class Encoder:
             all(step in _CHARACTER_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
             and _steps(settings["pre_tokenizer"], "pretokenizers") in _WORD_SPLITTERS
             and not any(token["normalized"] for token in settings["added_tokens"])
+            and all(special.startswith(("<", "[")) for special in self._specials)
         )
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = Memo(_MEMO_WORDS)
+
+        # Either the last token of a word has a suffix, or its first one has the space, written Ġ.
+        suffix, vocabulary = settings["model"].get("end_of_word_suffix"), self._tokenizer.get_vocab()
+        self._marks_ends = bool(suffix)
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._is_marked[number] = token.endswith(suffix) if suffix else token.startswith("Ġ")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it."""
@@ -115,20 +126,34 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = flat_bytes(self._look_up(distinct).take(words.indices))
+        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        spelled = [words[place].decode(errors="replace") for place in new]
-        for place, encoding in zip(new, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            found[place] = self._memo[words[place]] = np.array(encoding.ids, ID_TYPE).tobytes()
-            self._memo_bytes += _MEMO_ENTRY_BYTES + len(words[place]) + len(found[place])
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known = self._memo.get(words)
+        new = words.filter(known.is_null())
+        spelled = new.cast(pa.string())
+        is_plain = pc.match_substring_regex(spelled, r"^ \pL+$")
+        encoded = pa.nulls(len(new), pa.binary())
+        for chosen, encode in ((is_plain, self._encode_together), (pc.invert(is_plain), self._encode_each)):
+            encoded = pc.replace_with_mask(encoded, chosen, binaries(*encode(spelled.filter(chosen))))
+        self._memo.put(new, encoded)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        found = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), ID_TYPE), offsets_of(np.fromiter(map(len, found), int))
+
+    def _encode_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of a space and letters as running text, if each shows by exactly one marked token."""
+        if self._by_word:
+            cuts = [*range(0, len(words), _WORDS_PER_TEXT), len(words)]
+            ids, _ = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(cuts, words), ""))
+            marks = np.flatnonzero(self._is_marked[ids])
+            if len(marks) == len(words):
+                return ids, np.append(0, marks + 1) if self._marks_ends else np.append(marks, len(ids))
+        return self._encode_each(words)
 
 
 @lru_cache(maxsize=1)

@@ -28,6 +28,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty stretch of bytes, over all of them, eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    lengths = ends - starts
+    hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+    owner, part = expand((lengths - 1) // 8)
+    skipped = 8 * (part + 1)
+    rest = eights[starts[owner] + skipped] & _FIRST_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    np.add.at(hashes, owner, mix(rest ^ mix(skipped)))
+    return mix(hashes + lengths.astype(np.uint64))
+
+
 class Words:
     """The words of some texts with A-Z lower-cased, numbered through from the first text to the last.
 
@@ -51,16 +63,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, over all its bytes, eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
-        word, part = expand((lengths - 1) // 8)
-        skipped = 8 * (part + 1)
-        rest = eights[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        np.add.at(hashes, word, mix(rest ^ mix(skipped)))
-        return mix(hashes + lengths.astype(np.uint64))
+        """A 64-bit hash of each word."""
+        return hash_bytes(self.data, self.starts, self.ends)
 
     def spelled(self, words: np.ndarray) -> pa.Array:
         """The bytes of the words with the given numbers."""

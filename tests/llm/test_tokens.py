@@ -43,9 +43,10 @@ def test_any_text_gets_the_ids_of_the_library(name, texts):
 
 
 def test_forgetting_words_changes_no_id(word_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 1000)
-    for text in (prose(1, 100), prose(2, 100), prose(1, 100)):
-        assert encoded(encoder(word_tokenizer), [text]) == [library_ids(word_tokenizer, text)]
+    monkeypatch.setattr(tokens, "_MEMO_WORDS", 150)
+    forgetful = Encoder(Path(word_tokenizer).read_text("utf-8"))
+    for text in (prose(1, 100), prose(1, 110), prose(2, 100), prose(3, 900), prose(1, 100)):
+        assert encoded(forgetful, [text]) == [library_ids(word_tokenizer, text)]
 
 
 def test_a_tokenizer_that_splits_words_otherwise_gets_whole_texts(byte_tokenizer):
