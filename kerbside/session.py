@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which parsing a dozen columns at once would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each task holds several copies of a batch on its way to Python, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304",
 }
 
 # Further defaults for the sessions that the library starts itself.
