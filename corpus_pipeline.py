@@ -7,6 +7,8 @@ also holds the tables `labels` and `benchmark`. All but the last return the colu
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,32 +20,49 @@ from kerbside.llm.quality import classify_quality, drop_rejected, is_held_out
 from kerbside.llm.secret_scan import redact_secrets
 from kerbside.llm.tables import read_corpus_table
 from kerbside.llm.tokens import tokenizer_file
-from kerbside.session import build_session
+from kerbside.session import build_session, tune
 from kerbside.sources.folders import literal
 from kerbside.workspace import output_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _tuned(stage: Stage) -> Stage:
+    """Give the session the library's tuning wherever it has no value, also if a stage is run alone."""
+
+    @wraps(stage)
+    def tuned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return stage(tune(spark), docs, sf_dir)
+
+    return tuned
+
+
+@_tuned
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality ranking rejects. Null texts are scored as empty; rows with a null id stay."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return drop_rejected(docs, classify_quality(docs, labels))
 
 
+@_tuned
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the smallest id among near copies. Texts without words and null ids all stay."""
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
+@_tuned
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that holds ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), width=10)
 
 
+@_tuned
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret and recount `n_chars`. No row goes, and null texts stay null."""
     return redact_secrets(docs)
 
 
+@_tuned
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ids in sequences of 4096. A null or empty text is just the end id."""
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
