@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.skew import Lookup
-from kerbside.workspace import materialize
+from kerbside.workspace import materialize_as_files
 
 BLOCK_BYTES = 2**20
 
@@ -36,8 +36,8 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_bytes: int = BLOC
 
     `members` has the integers `group` and `node`, and a binary `payload`. A node may be in many groups.
     """
-    members = materialize(members)
-    large = materialize(_measured(members, "group").where(F.col("bytes") > block_bytes))
+    members = materialize_as_files(members)
+    large = materialize_as_files(_measured(members, "group").where(F.col("bytes") > block_bytes))
     blocks = _block_count(F.col("bytes"), F.col("size"), block_bytes)
     members = Lookup(large, ["group"]).join(members, "left").withColumn("blocks", blocks)
     is_anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < _ANCHORS)
@@ -51,7 +51,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_bytes: int = BLOC
         is_anchor.alias("is_anchor"),
         (F.col("blocks") > 1).alias("is_unfinished"),
     )
-    labelled = materialize(_label_blocks(placed, matcher))
+    labelled = materialize_as_files(_label_blocks(placed, matcher))
     tiles = _stray_tiles(labelled.where(F.col("payload").isNotNull()), block_bytes)
     if tiles is not None:
         labelled = labelled.union(_label_blocks(tiles, matcher))
@@ -100,7 +100,7 @@ def _stray_tiles(labelled: DataFrame, block_bytes: int) -> DataFrame | None:
         _block_count(core["bytes"], core["size"], block_bytes).alias("core_blocks"),
         F.when(strays > 0, _block_count(stray_bytes, strays, block_bytes)).alias("stray_blocks"),
     )
-    plans = Lookup(materialize(plans.dropna()), ["group"])
+    plans = Lookup(materialize_as_files(plans.dropna()), ["group"])
     if not plans.size_in_bytes:
         return None
     is_core = F.col("label") == F.col("core")

@@ -9,8 +9,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import hyperminhash
-from kerbside.llm.batches import binaries, flat_bytes, lists, text_column
+from kerbside.llm.batches import binaries, flat_bytes, lists, offsets_of, text_column
 from kerbside.llm.hyperminhash import BUCKETS
 from kerbside.llm.linking import BLOCK_BYTES, Similar, spanning_links
 from kerbside.llm.tables import match_ids
 from kerbside.llm.words import NOT_SPACE, Words
 from kerbside.operators.components import connected_components
 from kerbside.operators.skew import Lookup
-from kerbside.workspace import materialize
+from kerbside.workspace import materialize_as_files
 
 
 def find_near_duplicates(
@@ -43,8 +45,8 @@ def find_near_duplicates(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketched = materialize(_sketch_documents(texts, width))
-    sets = materialize(_distinct_sets(sketched, threshold))
+    sketched = materialize_as_files(_sketch_documents(texts, width))
+    sets = materialize_as_files(_distinct_sets(sketched, threshold))
 
     plausible = spanning_links(_band_groups(sets), partial(_by_estimate, threshold), block_bytes)
     neighbours = _with_texts(connected_components(plausible), sets, texts)
@@ -62,7 +64,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
 
     Rows with a null id all stay.
     """
-    found = materialize(find_near_duplicates(documents, width, threshold).where("NOT kept OR n_rows > 1"))
+    found = find_near_duplicates(documents, width, threshold)
+    found = materialize_as_files(found.where("NOT kept OR n_rows > 1"))
     single = match_ids(documents, found, "left_anti")
     repeated = found.where("kept")
     if repeated.isEmpty():
@@ -109,25 +112,25 @@ def _band_groups(sets: DataFrame) -> DataFrame:
     """
     keys = sets.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.when(F.count("*") > 1, F.min("node")).alias("group")).dropna()
-    members = Lookup(materialize(shared), ["band"]).join(keys)
-    members = materialize(members.select("group", "node").distinct())
+    members = Lookup(materialize_as_files(shared), ["band"]).join(keys)
+    members = materialize_as_files(members.select("group", "node").distinct())
     return Lookup(members, ["node"]).join(sets.select("node", F.col("registers").alias("payload")))
 
 
 def _with_texts(neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = Lookup(neighbourhoods, ["node"]).join(sets.select("node", "text_hash"))
-    rows = Lookup(materialize(wanted), ["node", "text_hash"]).join(texts.withColumnRenamed("doc_id", "node"))
+    wanted = materialize_as_files(Lookup(neighbourhoods, ["node"]).join(sets.select("node", "text_hash")))
+    rows = Lookup(wanted, ["node", "text_hash"]).join(texts.withColumnRenamed("doc_id", "node"))
     payload = F.col("text").cast("binary").alias("payload")
     return rows.select(F.col("component").alias("group"), "node", payload).distinct()
 
 
 def _classes(sets: DataFrame, components: DataFrame) -> DataFrame:
     """The `component_id` of each `digest` that has copies or links."""
-    smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    linked = materialize(Lookup(smallest, ["component"]).join(components).drop("component"))
+    smallest = materialize_as_files(components.groupBy("component").agg(F.min("node").alias("smallest")))
+    linked = materialize_as_files(Lookup(smallest, ["component"]).join(components).drop("component"))
     rows = Lookup(linked, ["node"]).join(sets.select("digest", "node", "copies"), "left")
     rows = rows.where((F.col("copies") > 1) | F.col("smallest").isNotNull())
-    return materialize(rows.select("digest", F.coalesce("smallest", "node").alias("component_id")))
+    return materialize_as_files(rows.select("digest", F.coalesce("smallest", "node").alias("component_id")))
 
 
 def _by_estimate(threshold: float, payloads: pa.Array) -> Similar:
@@ -136,18 +139,26 @@ def _by_estimate(threshold: float, payloads: pa.Array) -> Similar:
 
 
 def _by_full_sets(width: int, threshold: float, payloads: pa.Array) -> Similar:
-    parts, whole = Fraction(str(threshold)).as_integer_ratio()
+    """Compare the shingles themselves, which are numbered within the block, in whole-number arithmetic."""
+    parts, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
+    numbers: dict[tuple[bytes, ...], int] = defaultdict(count().__next__)
 
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
+    def numbered(text: bytes) -> np.ndarray:
         words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
+        shingles = zip(*(words[shift:] for shift in range(min(width, len(words)))))
+        return np.fromiter(set(map(numbers.__getitem__, shingles)), np.int64)
 
-    def alike(ours: set, theirs: set) -> bool:
-        common = len(ours & theirs)
-        return whole * common >= parts * (len(ours) + len(theirs) - common)
+    sets = [numbered(text) for text in payloads.to_pylist()]
+    sizes = np.array([len(members) for members in sets])
+    holder = np.full(len(numbers), -1, np.int32)
 
-    sets = [shingles(text) for text in payloads.to_pylist()]
-    return lambda one, others: np.array([alike(sets[one], sets[other]) for other in others.tolist()])
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        holder[sets[one]] = one
+        is_shared = holder[np.concatenate([sets[other] for other in others.tolist()])] == one
+        common = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
+        return whole * common >= parts * (sizes[one] + sizes[others] - common)
+
+    return similar
 
 
 def _register_rows(registers: pa.Array) -> np.ndarray:
