@@ -95,6 +95,11 @@ def with_delivery_faults(
     )
 
 
+def deal_runs(rows: DataFrame, *run: str) -> DataFrame:
+    """Shuffle rows by run over all partitions. Each run becomes a file, which costs more than its bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *run)
+
+
 def gather_runs(
     rows: DataFrame, aggregates: Sequence[Column], hour: Column, findings: Sequence[str]
 ) -> DataFrame:
@@ -104,7 +109,7 @@ def gather_runs(
     null to leave the slot out.
     """
     least = [F.min(name).alias(name) for name in [*_DELIVERY_FAULTS, *findings]]
-    slots = rows.groupBy("site_id", "datetime").agg(*aggregates, *least)
+    slots = deal_runs(rows.groupBy("site_id", "datetime").agg(*aggregates, *least), "site_id")
     return slots.groupBy("site_id").agg(F.sort_array(F.collect_list(hour)).alias("hours"), *least)
 
 
