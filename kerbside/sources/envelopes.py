@@ -7,6 +7,7 @@ run. `read_delivery_folder` gives that table for files on storage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -106,25 +107,25 @@ def open_envelopes(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     record = ", ".join(f"`{field.key}`: {field.json_type}" for field in fields)
     schema = f"roots array<struct<{RECORDS_KEY}: array<struct<{record}>>, seal: string>>"
     # The parser stops after the first value. Inside a wrapper it must read to the very end, so text
-    # behind the envelope breaks the file too. The body's own hash stands on both sides of it, which
+    # behind the envelope breaks the file too. A random seal stands on both sides of the body, which
     # no text that closes the wrapper early can supply.
-    seal = F.xxhash64("body").cast("string")
-    opening = F.format_string('{"roots":[{"seal":"%s"},', seal)
-    wrapped = F.concat(opening, "body", F.format_string(',{"seal":"%s"}]}', seal))
+    seal = uuid.uuid4().hex
+    sealed = f'{{"seal":"{seal}"}}'
+    wrapped = F.concat(F.lit(f'{{"roots":[{sealed},'), "body", F.lit(f",{sealed}]}}"))
     options = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false"}
-    parsed = compute_once(files, _seal=seal, _json=F.from_json(wrapped, f"{schema}, error string", options))
+    parsed = compute_once(files, _json=F.from_json(wrapped, f"{schema}, error string", options))
 
     json = F.col("_json")
     before, root, behind = (F.get(json["roots"], place) for place in range(3))
     records = F.coalesce(root[RECORDS_KEY], F.array())
     intact = (
         json["error"].isNull()
-        & (before["seal"] == F.col("_seal"))
-        & (behind["seal"] == F.col("_seal"))
+        & (before["seal"] == seal)
+        & (behind["seal"] == seal)
         & root.isNotNull()
         & F.forall(records, F.isnotnull)
     )
-    return compute_once(parsed, records=F.when(intact, records)).drop("body", "_seal", "_json")
+    return compute_once(parsed, records=F.when(intact, records)).drop("body", "_json")
 
 
 def count_records(files: DataFrame) -> DataFrame:
