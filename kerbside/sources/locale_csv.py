@@ -21,6 +21,9 @@ SEPARATOR = ";"
 
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# In a mounted folder, Hadoop would put a checksum beside each file, and refuse the file once it is edited.
+_EDITABLE = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -76,7 +79,7 @@ def write_locale_csv(
     cells = ranges.sortWithinPartitions(*series, "datetime").select(
         *[dialect.to_cell(named(field.name), field.dataType).alias(field.name) for field in table.schema]
     )
-    replacing(cells).options(**dialect.options, **_VERBATIM).csv(path, header=True)
+    replacing(cells).options(**dialect.options, **_VERBATIM, **_EDITABLE).csv(path, header=True)
     return path
 
 
@@ -103,7 +106,7 @@ def write_run_files(
 
     # Spark's writer has one header for all files. So it is given finished lines, and nothing to quote.
     writer = lines.sortWithinPartitions(*by, "row_no", "line_no").select(*by, "line").write.partitionBy(*by)
-    writer.options(**_VERBATIM, partitionOverwriteMode="static")
+    writer.options(**_VERBATIM, **_EDITABLE, partitionOverwriteMode="static")
     writer.csv(path, mode, sep=f"\x1f{uuid.uuid4().hex}", quote="", escapeQuotes=False, emptyValue=" ")
 
 

@@ -10,7 +10,7 @@ from kerbside.plans.sheets.site_weeks import load_site_weeks
 from kerbside.sources import stored as stored_module
 from kerbside.sources.envelopes import TRAFFIC_FIELDS, read_delivery_folder, read_envelopes
 from kerbside.sources.folders import numbers_in
-from kerbside.sources.locale_csv import Dialect, read_locale_csv, write_locale_csv
+from kerbside.sources.locale_csv import Dialect, read_locale_csv, write_locale_csv, write_run_files
 from kerbside.sources.sheets import read_sheet_files, sheet_rows
 from kerbside.sources.stored import BatchTable, KeyedTable, on_days
 from tests.builders import csv_lines, envelope, rows_of, sample, table
@@ -142,3 +142,15 @@ def test_a_keyed_table_follows_upserts_and_deletions_across_snapshots(spark, tmp
         expected = {key: value for key, value in (expected | rows).items() if value is not None}
     assert dict(rows_of(stored.read())) == expected == {2: 20, 3: 30}
     assert {path.split("batch=")[1][0] for path in stored.read().inputFiles()} == {"6", "7"}
+
+
+def test_a_written_file_that_is_edited_in_place_reads_back(spark, tmp_path):
+    hourly = table(spark, HOURLY, [(7, datetime(2025, 12, 6), 12, 30.5)])
+    runs = hourly.select("site_id", F.array(F.struct("datetime", "cars", "speed")).alias("hours"))
+    write_locale_csv(hourly, str(tmp_path), "table", ["site_id"])
+    write_run_files(runs, f"{tmp_path}/runs", ["site_id"])
+    for file in tmp_path.rglob("*.csv"):
+        file.write_text(file.read_text().replace("30,5", "41,5"))
+    for name in ("table", "runs"):
+        edited = read_locale_csv(spark, f"{tmp_path}/{name}", HOURLY)
+        assert rows_of(edited, "site_id", "cars", "speed") == [(7, 12, 41.5)]
