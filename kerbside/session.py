@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -52,12 +53,17 @@ _STARTUP = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For a JVM that runs the tasks itself. Batch jobs need throughput and not short pauses, and without its
+# native library Hadoop starts `chmod` for every file, which Linux can do without a helper process.
+_LOCAL_JVM = "-XX:+UseParallelGC" + (" -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"))
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("kerbside").config(map={**_STARTUP, **(settings or {})})
+    jvm = {"spark.driver.extraJavaOptions": _LOCAL_JVM} if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("kerbside").config(map={**_STARTUP, **jvm, **(settings or {})})
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate(), TUNING | _OWN_TUNING)
