@@ -3,6 +3,9 @@
 A paragraph is a line. A section ends after an empty line or after a paragraph whose hash starts
 with 0 or 1, which is one in eight. These ends depend on content and not on position, so inserting a
 paragraph changes only the section that it falls into. Equal roots mean equal texts.
+
+A paragraph also lists short hashes of its sentences. So an edit can be located within a long
+paragraph, or in a text without line breaks, and what it leaves alone still counts as shared.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 from kerbside.operators.columns import union_parts
 from kerbside.workspace import materialize
 
-_HASH_LENGTH = 64
+# The place after a sentence's closing mark and space; full-width marks take no space.
+_SENTENCE_END = r"(?<=[.!?] |[。！？])(?!\z)"
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -27,11 +31,16 @@ def merkle_tree(text: Column) -> Column:
     """A text's `root` and `sections`; a null text has the tree of an empty one.
 
     A section has a `hash`, the number of its `first` paragraph, from 0, and its `paragraphs`, each
-    with `hash` and `n_chars`. Hashes are SHA-256 in hex, with a different prefix on each level.
+    with `hash`, `n_chars` and `sentences`. These hashes are SHA-256 in hex, with a different prefix
+    on each level. A sentence has `n_chars` and a `hash` of 64 bits, on which no root depends.
     """
 
+    def sentence(content: Column) -> Column:
+        return F.struct(F.xxhash64(F.rtrim(content)).alias("hash"), F.length(content).alias("n_chars"))
+
     def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"))
+        sentences = F.transform(F.split(paragraph, _SENTENCE_END), sentence).alias("sentences")
+        return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"), sentences)
 
     def crown(sections: Column) -> Column:
         root = _hash("R", F.array_join(sections["hash"], ""))
@@ -42,13 +51,13 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The Jaccard similarity of two trees' distinct nodes, paragraphs weighted by their length.
+    """The Jaccard similarity of two trees' distinct nodes, sentences weighted by their length.
 
-    It is 1 only for equal texts, and 0 for texts without a common paragraph.
+    It is 1 only for equal texts, and 0 for texts without a common sentence or empty line.
     """
 
     def weight(nodes: Column) -> Column:
-        weights = F.transform(nodes, lambda node: F.substr(node, F.lit(_HASH_LENGTH + 1)).cast("bigint"))
+        weights = F.transform(nodes, lambda node: F.substring_index(node, ":", 1).cast("bigint"))
         return F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
     def ratio(both: Column) -> Column:
@@ -84,6 +93,22 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     other version lacks are opened. So moved paragraphs are not reported, and a document on one side
     only is reported whole. Rows with one id are compared as one document; null ids are left out.
     """
+    edits = _edited_paragraphs(before, after)
+    return edits.select("doc_id", "change", "section", "paragraph", "leaf.n_chars").distinct()
+
+
+def locate_edited_sentences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like `locate_edits`, one level down: each differing `sentence` of a paragraph, with its `n_chars`.
+
+    A sentence that only moved between the edited paragraphs of its document is not reported.
+    """
+    place = ["doc_id", "change", "section", "paragraph"]
+    opened = F.posexplode("leaf.sentences").alias("sentence", "node")
+    edits = _unmatched(_edited_paragraphs(before, after).select(*place, opened), "node.hash")
+    return edits.select(*place, "sentence", "node.n_chars").distinct()
+
+
+def _edited_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
     roots = union_parts(
         trees.select("doc_id", F.lit(change).alias("change"), "tree").dropna(subset="doc_id")
         for change, trees in (("removed", before), ("added", after))
@@ -94,9 +119,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     paragraphs = _unmatched(sections, "node.hash").select(
         "doc_id", "change", "section", "node.first", F.posexplode("node.paragraphs").alias("place", "leaf")
     )
-    number = (F.col("first") + F.col("place")).alias("paragraph")
-    edits = _unmatched(paragraphs, "leaf.hash")
-    return edits.select("doc_id", "change", "section", number, "leaf.n_chars").distinct()
+    return _unmatched(paragraphs, "leaf.hash").withColumn("paragraph", F.col("first") + F.col("place"))
 
 
 def _unmatched(nodes: DataFrame, digest: str) -> DataFrame:
@@ -123,12 +146,13 @@ def _sections(leaves: Column) -> Column:
 
 
 def _weighted_nodes(tree: Column) -> Column:
-    """Each node as its hash followed by its weight, since set functions are fast only on plain values."""
-    inner = F.array_append(tree["sections"]["hash"], tree["root"])
+    """Each node as the text weight:hash, since set functions are fast only on plain values."""
     leaves = F.flatten(tree["sections"]["paragraphs"])
+    inner = F.concat(F.array(tree["root"]), tree["sections"]["hash"], leaves["hash"])
+    sentences = F.flatten(leaves["sentences"])
     return F.concat(
-        F.transform(inner, lambda node: F.concat(node, F.lit("1"))),
-        F.transform(leaves, lambda leaf: F.concat(leaf["hash"], (leaf["n_chars"] + 1).cast("string"))),
+        F.transform(inner, lambda digest: F.concat(F.lit("1:"), digest)),
+        F.transform(sentences, lambda sentence: F.concat_ws(":", sentence["n_chars"], sentence["hash"])),
     )
 
 

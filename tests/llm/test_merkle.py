@@ -6,7 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.merkle import fingerprint_documents, first_difference, likeness, locate_edits, merkle_tree
+from kerbside.llm.merkle import (
+    fingerprint_documents,
+    first_difference,
+    likeness,
+    locate_edited_sentences,
+    locate_edits,
+    merkle_tree,
+)
 from kerbside.operators.columns import compute_once
 from tests.builders import table
 from tests.llm.corpus import bag, documents
@@ -47,6 +54,8 @@ def test_likeness_and_first_difference(spark):
         ("same\n\nold", "same\n\nnew", 7 / 19, 2),
         ("same\n", "same\n\nnew", 7 / 14, 2),
         ("a\n\nb\n", "b\n\na\n", 7 / 9, 0),
+        # Shared: 9 for the first sentence. Each side has 4 for the second, and 3 nodes above it.
+        ("It held. Old.", "It held. New!", 9 / 23, 0),
         (text, text + "\nmore", pytest.approx(0.99, abs=0.01), 60),
         (text, text.replace("paragraph 41", "changed"), pytest.approx(0.97, abs=0.01), 41),
     ]
@@ -69,3 +78,17 @@ def test_an_insertion_changes_few_sections_and_is_located(spark):
     ]
     old, new = ({section.hash for section in trees.first().tree.sections} for trees in (before, after))
     assert len(old) > 5 and len(old - new) == 2
+
+
+def test_an_edit_within_a_paragraph_is_located_by_sentence(spark):
+    old = [(1, "Title\nOne. Two? Three! Four."), (2, "一。二。"), (3, "Same."), (3, "Same."), (4, None)]
+    new = [(1, "Title\nOne. Two? Other! Four. More"), (2, "一。三四。"), (3, "Same."), (4, ""), (None, "x")]
+    before, after = (fingerprint_documents(documents(spark, rows)) for rows in (old, new))
+    edits = locate_edited_sentences(before, after)
+    assert sorted(bag(edits, "doc_id", "change", "paragraph", "sentence", "n_chars").elements()) == [
+        (1, "added", 1, 2, 7),
+        (1, "added", 1, 4, 4),
+        (1, "removed", 1, 2, 7),
+        (2, "added", 0, 1, 3),
+        (2, "removed", 0, 1, 2),
+    ]
