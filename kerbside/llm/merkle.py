@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from kerbside.operators.columns import union_parts
 from kerbside.workspace import materialize
 
-# The place after a sentence's closing mark and space; full-width marks take no space.
-_SENTENCE_END = r"(?<=[.!?] |[。！？])(?!\z)"
+# What closes a sentence; full-width marks take no space.
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def merkle_tree(text: Column) -> Column:
         return F.struct(F.xxhash64(F.rtrim(content)).alias("hash"), F.length(content).alias("n_chars"))
 
     def leaf(paragraph: Column) -> Column:
-        sentences = F.transform(F.split(paragraph, _SENTENCE_END), sentence).alias("sentences")
+        sentences = F.transform(_sentences(paragraph), sentence).alias("sentences")
         return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"), sentences)
 
     def crown(sections: Column) -> Column:
@@ -129,6 +129,13 @@ def _unmatched(nodes: DataFrame, digest: str) -> DataFrame:
     return nodes.join(nodes.select("doc_id", "hash", opposite), ["doc_id", "hash", "change"], "left_anti")
 
 
+def _sentences(paragraph: Column) -> Column:
+    """Cut after each sentence's end. Marking the ends first is far cheaper than a look-behind pattern."""
+    for end in _SENTENCE_ENDS:
+        paragraph = F.replace(paragraph, F.lit(end), F.lit(f"{end}\n"))
+    return F.array_remove(F.split(paragraph, "\n"), "")
+
+
 def _sections(leaves: Column) -> Column:
     def closes(count: Column) -> Column:
         last = F.element_at(leaves, count)
