@@ -6,6 +6,7 @@ one document is preferred to another as the logistic function of the difference
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import offsets_of
-from kerbside.llm.tables import match_ids
 from kerbside.llm.text_features import FEATURES, text_features
 from kerbside.operators.skew import Lookup
 from kerbside.workspace import materialize
@@ -22,6 +22,9 @@ from kerbside.workspace import materialize
 # The score of a document whose strength lies exactly at the cut.
 PASS_SCORE = 0.3
 
+# The default bound on the pairs that a ranking is fitted on.
+MAX_PAIRS = 50_000
+
 # Strengths are counted in bins of this width. Features are shares, so the weights bound their number.
 _BIN = 2**-7
 
@@ -34,50 +37,68 @@ class Cut:
     quantile: float
 
 
-def classify_quality(
+@dataclass(frozen=True)
+class QualityModel:
+    """A weight for each of the `FEATURES`, and a cut. It judges any text, also of a later crawl."""
+
+    weights: tuple[float, ...]
+    cut: Cut
+
+    def score(self, features: Column) -> Column:
+        """From 0 to 1, rising with the strength, and `PASS_SCORE` at the cut."""
+        shortfall = self.cut.strength - strength(features, self.weights)
+        return PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(shortfall))
+
+
+def learn_quality(
     documents: DataFrame,
     labels: DataFrame | None = None,
     preferences: DataFrame | None = None,
     reject_quantile: float | None = None,
-    max_pairs: int = 50_000,
-) -> DataFrame:
-    """Score every document: `doc_id`, `score`, `predicted`, `strength` and `reject_quantile`.
+    max_pairs: int = MAX_PAIRS,
+) -> QualityModel:
+    """Learn a ranking, and cut it at a quantile of all documents.
 
     The ranking is learnt from at most `max_pairs` pairs, either given as `preferences` (`winner`,
-    `loser`) or formed from `labels` (`doc_id`, `quality` 0 or 1). It is cut at `reject_quantile` of
-    all documents, by default at the quantile that best separates the labels. `score` runs from 0
-    to 1, and `predicted` is 1 from `PASS_SCORE` on. Equal texts get equal results.
+    `loser`) or formed from `labels` (`doc_id`, `quality` 0 or 1). It is cut at `reject_quantile`,
+    by default at the quantile that best separates the labels.
 
-    Each input row gives one row, also with a null or repeated id; a null text is scored as an empty
-    one. Labels and pairs with nulls or unknown ids are ignored, and so are contradicting labels.
-    With nothing to learn from, every document gets `PASS_SCORE`.
+    Labels and pairs with nulls or unknown ids are ignored, and so are contradicting labels. With
+    nothing to learn from, the model gives every text `PASS_SCORE`.
     """
-    if labels is None and (preferences is None or reject_quantile is None):
-        raise ValueError("give labels, or both preferences and reject_quantile")
-    rows = documents.select("doc_id", text_features(F.col("text")).alias("features"))
-    if labels is None:
-        rows = rows.withColumn("quality", F.lit(None).cast("int"))
-    else:
-        rows = rows.join(_agreed(labels), "doc_id", "left")
-    rows = materialize(rows)
-    if preferences is None:
-        preferences = pairs_from_labels(rows, max_pairs)
-    weights = fit_ranking(rows, preferences, max_pairs)
-    ranked = rows.withColumn("strength", strength(F.col("features"), weights))
-    cut = find_cut(ranked, reject_quantile)
-    score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(cut.strength - F.col("strength")))
-    return ranked.select(
+    return _learn(documents, labels, preferences, reject_quantile, max_pairs)[0]
+
+
+def classify_quality(
+    documents: DataFrame,
+    labels: DataFrame | None = None,
+    preferences: DataFrame | None = None,
+    reject_quantile: float | None = None,
+    max_pairs: int = MAX_PAIRS,
+) -> DataFrame:
+    """Score every document by the model of `learn_quality`, reading each text once for both.
+
+    Gives `doc_id`, `score`, `predicted` (1 from `PASS_SCORE` on), `strength` and `reject_quantile`.
+    Each input row gives one row, also with a null or repeated id. Equal texts get equal results,
+    and a null text is scored as an empty one.
+    """
+    model, rows = _learn(documents, labels, preferences, reject_quantile, max_pairs)
+    score = model.score(F.col("features"))
+    return rows.select(
         "doc_id",
         score.alias("score"),
         (score >= PASS_SCORE).cast("int").alias("predicted"),
-        "strength",
-        F.lit(cut.quantile).alias("reject_quantile"),
+        strength(F.col("features"), model.weights).alias("strength"),
+        F.lit(model.cut.quantile).alias("reject_quantile"),
     )
 
 
-def drop_rejected(documents: DataFrame, scores: DataFrame) -> DataFrame:
-    """The documents without those whose id `classify_quality` rejected; rows with a null id stay."""
-    return match_ids(documents, scores.where(F.col("predicted") == 0), "left_anti")
+def drop_rejected(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows whose own text reaches `PASS_SCORE`, whatever their id; a null text counts as empty.
+
+    Rows are judged where they lie, so no text is shuffled however many are rejected.
+    """
+    return documents.where(model.score(text_features(F.col("text"))) >= PASS_SCORE)
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -132,9 +153,9 @@ def bradley_terry(differences: np.ndarray, penalty: float) -> np.ndarray:
     return weights / scale
 
 
-def strength(features: Column, weights: np.ndarray) -> Column:
+def strength(features: Column, weights: Sequence[float]) -> Column:
     """A document's strength under fitted weights, in log odds."""
-    return sum(features[index] * float(weight) for index, weight in enumerate(weights))
+    return sum(features[index] * weight for index, weight in enumerate(weights))
 
 
 def find_cut(ranked: DataFrame, quantile: float | None = None) -> Cut:
@@ -162,6 +183,31 @@ def find_cut(ranked: DataFrame, quantile: float | None = None) -> Cut:
     return Cut(float((lowest + edge) * _BIN), float(below[edge] / below[-1]))
 
 
+def _learn(
+    documents: DataFrame,
+    labels: DataFrame | None,
+    preferences: DataFrame | None,
+    reject_quantile: float | None,
+    max_pairs: int,
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and the stored `doc_id` and `features` of all documents."""
+    if labels is None and (preferences is None or reject_quantile is None):
+        raise ValueError("give labels, or both preferences and reject_quantile")
+    if reject_quantile is not None and not 0 <= reject_quantile <= 1:
+        raise ValueError(f"reject_quantile must lie between 0 and 1, not at {reject_quantile}")
+    rows = documents.select("doc_id", text_features(F.col("text")).alias("features"))
+    if labels is None:
+        rows = rows.withColumn("quality", F.lit(None).cast("int"))
+    else:
+        rows = rows.join(_agreed(labels), "doc_id", "left")
+    rows = materialize(rows)
+    if preferences is None:
+        preferences = pairs_from_labels(rows, max_pairs)
+    weights = tuple(fit_ranking(rows, preferences, max_pairs).tolist())
+    ranked = rows.withColumn("strength", strength(F.col("features"), weights))
+    return QualityModel(weights, find_cut(ranked, reject_quantile)), rows
+
+
 def _agreed(labels: DataFrame) -> DataFrame:
     grades = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     return grades.agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("quality"))

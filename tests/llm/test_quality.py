@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.quality import PASS_SCORE, bradley_terry, classify_quality, drop_rejected, find_cut
+from kerbside.llm.quality import (
+    PASS_SCORE,
+    bradley_terry,
+    classify_quality,
+    drop_rejected,
+    find_cut,
+    learn_quality,
+)
 from kerbside.llm.queries import quality_scores
 from kerbside.llm.text_features import FEATURES, text_features
 from tests.builders import table
@@ -17,6 +24,7 @@ LABELS = "doc_id bigint, quality bigint"
 # Made-up prose, and the same kind of text deliberately spoilt by shouting.
 GOOD = [(100 + n, prose(n, 40 + 5 * n)) for n in range(30)]
 BAD = [(200 + n, prose(n, 40 + 15 * n).upper().replace(" ", "!! ")) for n in range(10)]
+MARKS = [(doc_id, int(doc_id < 200)) for doc_id, _ in GOOD + BAD]
 
 
 def test_the_fit_recovers_the_weights_behind_noisy_preferences():
@@ -48,8 +56,24 @@ def test_a_few_preferences_and_a_quantile_reject_the_worst_documents(spark):
     frame = documents(spark, GOOD + BAD)
     pairs = [(100 + n, 200 + n % 3) for n in range(12)] + [(100, None), (100, 999)]
     preferences = table(spark, "winner bigint, loser bigint", pairs)
-    scores = classify_quality(frame, preferences=preferences, reject_quantile=0.25, max_pairs=8)
-    assert sorted(bag(drop_rejected(frame, scores), "doc_id", "text")) == GOOD
+    model = learn_quality(frame, preferences=preferences, reject_quantile=0.25, max_pairs=8)
+    assert sorted(bag(drop_rejected(frame, model), "doc_id", "text")) == GOOD
+
+
+def test_unseen_rows_are_judged_by_their_own_text_without_a_shuffle(spark, capsys):
+    model = learn_quality(documents(spark, GOOD + BAD), table(spark, LABELS, MARKS))
+    good, bad = prose(70, 90), prose(71, 90).upper().replace(" ", "!! ")
+    kept = drop_rejected(documents(spark, [(1, good), (1, bad), (None, good), (None, bad)]), model)
+    assert bag(kept, "doc_id", "text") == Counter([(1, good), (None, good)])
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("evaluate(") == 1
+
+
+@pytest.mark.parametrize("share", [-0.1, 25])
+def test_a_quantile_outside_zero_to_one_is_refused(spark, share):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        learn_quality(documents(spark, GOOD), table(spark, LABELS, MARKS), reject_quantile=share)
 
 
 def test_the_cut_keeps_ties_together_and_else_follows_the_labels(spark):
@@ -62,15 +86,14 @@ def test_the_cut_keeps_ties_together_and_else_follows_the_labels(spark):
 def test_every_odd_row_is_scored_and_odd_labels_are_ignored(spark, odd):
     rows, frame = odd
     frame = frame.unionByName(documents(spark, GOOD + BAD, clashing=True))
-    marks = [(doc_id, int(doc_id < 200)) for doc_id, _ in GOOD + BAD]
-    labels = table(spark, LABELS, [*marks, *marks, (None, 1), (4, None), (8, 0), (8, 1), (999, 0)])
+    labels = table(spark, LABELS, [*MARKS, *MARKS, (None, 1), (4, None), (8, 0), (8, 1), (999, 0)])
     scores = classify_quality(frame, labels)
     assert bag(scores, "doc_id") == Counter((doc_id,) for doc_id, _ in rows + GOOD + BAD)
     assert all(0 <= score <= 1 for (score,) in bag(scores, "score"))
     assert len(bag(scores.where("doc_id IN (7, 8) AND predicted = 1"), "score")) == bool(rows)
-    kept = drop_rejected(frame, scores)
-    assert kept.columns == frame.columns
-    assert bag(kept.where("doc_id IS NULL")) == bag(frame.where("doc_id IS NULL"))
+    kept = drop_rejected(frame, learn_quality(frame, labels))
+    assert kept.columns == frame.columns and bag(kept) <= bag(frame)
+    assert bag(kept, "doc_id") == bag(scores.where("predicted = 1"), "doc_id")
 
 
 @pytest.mark.parametrize("marks", [[], [(7, 0), (9, 0)]], ids=["no labels", "one kind"])
