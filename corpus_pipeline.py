@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.near_duplicates import drop_near_duplicates
 from kerbside.llm.packing import pack_documents
-from kerbside.llm.quality import classify_quality, drop_rejected, is_held_out
+from kerbside.llm.quality import drop_rejected, is_held_out, learn_quality
 from kerbside.llm.secret_scan import redact_secrets
 from kerbside.llm.tables import read_corpus_table
 from kerbside.llm.tokens import tokenizer_file
@@ -39,9 +39,9 @@ def _tuned(stage: Stage) -> Stage:
 
 @_tuned
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranking rejects. Null texts are scored as empty; rows with a null id stay."""
+    """Drop each row whose own text the quality ranking rejects, whatever its id. Null counts as empty."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
-    return drop_rejected(docs, classify_quality(docs, labels))
+    return drop_rejected(docs, learn_quality(docs, labels))
 
 
 @_tuned
