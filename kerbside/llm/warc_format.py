@@ -12,6 +12,9 @@ _HEADER_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
+# Reads ask for no more than this at once, as a damaged file may declare any length.
+_READ_BYTES = 2**20
+
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those of its fields that are not None. Control characters are percent-encoded."""
@@ -24,20 +27,13 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, with lower-case names, and its block. Damage raises `ValueError`."""
-    while line := stream.readline():
+    while line := stream.readline(_READ_BYTES):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("expected the start of a record")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip()
-        length = int(fields.get("content-length", ""))
-        block = stream.read(max(length, 0))
-        if len(block) != length:
-            raise ValueError("the record is cut off")
-        yield fields, block
+        fields = _read_fields(stream)
+        yield fields, _read_block(stream, int(fields.get("content-length", "")))
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -69,3 +65,28 @@ def decode_body(header: bytes, body: bytes) -> bytes:
         chunks.append(body[opening.end() : end])
         position = end + 2
     raise ValueError(f"broken chunk at byte {position}")
+
+
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the next empty line. A line that starts with a blank continues the one before."""
+    fields, name = {}, None
+    while (line := stream.readline().decode(errors="replace")).strip():
+        if line[0] in " \t" and name is not None:
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    if not line:
+        raise ValueError("the header is cut off")
+    return fields
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    parts, missing = [], length
+    while missing > 0 and (part := stream.read(min(missing, _READ_BYTES))):
+        parts.append(part)
+        missing -= len(part)
+    if missing or stream.readline(_READ_BYTES).strip():
+        raise ValueError(f"the block does not end after its {length} bytes")
+    return b"".join(parts)

@@ -17,6 +17,7 @@ from kerbside.functions.text import first_that_applies
 from kerbside.llm.batches import map_rows
 from kerbside.llm.files import list_files, open_file
 from kerbside.llm.warc_format import decode_body, parse_records, split_http
+from kerbside.operators.columns import union_parts
 from kerbside.operators.skew import Lookup
 from kerbside.workspace import materialize
 
@@ -53,7 +54,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     `conflicting_segments`, `length_mismatch`, `broken_chunks` and `digest_mismatch`. A damaged file
     gives its records up to the damage, and one row with the status `unreadable`.
 
-    Files are streamed twice, so that only segments are shuffled and whole records never are.
+    Files are streamed three times instead of being copied: to verify segments, to join them, and
+    for the whole records, which are never shuffled.
     """
     paths = files.select("path")
     paths = paths.repartition(max(1, paths.count()))
@@ -67,27 +69,23 @@ def read_archives(files: DataFrame) -> DataFrame:
 def reassemble(segments: DataFrame) -> DataFrame:
     """Join the segments of each origin in the order of their numbers, and verify the total length.
 
-    A segment that was archived twice counts once, so a group is no larger than its record.
+    Origins are verified first, on numbers, lengths and hashes alone, and only sound ones gather
+    their blocks. So no group is larger than one record, even if a faulty crawler gave a million
+    records one id. A segment that was archived twice counts once, and all segments without any id
+    give one row, with the status `missing_segment`.
     """
     number = F.col("number").try_cast("int")
-    # Under the string type the bytes are unchanged, and Spark can keep them in a set and join them at once.
-    part = F.struct(number.alias("number"), F.col("block").cast("string").alias("block"))
-    records = segments.groupBy(F.coalesce("origin_id", "record_id").alias("origin")).agg(
-        F.min(F.when(number == 1, F.struct(*_HEAD))).alias("head"),
-        F.sort_array(F.collect_set(part)).alias("parts"),
-        F.max(F.col("total_length").try_cast("bigint")).alias("total_length"),
+    segments = segments.select(
+        F.coalesce("origin_id", "record_id", F.lit("")).alias("origin"),
+        number.alias("number"),
+        F.when(number == 1, F.struct(*_HEAD)).alias("head"),
+        F.col("total_length").try_cast("bigint").alias("total_length"),
+        "block",
     )
-    numbers = F.array_distinct("parts.number")
-    records = records.withColumn("block", F.array_join("parts.block", "").cast("binary"))
-    is_complete = F.col("total_length").isNotNull() & (numbers == F.sequence(F.lit(1), F.size(numbers)))
-    faults = {
-        "missing_segment": ~is_complete,
-        "conflicting_segments": F.size(numbers) < F.size("parts"),
-        "length_mismatch": F.length("block") != F.col("total_length"),
-    }
-    status = first_that_applies(faults, "ok").alias("status")
-    records = records.select("origin", "head.*", F.size(numbers).alias("n_segments"), status, "block")
-    return records.withColumn("record_id", F.col("origin")).drop("origin")
+    faulty = materialize(_verify_origins(segments).where(F.col("status") != "ok"))
+    sound = _join_blocks(Lookup(faulty.select("origin"), ["origin"]).join(segments, "left_anti"))
+    records = union_parts([sound, faulty]).select("origin", "head.*", "n_segments", "status", "block")
+    return records.withColumn("record_id", F.nullif("origin", F.lit(""))).drop("origin")
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -112,6 +110,34 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     return records.where(~is_revisit).unionByName(resolved.drop("original"), allowMissingColumns=True)
 
 
+def _verify_origins(segments: DataFrame) -> DataFrame:
+    """Each origin's `head`, `n_segments` and `status`, from aggregates of a fixed size."""
+    measured = segments.withColumns({"length": F.length("block"), "hash": F.xxhash64("block")}).drop("block")
+    declared = [F.min("head").alias("head"), F.max("total_length").alias("total_length")]
+    numbered = measured.groupBy("origin", "number").agg(
+        *declared, F.max("length").alias("length"), (F.min("hash") != F.max("hash")).alias("is_forked")
+    )
+    count = F.count("*").cast("int")
+    is_gapless = (F.count_if(F.col("number") >= 1) == count) & (F.max("number") == count)
+    faults = {
+        "missing_segment": (F.col("origin") == "") | F.max("total_length").isNull() | ~is_gapless,
+        "conflicting_segments": F.bool_or("is_forked"),
+        "length_mismatch": F.sum("length") != F.max("total_length"),
+    }
+    status = first_that_applies(faults, "ok").alias("status")
+    return numbered.groupBy("origin").agg(F.min("head").alias("head"), count.alias("n_segments"), status)
+
+
+def _join_blocks(verified: DataFrame) -> DataFrame:
+    # Under the string type the bytes are unchanged, and Spark can keep them in a set and join them at once.
+    part = F.struct("number", F.col("block").cast("string").alias("block"))
+    parts = F.sort_array(F.collect_set(part)).alias("parts")
+    records = verified.groupBy("origin").agg(F.min("head").alias("head"), parts)
+    block = F.array_join("parts.block", "").cast("binary").alias("block")
+    n_segments = F.size("parts").alias("n_segments")
+    return records.select("origin", "head", n_segments, F.lit("ok").alias("status"), block)
+
+
 def _scan(paths: DataFrame, segments: bool) -> DataFrame:
     """Either the physical records that are segments, or those that are not."""
 
