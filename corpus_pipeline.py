@@ -9,6 +9,7 @@ from __future__ import annotations
 from argparse import ArgumentParser
 from collections.abc import Callable
 from functools import wraps
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from kerbside.llm.secret_scan import redact_secrets
 from kerbside.llm.tables import read_corpus_table
 from kerbside.llm.tokens import tokenizer_file
 from kerbside.session import build_session, tune
-from kerbside.sources.folders import literal
+from kerbside.sources.folders import is_file, literal, names_in
 from kerbside.workspace import output_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -78,19 +79,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, each written to a new Parquet folder of its name and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to `documents`, each written to a new Parquet folder of its name and read back.
+
+    An `output_dir` that an earlier run wrote to is refused. With `resume`, that run is continued
+    after its last finished stage instead, so the data must be the same as then.
+    """
     folder = output_folder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(literal(f"{folder}/{name}"))
+        path, is_finished = _next_attempt(spark, folder, name) if resume else (f"{folder}/{name}", False)
+        if not is_finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(literal(path))
     return docs
 
 
+def _next_attempt(spark: SparkSession, folder: str, stage: str) -> tuple[str, bool]:
+    """A stage's finished folder or else an unused one, and which it is. Unfinished ones are left alone."""
+    existing = names_in(spark, folder)
+    for attempt in count(1):
+        name = stage if attempt == 1 else f"{stage}-{attempt}"
+        if name not in existing or is_file(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}", name in existing
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="folder below which each stage's result is written")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run on the same data")
     arguments = parser.parse_args()
-    print(f"{run(build_session(), arguments.data, arguments.output).count()} packed pieces")
+    print(f"{run(build_session(), arguments.data, arguments.output, arguments.resume).count()} packed pieces")
