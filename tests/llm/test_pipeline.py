@@ -4,7 +4,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tests.builders import arrow_table
 from tests.llm.corpus import CLASHING, ODD_ROWS, bag, id_bytes, library_ids, prose
@@ -48,3 +51,25 @@ def test_unlabelled_odd_rows_lose_only_their_copies(spark, tmp_path, rows):
     packed = run(spark, write_corpus(tmp_path, rows))
     expected = Counter((doc_id,) for doc_id, _ in rows) - Counter([(7,), (8,), (9,)])
     assert bag(packed.where("piece = 0"), "doc_id") == expected
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def appending(mark):
+        def stage(spark, docs, sf_dir):
+            calls.append(mark)
+            suffix = F.raise_error("stopped").cast("string") if calls == ["a", "b"] else F.lit(mark)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return mark, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(mark) for mark in "abc"])
+    data, output = write_corpus(tmp_path, [(1, "text ")]), f"{tmp_path}/out[1]"
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, data, output)
+    for _ in range(2):
+        assert bag(run(spark, data, output, resume=True), "text") == {("text abc",): 1}
+    assert calls == ["a", "b", "b", "c"]
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(spark, data, output)
