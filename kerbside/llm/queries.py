@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import find_contamination
+from kerbside.llm.exact_duplicates import find_exact_duplicates
 from kerbside.llm.near_duplicates import find_near_duplicates
 from kerbside.llm.packing import pack_documents
 from kerbside.llm.quality import classify_quality, is_held_out
@@ -98,3 +99,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def exact_duplicate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first one with the same text apart from white space, and how many there are."""
+    return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
