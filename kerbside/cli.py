@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,25 +26,32 @@ from kerbside.model import (
     Period,
 )
 from kerbside.operators.checks import DataQualityError, require_none
+from kerbside.operators.sites import SiteBoxes
 from kerbside.plans.archive.joined import Archive
 from kerbside.plans.deliveries.landing import READINGS, SAMPLES, LandingZone
 from kerbside.plans.deliveries.reconciliation import reconcile
 from kerbside.plans.deliveries.unpacking import unpack_deliveries
 from kerbside.plans.sheets.combining import sheet_join
+from kerbside.plans.sheets.corrections import correct_files, hourly_values
 from kerbside.plans.weekly.chain import join_job_outputs, run_chain
 from kerbside.plans.weekly.environment import EnvironmentJob
 from kerbside.plans.weekly.join import JOINED, JoinOutput
 from kerbside.plans.weekly.runs import OK, WeeklyOutput, require_successful, week_folder
+from kerbside.plans.weekly.schedule import ScheduledWeek, catch_up_weeks
 from kerbside.plans.weekly.traffic import TrafficJob
 from kerbside.session import build_session
 from kerbside.sources.envelopes import read_delivery_folder
-from kerbside.sources.manifest import FILE
+from kerbside.sources.manifest import FILE, delivery_manifest, find_in_folder
 from kerbside.sources.sheets import read_sheet_files
 from kerbside.sources.tables import SCHEMAS, read_table, save_table
+from kerbside.streaming.arrivals import TrafficFileVerdicts, arrivals_of
+from kerbside.streaming.closed_hours import ClosedHours
+from kerbside.streaming.deadlines import OverdueFiles
 from kerbside.streaming.deliveries import EnvironmentHours
 from kerbside.workspace import output_folder
 
 _LAYOUTS = {"september": SEPTEMBER, "december": DECEMBER}
+_SITE_STREAMS = {"environment": EnvironmentHours, "closed": ClosedHours, "overdue": OverdueFiles}
 
 # The id of the one site, and of its feed, when a site is given on the command line.
 _ONLY = 0
@@ -52,7 +60,7 @@ _ONLY = 0
 def environment(spark: SparkSession, args: Namespace) -> None:
     """Turn delivered environment JSON files into an hourly CSV file per site."""
     campaign, sites = _campaign(args), _sites(spark, args)
-    files = read_delivery_folder(spark, args.input)
+    files = _expected_files(sites, args)
     output = EnvironmentJob(files, sites, campaign, args.half_width, args.measures).run(args.output)
     _preview(output.summary, "site summaries", _week_path(args, f"{ENVIRONMENT}/summary"))
     _conclude(output, ENVIRONMENT, args)
@@ -61,7 +69,7 @@ def environment(spark: SparkSession, args: Namespace) -> None:
 def traffic(spark: SparkSession, args: Namespace) -> None:
     """Turn delivered counter JSON files into an hourly CSV file per site."""
     campaign, sites, crossings = _campaign(args), _sites(spark, args), _crossings(spark, args)
-    files = read_delivery_folder(spark, args.input)
+    files = _expected_files(sites, args)
     output = TrafficJob(files, sites, crossings, campaign, args.vehicle_type).run(args.output)
     _preview(output.summary, "site summaries", _week_path(args, f"{TRAFFIC}/summary"))
     _conclude(output, TRAFFIC, args)
@@ -85,10 +93,10 @@ def join(spark: SparkSession, args: Namespace) -> None:
 
 def week(spark: SparkSession, args: Namespace) -> None:
     """Run the environment job, the traffic job and the join in order."""
-    campaign = _campaign(args)
+    campaign, sites = _campaign(args), _sites(spark, args)
     output = run_chain(
-        read_delivery_folder(spark, args.input),
-        _sites(spark, args),
+        _expected_files(sites, args),
+        sites,
         _crossings(spark, args),
         campaign,
         args.output,
@@ -102,6 +110,27 @@ def week(spark: SparkSession, args: Namespace) -> None:
         require_none(output.rejected, "rejected sites")
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Do the weekly jobs whose files have arrived since the last run, and publish each result once."""
+    sites, crossings = _sites(spark, args), _crossings(spark, args)
+    options = args.half_width, args.measures, args.vehicle_type
+    weeks = [ScheduledWeek(sites, crossings, own, args.output, *options) for own in _campaigns(args)]
+    finished = catch_up_weeks(weeks, partial(find_in_folder, args.input))
+    _preview(finished, "newly finished jobs", f"{args.output}/finished_jobs")
+    if args.enforce:
+        require_successful(finished)
+
+
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Bring the readings of a data folder into annotated CSV files, and leave all other cells alone."""
+    boxes = SiteBoxes(read_table(spark, args.data, "sites"), args.half_width)
+    values = hourly_values(read_table(spark, args.data, "env_readings"), boxes)
+    folder = output_folder(spark, args.output)
+    report = correct_files(args.files, values, folder)
+    _preview(report.rewritten, "rewritten files", f"{folder}/rewritten_files")
+    _preview(report.unplaced, "values without a row or column", f"{folder}/unplaced_values")
+
+
 def deliveries(spark: SparkSession, args: Namespace) -> None:
     """Report the missing, unexpected, broken and empty files of a delivery folder."""
     files, sites = read_delivery_folder(spark, args.input), _sites(spark, args)
@@ -128,13 +157,16 @@ def unpack(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Keep hourly means current from the environment files that arrive in a delivery folder."""
-    folder, sites = f"{args.output}/live_environment", _sites(spark, args)
-    job = EnvironmentHours(spark, folder, sites, [_campaign(args)])
-    files = read_delivery_folder(spark, args.input, as_stream=True)
-    job.start(files, every=args.every).awaitTermination()
-    newest = job.result().orderBy("datetime", "site_id", "measure", ascending=[False, True, True])
-    _preview(newest, "hourly means", folder)
+    """Run a streaming job on the files that arrive in a delivery folder."""
+    folder, files = f"{args.output}/live_{args.job}", read_delivery_folder(spark, args.input, as_stream=True)
+    if args.job == "verdicts":
+        job, stream = TrafficFileVerdicts(spark, folder), arrivals_of(files)
+    else:
+        job, stream = _SITE_STREAMS[args.job](spark, folder, _sites(spark, args), _campaigns(args)), files
+    job.start(stream, every=args.every).awaitTermination()
+    rows = job.result()
+    time = next(name for name in ("datetime", "event_time", "turn") if name in rows.columns)
+    _preview(rows.orderBy(rows[time].desc(), *rows.columns), "rows", folder)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -200,6 +232,14 @@ def _campaign(args: Namespace) -> Campaign:
     return replace(layout, period=period, slices=tuple(args.slices or layout.slices))
 
 
+def _campaigns(args: Namespace) -> list[Campaign]:
+    return [_campaign(args).later(periods) for periods in range(args.weeks)]
+
+
+def _expected_files(sites: DataFrame, args: Namespace) -> DataFrame:
+    return find_in_folder(args.input, delivery_manifest(sites, [_campaign(args)]), _ONLY)
+
+
 def _sites(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.sites:
         return read_table(spark, args.sites, "sites")
@@ -249,6 +289,10 @@ def _campaign_options(parser: ArgumentParser) -> None:
     parser.add_argument("--slices", nargs="+", help="the parts of a day, such as 00-12 12-00")
 
 
+def _weeks_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--weeks", type=int, default=1, help="how many periods in a row, from the first")
+
+
 def _enforce_options(parser: ArgumentParser) -> None:
     parser.add_argument("--enforce", action="store_true", help="fail if any run or check fails")
 
@@ -265,7 +309,7 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
 
     def add(command: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        own = commands.add_parser(command.__name__, help=command.__doc__)
+        own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         own.set_defaults(command=command)
         for add_options in option_groups:
             add_options(own)
@@ -274,11 +318,18 @@ def _parser() -> ArgumentParser:
     selection = (_folder_options, _site_options, _campaign_options)
     for job in (environment, traffic, week):
         add(job, *selection, _output_options, _record_options, _enforce_options)
+    add(catch_up, *selection, _weeks_options, _output_options, _record_options, _enforce_options)
     add(deliveries, *selection, _report_options, _enforce_options)
     add(land, _folder_options, _output_options)
     add(unpack, _folder_options, _output_options)
 
-    watching = add(watch, *selection, _output_options)
+    watching = add(watch, *selection, _weeks_options, _output_options)
+    watching.add_argument(
+        "--job",
+        choices=[*_SITE_STREAMS, "verdicts"],
+        default="environment",
+        help="current hourly means, hours closed for good, overdue files, or verdicts on counter files",
+    )
     watching.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
 
     joining = add(join, _campaign_options, _output_options, _enforce_options)
@@ -286,6 +337,11 @@ def _parser() -> ArgumentParser:
     joining.add_argument("--traffic", required=True, help="hourly traffic CSV")
     joining.add_argument("--by-site", action="store_true", help="the CSVs are outputs of our jobs")
 
+    correcting = add(correct, _report_options)
+    correcting.add_argument("--files", required=True, help="folder of hourly CSV files, changed in place")
+    correcting.add_argument("--data", required=True, help="folder with the tables env_readings and sites")
+    correcting.add_argument("--half-width", type=float, default=BOX_HALF_WIDTH, help="box, in degrees")
+
     archiving = add(archive, _period_options, _output_options, _record_options)
     archiving.add_argument("--data", required=True, help="folder of Parquet tables")
 

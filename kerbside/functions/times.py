@@ -1,7 +1,7 @@
 """Expressions on wall-clock times.
 
-All times are `timestamp_ntz`, and nothing here passes through a zoned timestamp as `date_trunc`
-or `to_timestamp` would. Results are therefore the same in every session time zone, also on the
+All times are `timestamp_ntz`, and nothing here passes through the session's time zone as `date_trunc`
+or `to_timestamp` would. Results are therefore the same in every zone, also on the
 days when clocks change.
 """
 
@@ -17,6 +17,7 @@ from kerbside.model import DAY, HOUR
 
 # A Monday midnight before every readable time, from which slots are numbered.
 _ORIGIN = datetime(1, 1, 1)
+_EPOCH = datetime(1970, 1, 1)
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_TIME = (
@@ -70,6 +71,21 @@ def period_end(file_name: Column) -> Column:
     return parse_time(F.regexp_extract(file_name, _LAST_DAY_IN_NAME, 1)) + F.lit(DAY)
 
 
+def covered_until(file_name: Column) -> Column:
+    """The end of the slice or the period in a file's name, from when the file can be sent; else null."""
+    return F.coalesce(slice_bounds(file_name)["end"], period_end(file_name))
+
+
+def as_instant(time: Column) -> Column:
+    """A time taken for UTC. Watermarks accept only zoned timestamps, and UTC has no change of clocks."""
+    return F.timestamp_seconds((time - time_literal(_EPOCH)).cast("decimal(18,6)"))
+
+
+def from_instant(instant: Column) -> Column:
+    """Undo `as_instant`."""
+    return time_literal(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+
 def steps_between(start: Column, end: Column, step: timedelta = HOUR) -> Column:
     """The signed number of whole steps from `start` to `end`."""
     seconds = (end - start).cast("bigint")

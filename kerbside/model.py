@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from enum import Enum
 
@@ -125,6 +125,12 @@ class Campaign:
         """The names of all files that a feed must deliver."""
         return [*self.environment_files, self.traffic_file]
 
+    def later(self, periods: int) -> Campaign:
+        """The same campaign, a number of its own periods later."""
+        shift = len(self.period.days) * periods * DAY
+        period = Period(self.period.first_day + shift, self.period.last_day + shift, self.period.step)
+        return replace(self, period=period)
+
 
 SEPTEMBER = Campaign(
     period=Period.week(date(2025, 9, 8)),

@@ -30,14 +30,18 @@ def bucket_mean(readings: DataFrame, by: Sequence[str], step: timedelta = HOUR)
     Gives `file_mean`, which is null if a NaN reading voids it, and the count and sum of the
     numeric readings as `readings` and `reading_sum`.
     """
+    files = per_slot(readings, [*by, "source_file", "measure"], file_sums(), step)
+    return files.withColumn("file_mean", file_mean())
+
+
+def file_sums() -> list[Column]:
+    """The aggregates that reduce readings to what `file_mean` needs."""
     reading = F.col("reading")
-    sums = [
+    return [
         F.count(present(reading)).alias("readings"),
         F.sum(present(reading)).alias("reading_sum"),
         F.bool_or(F.isnan(reading)).alias("voided"),
     ]
-    files = per_slot(readings, [*by, "source_file", "measure"], sums, step)
-    return files.withColumn("file_mean", file_mean())
 
 
 def site_file_means(readings: DataFrame, boxes: SiteBoxes, step: timedelta = HOUR) -> DataFrame:

@@ -16,17 +16,20 @@ from kerbside.operators.series import Series
 FLOW_SUMS = ("samples", "vehicles", "vehicles_with_speed", "speed_sum")
 
 
-def counter_delta(samples: Series) -> DataFrame:
+def counter_delta(samples: Series, carried: Column | None = None) -> DataFrame:
     """Add `previous_value`, `previous_time`, `increment` and `is_reset` to a counter's samples.
 
-    The first sample counts nothing. A value below its predecessor means that the counter has
-    restarted from zero, so the value itself is the increment.
+    The first sample counts nothing, unless its row has a value `carried` over from earlier samples. A
+    value below its predecessor means that the counter has restarted from zero, so it is the increment.
     """
     value, previous = F.col("counter_value"), F.col("previous_value")
     fell = F.coalesce(value < previous, F.lit(False))
     increment = F.when(fell, value).otherwise(F.coalesce(value - previous, F.lit(0)))
     paired = samples.with_previous(previous_value="counter_value", previous_time="event_time")
-    return paired.to_table().withColumns({"increment": increment, "is_reset": fell})
+    rows = paired.to_table()
+    if carried is not None:
+        rows = rows.withColumn("previous_value", F.coalesce(previous, carried))
+    return rows.withColumns({"increment": increment, "is_reset": fell})
 
 
 def delivered_increments(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import first_that_applies
-from kerbside.functions.times import period_end, seconds_between, slice_bounds
+from kerbside.functions.times import covered_until, seconds_between
 from kerbside.model import CAMPAIGNS, DAY, HOUR, Campaign
 from kerbside.operators.checks import require_none
 from kerbside.operators.columns import compute_once, drop_incomplete
@@ -47,7 +47,7 @@ def arrival_delays(files: DataFrame, late_after: timedelta = DAY) -> DataFrame:
 
     Files whose name holds neither are left out. `late_files` took longer than `late_after`.
     """
-    due = F.coalesce(slice_bounds(F.col("file_name"))["end"], period_end(F.col("file_name")))
+    due = covered_until(F.col("file_name"))
     delay = F.col("delay")
     timed = compute_once(files, delay=seconds_between(due, F.col("received_at")) / HOUR.total_seconds())
     return drop_incomplete(timed, "delay").groupBy("feed_id").agg(

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import first_that_applies
-from kerbside.model import CARS, MEASURES, TRAFFIC_COLUMNS, JoinRules, Period
+from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS, JoinRules, Period
 from kerbside.operators.aggregation import gather_hours
 from kerbside.operators.grid import Grid, densify
 from kerbside.plans.sheets.inspection import dated_rows
 from kerbside.plans.weekly.join import JoinJob, merge_hours, rows_of_sheets
-from kerbside.plans.weekly.runs import replace_weeks
+from kerbside.plans.weekly.runs import period_file_name, week_names
 from kerbside.session import concurrently
 from kerbside.sources.locale_csv import write_run_files
+from kerbside.sources.releases import releasing
 from kerbside.sources.sheets import VALUE_COLUMNS, sheet_rows
 from kerbside.workspace import materialize
 
@@ -34,7 +35,9 @@ def sheet_join(
     environment: DataFrame, traffic: DataFrame, rules: JoinRules, period: Period | None = None
 ) -> JoinJob:
     """The join job for sheets. A study whose sheets do not cover the period gives no rows."""
-    return JoinJob(rows_of_sheets(environment, traffic), "study_id", rules, period)
+    kind = F.col("kind")
+    sheets = environment.where(kind == ENVIRONMENT).unionByName(traffic.where(kind == TRAFFIC))
+    return JoinJob(rows_of_sheets(sheets, "study_id"), "study_id", rules, period)
 
 
 def repair_and_join(sheets: DataFrame, output_dir: str) -> DataFrame:
@@ -64,15 +67,14 @@ def repair_and_join(sheets: DataFrame, output_dir: str) -> DataFrame:
     fill = {CARS: 0, "environment_rows": 0, "traffic_rows": 0}
     weeks = materialize(gather_hours(densify(merged, runs, week, fill), RUN))
 
-    def write_hours() -> None:
-        replace_weeks(sheets, f"{job_dir}/hourly")
-        write_run_files(weeks, f"{job_dir}/hourly", ["week_start", "study_id"], "append")
-
-    def write_quarantine() -> None:
-        replace_weeks(sheets, f"{job_dir}/quarantine")
-        quarantine.write.parquet(f"{job_dir}/quarantine", "append", partitionBy="week_start")
-
-    concurrently(sheets.sparkSession, write_hours, write_quarantine)
+    names, file_name = week_names(sheets), period_file_name("study_id", "repaired")
+    with releasing(sheets.sparkSession) as release:
+        hours, rejects = (release.draft(f"{job_dir}/{part}", names) for part in ("hourly", "quarantine"))
+        concurrently(
+            sheets.sparkSession,
+            lambda: write_run_files(weeks, hours, ["week_start", "study_id"], file_name),
+            lambda: quarantine.write.parquet(rejects, partitionBy="week_start"),
+        )
     return weeks.select(*RUN, F.inline("hours"))
 
 

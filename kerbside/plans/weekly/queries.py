@@ -8,13 +8,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.functions.times import time_literal
 from kerbside.model import CAMPAIGNS, DECEMBER, SEPTEMBER
 from kerbside.operators.columns import union_parts
 from kerbside.plans.weekly.chain import check_runs, report_stopping_records, run_chain
 from kerbside.plans.weekly.environment import EnvironmentJob
+from kerbside.plans.weekly.schedule import ScheduledWeek, catch_up_weeks
 from kerbside.plans.weekly.traffic import TrafficJob
 from kerbside.session import concurrently
+from kerbside.sources.manifest import find_in_table
 from kerbside.sources.tables import read_tables
 from kerbside.workspace import output_folder
 
@@ -69,5 +73,17 @@ def run_stopping_records(spark: SparkSession, data_dir: str, output_dir: str | N
     return report_stopping_records(*_inputs(spark, data_dir), output_folder(spark, output_dir))
 
 
+def catch_up_weekly_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the deliveries through three scheduled runs, and give what each published file holds."""
+    files, sites, listed = _inputs(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    weeks = [ScheduledWeek(sites, listed, campaign, folder) for campaign in CAMPAIGNS]
+    moments = files.agg(F.percentile_approx("received_at", [1 / 3, 2 / 3])).first()[0] or []
+    earlier = [files.where(F.col("received_at") <= time_literal(moment)) for moment in moments]
+    for received in [*earlier, files]:
+        catch_up_weeks(weeks, partial(find_in_table, received))
+    return union_parts(week.published() for week in weeks)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "delivery_files", "sites", "site_crossings")

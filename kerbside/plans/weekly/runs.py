@@ -26,15 +26,16 @@ from kerbside.operators.checks import (
 )
 from kerbside.operators.columns import union_parts
 from kerbside.operators.grid import Grid
-from kerbside.session import concurrently
+from kerbside.session import concurrently, shuffle_partitions
 from kerbside.sources.envelopes import Field, read_envelopes
 from kerbside.sources.locale_csv import write_run_files
-from kerbside.sources.tables import replacing, save_table
+from kerbside.sources.releases import releasing
 from kerbside.workspace import materialize
 
 OK = "ok"
 
 _DELIVERY_FAULTS = ["missing_file", "broken_file"]
+_OUTPUTS = ("hourly", "runs", "summary")
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,29 @@ class WeeklyOutput:
     summary: DataFrame
 
 
+def week_name(first_day: date) -> str:
+    """The name of one week's part of an output, which a rerun of that week replaces."""
+    return f"week_start={first_day}"
+
+
 def week_folder(name: str, first_day: date) -> str:
-    """The folder of one week's part of an output, which a rerun of that week replaces."""
-    return f"{name}/week_start={first_day}"
+    """The folder of one week's part of an output."""
+    return f"{name}/{week_name(first_day)}"
+
+
+def week_names(table: DataFrame) -> list[str]:
+    """The `week_name` of each `week_start` of a table. The calendar bounds their number."""
+    return [week_name(day) for (day,) in table.select("week_start").distinct().collect()]
 
 
-def replace_weeks(weeks: DataFrame, path: str) -> None:
-    """Start an output's folders for each `week_start` of a table afresh, to be appended to.
+def period_file_name(owner: str, kind: Column | str, period: Period | None = None) -> Column:
+    """The lasting name of a result, like `7_traffic_hourly_2025-09-08_bis_2025-09-14.csv`.
 
-    Spark replaces only the folders that get rows. So each week is given one, in a hidden file.
+    Without a period, the name is that of the week from each row's `week_start`.
     """
-    marks = weeks.select("week_start", F.lit("").alias("mark")).distinct()
-    replacing(marks, ["week_start"]).option("mapreduce.output.basename", "_replaced").text(path)
+    own_week = F.col("week_start"), F.date_add("week_start", 6)
+    days = F.concat_ws("_bis_", *((F.lit(period.first_day), F.lit(period.last_day)) if period else own_week))
+    return F.concat(F.concat_ws("_", owner, F.lit(kind), F.lit("hourly"), days), F.lit(".csv"))
 
 
 def expected_records(files: DataFrame, names: Sequence[str], fields: Sequence[Field]) -> DataFrame:
@@ -97,7 +109,7 @@ def with_delivery_faults(
 
 def deal_runs(rows: DataFrame, *run: str) -> DataFrame:
     """Shuffle rows by run over all partitions. Each run becomes a file, which costs more than its bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *run)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *run)
 
 
 def gather_runs(
@@ -132,31 +144,43 @@ def list_faults(rows: DataFrame, faults: Sequence[str]) -> DataFrame:
     return found.select("site_id", "feed_id", "blame.file_name", "blame.pos", "reason", "blame.bad_text")
 
 
+def fault_text() -> Column:
+    """A row of `judge_runs` in words: its status, and the file, record and text to blame."""
+    record = F.concat(F.lit("record "), F.col("pos").cast("string"))
+    return F.concat_ws(": ", "status", "file_name", record, "bad_text")
+
+
 def require_successful(runs: DataFrame) -> None:
     """Raise a `DataQualityError` that names the failed runs of a report, if there are any."""
     require_none(runs.where(F.col("status") != OK), "failed runs")
 
 
+def check_hours(runs: DataFrame, value_columns: Sequence[str], period: Period | None) -> DataFrame:
+    """Store the rows of `judge_runs`, and prove their columns and each slot of a period, if one is given."""
+    runs = materialize(runs)
+    require_columns(runs.select(F.inline("hours")), ["datetime", *value_columns], "the hourly table")
+    if period:
+        summary = list_summary(runs.where(F.col("status") == OK), ["site_id"])
+        report = check_report(summary, ["site_id"], time_frame_checks(Grid.of(period)))
+        require_passed(report, "the hourly table")
+    return runs
+
+
 def publish(
-    runs: DataFrame, value_columns: Sequence[str], period: Period, job_dir: str, complete: bool = True
+    runs: DataFrame, kind: str, value_columns: Sequence[str], period: Period, output_dir: str
 ) -> WeeklyOutput:
-    """Check the hours of `judge_runs`, and write each site's as a CSV file beside the two reports.
-
-    If they should be `complete`, nothing is published unless every successful site has each slot
-    of the period exactly once.
-    """
-    runs = materialize(runs)
-    hourly = runs.select("site_id", F.inline("hours"))
-    require_columns(hourly, ["datetime", *value_columns], "the hourly table")
+    """Replace the period's CSV files and two reports below `<output_dir>/<kind>`, once all are written."""
+    job_dir, week = f"{output_dir}/{kind}", week_name(period.first_day)
+    report = runs.drop("hours")
     summary = list_summary(runs.where(F.col("status") == OK), ["site_id"], value_columns)
-    if complete:
-        checks = time_frame_checks(Grid.of(period))
-        require_passed(check_report(summary, ["site_id"], checks), "the hourly table")
-    path = f"{job_dir}/{week_folder('hourly', period.first_day)}"
-    _, report, summary = concurrently(
-        runs.sparkSession,
-        lambda: write_run_files(runs, path, ["site_id"]),
-        lambda: save_table(runs.drop("hours"), job_dir, week_folder("runs", period.first_day)),
-        lambda: save_table(summary, job_dir, week_folder("summary", period.first_day)),
-    )
-    return WeeklyOutput(hourly, path, report, summary)
+    with releasing(runs.sparkSession) as release:
+        drafts = {name: f"{release.draft(f'{job_dir}/{name}', [week])}/{week}" for name in _OUTPUTS}
+        name = period_file_name("site_id", kind, period)
+        concurrently(
+            runs.sparkSession,
+            lambda: write_run_files(runs, drafts["hourly"], ["site_id"], name),
+            lambda: report.write.parquet(drafts["runs"]),
+            lambda: summary.write.parquet(drafts["summary"]),
+        )
+    hourly = runs.select("site_id", F.inline("hours"))
+    return WeeklyOutput(hourly, f"{job_dir}/hourly/{week}", report, summary)

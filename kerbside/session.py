@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -101,6 +103,19 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BATCH_BYTES, str(16 * 2**30)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks to spread work that costs far more than its rows' bytes suggest."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let the workers of a local session import this package from where the caller found it."""
+    context, root = spark.sparkContext, str(Path(__file__).parents[1])
+    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and root not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that none idles the cluster in its tail."""
     with ThreadPoolExecutor(len(actions)) as pool:

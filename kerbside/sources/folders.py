@@ -1,4 +1,4 @@
-"""Look at files and folders on any storage that Spark can reach."""
+"""List, read and rename files and folders on any storage that Spark can reach."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# In a mounted folder, Hadoop would put a checksum beside each file, and refuse the file once it is edited.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def literal(path: str) -> str:
     """A path in the form that keeps Spark's readers from taking it for a pattern."""
@@ -34,26 +40,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(located)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    store, located = _locate(spark, path)
+    return store.exists(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme, host and working folder that Spark's readers and writers assume for it."""
     store, located = _locate(spark, path)
-    return store.getContentSummary(located).getLength()
+    return store.makeQualified(located).toString().rstrip("/")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    store, located = _locate(spark, path)
+    store.mkdirs(located)
+
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (store, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    store.mkdirs(new.getParent())
+    if store.exists(new) or not store.rename(old, new):
+        raise OSError(f"cannot move {path} to {new_path}")
 
-def read_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+
+def scan_files(spark: SparkSession, path: str, names: str = "*", as_stream: bool = False) -> DataFrame:
+    """Spark's table of the files of some names at or below a path or pattern; it lacks the empty ones."""
+    reader = spark.readStream.schema(_BINARY_FILE) if as_stream else spark.read
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": names}
+    return reader.format("binaryFile").options(**options, **WITHOUT_CHECKSUMS).load(path)
+
+
+def list_paths(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The qualified `path` of each file of some names below a folder, unless it is empty."""
+    return scan_files(spark, literal(folder), names).select("path")
+
+
+def read_files(spark: SparkSession, path: str, as_stream: bool = False, with_empty: bool = True) -> DataFrame:
     """The `file_path`, `modified_at` and UTF-8 `body` of each file at or below a path or pattern.
 
-    A file is opened only if its `body` is used. Spark scans no file of zero bytes, so a stream
-    never shows those, and a table has them from the listing, without their time.
+    A file is opened only if its `body` is used. Spark scans no file of zero bytes, so a stream never
+    shows those. A table `with_empty` has them from the driver's listing, without their time.
     """
-    reader = spark.readStream.schema(_BINARY_FILE) if as_stream else spark.read
-    files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = scan_files(spark, path, as_stream=as_stream)
     filled = files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
-    if as_stream:
+    if as_stream or not with_empty:
         return filled
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     listed = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_path"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,19 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from kerbside.functions.cells import SEPARATOR
 from kerbside.functions.numbers import format_decimal_comma, parse_decimal_comma, parse_measure, present
 from kerbside.functions.text import named
 from kerbside.functions.times import parse_time
-from kerbside.sources.folders import literal
-from kerbside.sources.tables import replacing
+from kerbside.operators.metrics import Gauge
+from kerbside.sources.folders import WITHOUT_CHECKSUMS, literal, qualified
+from kerbside.sources.named_files import write_file, write_files
+from kerbside.sources.releases import releasing
 
-SEPARATOR = ";"
+EXTENT_FILE = "_extent.json"
 
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# In a mounted folder, Hadoop would put a checksum beside each file, and refuse the file once it is edited.
-_EDITABLE = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -72,42 +71,54 @@ def write_locale_csv(
     Read in the order of their names, the files hold the rows of each series, such as a site,
     together and in `datetime` order. A series continues in the next file only at a new year, which
     bounds what one task writes. `single_file` is for tables that a spreadsheet can open, as it
-    leaves all writing to one task. Missing values are empty cells.
+    leaves all writing to one task. Missing values are empty cells. A stopped write leaves the earlier
+    output as it was. Beside the files, `EXTENT_FILE` has the rows, bounds and nulls that were written.
     """
-    path = f"{output_dir}/{name}"
     ranges = table.repartition(1) if single_file else table.repartitionByRange(*series, F.year("datetime"))
-    cells = ranges.sortWithinPartitions(*series, "datetime").select(
-        *[dialect.to_cell(named(field.name), field.dataType).alias(field.name) for field in table.schema]
-    )
-    replacing(cells).options(**dialect.options, **_VERBATIM, **_EDITABLE).csv(path, header=True)
-    return path
+    doubles = [field.name for field in table.schema if isinstance(field.dataType, DoubleType)]
+    rows = ranges.withColumns({own: present(named(own)) for own in doubles})
+    gauge = Gauge(rows.sortWithinPartitions(*series, "datetime"), "datetime")
+    cells = [dialect.to_cell(named(field.name), field.dataType).alias(field.name) for field in table.schema]
+    with releasing(table.sparkSession) as release:
+        draft = f"{release.draft(output_dir, [name])}/{name}"
+        writer = gauge.rows.select(*cells).write.options(**dialect.options, **_VERBATIM, **WITHOUT_CHECKSUMS)
+        writer.csv(draft, header=True)
+        write_file(f"{draft}/{EXTENT_FILE}", gauge.extent().to_json())
+    return f"{output_dir}/{name}"
+
+
+def run_text(runs: DataFrame, dialect: Dialect = Dialect()) -> Column:
+    """The text of the CSV file for a row's list `hours`, whose fields are numbers and times.
+
+    A last field `extra_cells`, a list of `name` and `cell`, adds text columns, so each file has a header
+    of its own. Such a cell is put in quotes where it needs them, and is otherwise left as it is.
+    """
+    fields = {field.name: field.dataType for field in runs.schema["hours"].dataType.elementType}
+    extras = fields.pop("extra_cells", None)
+
+    def line(cells: Sequence[Column], hour: Column, part: str) -> Column:
+        more = [F.transform(hour["extra_cells"][part], dialect.quoted)] if extras else []
+        return F.concat(F.array_join(F.concat(F.array(*cells), *more), dialect.separator, ""), F.lit("\n"))
+
+    def row(hour: Column) -> Column:
+        return line([dialect.to_cell(hour[name], kind) for name, kind in fields.items()], hour, "cell")
+
+    header = line([dialect.quoted(F.lit(name)) for name in fields], F.get("hours", 0), "name")
+    return F.concat_ws("", header, F.transform("hours", row))
 
 
 def write_run_files(
-    runs: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", dialect: Dialect = Dialect()
+    runs: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    name: Column | str = "hourly.csv",
+    dialect: Dialect = Dialect(),
 ) -> None:
-    """Write one CSV file for each row whose list `hours` is not null, in folders named after `by`.
-
-    The fields of the hours are the columns, numbers and times. A last field `extra_cells`, a list
-    of `name` and `cell`, adds text columns, so each file has a header of its own. Within such a cell,
-    line breaks are written as LF, and an empty line as a space.
-    """
-    fields = {field.name: field.dataType for field in runs.schema["hours"].dataType.elementType}
-    extras = fields.pop("extra_cells", None)
-    names = [dialect.quoted(F.lit(name)) for name in fields]
-    cells = [F.ifnull(dialect.to_cell(F.col("hour")[name], kind), F.lit("")) for name, kind in fields.items()]
-    if extras:
-        names.append(F.transform(F.get("hours", 0)["extra_cells"]["name"], dialect.quoted))
-        cells.append(F.transform("hour.extra_cells.cell", dialect.quoted))
-    files = runs.where(F.isnotnull("hours")).withColumn("header", F.concat_ws(dialect.separator, *names))
-    rows = files.select(*by, "header", F.posexplode(F.array_prepend("hours", None)).alias("row_no", "hour"))
-    text = F.when(F.col("row_no") == 0, F.col("header")).otherwise(F.concat_ws(dialect.separator, *cells))
-    lines = rows.select(*by, "row_no", F.posexplode(F.split(text, r"\r\n?|\n")).alias("line_no", "line"))
-
-    # Spark's writer has one header for all files. So it is given finished lines, and nothing to quote.
-    writer = lines.sortWithinPartitions(*by, "row_no", "line_no").select(*by, "line").write.partitionBy(*by)
-    writer.options(**_VERBATIM, **_EDITABLE, partitionOverwriteMode="static")
-    writer.csv(path, mode, sep=f"\x1f{uuid.uuid4().hex}", quote="", escapeQuotes=False, emptyValue=" ")
+    """Write the `run_text` of each row whose `hours` are not null, into subfolders named after `by`."""
+    subfolders = [F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in by]
+    path = F.concat_ws("/", F.lit(qualified(runs.sparkSession, folder)), *subfolders, F.lit(name))
+    files = runs.where(F.isnotnull("hours"))
+    write_files(files.select(path.alias("path"), run_text(runs, dialect).alias("content")))
 
 
 def read_locale_csv(

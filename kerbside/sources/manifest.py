@@ -1,16 +1,42 @@
-"""Which files the feeds should have delivered, and which of them are absent."""
+"""Which files the feeds should have delivered, where they are, and which of them are absent."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.model import Campaign
 from kerbside.operators.columns import for_each_value
+from kerbside.operators.skew import Lookup
+from kerbside.session import expose_package, shuffle_partitions
+from kerbside.sources.folders import qualified
+from kerbside.sources.named_files import locate, with_content
+from kerbside.workspace import materialize
 
 FILE = ["feed_id", "file_name"]
 
+_FOUND = pa.schema(
+    {
+        "feed_id": pa.int64(),
+        "file_name": pa.string(),
+        "path": pa.string(),
+        "size": pa.int64(),
+        "modified_ms": pa.int64(),
+    }
+)
+
+# The number in a feed's folder name may be padded with zeros to so many digits.
+_FEED_DIGITS = 10
+
+# About the JSON that one task parses.
+_TASK_BYTES = 2**26
+
 
 def delivery_manifest(sites: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
     """One row per file that the campaigns expect from every feed that serves a site."""
@@ -21,3 +47,44 @@ def delivery_manifest(sites: DataFrame, campaigns: Sequence[Campaign]) -> DataFr
 def missing_deliveries(files: DataFrame, sites: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
     """The expected files that did not arrive. No content is read to find them."""
     return delivery_manifest(sites, campaigns).join(files.select(*FILE), FILE, "left_anti")
+
+
+def find_in_table(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rows of a table of delivered files that a manifest names."""
+    return Lookup(manifest.select(*FILE), FILE).join(files, "left_semi")
+
+
+def find_in_folder(folder: str, manifest: DataFrame, feed_id: int = 0) -> DataFrame:
+    """The files of a manifest that a delivery folder holds, as rows of delivered files.
+
+    A feed's files lie in `<folder>/feed_<number>`, and those of `feed_id` may lie in the folder
+    itself. No folder is listed: tasks ask for each name, so the work does not grow with the files of
+    other weeks, and no name passes through the driver. A file is opened only if its `body` is used.
+    """
+    spark = manifest.sparkSession
+    expose_package(spark)
+    feeds = manifest.repartition(shuffle_partitions(spark), "feed_id").groupBy("feed_id")
+    wanted = feeds.agg(F.collect_set("file_name").alias("names"))
+    probe = partial(_probe, qualified(spark, folder), feed_id)
+    found = materialize(wanted.mapInArrow(probe, from_arrow_schema(_FOUND)))
+    tasks = max(shuffle_partitions(spark), (found.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES)
+    return with_content(found.repartition(tasks, *FILE)).select(
+        *FILE,
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def _probe(folder: str, loose_feed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = locate(folder)
+    for batch in batches:
+        for feed, names in zip(*batch.to_pydict().values()):
+            spellings = dict.fromkeys(f"/feed_{feed:0{digits + 1}}" for digits in range(_FEED_DIGITS))
+            homes = [own for own in spellings if store.get_file_info(root + own).type == FileType.Directory]
+            rows = {}
+            for home in homes + [""] * (feed == loose_feed):
+                for name, file in zip(names, store.get_file_info([f"{root}{home}/{name}" for name in names])):
+                    if file.is_file and name not in rows:
+                        row = feed, name, f"{folder}{home}/{name}", file.size, file.mtime_ns // 10**6
+                        rows[name] = dict(zip(_FOUND.names, row))
+            yield pa.RecordBatch.from_pylist(list(rows.values()), _FOUND)

@@ -3,7 +3,7 @@
 Spark's CSV reader applies one header to all files and forgets the row numbers. Sheets are
 therefore held as a table with one row per file. The hourly_sheets table has each file's text in
 `body`: its lines end in LF or CRLF, and every semicolon ends a cell. Files from storage may quote
-their cells, and come as `lines`, a list of lists of cells. In both, empty lines do not count.
+their cells, and come as `lines`, the list of their records. In both, empty lines do not count.
 """
 
 from __future__ import annotations
@@ -14,34 +14,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.cells import SEPARATOR, cell_texts, records
 from kerbside.functions.numbers import parse_decimal_comma, whole_count
 from kerbside.model import CARS, ENVIRONMENT, MEASURES, TRAFFIC, TRAFFIC_COLUMNS
-from kerbside.operators.columns import compute_once, union_parts
+from kerbside.operators.columns import compute_once
 from kerbside.sources.folders import owner_in_path, read_files
-from kerbside.sources.locale_csv import SEPARATOR, Dialect
 
 # The columns of each kind of sheet behind `datetime`, in standard order.
 VALUE_COLUMNS = {ENVIRONMENT: MEASURES, TRAFFIC: TRAFFIC_COLUMNS}
 
-_FIRST_LINE = r'\A[\s﻿]*+(?:"[^"]*+"|[^\n])*+'
-_BEHIND_BYTE_ORDER_MARK = r'\A﻿(?:"(.*)"\z)?'
 
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, path: str, with_empty: bool = False) -> DataFrame:
     """The `file_path` and `lines` of each UTF-8 CSV file at or below a path or pattern.
 
-    A cell in double quotes may hold semicolons, doubled quotes and line breaks.
+    A file is read once, and `sheet_rows` turns it into rows under its own header in the same task. So
+    no line is shuffled, no file widens another, and there may be as many headers as files.
     """
-    files = read_files(spark, path)
-    separators = F.regexp_count(F.regexp_extract("body", _FIRST_LINE, 0), F.lit(SEPARATOR))
-    width = (files.agg(F.max(separators)).first()[0] or 0) + 1
-    reader = spark.read.options(**Dialect().options, multiLine=True, recursiveFileLookup=True)
-    records = reader.csv(path, ", ".join(f"cell_{place} string" for place in range(width)))
-    line = F.struct(F.monotonically_increasing_id().alias("order"), F.array("*").alias("cells"))
-    records = records.select("_metadata.file_path", line.alias("line"))
-    lines = union_parts([records, files.select("file_path")])
-    sheets = lines.groupBy("file_path").agg(F.sort_array(F.collect_list("line"))["cells"].alias("lines"))
-    return sheets.withColumn("lines", F.transform("lines", _tidied))
+    files = read_files(spark, path, with_empty=with_empty)
+    return compute_once(files, lines=records(F.col("body"))).select("file_path", "lines")
 
 
 def read_sheet_files(spark: SparkSession, path: str, kind: str, week_start: date) -> DataFrame:
@@ -49,7 +39,7 @@ def read_sheet_files(spark: SparkSession, path: str, kind: str, week_start: date
 
     Files in a folder named `study_<number>` belong to that study, and all others to study 0.
     """
-    return read_csv_files(spark, path).select(
+    return read_csv_files(spark, path, with_empty=True).select(
         F.xxhash64("file_path").alias("sheet_id"),
         F.coalesce(owner_in_path(F.col("file_path"), "study"), F.lit(0)).alias("study_id"),
         F.lit(week_start).alias("week_start"),
@@ -120,12 +110,4 @@ def _with_header(sheets: DataFrame) -> DataFrame:
 
 
 def _cells_of(sheets: DataFrame, line: Column) -> Column:
-    return F.split(line, SEPARATOR) if "body" in sheets.columns else line
-
-
-def _tidied(cells: Column, line_no: Column) -> Column:
-    """A line with empty cells for nulls. The header also loses its padding and a byte order mark."""
-    last_named = F.array_max(F.transform(cells, lambda cell, at: (at + 1) * cell.isNotNull().cast("int")))
-    texts = F.transform(cells, lambda cell: F.coalesce(cell, F.lit("")))
-    names = F.transform(texts, lambda name: F.regexp_replace(name, _BEHIND_BYTE_ORDER_MARK, "$1"))
-    return F.when(line_no == 0, F.slice(names, 1, last_named)).otherwise(texts)
+    return F.split(line, SEPARATOR) if "body" in sheets.columns else cell_texts(line)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while files and records arrive.
 
-Gateways deliver days late, and a late record must still count, so no job sets a watermark. Each
-one ends with the same table however its input was cut into batches.
+Gateways deliver days late. Most jobs let a late record correct their table, and so set no watermark.
+Those of `closed_hours` and `deadlines` follow the clock of receipts instead, and only ever append.
+Each job ends with the same table however its input was cut into batches.
 """

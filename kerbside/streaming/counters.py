@@ -20,13 +20,20 @@ from kerbside.operators.cleaning import is_listed, readings_with_nan, usable_sam
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import FLOW_SUMS, keep_positive_deltas, mean_speed
 from kerbside.operators.grid import join_on_time
+from kerbside.operators.series import FILE_ORDER
 from kerbside.operators.sites import SiteBoxes
 from kerbside.plans.traffic.incremental import CounterMemory
 from kerbside.session import concurrently
 from kerbside.sources.stored import BatchTable, KeyedTable
-from kerbside.streaming.job import Source, StreamJob
+from kerbside.streaming.inbox import Source
+from kerbside.streaming.job import StreamJob
 from kerbside.workspace import materialize
 
+INCREMENT_SCHEMA = (
+    "source_file string, pos bigint, location_name string, zone_id string, "
+    "event_time timestamp_ntz, increment bigint, is_reset boolean, speed double"
+)
+
 _HOUR = ["site_id", "datetime"]
 _HOUR_SCHEMA = "site_id bigint, datetime timestamp_ntz"
 
@@ -38,11 +45,7 @@ class CounterIncrements(StreamJob):
         super().__init__(spark, folder)
         self._vehicle_type = vehicle_type
         self._counters = CounterMemory(spark, f"{folder}/counters")
-        schema = (
-            "source_file string, pos bigint, location_name string, zone_id string, "
-            "event_time timestamp_ntz, increment bigint, is_reset boolean, speed double"
-        )
-        self._increments = BatchTable(spark, f"{folder}/increments", schema)
+        self._increments = BatchTable(spark, f"{folder}/increments", INCREMENT_SCHEMA)
 
     def sources(self) -> list[Source]:
         return [_samples_of(self._vehicle_type)]
@@ -51,8 +54,9 @@ class CounterIncrements(StreamJob):
         return usable_samples(records, self._vehicle_type)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        increments = keep_positive_deltas(self._counters.advance(rows, batch))
-        self._increments.write(increments.withColumn("speed", present(F.col("speed"))), batch)
+        increments = keep_positive_deltas(self._counters.advance(materialize(rows), batch))
+        increments = increments.withColumn("speed", present(F.col("speed")))
+        self.append(self._increments, increments, batch, "event_time")
 
     def result(self) -> DataFrame:
         return self._increments.read()
@@ -95,7 +99,8 @@ class JoinedHours(StreamJob):
         self._joined = hourly_table("joined", f"{means}{CARS} bigint, {SPEED} double")
 
     def sources(self) -> list[Source]:
-        return [Source("env_readings", is_listed(self._measures), ["pos", "sensor_id"]), _samples_of(CAR)]
+        readings = Source("env_readings", is_listed(self._measures), FILE_ORDER, ["sensor_id"])
+        return [readings, _samples_of(CAR)]
 
     def transform(self, readings: DataFrame, samples: DataFrame) -> DataFrame:
         return union_parts([readings_with_nan(readings, self._measures), usable_samples(samples, CAR)])
@@ -132,4 +137,4 @@ class JoinedHours(StreamJob):
 
 
 def _samples_of(vehicle_type: str) -> Source:
-    return Source("traffic_samples", F.col("vehicle_type") == vehicle_type, in_file_order=True)
+    return Source("traffic_samples", F.col("vehicle_type") == vehicle_type, FILE_ORDER)

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the tables of a data folder over several micro-batches.
 
-Called again with the same `output_dir`, a job resumes where it stopped. Without `output_dir`, each
-call starts a job of its own in a new folder under `spark.checkpoint.dir`.
+Called again with the same `output_dir`, a job resumes where it stopped, and takes in what the tables
+have gained. Without `output_dir`, each call starts a job of its own under `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.sites import SiteBoxes
 from kerbside.sources.tables import read_table, read_tables
+from kerbside.streaming.closed_hours import ClosedHours
 from kerbside.streaming.counters import CounterIncrements, JoinedHours
+from kerbside.streaming.deadlines import OverdueFiles
 from kerbside.streaming.deliveries import DeliveryCompleteness, EnvironmentHours
 from kerbside.streaming.job import replay
 from kerbside.streaming.readings import DistinctReadings, No2Alerts, SensorSessions
@@ -30,6 +32,18 @@ def stream_environment_hourly(spark: SparkSession, data_dir: str, output_dir: st
     return replay(EnvironmentHours(spark, _folder(spark, output_dir, "environment"), sites), data_dir)
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each site's hours, issued for good a day after their end; later readings are set aside."""
+    sites = read_table(spark, data_dir, "sites")
+    return replay(ClosedHours(spark, _folder(spark, output_dir, "closed"), sites), data_dir)
+
+
+def stream_overdue_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A log of the files that missed their deadline, even of silent feeds, and of those that then came."""
+    sites = read_table(spark, data_dir, "sites")
+    return replay(OverdueFiles(spark, _folder(spark, output_dir, "overdue"), sites), data_dir)
+
+
 def stream_distinct_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cleaned readings, each passed on once although gateways send records again."""
     return replay(DistinctReadings(spark, _folder(spark, output_dir, "readings")), data_dir)

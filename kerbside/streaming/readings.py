@@ -14,7 +14,8 @@ from kerbside.operators.series import FILE_ORDER
 from kerbside.operators.sites import SiteBoxes
 from kerbside.operators.skew import Lookup
 from kerbside.sources.stored import BatchTable, KeyedTable, on_days
-from kerbside.streaming.job import Source, StreamJob
+from kerbside.streaming.inbox import Source
+from kerbside.streaming.job import StreamJob
 from kerbside.workspace import materialize
 
 
@@ -78,7 +79,7 @@ class No2Alerts(StreamJob):
         self._alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["site_id", "window_start"])
 
     def sources(self) -> list[Source]:
-        return [Source("env_readings", is_listed(["NO2"]), [*FILE_ORDER, "sensor_id"])]
+        return [Source("env_readings", is_listed(["NO2"]), FILE_ORDER, ["sensor_id"])]
 
     def transform(self, records: DataFrame) -> DataFrame:
         windows = (
@@ -167,4 +168,4 @@ class SensorSessions(StreamJob):
 
 
 def _readings_of_sensors() -> Source:
-    return Source("env_readings", is_listed() & F.isnotnull("sensor_id"), [*FILE_ORDER, "lat", "lon"])
+    return Source("env_readings", is_listed() & F.isnotnull("sensor_id"), FILE_ORDER, ["lat", "lon"])

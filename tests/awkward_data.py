@@ -158,8 +158,9 @@ def _deliveries(random: Random, campaign: Campaign) -> list[tuple]:
     broken = ["", "null", "[]", '{"sensordata": {}}', '{"sensordata": [1]}', '{"sensordata": [null]}']
     files |= {(7, name): body for name, body in zip(names[1:], [*broken, "{'sensordata': []}"])}
     del files[6, names[2]], files[6, names[6]]
+    # Two feeds send while their readings are fresh, and all others when the week is over.
     return [
-        (feed, name, hours[-1] + timedelta(minutes=random.randrange(5000)), body)
+        (feed, name, hours[0 if feed in (4, 5) else -1] + timedelta(minutes=random.randrange(5000)), body)
         for (feed, name), body in files.items()
     ]
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.releases import VERSIONS
 from kerbside.sources.tables import SCHEMAS
 
 # A centre whose box, in double arithmetic, holds its southern edge but not its northern one.
@@ -51,6 +52,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
 
 
+def published_csvs(folder: Path) -> dict[Path, bytes]:
+    """The CSV files below a folder with their bytes, apart from drafts and shelved versions."""
+    return {file: file.read_bytes() for file in sorted(folder.rglob("*.csv")) if VERSIONS not in file.parts}
+
+
 def csv_lines(folder: str | Path) -> list[str]:
     """The header and then all other lines of a CSV folder, in the order of its files."""
     parts = [path.read_text("utf-8").splitlines() for path in sorted(Path(folder).glob("*.csv"))]

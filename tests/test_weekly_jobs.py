@@ -12,7 +12,18 @@ from kerbside.cli import main
 from kerbside.model import MEASURES
 from kerbside.operators.checks import DataQualityError
 from kerbside.sources.locale_csv import read_locale_csv
-from tests.builders import LAT, LON, arrow_table, csv_lines, envelope, hours_from, reading, rows_of, sample
+from tests.builders import (
+    LAT,
+    LON,
+    arrow_table,
+    csv_lines,
+    envelope,
+    hours_from,
+    published_csvs,
+    reading,
+    rows_of,
+    sample,
+)
 
 DAY = "2025-12-06"
 ONE_DAY = ["--first-day", DAY, "--last-day", DAY, "--slices", "00-12", "12-00"]
@@ -111,7 +122,7 @@ def test_a_missing_file_fails_the_run_and_displaces_its_earlier_output(folders,
     ]
     assert main([*command, *ONE_DAY, "08-16"]) == 1
     assert f"missing_file, file_name=sensordata_environment_{DAY}_08-16" in capsys.readouterr().err
-    assert not list((tmp_path / "environment").rglob("*.csv"))
+    assert not published_csvs(tmp_path / "environment")
 
 
 @pytest.mark.parametrize("like", ["september", "december"])
@@ -120,10 +131,10 @@ def test_a_wholly_broken_rerun_leaves_no_old_row_and_no_old_status(spark, folder
     for name in (COUNTER_FILE, COUNTER_FILE.replace("ffic", "ffix")):
         (tmp_path / "raw" / name).write_text(counters)
     command = ["week", *folders, *SITE, *ONE_DAY, "--like", like, "--enforce"]
-    assert main(command) == 0 and len(list(tmp_path.rglob("*.csv"))) == 3
+    assert main(command) == 0 and len(published_csvs(tmp_path)) == 3
     for file in (tmp_path / "raw").iterdir():
         file.write_text("")
-    assert main(command) == 1 and not list(tmp_path.rglob("*.csv"))
+    assert main(command) == 1 and not published_csvs(tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/joined/runs"), "status") == [("failed",)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/traffic/runs"), "status") == [("broken_file",)]
 
@@ -183,12 +194,33 @@ def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, c
         assert "|0|2025-12-0600:00:00|CO|2|5.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize(
+    ("job", "shown"),
+    [("closed", "0rowsin"), ("overdue", "6rowsin"), ("verdicts", "|ok|8|0|22|")],
+)
+def test_a_folder_of_long_overdue_files_is_watched(folders, capsys, job, shown):
+    assert main(["watch", "--job", job, *folders, *SITE, *ONE_DAY]) == 0
+    assert shown in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_strict_join_keeps_all_extra_columns(tmp_path):
     code, lines = join_files(tmp_path, "september")
     assert code == 0 and lines[0] == f"{STANDARD};note;wind m.s;note"
     assert lines[1] == '2025-12-06 00:00:00;1,5;;;;;;;;;;;30,5;"calm; ""dry""";2,0;7'
 
 
+def test_the_strict_join_writes_remarks_byte_for_byte_under_a_lasting_name(tmp_path):
+    remarks = ['"works\n#2 lane shut"', '"a\r\n\r\n\nb\r"', "#1 ", " \t", "\\\x00ü\x1f", '"""; \n"'] * 4
+    rows = "".join(f"{hour};{remark}\r\n" for hour, remark in zip(HOURS, remarks))
+    (tmp_path / "e.csv").write_bytes(f'datetime;"two\nlines"\r\n{rows}'.encode())
+    (tmp_path / "t.csv").write_text("\n".join(["datetime", *map(str, HOURS[:24])]))
+    inputs = ["--environment", f"{tmp_path}/e.csv", "--traffic", f"{tmp_path}/t.csv"]
+    assert main(["join", *inputs, "--output", str(tmp_path), "--like", "september", *ONE_DAY]) == 0
+    file = tmp_path / "joined/hourly" / WEEK / f"study_id=0/0_joined_hourly_{DAY}_bis_{DAY}.csv"
+    rows = "".join(f"{hour}{';' * 13}{remark}\n" for hour, remark in zip(HOURS, remarks))
+    assert published_csvs(tmp_path / "joined") == {file: f'{STANDARD};"two\nlines"\n{rows}'.encode()}
+
+
 def test_the_collapsing_join_keeps_numeric_extras_and_replaces_only_its_week(spark, tmp_path):
     other_week = tmp_path / "joined/hourly/week_start=2025-09-08/kept.csv"
     other_week.parent.mkdir(parents=True)
@@ -213,7 +245,7 @@ def test_each_of_many_studies_gets_a_file_with_exactly_its_own_extras(spark, tmp
                 sheets.append((len(sheets), study, HOURS[0].date(), kind, body))
         pq.write_table(arrow_table(sheets, "hourly_sheets"), tmp_path / "hourly_sheets.parquet")
         QUERIES["combine_sheets_strict"](spark, str(tmp_path), str(tmp_path))
-        return {file.parent.name: file.read_text().splitlines() for file in tmp_path.rglob("*.csv")}
+        return {file.parent.name: file.read_text().splitlines() for file in published_csvs(tmp_path)}
 
     assert join_studies(300) == {
         f"study_id={n}": [f"{STANDARD};x{n};CO", *[f"{hour}{';' * 13}{n},5;{n},5" for hour in HOURS]]
