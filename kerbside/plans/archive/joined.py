@@ -21,7 +21,7 @@ from kerbside.operators.checks import (
 from kerbside.operators.cleaning import readings_with_nan, usable_readings
 from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import counted_vehicles, delivered_increments
-from kerbside.operators.grid import Grid, join_on_time
+from kerbside.operators.grid import Grid, densify, join_on_time
 from kerbside.operators.series import FILE_ORDER, Series
 from kerbside.operators.sites import SiteBoxes, with_listed
 from kerbside.operators.skew import Lookup
@@ -78,12 +78,16 @@ class Archive:
 
     def dense(self, period: Period, measures: Sequence[str] = MEASURES) -> DataFrame:
         """Measures, cars and speed for every site and every slot of the period."""
-        grid = Grid.of(period)
-        readings = readings_with_nan(self.readings, measures).where(grid.contains(F.col("event_time")))
-        file_means = site_file_means(readings, self._boxes(), period.step)
-        environment = pivot_wide(file_means, ["site_id"], measures)
-        traffic = traffic_hourly_dense(self._flows(period.step), self.sites.select("site_id"), grid)
-        return join_on_time(environment, traffic, ["site_id"], "right")
+        environment = self._means(period, measures)
+        return join_on_time(environment, self.traffic_hours(period), ["site_id"], "right")
+
+    def environment_hours(self, period: Period, measures: Sequence[str] = MEASURES) -> DataFrame:
+        """The measures for every site and every slot of the period."""
+        return densify(self._means(period, measures), self.sites.select("site_id"), Grid.of(period))
+
+    def traffic_hours(self, period: Period) -> DataFrame:
+        """Cars and speed for every site and every slot of the period."""
+        return traffic_hourly_dense(self._flows(period.step), self.sites.select("site_id"), Grid.of(period))
 
     def sparse(self, step: timedelta, measures: Sequence[str]) -> DataFrame:
         """Measures and `cars` for the slots in which a site has a usable reading or a sample.
@@ -134,6 +138,11 @@ class Archive:
             for kind, records in {ENVIRONMENT: self.readings, TRAFFIC: self.samples}.items()
         )
 
+    def _means(self, period: Period, measures: Sequence[str]) -> DataFrame:
+        in_period = Grid.of(period).contains(F.col("event_time"))
+        readings = readings_with_nan(self.readings, measures).where(in_period)
+        return pivot_wide(site_file_means(readings, self._boxes(), period.step), ["site_id"], measures)
+
     def _boxes(self) -> SiteBoxes:
         return SiteBoxes(self.sites, self.half_width)
 

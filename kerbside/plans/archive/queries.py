@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import ARCHIVE_WEEK
 from kerbside.operators.sites import SiteBoxes
+from kerbside.plans.archive.history import HourlyHistory
 from kerbside.plans.archive.joined import Archive
 from kerbside.plans.archive.published import PublishedHours, export_csv, read_published, week_report
+from kerbside.session import concurrently
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import output_folder
 
@@ -41,6 +44,21 @@ def upsert_environment_hours(
     return published.current()
 
 
+def hourly_history_joined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The published weeks and the archive week, kept as two bucketed tables and joined from there."""
+    history = HourlyHistory(spark, f"{output_folder(spark, output_dir)}/history")
+    published = read_published(spark, data_dir).withColumnRenamed("hour_start", "datetime")
+    records = Archive.read(spark, data_dir)
+    newest = records.environment_hours(ARCHIVE_WEEK), records.traffic_hours(ARCHIVE_WEEK)
+    for means, flows in [(published, published), newest]:
+        concurrently(
+            spark,
+            partial(history.environment.replace_weeks, means),
+            partial(history.traffic.replace_weeks, flows),
+        )
+    return history.joined()
+
+
 def published_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published week of a site has all 168 hours, and its nulls per column."""
     return week_report(read_published(spark, data_dir))

@@ -23,6 +23,7 @@ from kerbside.sources.envelopes import (
     read_envelopes,
 )
 from kerbside.sources.manifest import FILE
+from kerbside.sources.placed import PlacedTable
 from kerbside.sources.stored import BatchTable
 from kerbside.workspace import materialize
 
@@ -93,6 +94,8 @@ class LandingZone:
         record_schema = f"{_FILE_SCHEMA}, pos bigint, {kind.schema}, outcome string"
         self._unpacked = BatchTable(spark, f"{folder}/records", record_schema)
         self._ledger = BatchTable(spark, f"{folder}/ledger", f"{_FILE_SCHEMA}, outcome string")
+        placed_schema = f"feed_id bigint, file_name string, pos bigint, {kind.schema}"
+        self._placed = PlacedTable(spark, f"{folder}/by_place", placed_schema)
 
     def land(self, files: DataFrame) -> None:
         """Land those of the delivered files that are of this kind and new."""
@@ -112,6 +115,13 @@ class LandingZone:
         """Every record of the landed files, with its place `pos` in its file."""
         return self._with_outcome(LANDED).drop("received_at", "outcome")
 
+    def by_place(self) -> PlacedTable:
+        """Landed readings stored by day and place, after adding the runs that are not there yet."""
+        first, end = self._placed.next_batch(), self._ledger.next_batch()
+        if first < end:
+            self._placed.write(self._unpacked.read(first, end).where(F.col("outcome") == LANDED), end - 1)
+        return self._placed
+
     def quarantine(self) -> DataFrame:
         """The feed and name of every broken file that has not been repaired since."""
         return self._attempts().where("only_broken").select(*FILE)

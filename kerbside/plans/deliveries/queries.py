@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.model import CAMPAIGNS
+from kerbside.model import CAMPAIGNS, DECEMBER
 from kerbside.plans.deliveries.landing import READINGS, SAMPLES, LandingZone
 from kerbside.plans.deliveries.reconciliation import arrival_delays, reconcile
 from kerbside.sources.manifest import missing_deliveries
@@ -36,6 +36,13 @@ def land_environment_files(
     return zone.records()
 
 
+def landed_site_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all environment records by day and place, and give each site's December week from there."""
+    zone = LandingZone(spark, output_folder(spark, output_dir), READINGS)
+    zone.land(read_table(spark, data_dir, "delivery_files"))
+    return zone.by_place().of_sites(read_table(spark, data_dir, "sites"), DECEMBER.period)
+
+
 def land_traffic_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
