@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.session import expose_package
+
 # Work arrays take some twenty times the bytes of their texts, so a batch is taken in slices.
 SLICE_BYTES = 2**20
 
@@ -30,7 +30,7 @@ def text_column(compute: Callable[..., pa.Array], result_type: str, text: Column
             for start, end in slices(pc.binary_length(batch.field(0)).to_numpy()):
                 yield compute(*batch[start:end].flatten())
 
-    _expose_package()
+    expose_package(SparkSession.active())
     return F.arrow_udf(evaluate, result_type)(F.struct(F.coalesce(text, F.lit("")), *others))
 
 
@@ -40,7 +40,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """Turn the record batches of each partition into others."""
-    _expose_package()
+    expose_package(table.sparkSession)
     return table.mapInArrow(convert, schema)
 
 
@@ -102,12 +102,3 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def _expose_package() -> None:
-    """Let the workers of a local session import this package from where the caller found it."""
-    context = SparkSession.active().sparkContext
-    root = str(Path(__file__).parents[2])
-    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.startswith("local") and root not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))

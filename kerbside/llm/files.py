@@ -1,9 +1,11 @@
-"""Binary files that tasks write to and stream from shared storage: a mounted folder, HDFS, S3 or GCS."""
+"""Binary files that tasks write to and stream from shared storage: a mounted folder, HDFS, S3 or GCS.
+
+Paths must be `qualified` on the driver first, so that a task means the same place by them as Spark does.
+"""
 
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,16 +13,18 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
+from kerbside.sources.named_files import locate
+
 
 def open_file(url: str) -> pa.NativeFile:
     """A file's bytes as they are stored, to be read from start to end."""
-    store, path = _locate(url)
+    store, path = locate(url)
     return store.open_input_stream(path, compression=None)
 
 
 def list_files(folder: str) -> list[str]:
     """The finished files in and below a folder; none if there is no such folder."""
-    store, path = _locate(folder.rstrip("/"))
+    store, path = locate(folder.rstrip("/"))
     entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
     finished = [entry.path for entry in entries if entry.is_file and not entry.base_name.startswith(".")]
     return sorted(folder.rstrip("/") + name.removeprefix(path) for name in finished)
@@ -39,7 +43,7 @@ def publishing(url: str) -> Iterator[pa.NativeFile]:
     Every attempt of a task writes a hidden draft of its own, and the first to finish counts.
     So the content must not depend on the attempt.
     """
-    store, path = _locate(url)
+    store, path = locate(url)
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     store.create_dir(folder)
@@ -51,9 +55,3 @@ def publishing(url: str) -> Iterator[pa.NativeFile]:
     finally:
         if store.get_file_info(draft).is_file:
             store.delete_file(draft)
-
-
-def _locate(url: str) -> tuple[fs.FileSystem, str]:
-    if url.startswith("file:") or "://" not in url:
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", url)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", url))

@@ -30,6 +30,7 @@ from kerbside.llm.batches import binaries, map_batches, offsets_of, runs, slices
 from kerbside.llm.files import open_file, publishing, require_unused
 from kerbside.llm.id_ranges import IdRanges
 from kerbside.llm.tokens import ID_TYPE, SharedTokenizer
+from kerbside.sources.folders import qualified
 from kerbside.workspace import materialize
 
 _MAGIC = b"KTK1"
@@ -47,6 +48,7 @@ def write_token_files(
     one id follow each other in a fixed order. Shards hold `shard_documents` on average, and more
     once the corpus would need over `MAX_RANGES` of them.
     """
+    folder = qualified(documents.sparkSession, folder)
     require_unused(folder)
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
     id_count = max(tokenizer.id_count, end_id + 1)
@@ -82,6 +84,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A damaged or shortened shard fails the job.
     """
+    folder = qualified(spark, folder)
     with open_file(f"{folder}/index.json") as stream:
         index = json.loads(stream.read())
     ids_by_rank = np.array(index["ids_by_rank"], ID_TYPE)

@@ -19,6 +19,7 @@ from kerbside.llm.files import list_files, open_file
 from kerbside.llm.warc_format import decode_body, parse_records, split_http
 from kerbside.operators.columns import union_parts
 from kerbside.operators.skew import Lookup
+from kerbside.sources.folders import qualified
 from kerbside.workspace import materialize
 
 # The fields that are read, by column.
@@ -41,12 +42,12 @@ _HEAD = ["path", *_FIELDS]
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of each `.warc` and `.warc.gz` file in and below a folder."""
-    paths = [path for path in list_files(folder) if path.endswith((".warc", ".warc.gz"))]
+    paths = [path for path in list_files(qualified(spark, folder)) if path.endswith((".warc", ".warc.gz"))]
     return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """One row per logical record of the files in the column `path`.
+    """One row per logical record of the files that `find_archives` or `write_archives` has given.
 
     Gives `path`, `record_id`, `record_type`, `page_id`, `url`, `date`, `content_type`,
     `declared_digest`, `n_segments`, `status` and `payload`. A revisit has no payload until

@@ -17,6 +17,7 @@ from kerbside.llm.batches import map_rows
 from kerbside.llm.files import publishing, require_unused
 from kerbside.llm.warc_format import chunked, format_record
 from kerbside.operators.skew import Lookup
+from kerbside.sources.folders import qualified
 from kerbside.workspace import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,6 +48,7 @@ def write_archives(
     repeated one, and rows that tie for the smallest id are all responses. A null id counts as the
     largest; the field for a null id or URL is left out. Each record is a gzip member of its own.
     """
+    folder = qualified(pages.sparkSession, folder)
     require_unused(folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
