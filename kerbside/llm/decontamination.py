@@ -3,11 +3,12 @@
 Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased, so case,
 punctuation and spacing hide no copy. A window is `width` consecutive words of an item, or all of a
 shorter item. The windows are broadcast and the documents scanned where they lie, without a shuffle.
+Of a benchmark too large for that, only a filter is broadcast; see `kerbside.llm.window_filter`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,49 +22,55 @@ from pyspark.sql.pandas.types import from_arrow_type
 from kerbside.llm.batches import expand, offsets_of, runs, text_column
 from kerbside.llm.spans import replace_spans
 from kerbside.llm.tables import rewrite_texts, wrap_rows
+from kerbside.llm.window_filter import WindowFilter
 from kerbside.llm.words import ALPHANUMERIC, Words
-from kerbside.workspace import materialize
-
-# The benchmark text in one broadcast. Its windows take about ten times as much memory.
-PART_BYTES = 16 * 2**20
+from kerbside.operators.skew import Lookup
+from kerbside.workspace import materialize_as_files
 
 _HITS = pa.struct(
     {
         "n_words": pa.int64(),
-        "words": pa.list_(pa.int32()),
+        "n_hit": pa.int64(),
         "item_ids": pa.list_(pa.string()),
         "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
     }
 )
 
 
+@dataclass(frozen=True)
+class BroadcastLimits:
+    """What every executor is sent at most. Neither limit changes a result."""
+
+    # Up to so much benchmark text, the windows themselves, which take about ten times the memory.
+    text_bytes: int = 16 * 2**20
+    # Beyond that, a filter as large as the text, but no larger than this.
+    filter_bytes: int = 128 * 2**20
+
+
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, width: int = 10, part_bytes: int = PART_BYTES
+    documents: DataFrame, benchmark: DataFrame, width: int = 10, limits: BroadcastLimits = BroadcastLimits()
 ) -> DataFrame:
     """Each row's `doc_id`, `n_words`, `n_hit`, `item_ids` (sorted, as text) and `spans`.
 
     A word is hit if it lies in an occurrence of a window. A span runs from the first to the last
-    of consecutive hit words, in code points, end excluded. A benchmark of more than `part_bytes`
-    is taken in parts, one scan each, with the same result.
+    of consecutive hit words, in code points, end excluded. The documents are scanned once.
 
     Every input row gives one row, also with a null or repeated id. A null text has no words, and
     an item without words has no window. Items with one id count once; one with a null id causes
     hits but is not listed.
     """
-    rows = _scan(documents.select("doc_id", "text"), benchmark, width, part_bytes)
-    n_hit = F.size("hits.words").cast("bigint").alias("n_hit")
-    return rows.select("row.doc_id", "hits.n_words", n_hit, "hits.item_ids", "hits.spans")
+    return _scan(documents, benchmark, width, limits, ids_only=True).select("row.doc_id", "hits.*")
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, width: int = 10, part_bytes: int = PART_BYTES
+    documents: DataFrame, benchmark: DataFrame, width: int = 10, limits: BroadcastLimits = BroadcastLimits()
 ) -> DataFrame:
     """The rows without any hit."""
-    return _scan(documents, benchmark, width, part_bytes).where(F.size("hits.words") == 0).select("row.*")
+    return _scan(documents, benchmark, width, limits).where(F.col("hits.n_hit") == 0).select("row.*")
 
 
 def cut_contaminated_spans(
-    documents: DataFrame, benchmark: DataFrame, width: int = 10, part_bytes: int = PART_BYTES
+    documents: DataFrame, benchmark: DataFrame, width: int = 10, limits: BroadcastLimits = BroadcastLimits()
 ) -> DataFrame:
     """All rows, with the spans of `find_contamination` cut out of their texts."""
 
@@ -73,7 +80,7 @@ def cut_contaminated_spans(
         return pa.array([replace_spans(text, row, "") if row else None for text, row in pairs], pa.string())
 
     rest = text_column(cut, "string", F.col("row.text"), F.col("hits.spans"))
-    return rewrite_texts(_scan(documents, benchmark, width, part_bytes), rest)
+    return rewrite_texts(_scan(documents, benchmark, width, limits), rest)
 
 
 class WindowSet:
@@ -134,56 +141,46 @@ class WindowSet:
         return same
 
 
-def _scan(documents: DataFrame, benchmark: DataFrame, width: int, part_bytes: int) -> DataFrame:
-    """Each document as a struct `row`, beside its `hits`."""
-    hits_type = from_arrow_type(_HITS).simpleString()
-    rows = wrap_rows(documents).withColumn("hits", F.lit(None).cast(hits_type))
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        if number:
-            # Finishing the scan before lets executors hold one part at a time.
-            rows = materialize(rows)
-        windows = WindowSet(items["item_id"].to_pylist(), items["text"].combine_chunks(), width)
-        search = partial(_search, documents.sparkSession.sparkContext.broadcast(windows))
-        rows = rows.withColumn("hits", text_column(search, hits_type, F.col("row.text"), F.col("hits")))
-    return rows
-
-
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items in parts, each of which is measured to fit `part_bytes` but for its longest item."""
+def _scan(
+    documents: DataFrame, benchmark: DataFrame, width: int, limits: BroadcastLimits, ids_only: bool = False
+) -> DataFrame:
+    """Each document as a struct `row`, beside its `hits`. `n_words` is promised only with `ids_only`."""
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= part_bytes:
-        yield items.toArrow()
-        return
-    items = materialize(items.distinct())
-    count = total // part_bytes + 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        loads = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
-        if loads.where(F.col("load") > part_bytes).isEmpty():
-            break
-        count += count // 4 + 1
-    for number in range(count):
-        yield items.where(part == number).toArrow()
-
-
-def _search(windows: Broadcast, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-    """Add the occurrences of a `WindowSet` to the hits that the texts have from earlier parts."""
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 0
+    rows = wrap_rows(documents)
+    if size > limits.text_bytes:
+        return _scan_and_join(rows, WindowFilter(items, width, min(size, limits.filter_bytes)), ids_only)
+    held = items.toArrow()
+    windows = WindowSet(held["item_id"].to_pylist(), held["text"].combine_chunks(), width)
+    search = partial(_search, documents.sparkSession.sparkContext.broadcast(windows))
+    hits_type = from_arrow_type(_HITS).simpleString()
+    return rows.withColumn("hits", text_column(search, hits_type, F.col("row.text")))
+
+
+def _scan_and_join(rows: DataFrame, windows: WindowFilter, ids_only: bool) -> DataFrame:
+    """Store no text, but find the rows of the verified hits again by the digest of theirs."""
+    rows = rows.withColumn("digest", F.sha2("row.text", 256))
+    scanned = rows.withColumn("scan", windows.scan(F.col("row.text")))
+    scanned = materialize_as_files(scanned.select(F.struct("row.doc_id").alias("row"), "digest", "scan.*"))
+    found = Lookup(materialize_as_files(windows.verify(scanned)), ["digest"])
+    rows = scanned.drop("candidates") if ids_only else rows.withColumn("n_words", F.lit(None))
+    defaults = {"n_hit": F.lit(0), "item_ids": F.array(), "spans": F.array()}
+    hits = F.struct("n_words", *[F.coalesce(name, default).alias(name) for name, default in defaults.items()])
+    return found.join(rows, "left").select("row", hits.alias("hits"))
+
+
+def _search(windows: Broadcast, texts: pa.Array) -> pa.Array:
+    """The hits that the occurrences of a `WindowSet` give each text."""
     words = Words(texts, ALPHANUMERIC)
-    results = [
-        hits or {"n_words": count, "words": [], "item_ids": [], "spans": []}
-        for hits, count in zip(earlier.to_pylist(), words.counts.tolist())
-    ]
+    results = [(count, 0, [], []) for count in words.counts.tolist()]
     starts, lengths, found = windows.value.occurrences(words)
     owners = np.searchsorted(words.firsts, starts, "right") - 1
     for first, end in runs(owners):
-        text, hits = owners[first], results[owners[first]]
+        text = owners[first]
         occurrence, place = expand(lengths[first:end])
-        covered = starts[first:end][occurrence] + place - words.firsts[text]
-        hit_words = np.union1d(covered, np.array(hits["words"], np.int64))
-        hits["words"], hits["spans"] = hit_words.tolist(), _spans(words, text, hit_words)
-        hits["item_ids"] = sorted(windows.value.item_ids(found[first:end]).union(hits["item_ids"]))
+        hit_words = np.unique(starts[first:end][occurrence] + place - words.firsts[text])
+        item_ids = sorted(windows.value.item_ids(found[first:end]))
+        results[text] = words.counts[text], len(hit_words), item_ids, _spans(words, text, hit_words)
     return pa.array(results, _HITS)
 
 

@@ -1,4 +1,4 @@
-"""Hits equal those of a plain search, whether the benchmark is broadcast whole or in parts."""
+"""Hits equal those of a plain search, whether the benchmark or only a filter of it is broadcast."""
 
 import hashlib
 import re
@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbside.llm import decontamination
 from kerbside.llm import words as word_module
 from kerbside.llm.decontamination import (
-    PART_BYTES,
+    BroadcastLimits,
     WindowSet,
     cut_contaminated_spans,
     drop_contaminated,
@@ -20,9 +21,12 @@ from kerbside.llm.decontamination import (
 from kerbside.llm.queries import benchmark_overlap
 from kerbside.llm.tables import SCHEMAS
 from kerbside.llm.words import ALPHANUMERIC, Words
+from kerbside.workspace import materialize_as_files
 from tests.builders import table
 from tests.llm.corpus import bag, documents, prose, stored_rows, with_clashing_columns
 
+ANY_LIMITS = pytest.mark.parametrize("limits", [BroadcastLimits(), BroadcastLimits(1)], ids=["set", "filter"])
+
 
 def plain_search(rows, items, width):
     def split(text):
@@ -48,8 +52,8 @@ def hits_of(result):
     return Counter((row.doc_id, row.n_words, row.n_hit, *row.item_ids) for row in result.collect())
 
 
-@pytest.mark.parametrize("part_bytes", [PART_BYTES, 100])
-def test_overlapping_and_short_windows_are_found_as_by_a_plain_search(spark, part_bytes):
+@pytest.mark.parametrize("limits", [BroadcastLimits(), BroadcastLimits(100), BroadcastLimits(100, 8)])
+def test_overlapping_and_short_windows_are_found_as_by_a_plain_search(spark, limits):
     random = Random(1)
 
     def text(words):
@@ -58,7 +62,7 @@ def test_overlapping_and_short_windows_are_found_as_by_a_plain_search(spark, par
     items = [(random.choice([None, *range(8, 13)]), text(n)) for n in (0, 2, 3, 4, 5, 9, 12, 20) * 2]
     rows = [(doc_id, text(random.randrange(60))) for doc_id in range(100)]
     benchmark = table(spark, SCHEMAS["benchmark"], items)
-    found = find_contamination(documents(spark, rows), benchmark, width=4, part_bytes=part_bytes)
+    found = find_contamination(documents(spark, rows), benchmark, width=4, limits=limits)
     assert hits_of(found) == Counter(plain_search(rows, items, 4))
 
 
@@ -69,23 +73,42 @@ def test_a_hash_collision_is_no_hit(monkeypatch):
     assert starts.tolist() == [2] and windows.item_ids(found) == {"2"}
 
 
-def test_spans_count_code_points_and_are_cut_out(spark):
+@ANY_LIMITS
+def test_spans_count_code_points_and_are_cut_out(spark, limits):
     frame = documents(spark, [(1, "𝒳é: One, TWO three four! Stay one two three", "en", "web", 43)])
     benchmark = table(spark, SCHEMAS["benchmark"], [(1, "one two three four")])
-    assert find_contamination(frame, benchmark, width=3).first().spans == [(4, 23), (30, 43)]
-    assert cut_contaminated_spans(frame, benchmark, width=3).first() == (1, "𝒳é: ! Stay ", "en", "web", 11)
+    assert find_contamination(frame, benchmark, 3, limits).first().spans == [(4, 23), (30, 43)]
+    assert cut_contaminated_spans(frame, benchmark, 3, limits).first() == (1, "𝒳é: ! Stay ", "en", "web", 11)
+
+
+def test_a_large_benchmark_costs_one_scan_and_stores_no_text(spark, tmp_path, monkeypatch):
+    def storing(rows):
+        stored.append((rows.inputFiles(), materialize_as_files(rows)))
+        return stored[-1][1]
+
+    stored, rows = [], [(n, prose(n, 2000)) for n in range(50)]
+    monkeypatch.setattr(decontamination, "materialize_as_files", storing)
+    documents(spark, rows).write.parquet(f"{tmp_path}/corpus")
+    corpus, items = spark.read.parquet(f"{tmp_path}/corpus"), [(n, prose(n, 30)) for n in range(48, 90)]
+    found = find_contamination(corpus, table(spark, SCHEMAS["benchmark"], items), limits=BroadcastLimits(1))
+    assert hits_of(found) == Counter(plain_search(rows, items, 10))
+    (scan,) = [result for inputs, result in stored if set(inputs) & set(corpus.inputFiles())]
+    assert not set(found.inputFiles()) & set(corpus.inputFiles())
+    assert sum(len(row.candidates) for row in scan.collect()) < 200
 
 
-def test_odd_rows_against_odd_items(spark, odd):
+@ANY_LIMITS
+def test_odd_rows_against_odd_items(spark, odd, limits):
     rows, frame = odd
     ending = prose(4, 200_000)[-200:]
     items = [(1, prose(1, 20)), (1, prose(1, 20)), (None, "ONE"), (2, None), (3, "?!"), (4, ending)]
     benchmark = with_clashing_columns(table(spark, SCHEMAS["benchmark"], items))
     expected = list(plain_search(rows, items, 10))
-    assert hits_of(find_contamination(frame, benchmark)) == Counter(expected)
+    assert hits_of(find_contamination(frame, benchmark, 10, limits)) == Counter(expected)
 
     clean = Counter(row for row, hits in zip(rows, expected) if not hits[2])
-    dropped, cut = drop_contaminated(frame, benchmark), cut_contaminated_spans(frame, benchmark)
+    dropped = drop_contaminated(frame, benchmark, 10, limits)
+    cut = cut_contaminated_spans(frame, benchmark, 10, limits)
     assert dropped.dtypes == cut.dtypes == frame.dtypes
     assert bag(dropped, "doc_id", "text") == bag(cut, "doc_id", "text") & Counter(rows) == clean
     assert drop_contaminated(frame, benchmark.limit(0)).count() == cut.count() == len(rows)
