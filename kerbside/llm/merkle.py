@@ -4,13 +4,13 @@ A paragraph is a line. A section ends after an empty line or after a paragraph w
 with 0 or 1, which is one in eight. These ends depend on content and not on position, so inserting a
 paragraph changes only the section that it falls into. Equal roots mean equal texts.
 
-A paragraph also lists short hashes of its sentences. So an edit can be located within a long
+The leaves are the sentences of each paragraph. So an edit can be located within a long
 paragraph, or in a text without line breaks, and what it leaves alone still counts as shared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,40 +30,39 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A text's `root` and `sections`; a null text has the tree of an empty one.
 
-    A section has a `hash`, the number of its `first` paragraph, from 0, and its `paragraphs`, each
-    with `hash`, `n_chars` and `sentences`. These hashes are SHA-256 in hex, with a different prefix
-    on each level. A sentence has `n_chars` and a `hash` of 64 bits, on which no root depends.
+    A section has the number of its `first` paragraph, from 0, and its `paragraphs`, each with `n_chars`
+    and `sentences`, which have `n_chars` too. Every node has a `hash`, SHA-256 in hex with a different
+    prefix on each level, and a `weight`: a sentence's length, or else 1 more than its children's.
     """
 
     def sentence(content: Column) -> Column:
-        return F.struct(F.xxhash64(F.rtrim(content)).alias("hash"), F.length(content).alias("n_chars"))
+        sizes = [F.length(content).alias(name) for name in ("weight", "n_chars")]
+        return F.struct(_hash("L", F.rtrim(content)).alias("hash"), *sizes)
 
-    def leaf(paragraph: Column) -> Column:
-        sentences = F.transform(_sentences(paragraph), sentence).alias("sentences")
-        return F.struct(_hash("P", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"), sentences)
+    def paragraph(sentences: Column) -> Column:
+        # A sentence's hash leaves out the spaces behind it, but its length tells them.
+        digest, n_chars = _hash("P", F.array_join(_keys(sentences), "")), _sum(sentences["n_chars"])
+        sizes = (n_chars + 1).alias("weight"), n_chars.alias("n_chars")
+        return F.struct(digest.alias("hash"), *sizes, sentences.alias("sentences"))
 
     def crown(sections: Column) -> Column:
         root = _hash("R", F.array_join(sections["hash"], ""))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf)
-    return _let(_let(leaves, _sections), crown)
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    leaves = F.transform(lines, lambda line: F.transform(_sentences(line), sentence))
+    return _let(_let(F.transform(leaves, paragraph), _sections), crown)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The Jaccard similarity of two trees' distinct nodes, sentences weighted by their length.
+    """The share of two trees' weight that lies in common branches, found by descending from the roots.
 
-    It is 1 only for equal texts, and 0 for texts without a common sentence or empty line.
+    A node that both trees have is shared with all its weight, and is not opened. One that only one tree
+    has is lost, and its children are compared on the next level. Repeated nodes count once. The result
+    is 1 only for equal texts, and 0 for texts without a common sentence or empty line.
     """
-
-    def weight(nodes: Column) -> Column:
-        weights = F.transform(nodes, lambda node: F.substring_index(node, ":", 1).cast("bigint"))
-        return F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, value: total + value)
-
-    def ratio(both: Column) -> Column:
-        return weight(F.array_intersect(both[0], both[1])) / weight(F.array_union(both[0], both[1]))
-
-    differing = _let(F.array(_weighted_nodes(tree), _weighted_nodes(other)), ratio)
+    weights = _compare(F.array(tree["sections"], other["sections"]), ["paragraphs", "sentences"])
+    differing = _let(weights, lambda both: both[0] / (both[0] + both[1] + 2))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
 
 
@@ -136,31 +135,69 @@ def _sentences(paragraph: Column) -> Column:
     return F.array_remove(F.split(paragraph, "\n"), "")
 
 
-def _sections(leaves: Column) -> Column:
+def _sections(paragraphs: Column) -> Column:
     def closes(count: Column) -> Column:
-        last = F.element_at(leaves, count)
-        return (count == F.size(leaves)) | (last["n_chars"] == 0) | (last["hash"] < "2")
+        last = F.element_at(paragraphs, count)
+        return (count == F.size(paragraphs)) | (last["n_chars"] == 0) | (last["hash"] < "2")
 
     def section(first: Column, end: Column) -> Column:
-        paragraphs = F.transform(F.sequence(first + 1, end), lambda count: F.element_at(leaves, count))
-        digest = _hash("S", F.array_join(paragraphs["hash"], ""))
-        return F.struct(digest.alias("hash"), first.alias("first"), paragraphs.alias("paragraphs"))
+        own = F.transform(F.sequence(first + 1, end), lambda count: F.element_at(paragraphs, count))
+        digest, weight = _hash("S", F.array_join(own["hash"], "")), (_sum(own["weight"]) + 1).alias("weight")
+        return F.struct(digest.alias("hash"), weight, first.alias("first"), own.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, section)
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), between)
+    return _let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes), between)
+
+
+def _compare(sides: Column, levels: Sequence[str]) -> Column:
+    """The shared and the lost weight of two lists of nodes, whose children have the names in `levels`."""
+
+    def tally(nodes: Column, keys: Column) -> Column:
+        shared = _weight(F.array_intersect(keys[0], keys[1]))
+        if not levels:
+            return F.array(shared, sum(_weight(F.array_except(keys[n], keys[1 - n])) for n in (0, 1)))
 
+        def descend(opened: Column) -> Column:
+            below = _compare(F.transform(opened, lambda side: F.flatten(side[levels[0]])), levels[1:])
+            here = F.array(shared, F.size(opened[0]) + F.size(opened[1]))
+            return F.zip_with(here, below, lambda a, b: a + b)
 
-def _weighted_nodes(tree: Column) -> Column:
+        return _let(F.array(*[_lacking(nodes[n], keys[n], keys[1 - n]) for n in (0, 1)]), descend)
+
+    return _let(sides, lambda nodes: _let(F.transform(nodes, _keys), lambda keys: tally(nodes, keys)))
+
+
+def _lacking(nodes: Column, keys: Column, other_keys: Column) -> Column:
+    """One node for each key that the other side lacks.
+
+    Our keys get their node's place appended, so in the sorted list of both sides they follow their match.
+    """
+
+    def unmatched(listed: Column) -> Column:
+        def leads(entry: Column, at: Column) -> Column:
+            follows_match = F.get(listed, at - 1).startswith(F.substring_index(entry, "@", 1))
+            return entry.contains("@") & ((at == 0) | ~follows_match)
+
+        return F.filter(listed, leads)
+
+    placed = F.transform(keys, lambda key, place: F.concat_ws("@", key, place))
+    found = _let(F.sort_array(F.concat(placed, other_keys)), unmatched)
+    return F.transform(found, lambda entry: F.get(nodes, F.substring_index(entry, "@", -1).cast("int")))
+
+
+def _keys(nodes: Column) -> Column:
     """Each node as the text weight:hash, since set functions are fast only on plain values."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
-    inner = F.concat(F.array(tree["root"]), tree["sections"]["hash"], leaves["hash"])
-    sentences = F.flatten(leaves["sentences"])
-    return F.concat(
-        F.transform(inner, lambda digest: F.concat(F.lit("1:"), digest)),
-        F.transform(sentences, lambda sentence: F.concat_ws(":", sentence["n_chars"], sentence["hash"])),
-    )
+    return F.transform(nodes, lambda node: F.concat_ws(":", node["weight"], node["hash"]))
+
+
+def _weight(keys: Column) -> Column:
+    return _sum(F.transform(keys, lambda key: F.substring_index(key, ":", 1).cast("bigint")))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 
 def _hash(level: str, content: Column) -> Column:

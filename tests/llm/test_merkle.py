@@ -1,7 +1,9 @@
 """Trees equal those built plainly in Python, and their differences locate edits."""
 
 import hashlib
+import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,22 +18,44 @@ from kerbside.llm.merkle import (
 )
 from kerbside.operators.columns import compute_once
 from tests.builders import table
-from tests.llm.corpus import bag, documents
+from tests.llm.corpus import bag, documents, prose
 
 LINES = [f"paragraph {number}" for number in range(60)]
 
 
+def digest(content):
+    return hashlib.sha256(content.encode()).hexdigest()
+
+
+def plain_node(level, children, content):
+    return digest(level + "".join(content)), 1 + sum(weight for _, weight, _ in children), tuple(children)
+
+
+def plain_tree(text):
+    """Nested nodes of hash, weight and children."""
+    sections = [[]]
+    for line in (text or "").split("\n"):
+        sentences = filter(None, re.split("(?<=[.!?] )|(?<=[。！？])", line))
+        leaves = [(digest("L" + sentence.rstrip(" ")), len(sentence), ()) for sentence in sentences]
+        sections[-1].append(plain_node("P", leaves, [f"{weight}:{own}" for own, weight, _ in leaves]))
+        if not line or sections[-1][-1][0][0] in "01":
+            sections.append([])
+    nodes = [plain_node("S", own, [node[0] for node in own]) for own in sections if own]
+    return plain_node("R", nodes, [node[0] for node in nodes])
+
+
 def plain_root(text):
-    def digest(content):
-        return hashlib.sha256(content.encode()).hexdigest()
+    return plain_tree(text)[0]
 
-    sections = [""]
-    for paragraph in (text or "").split("\n"):
-        leaf = digest("P" + paragraph)
-        sections[-1] += leaf
-        if not paragraph or leaf[0] in "01":
-            sections.append("")
-    return digest("R" + "".join(digest("S" + section) for section in sections if section))
+
+def plain_likeness(text, other):
+    ours, theirs, shared, lost = {plain_tree(text)}, {plain_tree(other)}, 0, 0
+    while ours or theirs:
+        shared += sum(weight for _, weight, _ in ours & theirs)
+        lost += sum(1 if children else weight for _, weight, children in ours ^ theirs)
+        opened = ours - theirs, theirs - ours
+        ours, theirs = ({child for _, _, children in side for child in children} for side in opened)
+    return shared / (shared + lost)
 
 
 def test_every_row_gets_the_plain_root_without_python_on_the_executors(odd, capsys):
@@ -53,7 +77,7 @@ def test_likeness_and_first_difference(spark):
         # Shared: 5 for "same" and 1 each for the empty line and their section. Each side has 6 more.
         ("same\n\nold", "same\n\nnew", 7 / 19, 2),
         ("same\n", "same\n\nnew", 7 / 14, 2),
-        ("a\n\nb\n", "b\n\na\n", 7 / 9, 0),
+        ("a\n\nb\n", "b\n\na\n", 8 / 10, 0),
         # Shared: 9 for the first sentence. Each side has 4 for the second, and 3 nodes above it.
         ("It held. Old.", "It held. New!", 9 / 23, 0),
         (text, text + "\nmore", pytest.approx(0.99, abs=0.01), 60),
@@ -66,9 +90,21 @@ def test_likeness_and_first_difference(spark):
     assert [tuple(row) for row in found] == [case[2:] for case in cases]
 
 
+def test_likeness_is_that_of_descending_plain_trees(spark):
+    random, pieces = Random(1), ["One. ", "Two! ", "three", "Four.  ", "五。", "\n", "\n", "\n\n"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(200)]
+    texts.append(prose(1, 200_000))
+    cases = [(text, text[: len(text) // 2] + other[:50]) for text, other in zip(texts[1:], texts)]
+    pairs = table(spark, "a string, b string", cases)
+    trees = compute_once(pairs, ours=merkle_tree(F.col("a")), theirs=merkle_tree(F.col("b")))
+    found = trees.select(likeness(F.col("ours"), F.col("theirs"))).collect()
+    assert [value for (value,) in found] == [plain_likeness(*case) for case in cases]
+
+
 def test_an_insertion_changes_few_sections_and_is_located(spark):
-    edited = [*LINES[:3], "inserted", *LINES[3:50], "rewritten", *LINES[51:]]
-    before = fingerprint_documents(documents(spark, [(1, "\n".join(LINES)), (2, "same"), (3, "gone")]))
+    lines = [f"paragraph {number}" for number in range(200)]
+    edited = [*lines[:3], "inserted", *lines[3:50], "rewritten", *lines[51:]]
+    before = fingerprint_documents(documents(spark, [(1, "\n".join(lines)), (2, "same"), (3, "gone")]))
     after = fingerprint_documents(documents(spark, [(1, "\n".join(edited)), (2, "same"), (None, "new")]))
     assert sorted(bag(locate_edits(before, after), "doc_id", "change", "paragraph", "n_chars")) == [
         (1, "added", 3, 8),
