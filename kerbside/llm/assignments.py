@@ -1,7 +1,7 @@
 """Find the constants that source code or configuration assigns to names, and score them as secrets.
 
 One lexer serves the usual forms of Python, JavaScript, Go, shell, JSON, YAML, TOML, INI, XML,
-Dockerfiles and C macros. It needs no well-formed file, so it also reads snippets within prose.
+HTTP headers, Dockerfiles and C macros. It needs no well-formed file, so it also reads snippets in prose.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ _VARIABLE = re.compile(r"""(?:\$\{|\$)?([A-Za-z_][\w.]*)\}?(?![^\s+,;)$"'<])""",
 _INTERPOLATION = re.compile(r"\$?\{{1,2} ?([\w.]+) ?\}{1,2}|\$([A-Z_]+\b)", re.ASCII)
 _BARE = re.compile(r"""[^\s"'`,;:=&$()<>\[\]{}]+=*""")
 _CONCATENATION = re.compile(r"""[ \t]*\+\s*|[ \t]+\.\.?[ \t]+|[ \t]+(?=["'])|(?=\$)""")
+_OPENING = re.compile(r"\(\s*")
+_CONCATENATION_IN_BRACKETS = re.compile(r"""\s*\+\s*|\s+(?=[bfru]{0,2}["'])""")
+_BLOCK_START = re.compile(r"[|>][+-]?[ \t]*\r?\n( +)(?=\S)")
+_SCHEME = re.compile(r"(?:(?:Basic|Bearer|Token) +)?")
+# What lies between the two halves of `name: pwd, value: ...` or `<add key="pwd" value="..."/>`.
+_PAIR_GAP = re.compile(r"""["']?(?:</\w+>)?[\s,]*["']?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # How surely a name that holds these words, or pairs of words, is given a secret.
@@ -36,7 +42,9 @@ _SENSITIVE = {
 }
 # A name that ends in one of these describes a secret without holding it.
 _DESCRIPTIVE = "count env expiry field file hint id label length name path prompt type uri url".split()
-_PLACEHOLDER = re.compile(r"(?i)<.*>$|%\(?\w*\)?s$|your[_ -]|change[_-]?me|example|placeholder|\[?redacted")
+_PLACEHOLDER = re.compile(
+    r"(?i)<.*>$|%\(?\w*\)?s$|(?:your[_ -]|change[_-]?me|example|placeholder|\[?redacted)\D*$"
+)
 
 
 @dataclass(eq=False)
@@ -66,10 +74,14 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     if not any(mark in text for mark in ("=", ":", "</", "#define", "ENV")):
         return
     known: dict[str, Constant] = {}
+    label = None
     for target in _TARGET.finditer(text):
         name = target[target.lastindex]
-        known[name] = _read_value(text, target.end(), known)
-        yield name, known[name]
+        if label and name.lower() == "value" and _PAIR_GAP.fullmatch(text, label[1], target.start()):
+            name = text[label[0] : label[1]]
+        value = known[name] = _read_block(text, target) or _read_value(text, target.end(), known)
+        label = value.literals[0] if value.literals and name.lower() in ("key", "name") else None
+        yield name, value
 
 
 def secret_score(name: str, value: Constant) -> float:
@@ -85,23 +97,38 @@ def secret_score(name: str, value: Constant) -> float:
     return sensitivity * oddness * min(1.0, len(value.characters) / 8)
 
 
+def _read_block(text: str, target: re.Match) -> Constant | None:
+    """Read a YAML block, the lines that are indented further than their key; none if there is none."""
+    start = _BLOCK_START.match(text, target.end())
+    if not start or len(start[1]) < target.start() - text.rfind("\n", 0, target.start()):
+        return None
+    block = re.compile(rf"[^\r\n]*(?:[\r\n]+ {{{len(start[1])}}}[^\r\n]*)*").match(text, start.end())
+    value = Constant(is_quoted=True)
+    value.add_literal(block[0], block.span())
+    return value
+
+
 def _read_value(text: str, position: int, known: dict[str, Constant]) -> Constant:
     """Read concatenated literals and names, up to the first term that is not constant."""
-    value = Constant()
+    value, joints = Constant(), _CONCATENATION
+    if opening := _OPENING.match(text, position):
+        position, joints = opening.end(), _CONCATENATION_IN_BRACKETS
+    position = _SCHEME.match(text, position).end()
     while True:
         if term := _QUOTED.match(text, position):
-            content = term[term.lastindex]
+            start, end = term.span(term.lastindex)
+            start = _SCHEME.match(text, start, end).end()
             value.is_quoted = True
-            for inserted in _INTERPOLATION.finditer(content):
+            for inserted in _INTERPOLATION.finditer(text, start, end):
                 value.add_source(known.get(inserted[inserted.lastindex], Constant()))
-            value.add_literal(_INTERPOLATION.sub("", content), term.span(term.lastindex))
+            value.add_literal(_INTERPOLATION.sub("", text[start:end]), (start, end))
         elif (term := _VARIABLE.match(text, position)) and term[1] in known:
             value.add_source(known[term[1]])
         else:
-            term = _BARE.match(text, position)
+            term = None if opening else _BARE.match(text, position)
             if term and not value.characters and not text.startswith(("(", "["), term.end()):
                 value.add_literal(term[0], term.span())
             return value
-        if not (joint := _CONCATENATION.match(text, term.end())):
+        if not (joint := joints.match(text, term.end())):
             return value
         position = joint.end()
