@@ -56,17 +56,20 @@ def learn_quality(
     preferences: DataFrame | None = None,
     reject_quantile: float | None = None,
     max_pairs: int = MAX_PAIRS,
+    spare_good: bool = False,
 ) -> QualityModel:
     """Learn a ranking, and cut it at a quantile of all documents.
 
     The ranking is learnt from at most `max_pairs` pairs, either given as `preferences` (`winner`,
     `loser`) or formed from `labels` (`doc_id`, `quality` 0 or 1). It is cut at `reject_quantile`,
-    by default at the quantile that best separates the labels.
+    such as the `bad_share`. For labels that are no random sample, leave that out, and the quantile
+    that best separates them is taken. With `spare_good`, the lower of the two is, so that a share
+    which is estimated too high costs no good documents.
 
     Labels and pairs with nulls or unknown ids are ignored, and so are contradicting labels. With
     nothing to learn from, the model gives every text `PASS_SCORE`.
     """
-    return _learn(documents, labels, preferences, reject_quantile, max_pairs)[0]
+    return _learn(documents, labels, preferences, reject_quantile, max_pairs, spare_good)[0]
 
 
 def classify_quality(
@@ -101,6 +104,15 @@ def drop_rejected(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.where(model.score(text_features(F.col("text"))) >= PASS_SCORE)
 
 
+def bad_share(labels: DataFrame) -> float:
+    """The share of bad labels, or 0 unless there are good ones too.
+
+    If the labelled documents were drawn at random, this is the quantile of all documents to reject.
+    """
+    bad, good = _agreed(labels).agg(*[F.count_if(F.col("quality") == grade) for grade in (0, 1)]).first()
+    return bad / (bad + good) if good else 0.0
+
+
 def is_held_out(folds: int = 5) -> Column:
     """Whether a row's `doc_id` is in the one fold whose labels are kept for evaluation; null if null."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
@@ -158,11 +170,11 @@ def strength(features: Column, weights: Sequence[float]) -> Column:
     return sum(features[index] * weight for index, weight in enumerate(weights))
 
 
-def find_cut(ranked: DataFrame, quantile: float | None = None) -> Cut:
+def find_cut(ranked: DataFrame, quantile: float | None = None, spare_good: bool = False) -> Cut:
     """Cut a histogram of all rows' `strength` at a quantile, keeping ties together above the cut.
 
     Without `quantile`, take the one at which the fewest rows contradict their `quality`, and of
-    several such cuts the middle one.
+    several such cuts the middle one. With `spare_good`, never cut higher than that.
     """
     tallies = [F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)]
     counted = np.array(ranked.groupBy(F.floor(F.col("strength") / _BIN)).agg(*tallies).collect())
@@ -172,14 +184,14 @@ def find_cut(ranked: DataFrame, quantile: float | None = None) -> Cut:
     histogram = np.zeros((np.ptp(counted[:, 0]) + 1, 3), np.int64)
     histogram[counted[:, 0] - lowest] = counted[:, 1:]
     below, good_below, bad_below = map(offsets_of, histogram.T)
+    edges = []
     if quantile is not None:
-        edge = np.searchsorted(below, quantile * below[-1], "right") - 1
-    elif good_below[-1] and bad_below[-1] and len(histogram) > 1:
+        edges.append(np.searchsorted(below, round(quantile * below[-1]), "right") - 1)
+    if (quantile is None or spare_good) and good_below[-1] and bad_below[-1] and len(histogram) > 1:
         errors = good_below + bad_below[-1] - bad_below
         best = np.flatnonzero(errors == errors.min())
-        edge = best[len(best) // 2]
-    else:
-        edge = 0
+        edges.append(best[len(best) // 2])
+    edge = min(edges, default=0)
     return Cut(float((lowest + edge) * _BIN), float(below[edge] / below[-1]))
 
 
@@ -189,6 +201,7 @@ def _learn(
     preferences: DataFrame | None,
     reject_quantile: float | None,
     max_pairs: int,
+    spare_good: bool = False,
 ) -> tuple[QualityModel, DataFrame]:
     """The model, and the stored `doc_id` and `features` of all documents."""
     if labels is None and (preferences is None or reject_quantile is None):
@@ -205,7 +218,7 @@ def _learn(
         preferences = pairs_from_labels(rows, max_pairs)
     weights = tuple(fit_ranking(rows, preferences, max_pairs).tolist())
     ranked = rows.withColumn("strength", strength(F.col("features"), weights))
-    return QualityModel(weights, find_cut(ranked, reject_quantile)), rows
+    return QualityModel(weights, find_cut(ranked, reject_quantile, spare_good)), rows
 
 
 def _agreed(labels: DataFrame) -> DataFrame:
