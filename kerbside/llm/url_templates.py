@@ -8,20 +8,39 @@ whose labels look alike are merged, and each path from the root is then a templa
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import Lookup
+from kerbside.llm.batches import map_rows
+from kerbside.operators.columns import union_parts
+from kerbside.operators.skew import Lookup, split_crowded
 from kerbside.workspace import materialize_as_files
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_COUNTS = ("n_urls", "n_labelled", "n_bad")
 _NODE = ["host", "template"]
+_WILDCARD = "*"
+_MERGED = "{%s and %d alike}"
+
+
+class Tally(NamedTuple):
+    """How many URLs there are, how many of them are labelled, and how many of those are bad."""
+
+    n_urls: int
+    n_labelled: int
+    n_bad: int
+
+
+_COUNTS = Tally._fields
 
 
 @dataclass(frozen=True)
@@ -45,13 +64,24 @@ class TreeSettings:
     z_score: float = 2.58
     # Branches that differ merge with each other if their shares round to the same multiple of this.
     share_step: float = 0.2
-    # The segments below this depth are one wildcard, `**`.
-    max_depth: int = 6
     # Each template starts with so many imagined good and bad URLs.
     prior_good: float = 1.5
     prior_bad: float = 0.5
     reject_purity: float = 0.8
 
+    def kind(self, segment: str, branch: Tally, parent: Tally) -> str | None:
+        """What a branch shares with the siblings that it merges with; none if it joins the wildcard."""
+        own, others = branch.n_labelled, parent.n_labelled - branch.n_labelled
+        if branch.n_urls < self.min_urls:
+            return None
+        if min(own, others) < max(1, self.min_labels):
+            return segment
+        share, pooled = branch.n_bad / own, parent.n_bad / parent.n_labelled
+        gap = share - (parent.n_bad - branch.n_bad) / others
+        differs = gap**2 > self.z_score**2 * pooled * (1 - pooled) * (1 / own + 1 / others)
+        # No segment holds a slash, so a grade cannot be mistaken for one.
+        return f"/{int(share / self.share_step + 0.5)}" if differs else None
+
 
 def judge_urls(
     pages: DataFrame,
@@ -77,7 +107,7 @@ def judge_urls(
     )
     urls = urls.withColumn("ruling", _ruling(rules)).withColumns(
         {
-            "shape": path_shape(F.col("path"), settings.max_depth),
+            "shape": path_shape(F.col("path")),
             "is_bad": F.coalesce("is_bad", F.col("ruling.verdict") == BLOCK),
         }
     )
@@ -88,58 +118,97 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "ruling.rule", verdict, "template", "purity")
 
 
-def path_shape(path: Column, max_depth: int) -> Column:
-    """A path with `{id}` for hashes and UUIDs, `{n}` for other numbers and `**` below `max_depth`."""
-    shape = F.regexp_replace(path, f"(?s)^((?:/[^/]*){{{max_depth}}})/.*", "$1/**")
-    return F.regexp_replace(F.regexp_replace(shape, "[0-9a-fA-F-]{20,}", "{id}"), "[0-9]+", "{n}")
+def path_shape(path: Column) -> Column:
+    """A path with `{id}` for hashes and UUIDs, and `{n}` for other numbers."""
+    return F.regexp_replace(F.regexp_replace(path, "[0-9a-fA-F-]{20,}", "{id}"), "[0-9]+", "{n}")
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """From `host`, `shape` and `is_bad`, give each host's shapes their `template`, its counts and `purity`.
 
-    URLs are counted per shape first, and the tree is grown on these counts, a level at a time for
-    all hosts. No step holds a whole host in one task.
+    URLs are counted per shape first, and the tree is grown on these counts. A node with more shapes than
+    one task is given is split into its branches by grouping, until none is left. All other subtrees are
+    then grown in a single step, each by one task and to any depth.
     """
     tallies = [F.count("*"), F.count("is_bad"), F.count_if("is_bad")]
     shapes = urls.groupBy("host", "shape").agg(*tallies).toDF("host", "shape", *_COUNTS)
-    shapes = materialize_as_files(shapes.withColumn("template", F.lit("")))
-    segments = F.split("shape", "/")
-    for depth in range(1, shapes.agg(F.max(F.size(segments))).first()[0] or 0):
-        level = shapes.withColumn("segment", F.get(segments, depth))
-        names = _branch_names(level.where(F.col("segment").isNotNull()), settings)
-        level = Lookup(names, [*_NODE, "segment"]).join(level, "left")
-        step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
-        level = level.withColumn("template", F.concat_ws("/", "template", step))
-        shapes = materialize_as_files(level.select(shapes.columns))
+    # `rest` is the part of a shape, from a slash on, that its template does not cover yet.
+    growing, small, whole = shapes.withColumns({"template": F.lit(""), "rest": F.col("shape")}), [], []
+    while growing is not None:
+        growing = materialize_as_files(growing)
+        nodes = split_crowded(growing.where(F.col("rest") != ""), _NODE)
+        whole.append(growing.where(F.col("rest") == "").drop("rest"))
+        small.append(nodes.ordinary)
+        growing = None if nodes.crowded is None else _grow_level(nodes.crowded, settings)
+
+    subtrees = union_parts(small).repartition(*_NODE).sortWithinPartitions(*_NODE)
+    grown = map_rows(subtrees, partial(_grow_subtrees, settings), whole[0].schema.simpleString())
+    shapes = materialize_as_files(union_parts([*whole, grown]))
     prior = settings.prior_good + settings.prior_bad
     purity = (F.col("n_bad") + settings.prior_bad) / (F.col("n_labelled") + prior)
     templates = materialize_as_files(_summed(shapes, _NODE).withColumn("purity", purity))
     return materialize_as_files(Lookup(templates, _NODE).join(shapes.drop(*_COUNTS)))
 
 
-def _branch_names(level: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The `name` of each branch that stays out of its parent's wildcard; merged ones share a name."""
+def _grow_subtrees(settings: TreeSettings, shapes: Iterator[dict]) -> Iterator[dict]:
+    """Complete the templates of shapes that are sorted by their node."""
+    for (_, root), own in groupby(shapes, itemgetter(*_NODE)):
+        nodes = [(root, 1, [shape | {"segments": shape["rest"].split("/")} for shape in own])]
+        while nodes:
+            template, depth, below = nodes.pop()
+            branches = defaultdict(list)
+            for shape in below:
+                if depth < len(shape["segments"]):
+                    branches[shape["segments"][depth]].append(shape)
+                else:
+                    yield shape | {"template": template}
+            for name, members in _merge_branches(branches, settings).items():
+                nodes.append((f"{template}/{name}", depth + 1, members))
+
+
+def _merge_branches(branches: dict[str, list[dict]], settings: TreeSettings) -> dict[str, list[dict]]:
+    """The shapes below each child of a node, from those below each segment."""
+
+    def tally(shapes: Iterable[dict]) -> Tally:
+        counts = [itemgetter(*_COUNTS)(shape) for shape in shapes]
+        return Tally(*map(sum, zip((0, 0, 0), *counts)))
+
+    parent = tally(shape for shapes in branches.values() for shape in shapes)
+    kinds, children = defaultdict(list), defaultdict(list)
+    for segment in sorted(branches):
+        kinds[settings.kind(segment, tally(branches[segment]), parent)].append(segment)
+    for kind, (first, *alike) in kinds.items():
+        name = _WILDCARD if kind is None else _MERGED % (first, len(alike)) if alike else first
+        children[name] += [shape for segment in (first, *alike) for shape in branches[segment]]
+    return children
+
+
+def _grow_level(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend the templates of crowded nodes by one segment, as `_merge_branches` would."""
+
+    def with_kinds(branches: Iterator[dict]) -> Iterator[dict]:
+        for branch in branches:
+            kind = settings.kind(branch["segment"], Tally(**branch["own"]), Tally(**branch["parent"]))
+            if kind is not None:
+                yield branch | {"kind": kind}
+
+    level = shapes.withColumn("segment", F.regexp_extract("rest", "^/([^/]*)", 1))
     branches = materialize_as_files(_summed(level, [*_NODE, "segment"]))
-    parents = _summed(branches, _NODE).toDF(*_NODE, "all_urls", "all_labelled", "all_bad")
-    frequent = branches.where(F.col("n_urls") >= settings.min_urls)
-    frequent = Lookup(materialize_as_files(parents), _NODE).join(frequent)
-
-    own, others = F.col("n_labelled"), F.col("all_labelled") - F.col("n_labelled")
-    share, pooled = F.try_divide("n_bad", own), F.try_divide("all_bad", "all_labelled")
-    gap = share - F.try_divide(F.col("all_bad") - F.col("n_bad"), others)
-    variance = pooled * (1 - pooled) * F.try_divide(F.try_divide("all_labelled", own), others)
-    testable = F.least(own, others) >= max(1, settings.min_labels)
-    differs = gap * gap > settings.z_score**2 * variance
-    # No segment holds a slash, so a grade cannot be mistaken for one.
-    grade = F.concat(F.lit("/"), F.round(share / settings.share_step).cast("string"))
-    distinct = frequent.where(~testable | differs)
-    distinct = distinct.withColumn("kind", F.when(testable, grade).otherwise(F.col("segment")))
-
-    merged = F.format_string("{%s and %d alike}", F.min("segment"), F.count("*") - 1)
+    totals = _summed(branches, _NODE).select(*_NODE, F.struct(*_COUNTS).alias("parent"))
+    parents = Lookup(materialize_as_files(totals), _NODE)
+    frequent = branches.where(F.col("n_urls") >= settings.min_urls).withColumn("own", F.struct(*_COUNTS))
+    schema = "host string, template string, segment string, kind string"
+    distinct = materialize_as_files(map_rows(parents.join(frequent), with_kinds, schema))
+
+    merged = F.format_string(_MERGED, F.min("segment"), F.count("*") - 1)
     name = F.when(F.count("*") > 1, merged).otherwise(F.min("segment")).alias("name")
     kinds = materialize_as_files(distinct.groupBy(*_NODE, "kind").agg(name))
-    named = Lookup(kinds, [*_NODE, "kind"]).join(distinct)
-    return materialize_as_files(named.select(*_NODE, "segment", "name"))
+    names = materialize_as_files(Lookup(kinds, [*_NODE, "kind"]).join(distinct))
+    step = {
+        "template": F.concat_ws("/", "template", F.coalesce("name", F.lit(_WILDCARD))),
+        "rest": F.substr("rest", F.length("segment") + 2),
+    }
+    return Lookup(names, [*_NODE, "segment"]).join(level, "left").withColumns(step).select(shapes.columns)
 
 
 def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,15 @@
 """Rules decide first, and templates generalise from labelled URLs. All addresses are made up."""
 
+import math
 import re
+from collections import defaultdict
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm.queries import URL_RULES, url_verdicts
-from kerbside.llm.url_templates import TreeSettings, judge_urls
+from kerbside.llm.url_templates import judge_urls
 from tests.builders import table
 from tests.llm.corpus import bag, stored_rows, with_clashing_columns
 
@@ -14,6 +17,34 @@ PAGES = "page_id bigint, url string, spam boolean"
 NAMES = [first + second for first in "ghijkl" for second in "mnop"]
 
 
+def plain_purities(urls):
+    """The purity of each id, for rows of id, remaining segments and label below one node."""
+    ending, branches, children = [], defaultdict(list), defaultdict(list)
+    for key, segments, label in urls:
+        (branches[segments[0]] if segments else ending).append((key, segments[1:], label))
+    labels = {segment: [row[2] for row in rows if row[2] is not None] for segment, rows in branches.items()}
+    for segment, rows in branches.items():
+        own, others = labels[segment], [label for name in labels if name != segment for label in labels[name]]
+        kind = segment if len(rows) >= 5 else None
+        if min(len(own), len(others)) >= 5:
+            share, rest, pooled = (sum(part) / len(part) for part in (own, others, own + others))
+            error = math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / len(others)))
+            kind = math.floor(share / 0.2 + 0.5) if abs(share - rest) > 2.58 * error else None
+        children[kind] += rows
+    known = [label for _, _, label in ending if label is not None]
+    purities = {key: (sum(known) + 0.5) / (len(known) + 2) for key, _, _ in ending}
+    for rows in children.values():
+        purities |= plain_purities(rows)
+    return purities
+
+
+def plain_trees(pages):
+    hosts = defaultdict(list)
+    for key, host, path, label in pages:
+        hosts[host].append((key, re.sub("[0-9]+", "{n}", path).split("/")[1:], label))
+    return {key: purity for urls in hosts.values() for key, purity in plain_purities(urls).items()}
+
+
 def test_hosts_paths_and_rules_of_odd_urls(spark):
     cases = [
         ("HTTP://WWW.Example.ORG/en/12?x=/es/", "www.example.org", "/en/12", "example.org/en/1", "block"),
@@ -28,7 +59,8 @@ def test_hosts_paths_and_rules_of_odd_urls(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashing_columns(table(spark, PAGES, [(None, case[0]) for case in cases * 2]))
-    judged = judge_urls(pages, URL_RULES, settings=TreeSettings(max_depth=1))
+    pages = pages.withColumns(dict.fromkeys(["is_bad", "purity", "rest", "shape", "template"], F.lit(1)))
+    judged = judge_urls(pages, URL_RULES)
     found = bag(judged, "host", "path", "rule", "verdict")
     assert found == {case[1:]: 2 if case[1] else 6 for case in cases}
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
@@ -65,14 +97,43 @@ def test_templates_generalise_merge_and_reject(request, session):
     }
 
 
-def test_every_page_gets_its_longest_rule(spark, data_dir):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_random_labelled_urls_get_the_purities_of_a_plain_recursive_tree(request, session):
+    random, pages = Random(5), []
+    for key in range(4000):
+        depth = random.randrange(9)
+        segments = random.choices(["tag", "go", "p7", "", *NAMES], [30, 30, 9, 3] + [1] * 24, k=depth)
+        is_bad = random.random() < (0.95 if "tag" in segments[1::2] else 0.5 if "go" in segments else 0.05)
+        path = "".join(f"/{segment}" for segment in segments)
+        pages.append((key, random.choice("aaaab"), path, random.choice([is_bad, is_bad, None])))
+    rows = [(key, f"https://{host}{path}", label) for key, host, path, label in pages]
+    judged = judge_urls(table(request.getfixturevalue(session), PAGES, rows), is_bad=F.col("spam"))
+    assert dict(bag(judged, "page_id", "purity").keys()) == plain_trees(pages)
+
+
+def test_branches_part_at_any_depth_for_the_same_number_of_jobs(spark):
+    jobs, context = set(), spark.sparkContext
+    for depth in (1, 6, 300):
+        stem = "https://a.test" + "/x" * depth
+        rows = [(0, f"{stem}/{kind}/{name}", kind == "spam") for kind in ("spam", "good") for name in NAMES]
+        context.setLocalProperty("spark.jobGroup.id", f"depth {depth}")
+        judged = judge_urls(table(spark, PAGES, rows), is_bad=F.col("spam"))
+        verdicts = bag(judged.select(F.col("path").contains("spam").alias("is_spam"), "verdict"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert verdicts == {(True, "block"): 24, (False, "allow"): 24}
+        jobs.add(len(context.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+    assert len(jobs) == 1
+
+
+def test_every_page_gets_its_longest_rule_or_else_the_verdict_of_a_plain_tree(spark, data_dir):
     def expected(url):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
         on_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
         fitting = [(rule.host + rule.path, rule.verdict) for rule in on_host if path.startswith(rule.path)]
         return host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
 
-    rows = url_verdicts(spark, data_dir).collect()
-    found = [(row.page_id, row.host, row.path, row.rule, row.rule and row.verdict) for row in rows]
-    pages = stored_rows(data_dir, "pages", "page_id", "url")
-    assert sorted(found) == sorted((page_id, *expected(url)) for page_id, url in pages)
+    pages = [(key, *expected(url)) for key, url in stored_rows(data_dir, "pages", "page_id", "url")]
+    purities = plain_trees([(*page, verdict and verdict == "block") for *page, _, verdict in pages])
+    learnt = {key: "block" if purity >= 0.8 else "allow" for key, purity in purities.items()}
+    judged = [(key, *page, ruled or learnt[key], purities[key]) for key, *page, ruled in pages]
+    assert sorted(bag(url_verdicts(spark, data_dir).drop("template")).elements()) == sorted(judged)
