@@ -6,6 +6,7 @@ its class has not reached yet. So n near copies cost about n comparisons, and gi
 A large group is dealt into blocks by hash, and a few of its members join every block, which gives
 its dominant class one label throughout. Members of that class need not meet again. The others, the
 strays, then meet everyone, two blocks per task. So no similar pair within a group stays unconnected.
+As that work grows with the square of the strays, a caller can take over the groups that have many.
 """
 
 from __future__ import annotations
@@ -30,17 +31,27 @@ Matcher = Callable[[pa.Array], Similar]
 
 _ANCHORS = 8
 
+# A group with more blocks of strays than this is a crowd.
+_FEW_BLOCKS = 2
 
-def spanning_links(members: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+
+def spanning_links(
+    members: DataFrame,
+    matcher: Matcher,
+    block_bytes: int = BLOCK_BYTES,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links `a`, `b` that connect exactly what all similar pairs within each group would.
 
     `members` has the integers `group` and `node`, and a binary `payload`. A node may be in many groups.
+    `link_crowds`, if given, makes the links for the members of the groups with many strays instead.
     """
     members = materialize_as_files(members)
     large = materialize_as_files(_measured(members, "group").where(F.col("bytes") > block_bytes))
     blocks = _block_count(F.col("bytes"), F.col("size"), block_bytes)
     members = Lookup(large, ["group"]).join(members, "left").withColumn("blocks", blocks)
-    is_anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < _ANCHORS)
+    is_drawn = F.pmod(F.xxhash64("node", "group"), "size") < _ANCHORS
+    is_anchor = (F.col("blocks") > 1) & (is_drawn | (F.col("node") == F.col("group")))
     places = F.when(is_anchor, _below(F.col("blocks"))).otherwise(F.array(_dealt(F.col("blocks"))))
     placed = members.select(
         "group",
@@ -52,10 +63,18 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_bytes: int = BLOC
         (F.col("blocks") > 1).alias("is_unfinished"),
     )
     labelled = materialize_as_files(_label_blocks(placed, matcher))
-    tiles = _stray_tiles(labelled.where(F.col("payload").isNotNull()), block_bytes)
-    if tiles is not None:
+    unfinished = labelled.where(F.col("payload").isNotNull())
+    plans = materialize_as_files(_stray_plans(unfinished, block_bytes))
+    is_crowd = (F.col("stray_blocks") > _FEW_BLOCKS) & F.lit(link_crowds is not None)
+    crowds, others = plans.agg(F.count_if(is_crowd), F.count_if(~is_crowd)).first()
+    if others:
+        tiles = _stray_tiles(Lookup(plans.where(~is_crowd), ["group"]).join(unfinished))
         labelled = labelled.union(_label_blocks(tiles, matcher))
-    return labelled.select(F.col("node").alias("a"), F.col("label").alias("b")).where("a != b")
+    links = labelled.select(F.col("node").alias("a"), F.col("label").alias("b"))
+    if crowds:
+        crowded = Lookup(plans.where(is_crowd), ["group"]).join(members, "left_semi")
+        links = links.unionByName(link_crowds(crowded.select("group", "node", "payload")))
+    return links.where("a != b")
 
 
 def merge_classes(labels: np.ndarray, similar: Similar) -> np.ndarray:
@@ -90,8 +109,8 @@ def _label_blocks(placed: DataFrame, matcher: Matcher) -> DataFrame:
     return placed.groupBy("group", "block").applyInArrow(label, schema)
 
 
-def _stray_tiles(labelled: DataFrame, block_bytes: int) -> DataFrame | None:
-    """Pair each block of a group's strays with each block of the group; None if there are no strays."""
+def _stray_plans(labelled: DataFrame, block_bytes: int) -> DataFrame:
+    """For each group with strays: the label of its `core`, and the blocks that core and strays fill."""
     core = F.max(F.struct("bytes", "size", "label"))
     stray_bytes, strays = F.sum("bytes") - core["bytes"], F.sum("size") - core["size"]
     classes = _measured(labelled, "group", "label")
@@ -100,14 +119,16 @@ def _stray_tiles(labelled: DataFrame, block_bytes: int) -> DataFrame | None:
         _block_count(core["bytes"], core["size"], block_bytes).alias("core_blocks"),
         F.when(strays > 0, _block_count(stray_bytes, strays, block_bytes)).alias("stray_blocks"),
     )
-    plans = Lookup(materialize_as_files(plans.dropna()), ["group"])
-    if not plans.size_in_bytes:
-        return None
+    return plans.dropna()
+
+
+def _stray_tiles(planned: DataFrame) -> DataFrame:
+    """Pair each block of a group's strays with each block of the group."""
     is_core = F.col("label") == F.col("core")
     core_blocks, stray_blocks = F.col("core_blocks"), F.col("stray_blocks")
     own = F.when(is_core, stray_blocks + _dealt(core_blocks)).otherwise(_dealt(stray_blocks))
     partners = _below(F.when(is_core, stray_blocks).otherwise(stray_blocks + core_blocks))
-    paired = plans.join(labelled).withColumn("partner", F.explode(partners))
+    paired = planned.withColumn("partner", F.explode(partners))
     tile = F.least(own, "partner") * (stray_blocks + core_blocks) + F.greatest(own, "partner")
     flags = [is_core.alias("is_anchor"), F.lit(False).alias("is_unfinished")]
     return paired.select("group", tile.alias("block"), "node", "label", "payload", *flags)

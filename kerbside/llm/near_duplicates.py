@@ -4,6 +4,9 @@
 2. Sets that share a band of registers are candidates.
 3. Candidates whose estimated similarity is near the threshold, or above, form neighbourhoods.
 4. Only their texts are shuffled, and within each neighbourhood the full sets decide.
+
+Pages from one template share bands by the thousand without being alike. Such a crowd becomes one
+neighbourhood untested, and an exact filter on its rare shingles then says who has to meet at all.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from kerbside.llm import hyperminhash
 from kerbside.llm.batches import binaries, flat_bytes, lists, offsets_of, text_column
 from kerbside.llm.hyperminhash import BUCKETS
 from kerbside.llm.linking import BLOCK_BYTES, Similar, spanning_links
+from kerbside.llm.prefix_filter import rare_shingle_groups
 from kerbside.llm.tables import match_ids
 from kerbside.llm.words import NOT_SPACE, Words
 from kerbside.operators.components import connected_components
@@ -47,10 +51,17 @@ def find_near_duplicates(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketched = materialize_as_files(_sketch_documents(texts, width))
     sets = materialize_as_files(_distinct_sets(sketched, threshold))
+    by_estimate, by_full_sets = partial(_by_estimate, threshold), partial(_by_full_sets, width, threshold)
+
+    def link_all(crowds: DataFrame) -> DataFrame:
+        return crowds.select(F.col("node").alias("a"), F.col("group").alias("b"))
+
+    def link_by_rare_shingles(crowds: DataFrame) -> DataFrame:
+        return spanning_links(rare_shingle_groups(crowds, width, threshold), by_full_sets, block_bytes)
 
-    plausible = spanning_links(_band_groups(sets), partial(_by_estimate, threshold), block_bytes)
+    plausible = spanning_links(_band_groups(sets), by_estimate, block_bytes, link_all)
     neighbours = _with_texts(connected_components(plausible), sets, texts)
-    confirmed = spanning_links(neighbours, partial(_by_full_sets, width, threshold), block_bytes)
+    confirmed = spanning_links(neighbours, by_full_sets, block_bytes, link_by_rare_shingles)
 
     classes = Lookup(_classes(sets, connected_components(confirmed)), ["digest"])
     labelled = classes.join(sketched.select("doc_id", "n_shingles", "digest", "n_rows"), "left")

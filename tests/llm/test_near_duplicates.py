@@ -1,6 +1,6 @@
 """Groups equal those of comparing all pairs, also where a group is dealt over many tasks."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
@@ -10,6 +10,7 @@ import pytest
 from kerbside.llm.hyperminhash import band_keys, band_length, estimate_jaccard, may_reach, sketches
 from kerbside.llm.linking import merge_classes, spanning_links
 from kerbside.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from kerbside.llm.prefix_filter import rare_shingle_groups
 from kerbside.llm.queries import near_duplicate_groups
 from kerbside.operators.components import connected_components
 from tests.llm.corpus import bag, documents, prose, stored_rows
@@ -101,6 +102,44 @@ def test_borderline_edits_are_grouped_as_by_all_pairs_in_tiny_blocks(cramped):
     assert (1002, 5, 1001, False) in expected and (1004, 4, 1004, True) in expected
 
 
+def templated(doc_id, own_words):
+    return doc_id, " ".join([prose(0, 100), *[f"own{doc_id}.{n}" for n in range(own_words)]])
+
+
+def prefix_groups(spark, rows, width):
+    members = documents(spark, rows).selectExpr("doc_id AS node", "CAST(text AS binary) AS payload")
+    groups = defaultdict(set)
+    for group, node in bag(rare_shingle_groups(members, width, 0.8), "group", "node"):
+        groups[group].add(node)
+    return list(groups.values())
+
+
+def test_pages_of_one_template_meet_only_their_copies(spark):
+    rows = [templated(doc_id, 20) for doc_id in range(300)]
+    assert prefix_groups(spark, [*rows, (1000, rows[7][1] + " more")], 5) == [{7, 1000}]
+
+
+def test_the_prefix_filter_parts_no_similar_pair(spark):
+    random = Random(4)
+    sets = [set(random.sample("abcdefghijklm", random.randint(1, 10))) for _ in range(300)]
+    groups = prefix_groups(spark, enumerate(map(" ".join, sets)), 1)
+    everyone = combinations(enumerate(sets), 2)
+    pairs = [{a, b} for (a, one), (b, other) in everyone if 5 * len(one & other) >= 4 * len(one | other)]
+    assert len(pairs) > 100 and all(any(pair <= group for group in groups) for pair in pairs)
+
+
+def test_a_crowd_of_templated_pages_is_grouped_as_by_all_pairs(spark):
+    rows = [templated(doc_id, 10 + doc_id % 30) for doc_id in range(300)]
+    rows += [(1000 + doc_id, f"{text} more") for doc_id, text in rows[::25]]
+    found = find_near_duplicates(documents(spark, rows), block_bytes=10_000)
+    assert bag(found.drop("n_rows")) == by_all_pairs(rows, 5)
+
+
+def test_five_word_shingles_group_a_corpus_as_all_pairs_do(spark, data_dir):
+    rows = stored_rows(data_dir, "documents", "doc_id", "text")
+    assert bag(find_near_duplicates(documents(spark, rows)).drop("n_rows")) == by_all_pairs(rows, 5)
+
+
 def test_one_row_of_each_odd_group_stays(odd):
     rows, frame = odd
     kept = drop_near_duplicates(frame)
