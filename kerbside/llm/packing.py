@@ -15,19 +15,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.llm.batches import binaries, expand, map_batches, offsets_of
+from kerbside.llm.batches import binaries, expand, map_batches, offsets_of, runs
 from kerbside.llm.tokens import ID_TYPE, SharedTokenizer
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, pool_bytes: int = 2**26
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 4096,
+    pool_bytes: int = 2**26,
+    with_ids: bool = True,
 ) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids`, `sequence_id` and `offset`.
+    """Per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `ids`, `sequence_id` and `offset`.
 
     A document is its ids and then `end_id`, so a null or empty text is one token. Only documents
     longer than `capacity` are cut, into full pieces and a rest. Every row is packed, also with a
@@ -35,6 +39,7 @@ def pack_documents(
 
     Pieces are dealt by hash into one pool per `pool_bytes` of text, and each pool is packed by one
     task, longest piece first. The result does not depend on the order or partitioning of the input.
+    Unless `with_ids`, the same layout is given without `ids`, and no token is shuffled.
     """
 
     def cut(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -52,7 +57,8 @@ def pack_documents(
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),
         (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("length"),
-        "ids",
+        F.crc32("ids").alias("ids_crc32"),
+        *(["ids"] if with_ids else []),
     )
     rows, text_bytes = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     return place_pieces(pieces, capacity, pools=(rows + (text_bytes or 0)) // pool_bytes + 1)
@@ -65,21 +71,29 @@ def place_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = SumOfSquares(capacity)
-        first_id = TaskContext.get().partitionId() * 2**32
+        pool, packer = None, None
         for batch in batches:
-            places = np.array([packer.place(length) for length in batch["length"].to_pylist()], np.int64)
-            batch = batch.append_column("sequence_id", pa.array(first_id + places[:, 0]))
-            yield batch.append_column("offset", pa.array(places[:, 1]))
+            for start, end in runs(batch["_pool"].to_numpy()):
+                if (own := batch["_pool"][start].as_py()) != pool:
+                    pool, packer = own, SumOfSquares(capacity)
+                part = batch[start:end].drop_columns("_pool")
+                places = np.array([packer.place(length) for length in part["length"].to_pylist()], np.int64)
+                part = part.append_column("sequence_id", pa.array(pool * 2**32 + places[:, 0]))
+                yield part.append_column("offset", pa.array(places[:, 1]))
 
     pieces = pieces.drop("sequence_id", "offset")
-    pooled = pieces.repartition(pools, *pieces.columns)
+    labels = pieces.drop("ids").columns
+    pooled = pieces.withColumn("_pool", F.pmod(F.hash(*labels), F.lit(pools))).repartitionById(pools, "_pool")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return map_batches(pooled.sortWithinPartitions(F.desc("length"), *pieces.columns), place, schema)
+    in_order = pooled.sortWithinPartitions("_pool", F.desc("length"), *pieces.columns)
+    return map_batches(in_order, place, schema)
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: `sequence_id`, its `ids`, and the `doc_ids` and `offsets` of its pieces.
+
+    Null and repeated ids are listed like others, and no pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(

@@ -9,7 +9,7 @@ from kerbside.llm.decontamination import find_contamination
 from kerbside.llm.exact_duplicates import find_exact_duplicates
 from kerbside.llm.near_duplicates import find_near_duplicates
 from kerbside.llm.packing import pack_documents
-from kerbside.llm.quality import classify_quality, is_held_out
+from kerbside.llm.quality import bad_share, classify_quality, is_held_out
 from kerbside.llm.secret_scan import FORM_KINDS, scan_secrets
 from kerbside.llm.tables import read_corpus_table
 from kerbside.llm.token_files import read_token_files, write_token_files
@@ -29,9 +29,13 @@ URL_RULES = (
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, learnt from the labels outside the held-out fifth."""
+    """Every document's quality score, learnt from the labels outside the held-out fifth.
+
+    The lowest scores are rejected, as large a share of all documents as these labels call bad.
+    """
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    scores = classify_quality(read_corpus_table(spark, data_dir, "documents"), labels)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scores = classify_quality(documents, labels, reject_quantile=bad_share(labels))
     return scores.select("doc_id", is_held_out().alias("held_out"), *scores.columns[1:])
 
 
@@ -96,9 +100,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document, or piece of a long one, lies in sequences of 4096 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    pieces = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    return pack_documents(documents, tokenizer, end_id=1, capacity=4096, with_ids=False)
 
 
 def exact_duplicate_owners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_odd_rows_are_cut_and_packed_in_several_pools(odd, word_tokenizer):
     expected = Counter(plain_pieces(rows, word_tokenizer, 500))
     assert bag(placed, "doc_id", "piece", "start", "length", "ids") == expected
     assert all(length <= 500 for length in sequence_lengths(placed))
+    assert build_sequences(placed).count() == len(sequence_lengths(placed))
+
+
+def test_the_layout_is_the_same_in_one_task_and_without_ids(spark, word_tokenizer):
+    frame = documents(spark, [(doc_id, prose(doc_id, doc_id % 40)) for doc_id in range(200)])
+    placed = pack_documents(frame, word_tokenizer, end_id=1, capacity=128, pool_bytes=5000)
+    assert bag(placed.coalesce(1)) == bag(placed) and max(sequence_lengths(placed.coalesce(1))) == 128
+    assert bag(pack_documents(frame, word_tokenizer, 1, 128, 5000, with_ids=False)) == bag(placed.drop("ids"))
 
 
 def test_sequences_hold_their_pieces_whatever_the_order_of_the_input(spark, word_tokenizer, capsys):

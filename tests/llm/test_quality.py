@@ -1,5 +1,6 @@
 """The Bradley-Terry ranking recovers known weights, and separates held-out documents."""
 
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from kerbside.llm.quality import (
     classify_quality,
     drop_rejected,
     find_cut,
+    is_held_out,
     learn_quality,
 )
 from kerbside.llm.queries import quality_scores
@@ -35,6 +37,16 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     assert fitted == pytest.approx(weights, abs=0.06)
 
 
+def test_the_fit_equals_plain_gradient_descent():
+    differences = np.random.default_rng(2).normal([0.5, -0.2, 0], size=(300, 3))
+    differences /= np.sqrt(np.mean(differences**2, axis=0))
+    weights = np.zeros(3)
+    for _ in range(3000):
+        pulls = differences / (1 + np.exp(differences @ weights))[:, None]
+        weights += pulls.mean(axis=0) - 0.01 * weights
+    assert bradley_terry(differences, penalty=0.01) == pytest.approx(weights)
+
+
 def test_features_are_shares_of_the_whole_text(spark):
     (values,) = spark.range(1).select(text_features(F.lit("Go go | 42!\n"))).first()
     shares = dict(zip(FEATURES, values))
@@ -52,6 +64,17 @@ def test_held_out_documents_are_classified_as_labelled(spark, data_dir):
         assert len(held_out) > 5 and held_out.count(label) >= 0.95 * len(held_out)
 
 
+def test_the_query_cuts_at_the_bad_share_and_never_sees_a_held_out_label(spark, data_dir, tmp_path):
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    shutil.copy(f"{data_dir}/documents.parquet", tmp_path)
+    scores, others = (sorted(quality_scores(spark, folder).collect()) for folder in (data_dir, str(tmp_path)))
+    assert [row.score for row in others] == pytest.approx([row.score for row in scores], abs=1e-9)
+    (good_share,) = labels.where(~is_held_out()).agg(F.avg("quality")).first()
+    assert np.mean([row.predicted for row in scores]) == pytest.approx(good_share, abs=0.005)
+
+
 def test_a_few_preferences_and_a_quantile_reject_the_worst_documents(spark):
     frame = documents(spark, GOOD + BAD)
     pairs = [(100 + n, 200 + n % 3) for n in range(12)] + [(100, None), (100, 999)]
