@@ -90,13 +90,17 @@ class Repairs:
         return report.unionByName(map_rows(in_order, _add_up, report.schema.simpleString()))
 
 
-def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: int = 128) -> Repairs:
+def repair_conversations(
+    turns: DataFrame, costs: Costs = Costs(), whole_rows: int = 128, part_rows: int = 12
+) -> Repairs:
     """Mend every conversation by the cheapest edits, and of those by the ones whose initials sort first.
 
     Rows are taken by turn, nulls first, and then by role and text. A null role or text counts as one
     space, so such a text is blank. A repeated row is a duplicate. Rows without a `conv_id` form one
     conversation. A conversation may be mended to nothing, and an empty table gives empty results.
-    `part_rows` bounds the rows that are held together, and changes no result.
+
+    A conversation of more than `whole_rows` is cut into parts of `part_rows`, which changes no result.
+    Parts are short because each is searched a dozen times, in time that grows with its length squared.
     """
     space = F.lit(" ")
     rows = turns.select(
@@ -105,7 +109,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: in
         F.col("turn").cast("bigint"),
         *[F.coalesce(name, space).alias(name) for name in ("role", "text")],
     )
-    sizes = Lookup(materialize(rows.groupBy("chat").count().where(F.col("count") > part_rows)), ["chat"])
+    sizes = Lookup(materialize(rows.groupBy("chat").count().where(F.col("count") > whole_rows)), ["chat"])
     if sizes.size_in_bytes == 0:
         return Repairs(_mended(_whole(rows), costs), None)
     short, long = _whole(sizes.join(rows, "left_anti")), _in_parts(sizes.join(rows), costs, part_rows)

@@ -49,10 +49,10 @@ def random_turns(seed, conv_id, count):
     return [(conv_id, turn, random.choice(roles), text and text.format(n)) for turn, text, n in drawn]
 
 
-def assert_repaired(spark, rows, costs=Costs(), **options):
+def assert_repaired(spark, rows, costs=Costs(), limits=()):
     turns = with_clashing_columns(table(spark, SCHEMAS["conversations"], rows))
     turns = turns.withColumns(dict.fromkeys(["chat", "part", "rank", "cost", "audit", "rows"], F.lit(1)))
-    repairs = repair_conversations(turns, costs, **options)
+    repairs = repair_conversations(turns, costs, *limits)
     ids = {row[0] for row in rows}
     expected = {own: repair_of([row[1:] for row in rows if row[0] == own], costs) for own in ids}
     reports = repairs.report().collect()
@@ -97,13 +97,13 @@ def test_searching_in_parts_changes_nothing(parts, costs):
 
 
 @pytest.mark.parametrize(
-    ("session", "costs", "part_rows"),
-    [("spark", Costs(), 128), ("cramped", Costs(), 4), ("spark", CHEAP_INSERTS, 3)],
+    ("session", "costs", "limits"),
+    [("spark", Costs(), ()), ("cramped", Costs(), (4, 5)), ("spark", CHEAP_INSERTS, (3, 2))],
 )
-def test_short_and_long_conversations_full_of_faults(request, session, costs, part_rows):
+def test_short_and_long_conversations_full_of_faults(request, session, costs, limits):
     rows = [row for n in range(60) for row in random_turns(n, n, n % 12 + 1)]
     rows += random_turns(60, 60, 400) + random_turns(61, None, 130)
-    assert_repaired(request.getfixturevalue(session), rows, costs, part_rows=part_rows)
+    assert_repaired(request.getfixturevalue(session), rows, costs, limits)
 
 
 def test_odd_rows(spark):
