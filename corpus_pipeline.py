@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder, which
 also holds the tables `labels` and `benchmark`. All but the last return the columns they were given.
+In every stage, a text of any length is processed whole, an empty table gives an empty one, and further
+columns pass through whatever their names.
 """
 
 from __future__ import annotations
@@ -12,12 +14,11 @@ from functools import wraps
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.near_duplicates import drop_near_duplicates
 from kerbside.llm.packing import pack_documents
-from kerbside.llm.quality import drop_rejected, is_held_out, learn_quality
+from kerbside.llm.quality import bad_share, drop_rejected, is_held_out, learn_quality
 from kerbside.llm.secret_scan import redact_secrets
 from kerbside.llm.tables import read_corpus_table
 from kerbside.llm.tokens import tokenizer_file
@@ -40,9 +41,10 @@ def _tuned(stage: Stage) -> Stage:
 
 @_tuned
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose own text the quality ranking rejects, whatever its id. Null counts as empty."""
+    """Drop the rows whose texts rank lowest, at most the share that is labelled bad. Null counts as empty."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
-    return drop_rejected(docs, learn_quality(docs, labels))
+    model = learn_quality(docs, labels, reject_quantile=bad_share(labels), spare_good=True)
+    return drop_rejected(docs, model)
 
 
 @_tuned
@@ -66,8 +68,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 @_tuned
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ids in sequences of 4096. A null or empty text is just the end id."""
-    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
 
 
 STAGES = [
