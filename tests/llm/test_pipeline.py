@@ -53,6 +53,14 @@ def test_unlabelled_odd_rows_lose_only_their_copies(spark, tmp_path, rows):
     assert bag(packed.where("piece = 0"), "doc_id") == expected
 
 
+def test_odd_rows_beside_labelled_ones_are_ranked_by_their_texts(spark, tmp_path):
+    data = write_corpus(tmp_path, [*CLEAN, *JUNK, *ODD_ROWS])
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, data)
+    dropped = bag(docs, "doc_id", "text") - bag(kept, "doc_id", "text")
+    assert kept.columns == docs.columns and Counter(JUNK) <= dropped <= Counter(JUNK + ODD_ROWS[6:])
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     calls = []
 
