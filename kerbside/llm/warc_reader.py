@@ -59,7 +59,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     for the whole records, which are never shuffled.
     """
     paths = files.select("path")
-    paths = paths.repartition(max(1, paths.count()))
+    paths = paths.repartitionByRange(max(1, paths.count()), "path")
     whole = _scan(paths, segments=False).withColumn("n_segments", F.lit(1))
     joined = reassemble(_scan(paths, segments=True))
     schema = f"{_strings(_HEAD)}, n_segments int, status string, payload binary"
