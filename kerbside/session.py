@@ -36,7 +36,7 @@ _OWN_TUNING = {
     "spark.sql.ui.explainMode": "simple",
     # A row of delivery_files is a whole file, and the default 4096 of them may not fit one vector.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Streaming state is never expired here, so it belongs on disk and not on the heap.
+    # Most streaming state is never expired here, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
