@@ -98,6 +98,7 @@ def repair_conversations(
     Rows are taken by turn, nulls first, and then by role and text. A null role or text counts as one
     space, so such a text is blank. A repeated row is a duplicate. Rows without a `conv_id` form one
     conversation. A conversation may be mended to nothing, and an empty table gives empty results.
+    Texts of any length are compared whole, and other columns are ignored whatever their names.
 
     A conversation of more than `whole_rows` is cut into parts of `part_rows`, which changes no result.
     Parts are short because each is searched a dozen times, in time that grows with its length squared.

@@ -62,6 +62,7 @@ def build_manifest(
 
     Every row is a leaf, also a repeated one, and a null differs from an empty text. A lone leaf is
     its source's subroot, and a lone subroot the root. An empty table has no root and gives no rows.
+    A text of any length is hashed whole, and other columns are ignored whatever their names.
     """
     # The prefix keeps a null source, which becomes the empty name, apart from all others and first.
     tree = F.coalesce(F.concat(F.lit("/"), "source"), F.lit(""))

@@ -55,7 +55,8 @@ def find_exact_duplicates(documents: DataFrame, limits: TrieLimits = TrieLimits(
     Texts are compared and hashed in `normalized` form, untrimmed, and a null text equals an empty one.
     The smallest id of a group stays. Every row gives one row and counts, also a repeated one, so rows
     that share both text and id are kept or dropped together. A null id stays only if its group has
-    no other.
+    no other. Texts of any length are compared whole, an empty table gives no rows, and other columns
+    are ignored whatever their names.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("member"),
