@@ -8,6 +8,7 @@ even bytes that are no UTF-8 stay exactly as they were.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from kerbside.operators.skew import Lookup
 from kerbside.session import concurrently, shuffle_partitions
 from kerbside.sources.folders import list_paths, owner_in_path
 from kerbside.sources.named_files import publish_files, with_content
-from kerbside.sources.tables import save_table
+from kerbside.sources.releases import releasing
 from kerbside.workspace import materialize
 
 _HOUR = ["site_id", "datetime"]
@@ -83,14 +84,16 @@ def correct_files(folder: str, values: DataFrame, report_dir: str) -> Correction
     lacks_column = ~F.array_contains("placed", F.col("measure"))
     reason = F.when(F.isnull("placed"), "no_row").when(lacks_column, "no_column").alias("reason")
     unplaced = values.join(found, _HOUR, "left").select(*_HOUR, "measure", "value", reason)
-    return Corrections(
-        *concurrently(
-            values.sparkSession,
-            lambda: save_table(rows, report_dir, "corrected_rows"),
-            lambda: save_table(rewritten, report_dir, "rewritten_files"),
-            lambda: save_table(unplaced.where(F.isnotnull("reason")), report_dir, "unplaced_values"),
-        )
-    )
+    reports = {
+        "corrected_rows": rows,
+        "rewritten_files": rewritten,
+        "unplaced_values": unplaced.where(F.isnotnull("reason")),
+    }
+    with releasing(values.sparkSession) as release:
+        draft = release.draft(report_dir, list(reports))
+        writes = [partial(report.write.parquet, f"{draft}/{name}") for name, report in reports.items()]
+        concurrently(values.sparkSession, *writes)
+    return Corrections(*reports.values())
 
 
 def _rows_of_sites(folder: str, sites: DataFrame) -> DataFrame:

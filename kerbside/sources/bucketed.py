@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from kerbside.functions.times import floor_time
 from kerbside.model import WEEK
 from kerbside.operators.checks import require_key
 from kerbside.sources.folders import make_folder, numbers_in, qualified
+from kerbside.sources.releases import releasing
 from kerbside.workspace import materialize
 
 KEY = ["site_id", "datetime"]
@@ -26,7 +28,7 @@ class BucketedHours:
     def __init__(self, spark: SparkSession, folder: str, columns: str, buckets: int) -> None:
         self._spark = spark
         (self.buckets,) = numbers_in(spark, folder, "buckets_") or [buckets]
-        location = qualified(spark, f"{folder}/buckets_{self.buckets}")
+        self._location = location = qualified(spark, f"{folder}/buckets_{self.buckets}")
         self._name = f"hours_{sha256(location.encode()).hexdigest()[:24]}"
         make_folder(spark, location)
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
@@ -34,7 +36,7 @@ class BucketedHours:
             f"""
             CREATE TABLE IF NOT EXISTS {self._name}
                 (site_id bigint, datetime timestamp_ntz, {columns}, week_start date)
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (week_start)
+            USING parquet PARTITIONED BY (week_start)
             CLUSTERED BY (site_id, datetime) SORTED BY (site_id, datetime) INTO {self.buckets} BUCKETS
             LOCATION '{quoted}'
             """
@@ -44,9 +46,17 @@ class BucketedHours:
     def replace_weeks(self, hours: DataFrame) -> None:
         """Store some hours in place of all earlier ones of their weeks, once they are all written."""
         dated = hours.withColumn("week_start", floor_time(F.col("datetime"), WEEK).cast("date"))
-        rows = materialize(dated.select(self._spark.table(self._name).columns))
+        rows = materialize(dated.to(self.read().schema))
         require_key(rows, KEY, "the hourly table")
-        rows.repartition(self.buckets, *KEY).write.insertInto(self._name, overwrite=True)
+        weeks = [f"week_start={day}" for (day,) in rows.select("week_start").distinct().collect()]
+        writer = rows.repartition(self.buckets, *KEY).write.bucketBy(self.buckets, *KEY).sortBy(*KEY)
+        with releasing(self._spark) as release:
+            # Only a table can be written in buckets. Dropping it from the catalog leaves its files.
+            draft = f"draft_{uuid.uuid4().hex}"
+            path = release.draft(self._location, weeks)
+            writer.saveAsTable(draft, "parquet", partitionBy="week_start", path=path)
+            self._spark.sql(f"DROP TABLE {draft}")
+        self._spark.catalog.recoverPartitions(self._name)
 
     def read(self) -> DataFrame:
         """All hours, with the `week_start` by which a filter skips the files of other weeks."""
