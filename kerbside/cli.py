@@ -113,7 +113,7 @@ def week(spark: SparkSession, args: Namespace) -> None:
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Do the weekly jobs whose files have arrived since the last run, and publish each result once."""
     sites, crossings = _sites(spark, args), _crossings(spark, args)
-    options = args.half_width, args.measures, args.vehicle_type
+    options = args.half_width, args.measures, args.vehicle_type, args.retry_failed
     weeks = [ScheduledWeek(sites, crossings, own, args.output, *options) for own in _campaigns(args)]
     finished = catch_up_weeks(weeks, partial(find_in_folder, args.input))
     _preview(finished, "newly finished jobs", f"{args.output}/finished_jobs")
@@ -169,6 +169,16 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     _preview(rows.orderBy(rows[time].desc(), *rows.columns), "rows", folder)
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Report what late input changes in the hours or increments that a streaming job has issued."""
+    folder = f"{args.output}/live_{args.job}"
+    if args.job == "verdicts":
+        changes = TrafficFileVerdicts(spark, folder).corrections()
+    else:
+        changes = ClosedHours(spark, folder, _sites(spark, args)).restated()
+    _preview(save_table(changes, folder, "restated"), "restated rows", f"{folder}/restated")
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Build the joined table of a period from the unpacked records of a data folder."""
     records = Archive.read(spark, args.data)
@@ -318,11 +328,15 @@ def _parser() -> ArgumentParser:
     selection = (_folder_options, _site_options, _campaign_options)
     for job in (environment, traffic, week):
         add(job, *selection, _output_options, _record_options, _enforce_options)
-    add(catch_up, *selection, _weeks_options, _output_options, _record_options, _enforce_options)
     add(deliveries, *selection, _report_options, _enforce_options)
     add(land, _folder_options, _output_options)
     add(unpack, _folder_options, _output_options)
 
+    scheduled = add(catch_up, *selection, _weeks_options, _output_options, _record_options, _enforce_options)
+    scheduled.add_argument(
+        "--retry-failed", action="store_true", help="do a failed job again once one of its files is newer"
+    )
+
     watching = add(watch, *selection, _weeks_options, _output_options)
     watching.add_argument(
         "--job",
@@ -332,6 +346,9 @@ def _parser() -> ArgumentParser:
     )
     watching.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
 
+    restating = add(restate, _site_options, _output_options)
+    restating.add_argument("--job", choices=["closed", "verdicts"], required=True, help="as given to watch")
+
     joining = add(join, _campaign_options, _output_options, _enforce_options)
     joining.add_argument("--environment", required=True, help="hourly environment CSV")
     joining.add_argument("--traffic", required=True, help="hourly traffic CSV")

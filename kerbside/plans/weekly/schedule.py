@@ -40,7 +40,11 @@ _LEDGER = (
 
 @dataclass
 class ScheduledWeek:
-    """The three jobs of one campaign for all sites. Files go to `<output_dir>/published/<first day>`."""
+    """The three jobs of one campaign for all sites. Files go to `<output_dir>/published/<first day>`.
+
+    With `retry_failed`, a run also looks at the files of the failed environment and traffic jobs, and
+    does such a job again if one of them was received after all those that it failed on.
+    """
 
     sites: DataFrame
     site_crossings: DataFrame
@@ -49,12 +53,13 @@ class ScheduledWeek:
     half_width: float = BOX_HALF_WIDTH
     measures: Sequence[str] = MEASURES
     vehicle_type: str = CAR
+    retry_failed: bool = False
 
     def catch_up(self, find: Finder) -> DataFrame:
         """Do the jobs that have become due, and give their rows of `jobs`.
 
         The environment and the traffic job are due when all their files have arrived, broken or not,
-        and the join when both have succeeded. A job that has failed is not tried again.
+        and the join when both have succeeded. A job that has succeeded is never done again.
         """
         first_batch = self._ledger.next_batch()
         due = self._due(find)
@@ -67,7 +72,7 @@ class ScheduledWeek:
         return self.jobs(first_batch)
 
     def jobs(self, since_batch: int = 0) -> DataFrame:
-        """Each finished job's `status` and `ready_at`, with its `file_name` or the `reason` for failing."""
+        """Each attempt at a job, with `status`, `ready_at`, and `file_name` or the `reason` for failing."""
         week_start = F.lit(self.campaign.period.first_day).alias("week_start")
         return self._ledger.read(since_batch).select("site_id", week_start, *self._ledger.columns[1:])
 
@@ -114,12 +119,16 @@ class ScheduledWeek:
     def _due(self, find: Finder) -> DataFrame:
         """The sites with the `kind` and `ready_at` of each unfinished job whose files are all there."""
         jobs = for_each_value(self.sites, "kind", [ENVIRONMENT, TRAFFIC])
-        unfinished = jobs.join(self._ledger.read(), ["site_id", "kind"], "left_anti")
+        attempts = self._ledger.read().groupBy("site_id", "kind")
+        is_final = F.bool_or((F.col("status") == OK) | F.lit(not self.retry_failed))
+        tried = attempts.agg(F.max("ready_at").alias("tried_at"), is_final.alias("is_final"))
+        unfinished = jobs.join(tried, ["site_id", "kind"], "left").where("is_final IS NOT TRUE")
         kind = F.when(F.col("file_name") == self.campaign.traffic_file, TRAFFIC).otherwise(ENVIRONMENT)
         arrived = self._find_files(unfinished, find).groupBy("feed_id", kind.alias("kind"))
         feeds = arrived.agg(F.collect_set("file_name").alias("names"), F.max("received_at").alias("ready_at"))
         complete = feeds.where(F.size("names") == F.size(self._expected_names())).drop("names")
-        return materialize(unfinished.join(complete, ["feed_id", "kind"]))
+        has_news = F.isnull("tried_at") | (F.col("ready_at") > F.col("tried_at"))
+        return materialize(unfinished.join(complete, ["feed_id", "kind"]).where(has_news))
 
     def _run(self, kind: str, due: DataFrame, find: Finder) -> DataFrame:
         files, sites = self._find_files(due, find), due.select(self.sites.columns)
@@ -130,8 +139,8 @@ class ScheduledWeek:
         return self._publish(kind, job.checked_runs().withColumn("reason", fault_text()), due)
 
     def _joinable(self) -> DataFrame:
-        """The sites whose only finished jobs are two successful ones, with the later `ready_at`."""
-        is_due = (F.count("*") == 2) & F.every(F.col("status") == OK)
+        """The sites with two successful jobs and no attempt at the join, with the later `ready_at`."""
+        is_due = (F.count_if(F.col("status") == OK) == 2) & F.every(F.col("kind") != JOINED)
         sites = self._ledger.read().groupBy("site_id")
         return sites.agg(F.max("ready_at").alias("ready_at"), is_due.alias("is_due")).where("is_due")
 

@@ -7,6 +7,9 @@ sample, and that sample's value. Only samples beyond the mark count.
 The state operator never sees the samples, since all rows of a key meet in one task there. The scan
 reduces them to each counter's last one per arrival, and the operator answers with the mark that held
 before that arrival. The samples are then judged against these marks in blocks, over many tasks.
+
+Refused samples are stored, and so are the ends of the accepted stretches. From these two small tables
+`corrections` tells what a late file changes, without reading the increments.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from kerbside.operators.counters import counted_vehicles, counter_delta, keep_po
 from kerbside.operators.series import FILE_ORDER, Series
 from kerbside.operators.skew import Lookup
 from kerbside.plans.deliveries.landing import SAMPLES
+from kerbside.plans.traffic import splicing
 from kerbside.session import concurrently, expose_package
 from kerbside.sources.envelopes import TRAFFIC_FIELDS, read_envelopes
 from kerbside.sources.stored import BatchTable, KeyedTable
@@ -67,6 +71,8 @@ class TrafficFileVerdicts(StreamJob):
         self._vehicle_type = vehicle_type
         self._increments = BatchTable(spark, f"{folder}/increments", f"turn bigint, {INCREMENT_SCHEMA}")
         self._verdicts = KeyedTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA, ["source_file", "turn"])
+        self._refused = BatchTable(spark, f"{folder}/refused", f"turn bigint, {splicing.SAMPLE_SCHEMA}")
+        self._stretches = BatchTable(spark, f"{folder}/stretches", splicing.STRETCH_SCHEMA)
 
     def sources(self) -> list[Source]:
         return [Source(ARRIVALS, F.lit(True), [*_ARRIVAL, "pos"], own_schema=ARRIVALS_SCHEMA)]
@@ -90,14 +96,17 @@ class TrafficFileVerdicts(StreamJob):
         is_new = F.struct(*FILE_ORDER) > F.struct("mark_file", "mark_pos")
         series = Series.in_file_order(samples.where(is_new), COUNTER)
         accepted = materialize(counter_delta(series, carried=F.col("mark_value")))
+        refused = samples.where(~is_new)
         tallies = [
             accepted.select(*_ARRIVAL, F.lit(1).alias("accepted"), counted_vehicles().alias("cars")),
-            samples.where(~is_new).select(*_ARRIVAL, F.lit(1).alias("refused")),
+            refused.select(*_ARRIVAL, F.lit(1).alias("refused")),
         ]
         increments = keep_positive_deltas(accepted).withColumn("speed", present(F.col("speed")))
         concurrently(
             self.spark,
             lambda: self.append(self._increments, increments, batch, "event_time"),
+            lambda: self._refused.write(refused, batch),
+            lambda: self._stretches.write(splicing.stretches_of(accepted), batch),
             lambda: self._judge(rows.where(F.isnull("vehicle_type")).select(*_ARRIVAL), tallies, batch),
         )
 
@@ -108,6 +117,19 @@ class TrafficFileVerdicts(StreamJob):
         """The positive increments of all accepted samples."""
         return self._increments.read()
 
+    def refused(self) -> DataFrame:
+        """Every refused sample, once for each `turn` at which it came."""
+        return self._refused.read()
+
+    def corrections(self) -> DataFrame:
+        """The samples whose `vehicles` would differ from those `issued`, had no file come late.
+
+        This is as of the last finished micro-batch, so it may be called while the stream runs.
+        """
+        finished = self.committed_batches()
+        refused, stretches = (table.read(before=finished) for table in (self._refused, self._stretches))
+        return splicing.splice(splicing.missed_samples(refused, stretches), stretches)
+
     def _judge(self, arrivals: DataFrame, tallies: Sequence[DataFrame], batch: int) -> None:
         earlier = self._verdicts.read(batch, only=arrivals.select("source_file"))
         parts = union_parts([arrivals.withColumn("is_current", F.lit(True)), earlier, *tallies])

@@ -38,6 +38,13 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, output_dir: str | No
     return replay(ClosedHours(spark, _folder(spark, output_dir, "closed"), sites), data_dir)
 
 
+def restated_closed_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The closed hours that readings came too late for, as they would be with those readings."""
+    job = ClosedHours(spark, _folder(spark, output_dir, "closed"), read_table(spark, data_dir, "sites"))
+    replay(job, data_dir)
+    return job.restated()
+
+
 def stream_overdue_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A log of the files that missed their deadline, even of silent feeds, and of those that then came."""
     sites = read_table(spark, data_dir, "sites")

@@ -100,6 +100,26 @@ def test_each_job_is_done_once_when_its_files_are_in(places, tmp_path):
     assert joined[1:3] == ["2025-10-20 00:00:00;1,5;;;;;;;;;;0;", "2025-10-20 01:00:00;;;;;;;;;;;4;30,0"]
 
 
+def test_a_failed_job_is_tried_again_on_request_and_only_with_a_newer_file(places, tmp_path):
+    def run(retry_failed=True):
+        week = ScheduledWeek(*places, ONE_DAY, f"{tmp_path}/out", retry_failed=retry_failed)
+        return rows_of(week.catch_up(partial(find_in_folder, str(tmp_path))), "kind", "status", "ready_at")
+
+    for name, body in {MORNING: READINGS, EVENING: READINGS, COUNTERS: SAMPLES[:-1]}.items():
+        deliver(tmp_path / "feed_7", name, body, 25)
+    assert run() == [("environment", "ok", at(25)), ("traffic", "broken_file", at(25))]
+    assert run() == []
+    deliver(tmp_path / "feed_7", COUNTERS, "", 26)
+    assert run() == [("traffic", "broken_file", at(26))]
+
+    before = published_csvs(tmp_path)
+    deliver(tmp_path / "feed_7", COUNTERS, SAMPLES, 27)
+    deliver(tmp_path / "feed_7", MORNING, envelope(), 28)
+    assert run(retry_failed=False) == []
+    assert run() == [("joined", "ok", at(27)), ("traffic", "ok", at(27))]
+    assert run() == [] and before.items() < published_csvs(tmp_path).items()
+
+
 def test_the_next_run_completes_a_stopped_one(places, tmp_path):
     for name, body in {MORNING: READINGS, EVENING: READINGS, COUNTERS: SAMPLES}.items():
         deliver(tmp_path / "feed_7", name, body)

@@ -201,6 +201,9 @@ def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, c
 def test_a_folder_of_long_overdue_files_is_watched(folders, capsys, job, shown):
     assert main(["watch", "--job", job, *folders, *SITE, *ONE_DAY]) == 0
     assert shown in capsys.readouterr().out.replace(" ", "")
+    if job != "overdue":
+        assert main(["restate", "--job", job, *folders[2:], *SITE]) == 0
+        assert capsys.readouterr().out.startswith("0 restated rows")
 
 
 def test_the_strict_join_keeps_all_extra_columns(tmp_path):
