@@ -100,8 +100,10 @@ def _deal(texts: DataFrame, limits: TrieLimits, seed: int) -> DataFrame:
     usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(usual, 2 * total // limits.trie_bytes)
     shares = census.select(*bucket, F.ceil(F.col("count") / limits.copies).alias("shares"))
+    # Copies that also share their id, or have none, differ only in where they were read.
+    keyed = keyed.withColumn("origin", F.spark_partition_id())
     keyed = Lookup(shares.where(F.col("shares") > 1), list(bucket)).join(keyed, "left")
-    dealt = keyed.repartition(tasks, *bucket, F.pmod(F.xxhash64(F.lit(seed), "member"), "shares"))
+    dealt = keyed.repartition(tasks, *bucket, F.pmod(F.xxhash64(F.lit(seed), "member", "origin"), "shares"))
     return dealt.select(*texts.columns, F.isnotnull("shares").alias("is_split"))
 
 

@@ -75,8 +75,15 @@ def test_a_large_group_is_dealt_out_and_merged_again(request, session):
     assert bag(find_exact_duplicates(table, TrieLimits(copies=3))) == owners_of(SKEWED)
 
 
-def test_no_task_gets_all_copies_of_a_text(spark):
-    texts = spark.range(8000).select(F.col("id").alias("member"), F.lit(b"same").alias("text"))
+def test_copies_that_share_their_id_or_have_none_are_merged_again(spark):
+    rows = [(None, "same"), (7, "same"), (None, "other")] * 100
+    table = documents(spark, rows).repartition(9)
+    assert bag(find_exact_duplicates(table, TrieLimits(copies=8))) == owners_of(rows)
+
+
+@pytest.mark.parametrize("member", ["id", "7L", "bigint(NULL)"])
+def test_no_task_gets_all_copies_of_a_text(spark, member):
+    texts = spark.range(8000, numPartitions=40).selectExpr(f"{member} AS member", "binary('same') AS text")
     dealt = exact_duplicates._deal(texts, TrieLimits(), seed=0)
     assert max(bag(dealt.select(F.spark_partition_id().alias("task"))).values()) < 4000
 
