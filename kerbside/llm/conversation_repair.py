@@ -6,12 +6,13 @@ Spark finds the faults and applies the edits. The search of `kerbside.llm.edit_s
 outline with one character per row.
 
 A long conversation is cut into parts, which different tasks search from every role that may precede
-them to every role that may end them. Only those few costs meet, to choose the roles at the cuts.
+them to every role that may end them. Only those few costs meet, a bounded block of parts at a time, to
+choose the roles at the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
@@ -34,6 +35,7 @@ from kerbside.llm.edit_search import (
     chain_crossings,
     cheapest_edits,
     crossings,
+    merge_crossings,
 )
 from kerbside.llm.ranks import with_rank
 from kerbside.operators.columns import union_parts
@@ -46,7 +48,7 @@ COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 _ROLES = {"u": "user", "a": "assistant"}
 _LEGAL_PAIRS = ("su", "ua", "au")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_PART = ["chat", "part"]
+_PART, _BLOCK = ["chat", "part"], ["chat", "block"]
 _CROSSINGS = pa.list_(pa.struct({"entry": pa.string(), "exit": pa.string(), "cost": pa.int64()}))
 _PLAN = pa.struct(
     {
@@ -91,7 +93,11 @@ class Repairs:
 
 
 def repair_conversations(
-    turns: DataFrame, costs: Costs = Costs(), whole_rows: int = 128, part_rows: int = 12
+    turns: DataFrame,
+    costs: Costs = Costs(),
+    whole_rows: int = 128,
+    part_rows: int = 12,
+    block_parts: int = 1024,
 ) -> Repairs:
     """Mend every conversation by the cheapest edits, and of those by the ones whose initials sort first.
 
@@ -102,7 +108,10 @@ def repair_conversations(
 
     A conversation of more than `whole_rows` is cut into parts of `part_rows`, which changes no result.
     Parts are short because each is searched a dozen times, in time that grows with its length squared.
+    No task holds the costs of more than `block_parts` parts.
     """
+    if part_rows < 1 or block_parts < 2:
+        raise ValueError("a part needs at least one row, and a block two parts")
     space = F.lit(" ")
     rows = turns.select(
         # Inside a struct, a null id is a key like any other.
@@ -113,7 +122,8 @@ def repair_conversations(
     sizes = Lookup(materialize(rows.groupBy("chat").count().where(F.col("count") > whole_rows)), ["chat"])
     if sizes.size_in_bytes == 0:
         return Repairs(_mended(_whole(rows), costs), None)
-    short, long = _whole(sizes.join(rows, "left_anti")), _in_parts(sizes.join(rows), costs, part_rows)
+    short = _whole(sizes.join(rows, "left_anti"))
+    long = _in_parts(sizes.join(rows), costs, part_rows, block_parts)
     return Repairs(_mended(short, costs), _mended(long, costs))
 
 
@@ -126,7 +136,7 @@ def _whole(rows: DataFrame) -> DataFrame:
     return parts.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
 
 
-def _in_parts(rows: DataFrame, costs: Costs, part_rows: int) -> DataFrame:
+def _in_parts(rows: DataFrame, costs: Costs, part_rows: int, block_parts: int) -> DataFrame:
     """Conversations of `count` rows in parts, each with the role that precedes it and that ends it."""
     ranked = with_rank(rows, "chat", ["turn", "role", "text"])
     ranked = materialize(
@@ -145,9 +155,27 @@ def _in_parts(rows: DataFrame, costs: Costs, part_rows: int) -> DataFrame:
     ways = text_column(search, ways_type, F.col("outline"), F.col("part") == 0, F.col("is_last"))
     # Storing the costs keeps the searches in front of the shuffle, spread over all tasks.
     searched = materialize(parts.select(*_PART, ways.alias("ways")))
+    return parts.join(_cuts(searched, block_parts), _PART)
+
+
+def _cuts(parts: DataFrame, block_parts: int) -> DataFrame:
+    """The `entry` and `exit` of each part, chosen from its `ways`.
+
+    Blocks of parts are merged into the parts of a far shorter conversation, until one block is left.
+    On the way back, the roles that were chosen around a block decide those within it.
+    """
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*_BLOCK).sortWithinPartitions(*_PART)
+
+    placed = parts.withColumn("block", F.floor(F.col("part") / block_parts))
+    if placed.where(F.col("block") > 0).isEmpty():
+        placed = placed.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    else:
+        blocks = materialize(map_rows(by_block(placed), _merge_blocks, parts.schema.simpleString()))
+        placed = placed.join(_cuts(blocks, block_parts).withColumnRenamed("part", "block"), _BLOCK)
     schema = f"chat {parts.schema['chat'].dataType.simpleString()}, part bigint, entry string, exit string"
-    cuts = map_rows(searched.repartition("chat").sortWithinPartitions(*_PART), _choose_cuts, schema)
-    return parts.join(cuts, _PART)
+    return map_rows(by_block(placed), _choose_cuts, schema)
 
 
 def _inspected(series: Series, *also: Column) -> DataFrame:
@@ -203,11 +231,20 @@ def _plans(costs: Costs, *cases: pa.Array) -> pa.Array:
     return pa.array(plans, _PLAN)
 
 
+def _ways_of(parts: Iterable[dict]) -> list[list[Crossing]]:
+    return [[Crossing(**way) for way in part["ways"]] for part in parts]
+
+
+def _merge_blocks(parts: Iterator[dict]) -> Iterator[dict]:
+    for (chat, block), own in groupby(parts, itemgetter(*_BLOCK)):
+        yield {"chat": chat, "part": block, "ways": merge_crossings(_ways_of(own))}
+
+
 def _choose_cuts(parts: Iterator[dict]) -> Iterator[dict]:
-    for chat, own in groupby(parts, itemgetter("chat")):
-        chosen = chain_crossings([[Crossing(**way) for way in part["ways"]] for part in own])
-        for number, way in enumerate(chosen):
-            yield {"chat": chat, "part": number, "entry": way.entry, "exit": way.exit}
+    for (chat, _, *ends), group in groupby(parts, itemgetter(*_BLOCK, "entry", "exit")):
+        own = list(group)
+        for part, way in zip(own, chain_crossings(_ways_of(own), *ends)):
+            yield {"chat": chat, "part": part["part"], "entry": way.entry, "exit": way.exit}
 
 
 def _add_up(parts: Iterator[dict]) -> Iterator[dict]:

@@ -102,19 +102,46 @@ def crossings(outline: str, costs: Costs, is_first: bool, is_last: bool) -> list
     return [Crossing(*pair, sum(edit.cost for edit in found[pair])) for pair in ends]
 
 
-def chain_crossings(parts: Sequence[Sequence[Crossing]]) -> Iterator[Crossing]:
+def chain_crossings(
+    parts: Sequence[Sequence[Crossing]], entry: str = START, exit: str = END
+) -> list[Crossing]:
     """One of the `crossings` of each part, so that together they are what a single search would find."""
-    remaining = [{END: 0}]
+    return _follow(parts, _remaining_costs(parts, exit), entry)
+
+
+def merge_crossings(parts: Sequence[Sequence[Crossing]]) -> list[Crossing]:
+    """The `crossings` of some consecutive parts taken as one, in the same order of preference."""
+    found = []
+    for exit in {way.exit for way in parts[-1]}:
+        remaining = _remaining_costs(parts, exit)
+        for entry, cost in remaining[0].items():
+            places = [part.index(way) for part, way in zip(parts, _follow(parts, remaining, entry))]
+            found.append((places, Crossing(entry, exit, cost)))
+    return [way for _, way in sorted(found)]
+
+
+def _remaining_costs(parts: Sequence[Sequence[Crossing]], exit: str) -> list[dict[str, int]]:
+    """Before each part and behind the last: the least cost to `exit`, from each role that can get there."""
+    remaining = [{exit: 0}]
     for part in reversed(parts):
-        least = dict.fromkeys(_MAY_FOLLOW, math.inf)
+        behind, least = remaining[-1], {}
         for way in part:
-            least[way.entry] = min(least[way.entry], way.cost + remaining[-1][way.exit])
+            if way.exit in behind:
+                least[way.entry] = min(least.get(way.entry, math.inf), way.cost + behind[way.exit])
         remaining.append(least)
-    role = START
-    for part, behind in zip(parts, reversed(remaining[:-1])):
-        way = min((way for way in part if way.entry == role), key=lambda way: way.cost + behind[way.exit])
-        role = way.exit
-        yield way
+    return remaining[::-1]
+
+
+def _follow(
+    parts: Sequence[Sequence[Crossing]], remaining: Sequence[dict[str, int]], role: str
+) -> list[Crossing]:
+    """Take the first of the cheapest ways through each part."""
+    chosen = []
+    for part, behind in zip(parts, remaining[1:]):
+        ways = (way for way in part if way.entry == role and way.exit in behind)
+        chosen.append(min(ways, key=lambda way: way.cost + behind[way.exit]))
+        role = chosen[-1].exit
+    return chosen
 
 
 def _edits(outline: str, done: int, role: str, costs: Costs, may_append: bool) -> Iterator[Edit]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside.llm.conversation_repair import repair_conversations
-from kerbside.llm.edit_search import Costs, chain_crossings, cheapest_edits, crossings
+from kerbside.llm.edit_search import Costs, chain_crossings, cheapest_edits, crossings, merge_crossings
 from kerbside.llm.tables import SCHEMAS
 from tests.builders import table
 from tests.llm.corpus import with_clashing_columns
@@ -96,9 +96,23 @@ def test_searching_in_parts_changes_nothing(parts, costs):
     assert summed(edits) == summed(cheapest_edits("".join(parts), costs))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ssuuaaxUA-", min_size=1, max_size=3), min_size=1, max_size=12), ANY_COSTS)
+def test_choosing_the_cuts_tier_by_tier_changes_nothing(parts, costs):
+    def in_tiers(ways):
+        if len(ways) == 1:
+            return chain_crossings(ways)
+        blocks = [ways[start : start + 2] for start in range(0, len(ways), 2)]
+        around = zip(blocks, in_tiers([merge_crossings(block) for block in blocks]))
+        return [way for block, ends in around for way in chain_crossings(block, ends.entry, ends.exit)]
+
+    ways = [crossings(part, costs, n == 0, n == len(parts) - 1) for n, part in enumerate(parts)]
+    assert in_tiers(ways) == chain_crossings(ways)
+
+
 @pytest.mark.parametrize(
     ("session", "costs", "limits"),
-    [("spark", Costs(), ()), ("cramped", Costs(), (4, 5)), ("spark", CHEAP_INSERTS, (3, 2))],
+    [("spark", Costs(), ()), ("cramped", Costs(), (4, 5)), ("spark", CHEAP_INSERTS, (3, 2, 8))],
 )
 def test_short_and_long_conversations_full_of_faults(request, session, costs, limits):
     rows = [row for n in range(60) for row in random_turns(n, n, n % 12 + 1)]
