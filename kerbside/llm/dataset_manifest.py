@@ -121,6 +121,17 @@ def verify_documents(
     return leaves.groupBy("doc_id").agg(status.alias("status"))
 
 
+def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `status` of each `source` of two manifests, by its subroots: same, changed, added or removed.
+
+    Both must have been built from the same fields and fan-out. A null source is one like any other.
+    """
+    both = union_parts([old.select("source", F.col("subroot").alias("old")), new.select("source", "subroot")])
+    before, after = F.max("old"), F.max("subroot")
+    status = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(before == after, "same")
+    return both.groupBy("source").agg(status.otherwise("changed").alias("status"))
+
+
 def _prove(nodes: DataFrame, shape: TreeShape, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The `item` and `hash` of the nodes of each `tree`, by `rank`, with all that lies above them.
 

@@ -5,7 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.dataset_manifest import TreeShape, build_manifest, fold_proof, verify_documents
+from kerbside.llm.dataset_manifest import (
+    TreeShape,
+    build_manifest,
+    compare_releases,
+    fold_proof,
+    verify_documents,
+)
 from tests.llm.corpus import ODD_ROWS, bag, documents
 from tests.llm.plain import digest, leaf_of, manifest_of
 
@@ -38,6 +44,15 @@ def test_a_lone_document_is_the_root(spark):
     assert [tuple(row) for row in manifest.collect()] == [(-1, "ü", "mine", leaf, leaf, leaf, [])]
 
 
+def test_releases_are_compared_source_by_source(spark):
+    def release(texts):
+        return build_manifest(documents(spark, [(1, text, "en", name, 1) for name, text in texts.items()]))
+
+    old, new = release({None: "a", "web": "b", "news": "c"}), release({None: "a", "web": "B", "": "d"})
+    expected = {None: "same", "web": "changed", "news": "removed", "": "added"}
+    assert bag(compare_releases(old, new)) == Counter(expected.items())
+
+
 def test_a_copy_is_verified_against_the_root_alone(spark):
     original = ODD_ROWS[:11]
     manifest = build_manifest(documents(spark, original)).cache()
