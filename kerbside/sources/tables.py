@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.model import CARS, MEASURES, SPEED
 from kerbside.sources.folders import literal
+from kerbside.sources.releases import releasing
 
 # Each measure and its column in the published hourly table.
 PUBLISHED_COLUMNS = {measure: f"val_{measure.lower()}" for measure in MEASURES}
@@ -48,18 +47,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def replacing(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces earlier output, or only the partitions that the table has rows in."""
-    writer = table.write.mode("overwrite")
-    if not partition_by:
-        return writer
-    return writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+def write_table(table: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a path that is still free, and read it back."""
+    table.write.parquet(path)
+    return _read_like(table, path)
+
+
+def save_table(table: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Publish a result as the Parquet table `name`, and read it back.
+
+    An earlier table stays in place until the new one is whole, and is then shelved by the `Release`.
+    So a failed write loses nothing, and a result may be derived from the table that it replaces.
+    """
+    parent, own = f"{output_dir}/{name}".rsplit("/", 1)
+    with releasing(table.sparkSession) as release:
+        table.write.parquet(f"{release.draft(parent, [own])}/{own}")
+    return _read_like(table, f"{parent}/{own}")
 
 
-def save_table(
-    table: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write a result as the Parquet table `name`, `replacing` an earlier one, and read it back."""
-    path = f"{output_dir}/{name}"
-    replacing(table, partition_by).parquet(path)
+def _read_like(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(literal(path))

@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.sources.tables import save_table
+from kerbside.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -47,4 +47,4 @@ def materialize_as_files(table: DataFrame) -> DataFrame:
     A checkpoint keeps the estimate that it had, and joins multiply estimates. After a dozen steps
     that number alone would fill the heap.
     """
-    return save_table(table, output_folder(table.sparkSession), "rows")
+    return write_table(table, f"{output_folder(table.sparkSession)}/rows")

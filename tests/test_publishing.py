@@ -18,6 +18,7 @@ from kerbside.sources.locale_csv import EXTENT_FILE, read_locale_csv, write_loca
 from kerbside.sources.named_files import locate, publish_file, publish_files
 from kerbside.sources.releases import VERSIONS, releasing
 from kerbside.sources.sheets import read_csv_files, sheet_rows
+from kerbside.sources.tables import save_table
 from tests.builders import published_csvs, rows_of, table
 
 HOURLY = "site_id bigint, datetime timestamp_ntz, speed double"
@@ -35,6 +36,19 @@ def published_cars(spark, folder):
     return rows_of(read_locale_csv(spark, str(folder), "week bigint, site_id bigint, cars bigint"))
 
 
+def test_a_report_outlives_a_failed_write_and_can_be_replaced_from_its_own_rows(spark, tmp_path):
+    def save(rows):
+        return save_table(rows, str(tmp_path), "report/week=1")
+
+    first = save(spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        save(spark.range(3).select((1 / F.col("id")).alias("id")))
+    assert rows_of(save(first.where("id > 0"))) == [(1,), (2,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [(1, 1), (2, 1)]
+    (shelved,) = tmp_path.glob(f"report/{VERSIONS}/*/week=1")
+    assert spark.read.parquet(str(shelved)).count() == 3
+
+
 def test_a_failed_write_leaves_the_old_week_and_a_finished_one_shelves_it(spark, tmp_path):
     release_week(spark, tmp_path, ["1", "2"])
     release_week(spark, tmp_path, ["9"], "week=2")
