@@ -195,15 +195,15 @@ def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, c
 
 
 @pytest.mark.parametrize(
-    ("job", "shown"),
-    [("closed", "0rowsin"), ("overdue", "6rowsin"), ("verdicts", "|ok|8|0|22|")],
+    ("job", "shown", "restated"),
+    [("closed", "0rowsin", 2), ("overdue", "6rowsin", None), ("verdicts", "|ok|8|0|22|", 0)],
 )
-def test_a_folder_of_long_overdue_files_is_watched(folders, capsys, job, shown):
+def test_a_folder_of_long_overdue_files_is_watched(folders, capsys, job, shown, restated):
     assert main(["watch", "--job", job, *folders, *SITE, *ONE_DAY]) == 0
     assert shown in capsys.readouterr().out.replace(" ", "")
-    if job != "overdue":
+    if restated is not None:
         assert main(["restate", "--job", job, *folders[2:], *SITE]) == 0
-        assert capsys.readouterr().out.startswith("0 restated rows")
+        assert capsys.readouterr().out.startswith(f"{restated} restated rows")
 
 
 def test_the_strict_join_keeps_all_extra_columns(tmp_path):
