@@ -42,6 +42,7 @@ from kerbside.plans.weekly.traffic import TrafficJob
 from kerbside.session import build_session
 from kerbside.sources.envelopes import read_delivery_folder
 from kerbside.sources.manifest import FILE, delivery_manifest, find_in_folder
+from kerbside.sources.releases import recover as recover_releases
 from kerbside.sources.sheets import read_sheet_files
 from kerbside.sources.tables import SCHEMAS, read_table, save_table
 from kerbside.streaming.arrivals import TrafficFileVerdicts, arrivals_of
@@ -171,12 +172,21 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Report what late input changes in the hours or increments that a streaming job has issued."""
-    folder = f"{args.output}/live_{args.job}"
-    if args.job == "verdicts":
-        changes = TrafficFileVerdicts(spark, folder).corrections()
-    else:
-        changes = ClosedHours(spark, folder, _sites(spark, args)).restated()
-    _preview(save_table(changes, folder, "restated"), "restated rows", f"{folder}/restated")
+    job = _amended_job(spark, args)
+    changes = job.corrections() if args.job == "verdicts" else job.restated()
+    _preview(save_table(changes, job.folder, "restated"), "restated rows", f"{job.folder}/restated")
+
+
+def amend(spark: SparkSession, args: Namespace) -> None:
+    """Add to a streaming job's log what late input has changed since the last run of this command."""
+    job = _amended_job(spark, args)
+    _preview(job.amend(), "new amendments", f"{job.folder}/amendments")
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Complete or undo the publishing of weeks that a killed job has left half done."""
+    names = recover_releases(spark, args.folder)
+    print(f"{len(names)} recovered in {args.folder}", *names)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -212,6 +222,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _amended_job(spark: SparkSession, args: Namespace) -> TrafficFileVerdicts | ClosedHours:
+    folder = f"{args.output}/live_{args.job}"
+    if args.job == "verdicts":
+        return TrafficFileVerdicts(spark, folder)
+    return ClosedHours(spark, folder, _sites(spark, args))
+
+
 def _preview(rows: DataFrame, what: str, path: str) -> None:
     """Say how many rows there are and where all of them are stored, and show the first."""
     count = rows.count()
@@ -346,8 +363,11 @@ def _parser() -> ArgumentParser:
     )
     watching.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
 
-    restating = add(restate, _site_options, _output_options)
-    restating.add_argument("--job", choices=["closed", "verdicts"], required=True, help="as given to watch")
+    for command in (restate, amend):
+        later = add(command, _site_options, _output_options)
+        later.add_argument("--job", choices=["closed", "verdicts"], required=True, help="as given to watch")
+
+    add(recover).add_argument("--folder", required=True, help="of weeks, such as <output>/joined/hourly")
 
     joining = add(join, _campaign_options, _output_options, _enforce_options)
     joining.add_argument("--environment", required=True, help="hourly environment CSV")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +67,22 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot move {path} to {new_path}")
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a path that is still free."""
+    store, located = _locate(spark, path)
+    with closing(store.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that `write_note` has left at a path; none if there is no file."""
+    store, located = _locate(spark, path)
+    if not store.isFile(located):
+        return None
+    with closing(store.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def scan_files(spark: SparkSession, path: str, names: str = "*", as_stream: bool = False) -> DataFrame:
     """Spark's table of the files of some names at or below a path or pattern; it lacks the empty ones."""
     reader = spark.readStream.schema(_BINARY_FILE) if as_stream else spark.read

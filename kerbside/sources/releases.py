@@ -5,31 +5,68 @@ output nor the new. A release writes drafts instead, and then renames them into
 moves to `_versions/<time of the release>` beside it, since people may have annotated those files;
 removing it is left to a retention policy. Spark's readers skip that folder.
 
+Several folders cannot be renamed in one step. So a journal that names all of them is first put beside
+each, and the rename of the first draft decides for all. Whoever finds such a journal later publishes the
+remaining drafts if that one is gone, and else leaves every folder as it was.
+
 Renaming a folder is one step on HDFS and on mounted disks, but copies its files on an object store.
 A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from kerbside.sources.folders import exists, make_folder, move, qualified
+from kerbside.sources.folders import exists, make_folder, move, names_in, qualified, read_note, write_note
 
 VERSIONS = "_versions"
 
+_OUTGOING, _PENDING = f"{VERSIONS}/outgoing", f"{VERSIONS}/pending"
+
+
+class _Swap(NamedTuple):
+    """One folder of a release, and the places through which its old and new content pass."""
+
+    parent: str
+    name: str
+    version: str
+
+    def at(self, stage: str) -> str:
+        return f"{self.parent}/{stage}/{self.name}"
+
+    @property
+    def place(self) -> str:
+        return f"{self.parent}/{self.name}"
+
+    @property
+    def draft(self) -> str:
+        return self.at(f"{VERSIONS}/{self.version}/draft")
+
+    @property
+    def shelf(self) -> str:
+        return self.at(f"{VERSIONS}/{self.version}")
+
+    @property
+    def journal(self) -> str:
+        return f"{self.shelf}.journal"
+
 
 class Release:
     """Some folders that get new content together."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        self._folders: list[tuple[str, str]] = []
+        self._version = _new_version()
+        self._swaps: list[_Swap] = []
+        self._lock = Lock()
 
     def draft(self, parent: str, names: Sequence[str]) -> str:
         """A folder to write to in place of `parent`. Its subfolders of these names will be published.
@@ -37,32 +74,24 @@ class Release:
         One that is not written is published empty. Other subfolders of `parent` stay as they are.
         """
         parent = qualified(self._spark, parent)
-        for name in names:
-            self._settle(parent, name, f"{self._version}-recovered")
-            self._folders.append((parent, name))
-        return self._draft(parent)
-
-    def commit(self) -> None:
-        """Publish the drafts. At every step, each folder is whole in its place or waits in `outgoing`."""
-        for parent, name in self._folders:
-            place, draft = f"{parent}/{name}", f"{self._draft(parent)}/{name}"
-            make_folder(self._spark, draft)
-            try:
-                if exists(self._spark, place):
-                    move(self._spark, place, f"{parent}/{VERSIONS}/outgoing/{name}")
-                move(self._spark, draft, place)
-            finally:
-                self._settle(parent, name, self._version)
-
-    def _draft(self, parent: str) -> str:
+        with self._lock:
+            for name in names:
+                _recover(self._spark, parent, name)
+                self._swaps.append(_Swap(parent, name, self._version))
         return f"{parent}/{VERSIONS}/{self._version}/draft"
 
-    def _settle(self, parent: str, name: str, version: str) -> None:
-        """Shelve a folder that was moved out of the way, or put it back if nothing took its place."""
-        place, outgoing = f"{parent}/{name}", f"{parent}/{VERSIONS}/outgoing/{name}"
-        if exists(self._spark, outgoing):
-            shelf = f"{parent}/{VERSIONS}/{version}/{name}"
-            move(self._spark, outgoing, shelf if exists(self._spark, place) else place)
+    def commit(self) -> None:
+        """Publish the drafts. If this is stopped, `recover` or the next release gives all of them or none."""
+        journaled = self._swaps if len(self._swaps) > 1 else []
+        for swap in self._swaps:
+            make_folder(self._spark, swap.draft)
+        for swap in journaled:
+            write_note(self._spark, swap.journal, json.dumps(self._swaps))
+            move(self._spark, swap.journal, swap.at(_PENDING))
+        for swap in self._swaps:
+            _publish(self._spark, swap)
+        for swap in journaled:
+            move(self._spark, swap.at(_PENDING), swap.journal)
 
 
 @contextmanager
@@ -71,3 +100,51 @@ def releasing(spark: SparkSession) -> Iterator[Release]:
     release = Release(spark)
     yield release
     release.commit()
+
+
+def recover(spark: SparkSession, parent: str) -> list[str]:
+    """Complete or undo each stopped release of a subfolder of `parent`, and name those subfolders.
+
+    This only renames, also in the other parents of such a release. No job may be writing to them.
+    """
+    parent = qualified(spark, parent)
+    names = sorted({name for stage in (_PENDING, _OUTGOING) for name in names_in(spark, f"{parent}/{stage}")})
+    for name in names:
+        _recover(spark, parent, name)
+    return names
+
+
+def _recover(spark: SparkSession, parent: str, name: str) -> None:
+    own = _Swap(parent, name, f"{_new_version()}-recovered")
+    if journal := read_note(spark, own.at(_PENDING)):
+        swaps = [_Swap(*entry) for entry in json.loads(journal)]
+        is_decided = not exists(spark, swaps[0].draft)
+        # A folder without this journal is not part of the release yet or any more, and may have a newer one.
+        open_swaps = [swap for swap in swaps if read_note(spark, swap.at(_PENDING)) == journal]
+        for swap in open_swaps:
+            _settle(spark, swap)
+            if is_decided and exists(spark, swap.draft):
+                _publish(spark, swap)
+        for swap in open_swaps:
+            move(spark, swap.at(_PENDING), swap.journal)
+    _settle(spark, own)
+
+
+def _publish(spark: SparkSession, swap: _Swap) -> None:
+    """Put a draft in place. At every step, the folder is whole in its place or waits in `outgoing`."""
+    try:
+        if exists(spark, swap.place):
+            move(spark, swap.place, swap.at(_OUTGOING))
+        move(spark, swap.draft, swap.place)
+    finally:
+        _settle(spark, swap)
+
+
+def _settle(spark: SparkSession, swap: _Swap) -> None:
+    """Shelve a folder that was moved out of the way, or put it back if nothing took its place."""
+    if exists(spark, swap.at(_OUTGOING)):
+        move(spark, swap.at(_OUTGOING), swap.shelf if exists(spark, swap.place) else swap.place)
+
+
+def _new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

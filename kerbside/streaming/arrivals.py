@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbside.functions.numbers import present
-from kerbside.functions.times import as_instant
+from kerbside.functions.times import as_instant, floor_time
 from kerbside.model import CAR
 from kerbside.operators.cleaning import COUNTER, usable_samples
 from kerbside.operators.columns import union_parts
@@ -36,9 +36,9 @@ from kerbside.session import concurrently, expose_package
 from kerbside.sources.envelopes import TRAFFIC_FIELDS, read_envelopes
 from kerbside.sources.stored import BatchTable, KeyedTable
 from kerbside.sources.tables import SCHEMAS
+from kerbside.streaming.amendments import AmendedJob
 from kerbside.streaming.counters import INCREMENT_SCHEMA
 from kerbside.streaming.inbox import Source
-from kerbside.streaming.job import StreamJob
 from kerbside.workspace import materialize
 
 # The records of traffic_samples, each with the `turn` at which its file arrived.
@@ -56,18 +56,23 @@ _FOUND_SCHEMA = (
 _VERDICT_SCHEMA = (
     "source_file string, turn bigint, verdict string, accepted bigint, refused bigint, cars bigint"
 )
+_AMENDMENT_SCHEMA = (
+    "source_file string, pos bigint, location_name string, zone_id string, "
+    "event_time timestamp_ntz, speed double, change bigint"
+)
 
 
-class TrafficFileVerdicts(StreamJob):
+class TrafficFileVerdicts(AmendedJob):
     """Appends the increments of accepted samples, and keeps a verdict on each arrival of a file.
 
     A sample is refused if its counter has already accepted it, or one later in file order. An arrival is
     `repeated` if its file has come before, else `late` if any of its samples is refused, else `ok`.
     Files may arrive in any order. Batches must follow `turn`, and may end inside a file.
+    An amendment is a signed `change` to a sample's vehicles, to be added to whatever total holds them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vehicle_type: str = CAR) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, _AMENDMENT_SCHEMA)
         self._vehicle_type = vehicle_type
         self._increments = BatchTable(spark, f"{folder}/increments", f"turn bigint, {INCREMENT_SCHEMA}")
         self._verdicts = KeyedTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA, ["source_file", "turn"])
@@ -126,8 +131,33 @@ class TrafficFileVerdicts(StreamJob):
 
         This is as of the last finished micro-batch, so it may be called while the stream runs.
         """
-        finished = self.committed_batches()
-        refused, stretches = (table.read(before=finished) for table in (self._refused, self._stretches))
+        return self._spliced(self.committed_batches())
+
+    def changes(self, since: int, before: int) -> DataFrame:
+        # A missed sample lies before its counter's mark, so no sample accepted later changes its effect.
+        touched = Lookup(materialize(self._refused.read(since, before).select(*COUNTER).distinct()), COUNTER)
+
+        def effect(batches: int, sign: int) -> DataFrame:
+            change = sign * (F.col("vehicles") - F.col("issued"))
+            return self._spliced(batches, touched).withColumn("change", change)
+
+        both = union_parts(concurrently(self.spark, lambda: effect(before, 1), lambda: effect(since, -1)))
+        samples = both.groupBy(*FILE_ORDER, "location_name", "zone_id", "event_time", "speed")
+        return samples.agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+    def amended(self) -> DataFrame:
+        """The `issued_cars` and the amended `cars` of each lane and hour that has any of either."""
+        issued = self._increments.read(before=self.committed_batches())
+        entries = union_parts([issued, self.amendments()]).fillna(0, ["increment", "change"])
+        hours = entries.groupBy("location_name", "zone_id", floor_time(F.col("event_time")).alias("datetime"))
+        totals = hours.agg(
+            F.sum("increment").alias("issued_cars"), F.sum(F.col("increment") + F.col("change")).alias("cars")
+        )
+        return totals.where(F.greatest("issued_cars", "cars") > 0)
+
+    def _spliced(self, batches: int, counters: Lookup | None = None) -> DataFrame:
+        stored = [table.read(before=batches) for table in (self._refused, self._stretches)]
+        refused, stretches = [counters.join(rows, "left_semi") for rows in stored] if counters else stored
         return splicing.splice(splicing.missed_samples(refused, stretches), stretches)
 
     def _judge(self, arrivals: DataFrame, tallies: Sequence[DataFrame], batch: int) -> None:

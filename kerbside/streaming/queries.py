@@ -45,6 +45,13 @@ def restated_closed_hours(spark: SparkSession, data_dir: str, output_dir: str |
     return job.restated()
 
 
+def amended_environment_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every closed hour as it stands after the amendments that were issued while the stream ran."""
+    job = ClosedHours(spark, _folder(spark, output_dir, "closed"), read_table(spark, data_dir, "sites"))
+    replay(job, data_dir, after_each=job.amend)
+    return job.amended()
+
+
 def stream_overdue_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A log of the files that missed their deadline, even of silent feeds, and of those that then came."""
     sites = read_table(spark, data_dir, "sites")

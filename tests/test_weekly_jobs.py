@@ -204,6 +204,9 @@ def test_a_folder_of_long_overdue_files_is_watched(folders, capsys, job, shown,
     if restated is not None:
         assert main(["restate", "--job", job, *folders[2:], *SITE]) == 0
         assert capsys.readouterr().out.startswith(f"{restated} restated rows")
+        for news in (restated, 0):
+            assert main(["amend", "--job", job, *folders[2:], *SITE]) == 0
+            assert capsys.readouterr().out.startswith(f"{news} new amendments")
 
 
 def test_the_strict_join_keeps_all_extra_columns(tmp_path):
