@@ -62,7 +62,7 @@ class Lookup:
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         # The salt is a hash of the row, so a task that is run again sends it to the same place.
-        fingerprint = F.xxhash64(*rows.columns)
+        fingerprint = F.xxhash64(*[_hashable(name, kind) for name, kind in rows.dtypes])
         table = self.table
         if rows.isStreaming:
             salts = F.lit(_STREAM_SALTS)
@@ -111,6 +111,11 @@ def split_crowded(
     return GroupSplit(crowded.join(rows, "left_anti"), crowded.join(rows, "left_semi"), total)
 
 
+def _hashable(name: str, kind: str) -> Column:
+    """A column as it is, or as text if it holds a map or a variant, which Spark refuses to hash."""
+    return F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
 

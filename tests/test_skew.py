@@ -83,6 +83,11 @@ def test_a_salted_lookup_equals_a_plain_join(cramped, how):
     assert rows_of(Lookup(entries, ["key"]).join(rows, how, above)) == rows_of(plain.drop("other"))
 
 
+def test_rows_with_maps_and_variants_can_be_salted(cramped):
+    rows = cramped.range(400).selectExpr("'hot' AS key", "struct(map('a', id)) AS m", "id::variant AS v")
+    assert Lookup(table(cramped, "key string", [("hot",)]), ["key"]).join(rows).count() == 400
+
+
 def test_a_lookup_is_broadcast_only_below_the_measured_limit(spark, cramped, capsys):
     for session, salted in ((spark, False), (cramped, True)):
         lookup = Lookup(table(session, "key string, note string", [("hot", "x" * 1000)]), ["key"])
