@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import named
 from kerbside.llm.ranks import with_rank
 from kerbside.operators.columns import union_parts
+from kerbside.operators.skew import Lookup
 from kerbside.workspace import materialize
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -64,23 +65,38 @@ def build_manifest(
     its source's subroot, and a lone subroot the root. An empty table has no root and gives no rows.
     A text of any length is hashed whole, and other columns are ignored whatever their names.
     """
-    # The prefix keeps a null source, which becomes the empty name, apart from all others and first.
-    tree = F.coalesce(F.concat(F.lit("/"), "source"), F.lit(""))
-    item = F.struct("doc_id", "source", *([] if note is None else [note.alias("note")]))
-    leaf = leaf_hash([named(name) for name in fields])
-    leaves = documents.select(tree.alias("tree"), "doc_id", leaf.alias("hash"), item.alias("item"))
+    return _over_leaves(documents, leaf_hash([named(name) for name in fields]), shape, note)
 
-    def crown_dataset(top: DataFrame) -> DataFrame:
-        no_steps = F.array().cast("array<struct<before: string, after: string>>")
-        return top.withColumns({"subroot": F.col("hash"), "root": F.col("hash"), "proof": no_steps})
 
-    def crown_sources(subroots: DataFrame) -> DataFrame:
-        as_one = subroots.select(F.col("tree").alias("name"), F.lit("").alias("tree"), "hash", "item")
-        proven = _prove(with_rank(as_one, "tree", ["name"]), shape, crown_dataset)
-        return proven.withColumn("subroot", F.col("hash"))
+def update_manifest(
+    manifest: DataFrame,
+    changed: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[str] = LEAF_FIELDS,
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """What `build_manifest` gives for the next release, without reading any text that stays as it is.
+
+    The `changed` documents replace all entries of their `doc_id`, in whatever source, or are added.
+    The entries whose id is in `removed` go; an id in both is replaced. Null is an id like any other.
+    Any of the tables may be empty. Notes are not kept, and odd rows count as in `build_manifest`.
+    """
+    key = F.struct(F.col("doc_id").cast(manifest.schema["doc_id"].dataType).alias("id")).alias("key")
+    keys = union_parts(rows.select(key) for rows in (changed, removed) if rows is not None)
+    listed = manifest.select("doc_id", "source", "leaf", key)
+    kept = Lookup(materialize(keys.distinct()), ["key"]).join(listed, "left_anti").drop("key")
+    added = changed.select("doc_id", "source", leaf_hash([named(name) for name in fields]).alias("leaf"))
+    return _over_leaves(kept.unionByName(added), F.col("leaf"), shape)
 
-    proven = _prove(with_rank(leaves, "tree", ["doc_id", "hash"]), shape, crown_sources)
-    return proven.select("item.*", F.col("hash").alias("leaf"), *_ABOVE)
+
+def lists_whole_dataset(manifest: DataFrame, root: str, shape: TreeShape = TreeShape()) -> bool:
+    """Whether a manifest's leaves give `root` again. An empty manifest gives no root.
+
+    A proof shows only that its document belongs to the dataset. So `verify_documents` cannot see a
+    document that was lost or repeated together with its entry; this does, and reads no text.
+    """
+    rebuilt = _over_leaves(manifest, F.col("leaf"), shape).select("root").first()
+    return rebuilt is not None and rebuilt.root == root
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
@@ -132,6 +148,26 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("source").agg(status.otherwise("changed").alias("status"))
 
 
+def _over_leaves(rows: DataFrame, leaf: Column, shape: TreeShape, note: Column | None = None) -> DataFrame:
+    """The manifest of some rows with a `doc_id` and a `source`, given the hash of each."""
+    # The prefix keeps a null source, which becomes the empty name, apart from all others and first.
+    tree = F.coalesce(F.concat(F.lit("/"), "source"), F.lit(""))
+    item = F.struct("doc_id", "source", *([] if note is None else [note.alias("note")]))
+    leaves = rows.select(tree.alias("tree"), "doc_id", leaf.alias("hash"), item.alias("item"))
+
+    def crown_dataset(top: DataFrame) -> DataFrame:
+        no_steps = F.array().cast("array<struct<before: string, after: string>>")
+        return top.withColumns({"subroot": F.col("hash"), "root": F.col("hash"), "proof": no_steps})
+
+    def crown_sources(subroots: DataFrame) -> DataFrame:
+        as_one = subroots.select(F.col("tree").alias("name"), F.lit("").alias("tree"), "hash", "item")
+        proven = _prove(with_rank(as_one, "tree", ["name"]), shape, crown_dataset)
+        return proven.withColumn("subroot", F.col("hash"))
+
+    proven = _prove(with_rank(leaves, "tree", ["doc_id", "hash"]), shape, crown_sources)
+    return proven.select("item.*", F.col("hash").alias("leaf"), *_ABOVE)
+
+
 def _prove(nodes: DataFrame, shape: TreeShape, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The `item` and `hash` of the nodes of each `tree`, by `rank`, with all that lies above them.
 

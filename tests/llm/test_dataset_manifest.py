@@ -10,8 +10,11 @@ from kerbside.llm.dataset_manifest import (
     build_manifest,
     compare_releases,
     fold_proof,
+    lists_whole_dataset,
+    update_manifest,
     verify_documents,
 )
+from tests import builders
 from tests.llm.corpus import ODD_ROWS, bag, documents
 from tests.llm.plain import digest, leaf_of, manifest_of
 
@@ -66,3 +69,25 @@ def test_a_copy_is_verified_against_the_root_alone(spark):
         2: "missing",
         5: "unlisted",
     }
+
+
+def listed(spark, rows):
+    leaves = [(n, source, leaf_of(n, source, lang, size, text)) for n, text, lang, source, size in rows]
+    return builders.table(spark, "doc_id bigint, source string, leaf string", leaves)
+
+
+def test_an_updated_manifest_is_that_of_the_changed_dataset(cramped):
+    old = [(n, f"text {n}", "en", "ab"[n % 2], 1) for n in range(12)] + [(None, "no id", None, None, 1)] * 2
+    changed = [(1, "moved", "en", "a", 1), (None, None, None, "c", 0), *[(40, "", "de", None, 0)] * 2]
+    removed = documents(cramped, [(1,), (2,), (2,), (99,)], clashing=True)
+    new = [row for row in old if row[0] not in (1, 2, None)] + changed
+    updated = update_manifest(listed(cramped, old), documents(cramped, changed, clashing=True), removed)
+    assert entries(updated) == Counter(manifest_of(new))
+
+
+@pytest.mark.parametrize("ids", [[3, 1, 2], [1, 3], [1, 2, 3, 3], []])
+def test_an_entry_that_is_lost_or_repeated_with_its_document_changes_the_root(spark, ids):
+    rows = {n: (n, f"text {n}", "en", "web", 6) for n in (1, 2, 3)}
+    root = next(iter(manifest_of(list(rows.values()))))[4]
+    manifest = listed(spark, [rows[n] for n in ids])
+    assert lists_whole_dataset(manifest, root, TreeShape(3, 2)) is (sorted(ids) == list(rows))
