@@ -71,10 +71,28 @@ class Repairs:
 
         An inserted message has no turn and an empty text.
         """
-        parts = union_parts(parts for parts in (self.short, self.long) if parts is not None)
-        listed = parts.select("chat.conv_id", "part", F.posexplode("messages").alias("place", "message"))
+        numbered = F.posexplode("messages").alias("place", "message")
+        listed = self._parts().select("chat.conv_id", "part", numbered)
         return listed.select("conv_id", "part", "place", "message.*")
 
+    def edited_rows(self) -> DataFrame:
+        """`conv_id`, `turn`, `role` and `text` of each row before its `edit`, which is delete or rerole.
+
+        This is the record from which a repair can be reviewed or undone. A row's `fault` is null if
+        only its role was out of place.
+        """
+
+        def edited(row: Column, initial: Column) -> Column:
+            edit = F.when(initial == "D", "delete").when(initial == "R", "rerole")
+            unusable = F.when(_ending(row["text"]) == "", "blank").otherwise("duplicate")
+            mark = row["mark"]
+            fault = F.when(mark == UNUSABLE, unusable).when(mark != F.lower(mark), "truncated")
+            return row.dropFields("rank", "mark").withField("edit", edit).withField("fault", fault)
+
+        initials = F.split(F.replace("audit", F.lit("I")), "")
+        rows = self._parts().select("chat.conv_id", F.inline(F.zip_with("rows", initials, edited)))
+        return rows.where(F.isnotnull("edit"))
+
     def report(self) -> DataFrame:
         """Per `conv_id`: the `COUNTS`, the edits' initials as `audit`, and `repaired_sha256`.
 
@@ -91,6 +109,9 @@ class Repairs:
         in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
         return report.unionByName(map_rows(in_order, _add_up, report.schema.simpleString()))
 
+    def _parts(self) -> DataFrame:
+        return union_parts(parts for parts in (self.short, self.long) if parts is not None)
+
 
 def repair_conversations(
     turns: DataFrame,
@@ -181,7 +202,7 @@ def _cuts(parts: DataFrame, block_parts: int) -> DataFrame:
 def _inspected(series: Series, *also: Column) -> DataFrame:
     """One row per part, with its `rows`, their `outline` and the counts of their faults."""
     rows = series.with_previous(previous_turn="turn", previous_role="role").to_table()
-    ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
+    ending = _ending(F.col("text"))
     faults = {
         "blank": ending == "",
         "duplicate": F.col("rank") > F.col("first_rank"),
@@ -202,8 +223,12 @@ def _inspected(series: Series, *also: Column) -> DataFrame:
     return parts.withColumn("outline", F.array_join("rows.mark", ""))
 
 
+def _ending(text: Column) -> Column:
+    return F.right(F.rtrim(text, F.lit(_WHITE_SPACE)), F.lit(1))
+
+
 def _mended(parts: DataFrame, costs: Costs) -> DataFrame:
-    """Each part's counts, `audit` and mended `messages`."""
+    """Each part's counts, former `rows`, `audit` and mended `messages`."""
 
     def message(written: Column) -> Column:
         row = F.get("rows", written["row"])
@@ -214,7 +239,7 @@ def _mended(parts: DataFrame, costs: Costs) -> DataFrame:
     plan = text_column(partial(_plans, costs), plan_type, *map(F.col, ("outline", "entry", "exit")))
     planned = parts.withColumn("plan", plan).withColumn("cost", F.col("plan.cost"))
     messages = F.transform("plan.written", message).alias("messages")
-    return planned.select(*_PART, *COUNTS, "plan.audit", messages)
+    return planned.select(*_PART, *COUNTS, "rows", "plan.audit", messages)
 
 
 def _plans(costs: Costs, *cases: pa.Array) -> pa.Array:

@@ -130,3 +130,28 @@ def test_odd_rows(spark):
     ]
     assert_repaired(spark, rows)
     assert_repaired(spark, [])
+
+
+@pytest.mark.parametrize("whole_rows", [128, 2])
+def test_every_deleted_or_reroled_row_is_on_record_with_its_fault(spark, whole_rows):
+    # These turns are made up for the test.
+    said = [("user", "Hi."), ("user", "Hi."), ("user", "Yes."), ("assistant", None), ("user", "And th")]
+    rows = [(1, turn, *own) for turn, own in enumerate(said)] + [(2, 0, "user", "Alone?")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    assert sorted(map(tuple, repair_conversations(turns, whole_rows=whole_rows).edited_rows().collect())) == [
+        (1, 1, "user", "Hi.", "delete", "duplicate"),
+        (1, 2, "user", "Yes.", "rerole", None),
+        (1, 3, "assistant", " ", "delete", "blank"),
+        (1, 4, "user", "And th", "delete", "truncated"),
+        (2, 0, "user", "Alone?", "delete", None),
+    ]
+
+
+def test_inserted_messages_do_not_shift_the_record_of_edits(spark):
+    # These turns are made up for the test.
+    rows = [(1, 0, "assistant", "Hi."), (1, 1, "user", ""), (1, 2, "assistant", "Bye.")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    repairs = repair_conversations(turns, Costs(delete=9, insert=1, rerole=9))
+    assert repairs.report().first().audit == "IKDIK"
+    assert [tuple(row) for row in repairs.edited_rows().collect()] == [(1, 1, "user", "", "delete", "blank")]
+    assert repair_conversations(turns.limit(0)).edited_rows().isEmpty()

@@ -63,6 +63,11 @@ def test_odd_rows(odd):
     assert bag(kept, "doc_id") == Counter((row[0],) for row in expected.elements() if row[3])
 
 
+def test_metadata_maps_pass_through_where_the_dropped_ids_are_too_many_to_broadcast(cramped):
+    table = documents(cramped, [(1, "a"), (2, "a"), (3, "b")]).withColumn("meta", F.expr("map('n', doc_id)"))
+    assert bag(drop_exact_duplicates(table), "meta.n") == Counter([(1,), (3,)])
+
+
 def test_only_runs_of_ascii_white_space_are_ignored(spark):
     texts = ["a b", "a\x0b\x0c b", "a\nb", "a  b", " a b", "\ta b", "a b ", "A b", "a\xa0b", "a\x85b", "ab"]
     found = find_exact_duplicates(documents(spark, enumerate(texts))).orderBy("doc_id")
