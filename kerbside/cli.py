@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.catalog import QUERIES
 from kerbside.model import (
     BOX_HALF_WIDTH,
+    CAMPAIGNS,
     CAR,
     DECEMBER,
     ENVIRONMENT,
@@ -49,6 +50,7 @@ from kerbside.streaming.arrivals import TrafficFileVerdicts, arrivals_of
 from kerbside.streaming.closed_hours import ClosedHours
 from kerbside.streaming.deadlines import OverdueFiles
 from kerbside.streaming.deliveries import EnvironmentHours
+from kerbside.streaming.job import StreamJob
 from kerbside.workspace import output_folder
 
 _LAYOUTS = {"september": SEPTEMBER, "december": DECEMBER}
@@ -159,30 +161,33 @@ def unpack(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a delivery folder."""
-    folder, files = f"{args.output}/live_{args.job}", read_delivery_folder(spark, args.input, as_stream=True)
-    if args.job == "verdicts":
-        job, stream = TrafficFileVerdicts(spark, folder), arrivals_of(files)
-    else:
-        job, stream = _SITE_STREAMS[args.job](spark, folder, _sites(spark, args), _campaigns(args)), files
-    job.start(stream, every=args.every).awaitTermination()
+    job = _live_job(spark, args, _campaigns(args))
+    files = read_delivery_folder(spark, args.input, as_stream=True)
+    job.start(arrivals_of(files) if args.job == "verdicts" else files, every=args.every).awaitTermination()
     rows = job.result()
     time = next(name for name in ("datetime", "event_time", "turn") if name in rows.columns)
-    _preview(rows.orderBy(rows[time].desc(), *rows.columns), "rows", folder)
+    _preview(rows.orderBy(rows[time].desc(), *rows.columns), "rows", job.folder)
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Report what late input changes in the hours or increments that a streaming job has issued."""
-    job = _amended_job(spark, args)
+    job = _live_job(spark, args)
     changes = job.corrections() if args.job == "verdicts" else job.restated()
     _preview(save_table(changes, job.folder, "restated"), "restated rows", f"{job.folder}/restated")
 
 
 def amend(spark: SparkSession, args: Namespace) -> None:
     """Add to a streaming job's log what late input has changed since the last run of this command."""
-    job = _amended_job(spark, args)
+    job = _live_job(spark, args)
     _preview(job.amend(), "new amendments", f"{job.folder}/amendments")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small batches that a streaming job has appended into a few large files."""
+    job = _live_job(spark, args)
+    print(f"{job.compact()} shelves of batches merged in {job.folder}")
+
+
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Complete or undo the publishing of weeks that a killed job has left half done."""
     names = recover_releases(spark, args.folder)
@@ -222,11 +227,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _amended_job(spark: SparkSession, args: Namespace) -> TrafficFileVerdicts | ClosedHours:
+def _live_job(spark: SparkSession, args: Namespace, campaigns: Sequence[Campaign] = CAMPAIGNS) -> StreamJob:
     folder = f"{args.output}/live_{args.job}"
     if args.job == "verdicts":
         return TrafficFileVerdicts(spark, folder)
-    return ClosedHours(spark, folder, _sites(spark, args))
+    return _SITE_STREAMS[args.job](spark, folder, _sites(spark, args), campaigns)
 
 
 def _preview(rows: DataFrame, what: str, path: str) -> None:
@@ -363,9 +368,10 @@ def _parser() -> ArgumentParser:
     )
     watching.add_argument("--every", help="such as '5 minutes'; default: stop when up to date")
 
-    for command in (restate, amend):
-        later = add(command, _site_options, _output_options)
-        later.add_argument("--job", choices=["closed", "verdicts"], required=True, help="as given to watch")
+    amended = ["closed", "verdicts"]
+    for command, jobs in {restate: amended, amend: amended, compact: [*_SITE_STREAMS, "verdicts"]}.items():
+        upkeep = add(command, _site_options, _output_options)
+        upkeep.add_argument("--job", choices=jobs, required=True, help="as given to watch")
 
     add(recover).add_argument("--folder", required=True, help="of weeks, such as <output>/joined/hourly")
 

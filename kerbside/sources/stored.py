@@ -4,11 +4,15 @@ Every write goes to a new folder, `batch=<n>/attempt=<m>`, and counts once Spark
 `_SUCCESS` marker there. Of several finished attempts at a batch, the latest counts. So a stop
 leaves nothing half visible, a repeated batch adds nothing twice, and no file is ever changed or
 removed. A table has one writer at a time.
+
+A stream adds a hundred thousand batches a year. Compacting copies each full shelf of them into a few
+large files, which are committed in the same way and then read in place of the whole shelf.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +27,7 @@ from kerbside.sources.folders import is_file, literal, numbers_in
 
 # Batches are shelved in nested folders, so finding the latest ones lists only a few short folders.
 _SHELVES = (("from_10000", 10_000), ("from_100", 100), ("batch", 1))
+_MERGED = "_merged"
 
 # A filter on days has at most so many ranges; the days in the shortest gaps between them are read too.
 _DAY_RANGES = 50
@@ -41,6 +46,14 @@ def on_days(days: DataFrame) -> Column:
     return F.expr(" OR ".join(f"{name} >= {part[0]} AND {name} <= {part[-1]}" for part in ranges) or "false")
 
 
+class _Part(NamedTuple):
+    """The finished folder of one batch, or of `span` merged ones."""
+
+    first: int
+    span: int
+    folder: str
+
+
 class BatchTable:
     """A table that grows by numbered batches."""
 
@@ -55,18 +68,7 @@ class BatchTable:
 
         Each comes with its folder. Storage is listed only as far as the caller iterates.
         """
-
-        def search(folder: str, shelves: Sequence[tuple[str, int]]) -> Iterator[tuple[int, str]]:
-            (name, span), *lower = shelves
-            for first in reversed(numbers_in(self.spark, folder, f"{name}=")):
-                if since < first + span and (before is None or first < before):
-                    shelf = f"{folder}/{name}={first}"
-                    if lower:
-                        yield from search(shelf, lower)
-                    elif finished := self._finished_attempt(shelf):
-                        yield first, finished
-
-        return search(self.folder, _SHELVES)
+        return ((part.first, part.folder) for part in self._parts(since, before, with_merged=False))
 
     def next_batch(self, before: int | None = None) -> int:
         """The number after that of the last finished batch, or of the last one below `before`."""
@@ -74,16 +76,26 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
-        folder = "/".join([self.folder, *[f"{name}={batch - batch % span}" for name, span in _SHELVES]])
-        attempt = max(numbers_in(self.spark, folder, "attempt="), default=-1) + 1
-        writer = conform_columns(rows.select(*self.columns), self.schema).write
-        writer.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{folder}/attempt={attempt}")
+        self._attempt(conform_columns(rows.select(*self.columns), self.schema), batch, 1, partition_by)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the finished batches from `since` up to, but not including, `before`."""
-        return self.read_numbered([path for _, path in self.batches(since, before)]).drop("batch")
+        return self._read_range(since, before).drop("batch")
+
+    def compact(self) -> int:
+        """Merge each shelf that lies wholly before the last finished batch, and say how many that were.
+
+        This changes no result, and may run beside the writer, as long as that repeats no batch but its
+        last. The merged batches stay, but `read` no longer needs them.
+        """
+        last, merged = self.next_batch() - 1, 0
+        for _, span in _SHELVES[:-1]:
+            loose = [part for part in self._parts(0, last - last % span) if part.span < span]
+            for first in sorted({part.first - part.first % span for part in loose}):
+                rows = self._read_range(first, first + span).orderBy("batch", *self.columns)
+                self._attempt(rows, first, span)
+                merged += 1
+        return merged
 
     def read_numbered(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders of `batches`, each with its `batch`."""
@@ -93,7 +105,39 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(literal, folders)).select(*self.columns, "batch")
 
-    def _finished_attempt(self, folder: str) -> str | None:
+    def _read_range(self, since: int, before: int | None) -> DataFrame:
+        parts = list(self._parts(since, before))
+        rows = self.read_numbered([part.folder for part in parts if part.span == 1])
+        if folders := [literal(part.folder) for part in parts if part.span > 1]:
+            merged = self.spark.read.schema(rows.schema).parquet(*folders).where(F.col("batch") >= since)
+            rows = rows.unionByName(merged if before is None else merged.where(F.col("batch") < before))
+        return rows
+
+    def _parts(self, since: int, before: int | None, with_merged: bool = True) -> Iterator[_Part]:
+        def search(folder: str, shelves: Sequence[tuple[str, int]]) -> Iterator[_Part]:
+            (name, span), *lower = shelves
+            for first in reversed(numbers_in(self.spark, folder, f"{name}=")):
+                if since < first + span and (before is None or first < before):
+                    if (with_merged or not lower) and (finished := self._finished_attempt(first, span)):
+                        yield _Part(first, span, finished)
+                    elif lower:
+                        yield from search(f"{folder}/{name}={first}", lower)
+
+        return search(self.folder, _SHELVES)
+
+    def _folder_of(self, first: int, span: int) -> str:
+        shelves = [f"{name}={first - first % width}" for name, width in _SHELVES if width >= span]
+        return "/".join([self.folder, *shelves, *([_MERGED] if span > 1 else [])])
+
+    def _attempt(self, rows: DataFrame, first: int, span: int, partition_by: Sequence[str] = ()) -> None:
+        folder = self._folder_of(first, span)
+        attempt = max(numbers_in(self.spark, folder, "attempt="), default=-1) + 1
+        writer = rows.write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{folder}/attempt={attempt}")
+
+    def _finished_attempt(self, first: int, span: int) -> str | None:
+        folder = self._folder_of(first, span)
         attempts = [f"{folder}/attempt={number}" for number in numbers_in(self.spark, folder, "attempt=")]
         return next((path for path in reversed(attempts) if is_file(self.spark, f"{path}/_SUCCESS")), None)
 

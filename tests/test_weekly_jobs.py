@@ -201,6 +201,8 @@ def test_a_delivery_folder_is_reconciled_landed_and_watched(folders, tmp_path, c
 def test_a_folder_of_long_overdue_files_is_watched(folders, capsys, job, shown, restated):
     assert main(["watch", "--job", job, *folders, *SITE, *ONE_DAY]) == 0
     assert shown in capsys.readouterr().out.replace(" ", "")
+    assert main(["compact", "--job", job, *folders[2:], *SITE]) == 0
+    assert capsys.readouterr().out.startswith("0 shelves")
     if restated is not None:
         assert main(["restate", "--job", job, *folders[2:], *SITE]) == 0
         assert capsys.readouterr().out.startswith(f"{restated} restated rows")
