@@ -55,12 +55,15 @@ def stuck_runs(records: DataFrame, min_times: int = 6, min_span: timedelta = 3 *
     changed = ~value.eqNullSafe(F.col("previous_value"))
     numbered = series.with_previous(previous_value="reading", previous_time="event_time")
     numbered = numbered.with_running(run=(F.sum, changed.cast("int"))).to_table()
+    if min_times > 1 or min_span > timedelta(0):
+        # Most runs are a single reading. The repeats of a longer one tell all about its first reading.
+        numbered = numbered.where(~changed)
     runs = numbered.groupBy(*CHANNEL, "run").agg(
-        F.min(time).alias("run_start"),
+        F.min(F.when(changed, time).otherwise(F.col("previous_time"))).alias("run_start"),
         F.max(time).alias("run_end"),
         F.min(value).alias("stuck_value"),
-        F.count("*").alias("readings"),
-        F.count_if(changed | (time != F.col("previous_time"))).alias("times"),
+        (F.count_if(~changed) + 1).alias("readings"),
+        (F.count_if(~changed & (time != F.col("previous_time"))) + 1).alias("times"),
     )
     long_enough = F.col("run_end") - F.col("run_start") >= F.lit(min_span)
     return runs.where((F.col("times") >= min_times) & long_enough).drop("run", "times")
