@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.columns import union_parts
-from kerbside.operators.skew import Lookup, split_crowded
-from kerbside.workspace import materialize
+from kerbside.operators.skew import GroupSplit, Lookup, split_crowded, tasks_for
+from kerbside.workspace import materialize, materialize_as_files
 
 # Added to the limit, so that rounding noise never clips a group of equal values.
 _TOLERANCE = 1e-9
@@ -28,19 +28,27 @@ def clipped_means(
     Each pass removes for good the values further than `deviations` sample standard deviations
     from the mean of what is left; `rounds` counts the passes that removed something.
 
-    Sensors quantise, so even a huge group is usually a short list of distinct values with their
-    counts, and one task finishes all its passes. Groups whose list is too long stay distributed
-    and take one weighted aggregation of that list per pass.
+    A group is reduced to a list of distinct values with their counts, and one task finishes all its
+    passes. Ordinary groups are counted after the shuffle, a bounded number of rows at a time. Huge
+    ones are counted before it; sensors quantise, so their lists are usually short too. Groups whose
+    list is too long stay distributed and take one weighted aggregation of that list per pass.
     """
-    values = rows.select(*keys, F.col(value).alias("value"))
-    split = split_crowded(materialize(values.groupBy(*keys, "value").count()), keys)
-    results = [_clip_histograms(split.ordinary, keys, deviations)]
-    if split.crowded is not None:
-        results.append(_clip_distributed(materialize(split.crowded), keys, deviations))
+    values = materialize_as_files(rows.select(*keys, F.col(value).alias("value")))
+    groups = split_crowded(values.withColumn("count", F.lit(1)), keys)
+    results = [_clip_ordinary(groups, keys, deviations)]
+    if groups.crowded is not None:
+        lists = split_crowded(materialize(_histogram(groups.crowded, keys)), keys)
+        results.append(_clip_ordinary(lists, keys, deviations))
+        if lists.crowded is not None:
+            results.append(_clip_distributed(materialize(lists.crowded), keys, deviations))
     return union_parts(results)
 
 
-def _clip_histograms(histogram: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+def _histogram(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counted.groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+
+
+def _clip_ordinary(split: GroupSplit, keys: Sequence[str], deviations: float) -> DataFrame:
     # Both functions are local, so they are shipped by value and executors need not install us.
     def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
         readings, raw_mean = counts.sum(), np.average(values, weights=counts)
@@ -58,7 +66,9 @@ def _clip_histograms(histogram: DataFrame, keys: Sequence[str], deviations: floa
 
     bins = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins")
     figures = F.pandas_udf(clip_each, _FIGURES)("bins.value", "bins.count").alias("figures")
-    lists = histogram.repartition(*keys).groupBy(*keys).agg(bins)
+    tasks = tasks_for(split.ordinary.sparkSession, split.ordinary_rows)
+    counted = split.ordinary.repartition(tasks, *keys) if tasks else split.ordinary.repartition(*keys)
+    lists = _histogram(counted, keys).groupBy(*keys).agg(bins)
     return lists.select(*keys, figures).select(*keys, "figures.*")
 
 
