@@ -80,7 +80,7 @@ def compare_orders(records: DataFrame) -> DataFrame:
     """
     samples = materialize(usable_samples(records, CAR, with_speed=False))
     orders = {
-        "cars_file_order": Series.in_file_order(samples, COUNTER),
+        "cars_file_order": Series.in_file_order(samples, COUNTER, samples.count()),
         "cars_time_order": Series.ordered_by(samples, COUNTER, ["event_time", *FILE_ORDER]),
     }
     counted = union_parts(
