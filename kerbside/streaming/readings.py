@@ -12,11 +12,13 @@ from kerbside.model import DAY, HIGH_NO2, HOUR
 from kerbside.operators.cleaning import is_listed, sensor_readings, usable_readings
 from kerbside.operators.series import FILE_ORDER
 from kerbside.operators.sites import SiteBoxes
-from kerbside.operators.skew import Lookup
+from kerbside.operators.skew import Lookup, split_crowded, tasks_for
 from kerbside.sources.stored import BatchTable, KeyedTable, on_days
 from kerbside.streaming.inbox import Source
 from kerbside.streaming.job import StreamJob
-from kerbside.workspace import materialize
+from kerbside.workspace import materialize, materialize_as_files
+
+_SENSOR_DAY = ["day", "sensor_id"]
 
 
 class DistinctReadings(StreamJob):
@@ -40,19 +42,31 @@ class DistinctReadings(StreamJob):
         return dated.select(*self._readings.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        sightings = rows.withColumn("is_new", F.lit(True))
+        rows = materialize_as_files(rows)
+        split = split_crowded(rows, _SENSOR_DAY)
+        thinned = rows if split.crowded is None else split.ordinary.unionByName(split.crowded.distinct())
+        sightings = thinned.withColumn("is_new", F.lit(True))
         if batch > 0:
-            hour = slot_number(F.col("event_time")).alias("hour")
-            touched = materialize(rows.select("sensor_id", "day", hour).distinct())
-            known = self._readings.read(before=batch).where(on_days(touched.select("day")))
-            known = Lookup(touched, touched.columns).join(known.select("*", hour), "left_semi")
-            sightings = sightings.unionByName(known.drop("hour").withColumn("is_new", F.lit(False)))
-        distinct = sightings.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
-        self._readings.write(distinct.where("is_new").hint("rebalance", "day"), batch, ["day"])
+            sightings = sightings.unionByName(self._known(rows, batch).withColumn("is_new", F.lit(False)))
+        # One shuffle brings both the copies of a reading and the readings of a day's files together.
+        tasks = tasks_for(self.spark, split.ordinary_rows + split.crowded_rows)
+        keys = [*_SENSOR_DAY, "event_time", "measure"]
+        ranges = sightings.repartitionByRange(tasks, *keys) if tasks else sightings.repartitionByRange(*keys)
+        distinct = ranges.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        self._readings.write(distinct.where("is_new"), batch, ["day"])
 
     def result(self) -> DataFrame:
         return self._readings.read().drop("day")
 
+    def _known(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The stored readings of the sensors and hours that a batch has rows for."""
+        # With a bit per hour and not a row, the lookup is small enough that stored readings need not move.
+        hour = (slot_number(F.col("event_time")) % (DAY // HOUR)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1), hour)
+        touched = materialize(rows.groupBy(*_SENSOR_DAY).agg(F.bit_or(bit).alias("hours")))
+        stored = self._readings.read(before=batch).where(on_days(touched.select("day")))
+        return Lookup(touched, _SENSOR_DAY).join(stored, "left_semi", F.col("hours").bitwiseAND(bit) != 0)
+
 
 class No2Alerts(StreamJob):
     """Keeps the sliding hours in which most of a site's NO2 readings are high.
