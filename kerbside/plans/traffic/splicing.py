@@ -8,7 +8,9 @@ the run of one counter's samples in one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import present
@@ -17,7 +19,7 @@ from kerbside.operators.columns import union_parts
 from kerbside.operators.counters import counted_vehicles, counter_delta
 from kerbside.operators.series import FILE_ORDER, Series
 from kerbside.operators.skew import Lookup
-from kerbside.workspace import materialize
+from kerbside.workspace import materialize, materialize_as_files
 
 SAMPLE_SCHEMA = (
     "location_name string, zone_id string, vehicle_type string, source_file string, pos bigint, "
@@ -31,13 +33,11 @@ _VALUES = ["event_time", "counter_value", "speed"]
 
 def stretches_of(increments: DataFrame) -> DataFrame:
     """Per counter and file: the first sample, the vehicles `issued` for it, and the last place and value."""
-    first = F.struct("pos", *_VALUES, counted_vehicles().alias("issued"))
-    ends = increments.groupBy(*_STRETCH).agg(
-        F.min_by(first, "pos").alias("first"),
+    return increments.withColumn("issued", counted_vehicles()).groupBy(*_STRETCH).agg(
+        *_first_by(["pos", *_VALUES, "issued"], "pos"),
         F.max("pos").alias("last_pos"),
         F.max_by("counter_value", "pos").alias("last_value"),
     )
-    return ends.select(*_STRETCH, "first.*", "last_pos", "last_value")
 
 
 def missed_samples(refused: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def missed_samples(refused: DataFrame, stretches: DataFrame) -> DataFrame:
     spans = stretches.select(*_STRETCH, F.col("pos").alias("first_pos"), "last_pos")
     inside = F.col("pos").between(F.col("first_pos"), F.col("last_pos"))
     copies = Lookup(spans, _STRETCH).join(refused, "left_anti", inside).groupBy(*_STRETCH, "pos")
-    return copies.agg(F.min_by(F.struct(*_VALUES), "turn").alias("first")).select(*_STRETCH, "pos", "first.*")
+    return copies.agg(*_first_by(_VALUES, "turn"))
 
 
 def splice(missed: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -54,8 +54,9 @@ def splice(missed: DataFrame, stretches: DataFrame) -> DataFrame:
     Adding the differences to the issued increments gives what a count in file order would have given,
     in any grouping. `is_late` tells a missed sample from the successor of one.
     """
-    missed = materialize(missed)
-    affected = Lookup(missed.select(*COUNTER).distinct(), COUNTER).join(stretches, "left_semi")
+    missed = materialize_as_files(missed)
+    counters = Lookup(materialize(missed.select(*COUNTER).distinct()), COUNTER)
+    affected = materialize_as_files(counters.join(stretches, "left_semi"))
     lasts = affected.where(F.col("last_pos") > F.col("pos")).select(
         *_STRETCH, F.col("last_pos").alias("pos"), F.col("last_value").alias("counter_value")
     )
@@ -69,3 +70,8 @@ def splice(missed: DataFrame, stretches: DataFrame) -> DataFrame:
         counted_vehicles().alias("vehicles"),
         present(F.col("speed")).alias("speed"),
     )
+
+
+def _first_by(names: Sequence[str], order: str) -> list[Column]:
+    """Aggregates for the values of a group's first row. For one struct of them, Spark would sort all rows."""
+    return [F.min_by(name, order).alias(name) for name in names]
