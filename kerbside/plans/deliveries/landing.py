@@ -22,6 +22,7 @@ from kerbside.sources.envelopes import (
     Field,
     read_envelopes,
 )
+from kerbside.sources.folders import names_in
 from kerbside.sources.manifest import FILE
 from kerbside.sources.placed import PlacedTable
 from kerbside.sources.stored import BatchTable
@@ -83,7 +84,7 @@ class LandingZone:
     """The landed records of one kind, the quarantined files, and a ledger of all files seen.
 
     A run parses the files that are not in the ledger and writes their records and the broken
-    files side by side, in partitions by `outcome`. It counts only once it has added its files to
+    files side by side, told apart by `outcome`. It counts only once it has added its files to
     the ledger, so neither a rerun nor a restart lands a file twice. A broken file is tried again
     when it has been delivered anew.
     """
@@ -107,19 +108,20 @@ class LandingZone:
 
         outcome = first_that_applies({QUARANTINED: F.col("broken"), EMPTY: F.isnull("pos")}, LANDED)
         records = self._kind.add_types(read_envelopes(files, self._kind.fields))
-        self._unpacked.write(records.withColumn("outcome", outcome), run, ["outcome"])
+        # A folder per outcome would make each task sort all its records before it writes the first.
+        self._unpacked.write(records.withColumn("outcome", outcome), run)
         once_per_file = F.isnull("pos") | (F.col("pos") == 0)
         self._ledger.write(self._unpacked.read(run, run + 1).where(once_per_file), run)
 
     def records(self) -> DataFrame:
         """Every record of the landed files, with its place `pos` in its file."""
-        return self._with_outcome(LANDED).drop("received_at", "outcome")
+        return self._landed(0, self._ledger.next_batch()).drop("received_at", "outcome")
 
     def by_place(self) -> PlacedTable:
         """Landed readings stored by day and place, after adding the runs that are not there yet."""
         first, end = self._placed.next_batch(), self._ledger.next_batch()
         if first < end:
-            self._placed.write(self._unpacked.read(first, end).where(F.col("outcome") == LANDED), end - 1)
+            self._placed.write(self._landed(first, end), end - 1)
         return self._placed
 
     def quarantine(self) -> DataFrame:
@@ -137,6 +139,14 @@ class LandingZone:
         known = files.drop("body").join(self._attempts(), FILE, "left")
         return known.where(F.isnull("only_broken") | (F.col("only_broken") & is_newer)).select(*FILE)
 
-    def _with_outcome(self, outcome: str) -> DataFrame:
-        finished = self._unpacked.read(before=self._ledger.next_batch())
-        return finished.where(F.col("outcome") == outcome)
+    def _landed(self, since: int, before: int) -> DataFrame:
+        """The records of some runs. A zone's oldest may have a folder per outcome, and are read apart."""
+        table, flat_from = self._unpacked, since
+        for run, folder in sorted(table.batches(since, before)):
+            if any(name.endswith(".parquet") for name in names_in(table.spark, folder)):
+                break
+            flat_from = run + 1
+        rows = table.read(flat_from, before)
+        if since < flat_from:
+            rows = rows.unionByName(table.read(since, flat_from))
+        return rows.where(F.col("outcome") == LANDED)
