@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,6 +15,7 @@ from kerbside.model import CARS, POLLUTANTS
 from kerbside.operators.columns import drop_incomplete, for_each_value
 from kerbside.operators.regression import Moments, fit_per_group
 from kerbside.operators.series import Series
+from kerbside.operators.skew import split_crowded
 
 # Correlations that agree to this many places tie for the best lag.
 _TIE_PLACES = 9
@@ -30,13 +33,16 @@ _LOADINGS = pa.schema(
 
 def correlations_with_cars(hours: DataFrame, min_hours: int = 24) -> DataFrame:
     """Pearson's and Spearman's correlation of each pollutant with the cars, per site."""
-    group = ["site_id", "measure"]
-    long = hours.unpivot(["site_id", CARS], POLLUTANTS, "measure", "value")
-    ranked = pairs = drop_incomplete(long, CARS, "value")
-    for name in (CARS, "value"):
-        ascending = Series.ordered_by(ranked, group, [name], census=pairs)
-        ranked = ascending.with_mean_rank(f"{name}_rank").to_table()
-    figures = ranked.groupBy(*group).agg(
+    split = split_crowded(drop_incomplete(hours, CARS).select("site_id", CARS, *POLLUTANTS), ["site_id"])
+    # Hours are shuffled whole, but the task that gets one goes on to sort a row for each of its values.
+    values = sum(split.ordinary.agg(*map(F.count, POLLUTANTS)).first())
+    split = replace(split, ordinary_rows=max(split.ordinary_rows, values))
+    by_cars = Series.of_split(split, ["site_id"], [CARS]).with_mean_ranks(
+        **{f"{CARS}_rank_{name}": F.isnotnull(name) for name in POLLUTANTS}
+    )
+    by_value = by_cars.subdivided(_per_pollutant, ["measure"], ["value"])
+    ranked = by_value.with_mean_rank("value_rank").to_table()
+    figures = ranked.groupBy("site_id", "measure").agg(
         F.count("*").alias("hours"),
         correlation(CARS, "value").alias("pearson"),
         correlation(f"{CARS}_rank", "value_rank").alias("spearman"),
@@ -44,6 +50,20 @@ def correlations_with_cars(hours: DataFrame, min_hours: int = 24) -> DataFrame:
     return figures.where(F.col("hours") >= min_hours)
 
 
+def _per_pollutant(hours: DataFrame) -> DataFrame:
+    """A row per pollutant that an hour has, with the rank of its cars among that pollutant's hours."""
+    entries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.col(name).alias("value"),
+            F.col(f"{CARS}_rank_{name}").alias(f"{CARS}_rank"),
+        )
+        for name in POLLUTANTS
+    ]
+    # After `unpivot`, Spark would forget that a site's rows are together, and shuffle them again.
+    return drop_incomplete(hours.select("site_id", CARS, F.inline(F.array(*entries))), "value")
+
+
 def lagged_correlations(hours: DataFrame, max_lag: int = 6, min_pairs: int = 24) -> DataFrame:
     """Per site and lag, the correlation of NO2 with the cars that many clock hours earlier."""
     slot = slot_number(F.col("hour_start"))

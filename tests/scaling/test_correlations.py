@@ -1,11 +1,13 @@
 """More hours are ranked by more tasks."""
 
+import pandas as pd
 import pytest
 
 from kerbside.catalog import QUERIES
+from kerbside.model import POLLUTANTS
 from tests.builders import rows_of, write_tables
 from tests.examples import published
-from tests.scaling.plans import shuffle_widths
+from tests.scaling.plans import plan_of, shuffle_widths
 
 
 def test_both_rankings_share_one_shuffle_that_widens_with_the_hours(small_tasks, tmp_path):
@@ -15,3 +17,32 @@ def test_both_rankings_share_one_shuffle_that_widens_with_the_hours(small_tasks,
     assert shuffle_widths(figures) == [10]
     expected = [(site, 25, pytest.approx(-1)) for site in range(40)]
     assert rows_of(figures, "site_id", "hours", "spearman") == expected
+
+
+def test_an_hour_is_shuffled_as_one_row_to_as_many_tasks_as_its_values_call_for(small_tasks, tmp_path):
+    hours = [published(n, n % 4, cars=n, **dict.fromkeys(POLLUTANTS, n)) for n in range(100)]
+    figures = QUERIES["traffic_pollution_correlation"](small_tasks, write_tables(tmp_path, site_hours=hours))
+    assert shuffle_widths(figures) == [len(POLLUTANTS)]
+    sending = plan_of(figures).split("Exchange")[1]
+    assert "Expand" not in sending and "Generate" not in sending
+    assert rows_of(figures, "hours", "spearman") == [(25, pytest.approx(1))] * 4 * len(POLLUTANTS)
+
+
+def test_cars_are_ranked_among_the_hours_of_each_pollutant_in_long_and_short_histories(cramped, tmp_path):
+    def values(n):
+        return {
+            "cars": n * n % 23 if n % 11 else None,
+            "CO": n % 7 + n // 40 if n % 3 else None,
+            "NO2": n % 5 if n * n % 23 > 8 else float("nan"),
+        }
+
+    lengths = {1: 400, 2: 90}
+    hours = [published(n, site, **values(n)) for site, length in lengths.items() for n in range(length)]
+    figures = QUERIES["traffic_pollution_correlation"](cramped, write_tables(tmp_path, site_hours=hours))
+    expected = []
+    for site, length in lengths.items():
+        for name in ("CO", "NO2"):
+            pairs = pd.DataFrame(map(values, range(length)))[["cars", name]].dropna()
+            both = [pytest.approx(pairs.corr(method).iloc[0, 1]) for method in ("pearson", "spearman")]
+            expected.append((site, name, len(pairs), *both))
+    assert rows_of(figures) == expected
