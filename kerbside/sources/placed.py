@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geometry import ROUNDING_MARGIN, cell_of, cells_around, on_earth
 from kerbside.model import BOX_HALF_WIDTH, Period
 from kerbside.operators.sites import SiteBoxes
+from kerbside.operators.skew import row_hash, tasks_for
 from kerbside.sources.stored import BatchTable
 
 # Tiles are one degree wide, so the whole earth has fewer than 70,000.
@@ -35,8 +36,13 @@ class PlacedTable:
             "day": F.col("event_time").cast("date"),
             "tile": F.when(on_earth(lat, lon), cell_of(lat, 1) * _TILES_PER_ROW + cell_of(lon, 1)),
         }
-        balanced = rows.withColumns(folder).hint("rebalance", *folder)
-        self._rows.write(balanced.sortWithinPartitions(*folder, lat, lon, "event_time"), batch, list(folder))
+        placed, order = rows.withColumns(folder).select(*self._rows.columns), ["lat", "lon", "event_time"]
+        if tasks := tasks_for(rows.sparkSession, rows.count()):
+            # Ranges cut few folders. Hashing keeps the many small folders of stray days out of one task.
+            balanced = placed.repartitionByRange(tasks, F.xxhash64(*folder), *order, row_hash(placed))
+        else:
+            balanced = placed.hint("rebalance", *folder)
+        self._rows.write(balanced.sortWithinPartitions(*folder, *order), batch, list(folder))
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -1,10 +1,16 @@
 """Readings are stored by place straight from a run's unsorted files."""
 
+import pyarrow.parquet as pq
+import pytest
+
 from kerbside.catalog import QUERIES
 from kerbside.model import DECEMBER, ENVIRONMENT_PREFIX
-from tests.builders import envelope, reading, rows_of, write_tables
+from kerbside.sources.placed import PlacedTable
+from tests.builders import LAT, LON, envelope, reading, rows_of, table, write_tables
 from tests.examples import ONE_SITE, at
 
+PLACED = "lat double, lon double, event_time timestamp_ntz, pos bigint"
+
 
 def test_empty_and_broken_files_share_the_records_file_but_reach_no_place(spark, tmp_path):
     # The file that is cut short is made up for the test.
@@ -15,3 +21,26 @@ def test_empty_and_broken_files_share_the_records_file_but_reach_no_place(spark,
     assert rows_of(readings, "site_id", "reading") == [(1, 5.0)]
     for name in ("records", "by_place"):
         assert len(list(tmp_path.glob(f"zone/readings/{name}/**/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(
+    "place",
+    [lambda n: (LAT + n % 7 / 1000, LON, at(n % 24)), lambda n: (None, None, None)],
+    ids=["one tile", "no place or time"],
+)
+def test_a_crowded_folder_is_sorted_in_tasks_of_bounded_rows(small_tasks, tmp_path, place):
+    rows = table(small_tasks, PLACED, [(*place(n), n) for n in range(1000)]).coalesce(1)
+    placed = PlacedTable(small_tasks, str(tmp_path), PLACED)
+    placed.write(rows, 0)
+    files = [pq.ParquetFile(path).read(["lat", "lon", "event_time"]) for path in tmp_path.rglob("*.parquet")]
+    assert len(files) == 10 and max(map(len, files)) <= 150
+    assert all(file == file.sort_by([(name, "ascending") for name in file.column_names]) for file in files)
+    assert rows_of(placed.read()) == rows_of(rows)
+
+
+def test_each_further_task_adds_at_most_one_file(small_tasks, tmp_path):
+    rows = [(40.5 + n % 6, LON, at(n % 120), n) for n in range(600)]
+    PlacedTable(small_tasks, str(tmp_path), PLACED).write(table(small_tasks, PLACED, rows), 0)
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) == 6
+    assert len({file.parent for file in files}) == 30 and len(files) <= 35
